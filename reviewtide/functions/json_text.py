@@ -7,71 +7,60 @@ string, which tells strings from other values, and which means that no input can
 unmarked key that is appended to prove that the parser read to the end.
 
 A *value* below is such a marked string, or the JSON text of any other value.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-_MARK = " "
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+These functions take and return SQL text. Nearly every job parses payloads, and building the same
+expressions from ``Column`` objects would take it half a second of calls into the JVM.
+"""
 
 
-def decode_utf8(payload: Column | str) -> Column:
+def decode_utf8(payload: str) -> str:
     """The bytes as text, or null unless they are well-formed UTF-8."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_validate_utf8(payload.cast("string"))
+    return f"try_validate_utf8(CAST({payload} AS STRING))"
 
 
-def parse_object(text: Column | str) -> Column:
+def parse_object(text: str) -> str:
     """The members of ``text``, or null unless it is exactly one standard JSON object.
 
     Pass the result to :func:`member` or :func:`members`.
     """
     # Escaped backslashes and quotes are respelled first, so that each quote left is a delimiter.
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
-        text = F.replace(text, F.lit(old), F.lit(new))
-    objects = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"end":0}]')), "ARRAY<MAP<STRING, STRING>>", _STRICT
-    )
-
-    def only_object(found: Column) -> Column:
-        return F.when((F.size(found) == 2) & F.map_contains_key(F.get(found, 1), "end"), F.get(found, 0))
-
-    # Going through a one-element array names the parsed value, so that it is parsed only once.
-    return F.transform(F.array(objects), only_object)[0]
+    marked = rf"""replace(replace(replace({text}, '\\\\', '\\u005c'), '\\"', '\\u0022'), '"', '" ')"""
+    objects = f"""from_json(
+        '[' || {marked} || ',{{"end":0}}]', 'ARRAY<MAP<STRING, STRING>>',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    # The look at both ends spares the parser most of its errors, which are slow.
+    # The one-element array gives the parsed value a name, so that it is parsed only once.
+    return rf"""CASE WHEN {text} RLIKE r'(?s)\A\s*\{{.*\}}\s*\z' THEN transform(array({objects}), objects ->
+        CASE WHEN size(objects) = 2 AND map_contains_key(get(objects, 1), 'end') THEN get(objects, 0) END)[0] END"""
 
 
-def member(parsed: Column | str, key: str) -> Column:
-    """The last value given for ``key``; SQL null only if the key is absent."""
-    return _last_value(parsed, F.lit(_MARK + key))
+def member(parsed: str, key: str) -> str:
+    """The last value given for the plain word ``key``; SQL null only if the key is absent."""
+    return _last_value(parsed, f"' {key}'")
 
 
-def members(parsed: Column | str) -> Column:
+def members(parsed: str) -> str:
     """An array of ``(key, value)`` with the last value of each distinct key."""
-    return F.transform(
-        F.array_distinct(F.map_keys(parsed)),
-        lambda key: F.struct(string_value(key).alias("key"), _last_value(parsed, key).alias("value")),
-    )
+    entry = f"struct({string_value('marked')} AS key, {_last_value(parsed, 'marked')} AS value)"
+    return f"transform(array_distinct(map_keys({parsed})), marked -> {entry})"
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: str) -> str:
     """The text of a JSON string; null for any other value."""
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    return f"CASE WHEN startswith({value}, ' ') THEN substr({value}, 2) END"
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> str:
     """``string``, ``object``, ``array``, ``null``, ``boolean`` or ``number``."""
-    return (
-        F.when(value.startswith(_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value == "null", "null")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.isNotNull(), "number")
-    )
-
-
-def _last_value(parsed: Column | str, marked_key: Column) -> Column:
-    from_end = F.array_position(F.reverse(F.map_keys(parsed)), marked_key).cast("int")
-    value = F.get(F.map_values(parsed), F.size(parsed) - from_end)
-    return F.coalesce(value, F.when(from_end > 0, "null"))
+    return f"""CASE
+        WHEN startswith({value}, ' ') THEN 'string'
+        WHEN startswith({value}, '{{') THEN 'object'
+        WHEN startswith({value}, '[') THEN 'array'
+        WHEN {value} = 'null' THEN 'null'
+        WHEN {value} IN ('true', 'false') THEN 'boolean'
+        WHEN {value} IS NOT NULL THEN 'number' END"""
+
+
+def _last_value(parsed: str, marked_key: str) -> str:
+    from_end = f"CAST(array_position(reverse(map_keys({parsed})), {marked_key}) AS INT)"
+    return f"coalesce(get(map_values({parsed}), size({parsed}) - {from_end}), IF({from_end} > 0, 'null', NULL))"

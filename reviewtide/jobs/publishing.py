@@ -51,7 +51,7 @@ def publish_texts(rows: DataFrame, topic: Topic, key: str, text: Column) -> Publ
 
 def publish_text_files(files: DataFrame, topic: Topic) -> Publication:
     """Publish each file that is UTF-8 text as one message, with its line ends turned into LF."""
-    texts = files.withColumn("text", decode_utf8("file_bytes")).where(F.col("text").isNotNull())
+    texts = files.withColumn("text", F.expr(decode_utf8("file_bytes"))).where(F.col("text").isNotNull())
     return publish_texts(texts, topic, "file_path", F.regexp_replace("text", r"\r\n?", "\n"))
 
 

@@ -17,16 +17,18 @@ from reviewtide.operators.statistics import add_up, summarize
 def key_profile(messages: DataFrame) -> DataFrame:
     """Per day, how often each top-level key occurs with each JSON type among the payloads that are objects."""
     # The generator keeps the filter above the parse, which it would otherwise repeat.
-    objects = messages.select(
-        "publish_time", F.explode(F.array(parse_object(decode_utf8("payload")))).alias("parsed")
-    ).where(F.col("parsed").isNotNull())
+    objects = (
+        messages.withColumn("text", F.expr(decode_utf8("payload")))
+        .select("publish_time", F.explode(F.array(F.expr(parse_object("text")))).alias("parsed"))
+        .where(F.col("parsed").isNotNull())
+    )
     # One null member per object counts the day's objects in the same aggregate.
     counts = materialize(
-        objects.select("publish_time", F.inline(F.concat(members("parsed"), F.array(F.lit(None)))))
+        objects.select("publish_time", F.inline(F.concat(F.expr(members("parsed")), F.array(F.lit(None)))))
         .groupBy(
             utc_date("publish_time").alias("publish_day"),
             F.col("key").alias("key_name"),
-            json_type(F.col("value")).alias("json_type"),
+            F.expr(json_type("value")).alias("json_type"),
         )
         .agg(F.count("*").alias("deliveries"), F.min("publish_time").alias("first_publish_time"))
     )

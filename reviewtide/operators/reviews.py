@@ -1,5 +1,6 @@
 """From message payloads to scored reviews. Every step is per row, and works on batches and streams."""
 
+import re
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ OnError = Literal["skip", "fail"]
 # Most producers send a url, then a review, then perhaps a few scalars, and nothing needs escaping.
 # Such a payload is valid as it stands and is read without the JSON parser, which costs several
 # times as much. The captured text runs from the url's first character to the review's last.
+# Malformed UTF-8 reads as U+FFFD, which the pattern excludes. Listed characters match faster than ranges.
+_UNESCAPED_ASCII = "".join(chr(code) for code in range(0x20, 0x80) if chr(code) not in '"\\')
 _SPACE = r"[ \t\r\n]*"
-_TEXT = r'[^"\\\x00-\x1f]*'
+_TEXT = rf"[{re.escape(_UNESCAPED_ASCII)}\x{{80}}-\x{{D7FF}}]*"
 _EXTRA = rf'"(?!url"|review"){_TEXT}"{_SPACE}:{_SPACE}(?:"{_TEXT}"|[1-9][0-9]*|true|false|null)'
 _PLAIN_REVIEW = (
     rf'\A{_SPACE}\{{{_SPACE}"url"{_SPACE}:{_SPACE}'
@@ -22,11 +25,20 @@ _PLAIN_REVIEW = (
     rf"(?:,{_SPACE}{_EXTRA}{_SPACE})*+\}}{_SPACE}\z"
 )
 
+_OUTCOME = f"""CASE
+    WHEN _plain != '' THEN (substring_index(_plain, '"', 1), substring_index(_plain, '"', -1), 'string', NULL)
+    WHEN _text IS NULL THEN (NULL, NULL, NULL, 'invalid_utf8')
+    WHEN _parsed IS NULL THEN (NULL, NULL, NULL, 'bad_json')
+    WHEN _url IS NULL THEN (NULL, NULL, NULL, 'missing_url')
+    WHEN _review IS NULL THEN (NULL, NULL, NULL, 'missing_review')
+    WHEN {json_type("_url")} NOT IN ('string', 'null') THEN (NULL, NULL, NULL, 'bad_url_type')
+    ELSE ({string_value("_url")}, {string_value("_review")}, {json_type("_review")}, NULL) END"""
+
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add ``payload_bytes`` and ``payload_text``, which is null for malformed UTF-8."""
     return messages.withColumns(
-        {"payload_bytes": F.length("payload").cast("bigint"), "payload_text": decode_utf8("payload")}
+        {"payload_bytes": F.length("payload").cast("bigint"), "payload_text": F.expr(decode_utf8("payload"))}
     )
 
 
@@ -38,25 +50,14 @@ def parse_reviews(messages: DataFrame) -> DataFrame:
     An invalid payload has nothing but the first ``reason`` that applies: ``invalid_utf8``,
     ``bad_json``, ``missing_url``, ``missing_review`` or ``bad_url_type``.
     """
-    text, plain, parsed, url, review = map(F.col, ("_text", "_plain", "_parsed", "_url", "_review"))
     steps = (
-        messages.withColumn("_text", decode_utf8("payload"))
-        .withColumn("_plain", F.regexp_extract(text, _PLAIN_REVIEW, 1))
-        .withColumn("_parsed", F.when(plain == "", parse_object(text)))
-        .withColumns({"_url": member(parsed, "url"), "_review": member(parsed, "review")})
-    )
-    plain_url, plain_review = F.substring_index(plain, '"', 1), F.substring_index(plain, '"', -1)
-    outcome = (
-        F.when(plain != "", _outcome(url=plain_url, review=plain_review, review_type="string"))
-        .when(plain.isNull(), _outcome(reason="invalid_utf8"))
-        .when(parsed.isNull(), _outcome(reason="bad_json"))
-        .when(url.isNull(), _outcome(reason="missing_url"))
-        .when(review.isNull(), _outcome(reason="missing_review"))
-        .when(~json_type(url).isin("string", "null"), _outcome(reason="bad_url_type"))
-        .otherwise(_outcome(url=string_value(url), review=string_value(review), review_type=json_type(review)))
+        messages.withColumn("_plain", F.regexp_extract("payload", _PLAIN_REVIEW, 1))
+        .withColumn("_text", F.expr(f"IF(_plain = '', {decode_utf8('payload')}, NULL)"))
+        .withColumn("_parsed", F.expr(parse_object("_text")))
+        .withColumns({f"_{key}": F.expr(member("_parsed", key)) for key in ("url", "review")})
     )
     # Filters stop at a generator. Below a plain projection each would get its own copy of the parse.
-    return steps.select(*messages.columns, F.inline(F.array(outcome)))
+    return steps.select(*messages.columns, F.expr(f"inline(array({_OUTCOME})) AS (url, review, review_type, reason)"))
 
 
 def valid_reviews(messages: DataFrame, on_error: OnError = "skip") -> DataFrame:
@@ -115,8 +116,3 @@ def delivery_scores(messages: DataFrame) -> DataFrame:
     return parse_reviews(messages).select(
         "topic", "message_id", "publish_time", "arrival_time", "url", score.alias("score")
     )
-
-
-def _outcome(**values: Column | str) -> Column:
-    names = ("url", "review", "review_type", "reason")
-    return F.struct(*(F.lit(values.get(name)).cast("string").alias(name) for name in names))

@@ -14,9 +14,11 @@ _VIEWS = Path(__file__).parent / "views"
 def expected_sql(query: Callable) -> str | None:
     """One statement over the input tables, or None if the query has no SQL."""
     file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not file.exists():
-        return None
-    body = file.read_text()
+    return with_views(file.read_text()) if file.exists() else None
+
+
+def with_views(body: str) -> str:
+    """The statement with the definitions of the views that it reads."""
     views = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _views_used_by(body).items())
     return f"WITH {views}\nSELECT * FROM (\n{body})" if views else body
 

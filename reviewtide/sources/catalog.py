@@ -28,7 +28,7 @@ class CatalogTable(Table):
         sql, folder = location.spark.sql, _literal(location.uri)
         dataset_folder = _literal(location.uri.rpartition("/")[0])
         sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {dataset_folder}")
-        # The catalog ignores case. The digest keeps two different tables from sharing one entry.
+        # The digest shows whether an entry that is already there belongs to this folder.
         digest = hashlib.sha256(location.uri.encode()).hexdigest()
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({self.schema.toDDL()}) USING parquet "

@@ -1,5 +1,6 @@
 """Tables addressed as ``PROJECT:DATASET.TABLE`` or ``DATASET.TABLE`` and created on first use."""
 
+import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -33,8 +34,8 @@ class TableName(NamedTuple):
 class Warehouse:
     """A folder of projects, datasets and tables.
 
-    With a ``catalog_prefix``, each dataset is also the database ``<prefix>_<project>_<dataset>``
-    in Spark's catalog.
+    With a ``catalog_prefix``, each dataset is also a database in Spark's catalog; in the default
+    project it is named ``<prefix>_<dataset>``.
     """
 
     root: Location
@@ -61,10 +62,9 @@ class Warehouse:
         name = self.parse_name(name) if isinstance(name, str) else name
         if self.catalog_prefix is None:
             return Table(self.root / name.folder, schema, partitioning)
-        database = f"{self.catalog_prefix}_{name.project_id}_{name.dataset_id}"
-        return CatalogTable(
-            self.root / name.folder, schema, partitioning, _sql_name(database), _sql_name(name.table_id)
-        )
+        project = [] if name.project_id == self.default_project else [name.project_id]
+        database = _sql_name("_".join([self.catalog_prefix, *project, name.dataset_id]))
+        return CatalogTable(self.root / name.folder, schema, partitioning, database, _sql_name(name.table_id))
 
     def read_loads(self, tables: Sequence[Table], load_id: str, schema: StructType) -> DataFrame:
         """One load of several unpartitioned tables as a single scan, with the ``FOLDER_COLUMNS``."""
@@ -74,4 +74,6 @@ class Warehouse:
 
 
 def _sql_name(name: str) -> str:
-    return re.sub(r"[.-]", "_", folder_name(name))
+    """The catalog knows only lower-case words. Any other name gets a digest, to stay distinct."""
+    plain = re.sub(r"[^a-z0-9_]", "_", name.lower())[:100]
+    return name if plain == name else f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"

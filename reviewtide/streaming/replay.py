@@ -30,14 +30,20 @@ def replay_options(topic: FolderTopic, batch_bytes: int | None = None) -> Stream
 def file_disorder(stored: DataFrame, *times: str) -> int:
     """The most seconds by which a row can trail the files streamed before it, in any of the ``times``.
 
-    Spark streams files in order of modification time. There is one row per such time to sort.
+    Spark streams whole files in order of modification time; files with equal times in any order.
+    Only one row per such time is sorted.
     """
+    file = F.xxhash64("_metadata.file_path")
     spans = stored.groupBy(F.col("_metadata.file_modification_time").alias("modified")).agg(
-        *(F.struct(F.min(time).alias("first"), F.max(time).alias("last")).alias(time) for time in times)
+        (F.min(file) != F.max(file)).alias("is_tie"),
+        F.array(*(F.struct(F.min(time).alias("first"), F.max(time).alias("last")) for time in times)).alias("spans"),
     )
-    so_far = Window.orderBy("modified")
-    lags = (F.unix_seconds(F.max(f"{time}.last").over(so_far)) - F.unix_seconds(f"{time}.first") for time in times)
-    return (spans.select(F.array_max(F.array(*lags)).alias("lag")).agg(F.max("lag")).first()[0] or 0) + 1
+    earlier = Window.partitionBy("clock").orderBy("modified").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.greatest(F.max("span.last").over(earlier), F.when(F.col("is_tie"), F.col("span.last")))
+    lags = spans.select("*", F.posexplode("spans").alias("clock", "span")).select(
+        (F.unix_seconds(ahead) - F.unix_seconds("span.first") + 1).alias("lag")
+    )
+    return max(lags.agg(F.max("lag")).first()[0] or 0, 1)
 
 
 def deliver_in_parts(messages: DataFrame, part: Column, topic: FolderTopic) -> Iterator[bool]:

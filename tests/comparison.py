@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from reviewtide.plans.expected import with_views
 from reviewtide.sources.inputs import INPUT_SCHEMAS
 
 
@@ -17,12 +18,17 @@ def connect(data_dir):
     return connection
 
 
-def assert_matches_sql(result, sql, data_dir):
+def fetch(sql, data_dir):
+    return connect(data_dir).sql(with_views(sql)).fetchall()
+
+
+def assert_matches_sql(result, sql, data_dir, may_be_empty=False):
     """Names, types and rows must agree; doubles up to their last few digits."""
     actual = _in_order(result.toArrow())
     expected = _in_order(connect(data_dir).sql(sql).to_arrow_table())
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
+    assert actual.num_rows or may_be_empty
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]
         if field.type == pa.float64():

@@ -6,6 +6,7 @@ import pytest
 
 from reviewtide.deployment import Deployment
 from reviewtide.session import build_session
+from tests.odd_rows import write_with_odd_rows
 
 # PySpark turns timestamps into datetimes of the process's own zone.
 os.environ["TZ"] = "UTC"
@@ -38,3 +39,9 @@ def data_root():
 @pytest.fixture
 def deployment(spark, tmp_path):
     return Deployment(spark, str(tmp_path / "deployment"))
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root, tmp_path_factory):
+    """The smallest sample data with awkward rows added to every table."""
+    return write_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("data"))
