@@ -21,7 +21,7 @@ def decode_utf8(payload: str) -> str:
 def parse_object(text: str) -> str:
     """The members of ``text``, or null unless it is exactly one standard JSON object.
 
-    Pass the result to :func:`member` or :func:`members`.
+    Pass the result to :func:`member` or :func:`key_types`.
     """
     # Escaped backslashes and quotes are respelled first, so that each quote left is a delimiter.
     marked = rf"""replace(replace(replace({text}, '\\\\', '\\u005c'), '\\"', '\\u0022'), '"', '" ')"""
@@ -39,10 +39,11 @@ def member(parsed: str, key: str) -> str:
     return _last_value(parsed, f"' {key}'")
 
 
-def members(parsed: str) -> str:
-    """An array of ``(key, value)`` with the last value of each distinct key."""
-    entry = f"struct({string_value('marked')} AS key, {_last_value(parsed, 'marked')} AS value)"
-    return f"transform(array_distinct(map_keys({parsed})), marked -> {entry})"
+def key_types(parsed: str) -> str:
+    """An array with each distinct ``key_name`` and the ``json_type`` of its last value."""
+    entries = f"transform(array_distinct(map_keys({parsed})), key -> (key, {_last_value(parsed, 'key')} AS value))"
+    described = f"({string_value('entry.key')} AS key_name, {json_type('entry.value')} AS json_type)"
+    return f"transform({entries}, entry -> {described})"
 
 
 def string_value(value: str) -> str:

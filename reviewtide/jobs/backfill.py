@@ -54,7 +54,7 @@ def merge_daily_arrivals(messages: DataFrame, table: Table, window_seconds: floa
     """
     reviews = scored_reviews(messages).withColumn("arrived", utc_date("arrival_time"))
     totals = window_statistics(reviews, window_seconds, ["url", "arrived"])
-    with table.location.staging_folder() as staged:
+    with table.location.staging() as staged:
         totals.write.partitionBy("arrived").parquet(staged.path)
         reader = messages.sparkSession.read.schema(totals.drop("arrived").schema)
         for day in staged.find("arrived=*"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewtide.operators.declarations import Field, check_declarations, conform, declared_schema
-from reviewtide.operators.scaling import collect_settings, materialize
+from reviewtide.operators.scaling import broadcast_if_small, collect_settings, materialize
 from reviewtide.sources.locations import folder_name_column
 from reviewtide.sources.tables import NULL_PARTITION, SchemaMismatchError, Table, append_split
 from reviewtide.sources.warehouse import FOLDER_COLUMNS, TableName, Warehouse
@@ -76,16 +76,18 @@ def route_rows(rows: DataFrame, warehouse: Warehouse, unrouted: Table, load_id:
     load_id = load_id or uuid.uuid4().hex
     parts = warehouse.parse_name_column(F.col("output_table"))
     folders = dict(zip(FOLDER_COLUMNS, (folder_name_column(F.col(part)) for part in parts)))
-    addressed = rows.withColumns(parts).withColumns(folders)
-    destinations = materialize(addressed.select(*parts, *folders).distinct()).dropna()
+    spellings = materialize(rows.select("output_table").distinct()).withColumns(parts).withColumns(folders).dropna()
+    destinations = spellings.drop("output_table").distinct()
     names = [TableName(*row) for row in collect_settings(destinations.select(*parts))]
     tables = {name.folder: warehouse.table(name, rows.schema) for name in names}
 
-    with warehouse.root.staging_folder() as staged:
-        addressed.drop(*parts).hint("rebalance", *folders).write.partitionBy(*folders).parquet(staged.path)
+    addressed = rows.join(broadcast_if_small(spellings.drop(*parts)), "output_table", "left")
+    with warehouse.root.staging() as staged:
+        addressed.write.partitionBy(*folders).parquet(staged.path)
         unrouted.adopt(staged / "/".join(f"{column}={NULL_PARTITION}" for column in folders), load_id)
         for folder, table in tables.items():
             table.adopt(staged / folder, load_id)
 
-    found = warehouse.read_loads(list(tables.values()), load_id, rows.schema).join(destinations, list(folders))
-    return found.drop(*folders).unionByName(unrouted.read_load(load_id), allowMissingColumns=True)
+    found = warehouse.read_loads(list(tables.values()), load_id, rows.schema)
+    named = found.join(broadcast_if_small(destinations), list(folders)).drop(*folders)
+    return named.unionByName(unrouted.read_load(load_id), allowMissingColumns=True)

@@ -93,6 +93,7 @@ def apply_retention(table: Table, set_aside: Table) -> None:
 
 
 def _upsert(stored: DataFrame, restated: DataFrame) -> DataFrame:
-    matched = stored.select(*_RESTATEMENT_KEY, F.lit("updated").alias("merge_action")).distinct()
+    replaced = stored.join(restated, _RESTATEMENT_KEY, "left_semi")
+    matched = replaced.select(*_RESTATEMENT_KEY, F.lit("updated").alias("merge_action")).distinct()
     applied = restated.join(matched, _RESTATEMENT_KEY, "left").fillna({"merge_action": "inserted"})
     return stored.join(restated, _RESTATEMENT_KEY, "left_anti").unionByName(applied, allowMissingColumns=True)

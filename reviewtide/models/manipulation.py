@@ -58,7 +58,8 @@ def learn_normal_traffic(usable: DataFrame, alarm_rate: float = 0.02) -> NormalT
         "log_squares": F.log("num_reviews") ** 2,
         "minutes": F.lit(1),
     }
-    urls = materialize(usable.groupBy("url").agg(*(F.sum(amount).alias(f"past_{name}") for name, amount in amounts.items())))
+    sums = [F.sum(amount).alias(f"past_{name}") for name, amount in amounts.items()]
+    urls = materialize(usable.groupBy("url").agg(*sums))
     totals = urls.agg(*(F.zeroifnull(F.sum(f"past_{name}")).alias(name) for name in amounts)).first().asDict()
     # One extra minute with one undecided review keeps the typical share strictly between 0 and 1.
     extra = {"reviews": 1, "positives": 0.5}

@@ -105,14 +105,15 @@ def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     has a ``bad_value``. ``source`` is the row as it came. Text is converted strictly; other
     columns are cast, and a column that is absent counts as null.
     """
-    typed, complaints = [], []
+    complaints = []
     for field in fields:
-        given, value = _given_and_converted(rows, field)
-        typed.append(value.alias(field.name))
-        complaints.append(F.when(given.isNotNull() & value.isNull(), f"bad_value:{field.name}"))
-        if field.is_required:
-            complaints.append(F.when(given.isNull(), f"missing:{field.name}"))
-    return rows.select(*typed, F.coalesce(*complaints).alias("reason"), F.struct("*").alias("source"))
+        is_given = F.col("source")[field.name].isNotNull() if field.name in rows.columns else F.lit(False)
+        complaint = F.when(is_given, f"bad_value:{field.name}").when(F.lit(field.is_required), f"missing:{field.name}")
+        complaints.append(F.when(F.col(field.name).isNull(), complaint))
+    typed = F.struct(*(_converted(rows, field).alias(field.name) for field in fields))
+    # The generator keeps later filters from repeating the conversions.
+    converted = rows.select(F.inline(F.array(typed)), F.struct(*rows.columns).alias("source"))
+    return converted.withColumn("reason", F.coalesce(*complaints))
 
 
 def conform_or_fail(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -148,9 +149,9 @@ def _by_field_type(choices: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("field_type") == key, choice) for key, choice in choices.items()))
 
 
-def _given_and_converted(rows: DataFrame, field: Field) -> tuple[Column, Column]:
+def _converted(rows: DataFrame, field: Field) -> Column:
     if field.name not in rows.columns:
-        return F.lit(None), F.lit(None).cast(field.data_type)
+        return F.lit(None).cast(field.data_type)
     given, given_type = F.col(field.name), rows.schema[field.name].dataType
     kind, is_array = FIELD_TYPES[field.type], isinstance(given_type, T.ArrayType)
     is_text = isinstance(given_type.elementType if is_array else given_type, T.StringType)
@@ -159,6 +160,6 @@ def _given_and_converted(rows: DataFrame, field: Field) -> tuple[Column, Column]
         return kind.from_text(value) if is_text else value.try_cast(kind.data_type)
 
     if field.mode != "REPEATED":
-        return given, convert(given)
+        return convert(given)
     elements = F.transform(given if is_array else F.array(given), convert)
-    return given, F.when(F.forall(elements, lambda element: element.isNotNull()), elements)
+    return F.when(F.forall(elements, lambda element: element.isNotNull()), elements)

@@ -4,32 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.conversions import matches
-from reviewtide.functions.json_text import decode_utf8, json_type, members, parse_object
 from reviewtide.functions.scores import POSITIVE, label_score
 from reviewtide.functions.times import utc_date
 from reviewtide.functions.urls import canonical_url
 from reviewtide.operators.ranking import top_per_group
-from reviewtide.operators.reviews import delivery_scores, first_deliveries
+from reviewtide.operators.reviews import delivery_scores, first_deliveries, with_key_types
 from reviewtide.operators.scaling import materialize
 from reviewtide.operators.statistics import add_up, summarize
 
 
 def key_profile(messages: DataFrame) -> DataFrame:
     """Per day, how often each top-level key occurs with each JSON type among the payloads that are objects."""
-    # The generator keeps the filter above the parse, which it would otherwise repeat.
-    objects = (
-        messages.withColumn("text", F.expr(decode_utf8("payload")))
-        .select("publish_time", F.explode(F.array(F.expr(parse_object("text")))).alias("parsed"))
-        .where(F.col("parsed").isNotNull())
-    )
-    # One null member per object counts the day's objects in the same aggregate.
+    # One null entry per object counts the day's objects in the same aggregate.
     counts = materialize(
-        objects.select("publish_time", F.inline(F.concat(F.expr(members("parsed")), F.array(F.lit(None)))))
-        .groupBy(
-            utc_date("publish_time").alias("publish_day"),
-            F.col("key").alias("key_name"),
-            F.expr(json_type("value")).alias("json_type"),
-        )
+        with_key_types(messages)
+        .select("publish_time", F.inline(F.concat("key_types", F.array(F.lit(None)))))
+        .groupBy(utc_date("publish_time").alias("publish_day"), "key_name", "json_type")
         .agg(F.count("*").alias("deliveries"), F.min("publish_time").alias("first_publish_time"))
     )
     is_total = F.col("key_name").isNull()

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.json_text import decode_utf8, json_type, member, parse_object, string_value
+from reviewtide.functions.json_text import decode_utf8, json_type, key_types, member, parse_object, string_value
 from reviewtide.functions.scores import POSITIVE, label_score
 
 OnError = Literal["skip", "fail"]
@@ -19,11 +19,12 @@ _UNESCAPED_ASCII = "".join(chr(code) for code in range(0x20, 0x80) if chr(code)
 _SPACE = r"[ \t\r\n]*"
 _TEXT = rf"[{re.escape(_UNESCAPED_ASCII)}\x{{80}}-\x{{D7FF}}]*"
 _EXTRA = rf'"(?!url"|review"){_TEXT}"{_SPACE}:{_SPACE}(?:"{_TEXT}"|[1-9][0-9]*|true|false|null)'
-_PLAIN_REVIEW = (
+_URL_THEN_REVIEW = (
     rf'\A{_SPACE}\{{{_SPACE}"url"{_SPACE}:{_SPACE}'
     rf'"({_TEXT}"{_SPACE},{_SPACE}"review"{_SPACE}:{_SPACE}"{_TEXT})"{_SPACE}'
-    rf"(?:,{_SPACE}{_EXTRA}{_SPACE})*+\}}{_SPACE}\z"
 )
+_BARE_REVIEW = rf"{_URL_THEN_REVIEW}\}}{_SPACE}\z"
+_PLAIN_REVIEW = rf"{_URL_THEN_REVIEW}(?:,{_SPACE}{_EXTRA}{_SPACE})*+\}}{_SPACE}\z"
 
 _OUTCOME = f"""CASE
     WHEN _plain != '' THEN (substring_index(_plain, '"', 1), substring_index(_plain, '"', -1), 'string', NULL)
@@ -60,6 +61,17 @@ def parse_reviews(messages: DataFrame) -> DataFrame:
     return steps.select(*messages.columns, F.expr(f"inline(array({_OUTCOME})) AS (url, review, review_type, reason)"))
 
 
+def with_key_types(messages: DataFrame) -> DataFrame:
+    """Add ``key_types``: each top-level ``key_name`` with its ``json_type``, or null if the payload is no object."""
+    bare = "array(('url' AS key_name, 'string' AS json_type), ('review' AS key_name, 'string' AS json_type))"
+    return (
+        messages.withColumn("_is_bare", F.col("payload").cast("string").rlike(_BARE_REVIEW))
+        .withColumn("_text", F.expr(f"IF(_is_bare, NULL, {decode_utf8('payload')})"))
+        .withColumn("_parsed", F.expr(parse_object("_text")))
+        .select(*messages.columns, F.expr(f"explode(array(IF(_is_bare, {bare}, {key_types('_parsed')}))) AS key_types"))
+    )
+
+
 def valid_reviews(messages: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The parsed valid messages. With ``on_error="fail"`` an invalid one ends the job instead."""
     if on_error not in ("skip", "fail"):

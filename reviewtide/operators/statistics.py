@@ -92,19 +92,16 @@ def window_members(reviews: DataFrame, window_seconds: float = MINUTE) -> DataFr
     Equal entries are counted first and written out last. However many reviews a group has, it
     gathers at most two rows for each second in which they arrived.
     """
-
-    def entries(run: Column) -> Column:
-        entry = F.concat_ws(":", run["processing_time"], run["score"])
-        return F.concat(entry, F.repeat(F.concat(F.lit(","), entry), (run["copies"] - 1).cast("int")))
-
-    runs = F.sort_array(F.collect_list(F.struct("processing_time", "score", "copies")))
+    entry = F.concat_ws(":", "processing_time", "score")
+    entries = F.concat(entry, F.repeat(F.concat(F.lit(","), entry), (F.col("copies") - 1).cast("int")))
+    runs = F.sort_array(F.collect_list(F.struct("processing_time", "entries")))
     return (
         with_window(reviews, window_seconds)
         .groupBy("window_start", "url", "processing_time", F.col("score").cast("int").alias("score"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("entries", entries)
+        # Lists do not shrink by being started early, so the rows are shuffled before they are gathered.
+        .repartition("window_start", "url")
         .groupBy("window_start", "url")
-        .agg(
-            F.sum("copies").alias("num_reviews"),
-            F.array_join(F.transform(runs, entries), ",").alias("members"),
-        )
+        .agg(F.sum("copies").alias("num_reviews"), F.array_join(runs["entries"], ",").alias("members"))
     )

@@ -111,6 +111,7 @@ def ack_deadline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = StreamJob(new_deployment(spark), "ack-watch", topic, options=options)
     ack_folder = input_location(spark, data_dir, "subscription_acks")
     acks = stream_parquet(ack_folder, INPUT_SCHEMAS["subscription_acks"], options.batch_bytes)
-    missed = deliveries.keep_missed_deadlines(job, "messages.missed", read_input(spark, data_dir, "subscriptions"), acks)
+    subscriptions = read_input(spark, data_dir, "subscriptions")
+    missed = deliveries.keep_missed_deadlines(job, "messages.missed", subscriptions, acks)
     job.drain()
     return missed.read()

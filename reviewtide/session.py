@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every Column call more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
@@ -59,7 +61,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 8) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 16) -> None:
     """Run independent Spark actions side by side. All get their turn; then the first error is raised."""
     with ThreadPoolExecutor(at_once) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

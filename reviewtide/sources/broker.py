@@ -4,6 +4,7 @@ A topic is an append-only folder of Parquet messages (or a Kafka topic, see ``ka
 subscription is a named binding to one topic, and the home of its consumers' checkpoints.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,9 +15,6 @@ from reviewtide.operators.scaling import collect_settings
 from reviewtide.schemas import MESSAGE, MESSAGE_COLUMNS
 from reviewtide.sources.locations import Location, folder_name, folder_name_column
 
-_TOPIC_FOLDER = "topic_name"
-_ACK_FOLDER = "subscription"
-
 
 class SubscriptionConflictError(ValueError):
     """A subscription exists, but for another topic."""
@@ -45,13 +43,12 @@ class FolderTopic:
     location: Location
 
     def publish(self, messages: DataFrame) -> None:
-        _complete(messages.withColumn("topic", F.lit(self.name))).write.mode("append").parquet(
-            self.location.path
-        )
+        with self.location.staging() as staged:
+            _complete(messages.withColumn("topic", F.lit(self.name))).write.parquet(staged.path)
+            hand_over(staged, self.location)
 
     def read(self) -> DataFrame:
-        reader = self.location.spark.read.schema(MESSAGE).options(**_listing_options(self.location))
-        return reader.parquet(self.location.path)
+        return read_parquet(self.location, MESSAGE)
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         return stream_parquet(self.location, MESSAGE, batch_bytes)
@@ -85,29 +82,24 @@ class Broker:
     root: Location
 
     def topic(self, name: str) -> FolderTopic:
-        return FolderTopic(name, (self._topics / f"{_TOPIC_FOLDER}={folder_name(name)}").make_folder())
+        return FolderTopic(name, _folder_of(name, self.root / "topics"))
 
     def publish(self, messages: DataFrame) -> None:
-        """Add each message to the topic that its ``topic`` column names, all in one write."""
-        addressed = _complete(messages).withColumn(_TOPIC_FOLDER, folder_name_column(F.col("topic")))
-        writer = addressed.hint("rebalance", _TOPIC_FOLDER).write.partitionBy(_TOPIC_FOLDER)
-        writer.mode("append").parquet(self._topics.path)
+        """Add each message to the topic that its ``topic`` column names, in one write without a shuffle."""
+        _file_by(_complete(messages), "topic", self.root / "topics")
 
     def read(self) -> DataFrame:
         """The messages of all topics."""
         reader = self.root.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self._topics.make_folder().path)
+        return reader.parquet((self.root / "topics").make_folder().path)
 
     def acknowledge(self, acks: DataFrame) -> None:
         """Record that each ``subscription_name`` has handled a ``message_id``."""
-        filed = acks.select("message_id", folder_name_column(F.col("subscription_name")).alias(_ACK_FOLDER))
-        writer = filed.hint("rebalance", _ACK_FOLDER).write.partitionBy(_ACK_FOLDER)
-        writer.mode("append").parquet((self.root / "acks").path)
+        _file_by(acks.select("subscription_name", "message_id"), "subscription_name", self.root / "acks")
 
     def acknowledged(self, subscription: str) -> DataFrame:
         """The ``message_id`` values recorded for one subscription."""
-        folder = (self.root / "acks" / f"{_ACK_FOLDER}={folder_name(subscription)}").make_folder()
-        return self.root.spark.read.schema("message_id STRING").parquet(folder.path)
+        return read_parquet(_folder_of(subscription, self.root / "acks"), "message_id STRING")
 
     def subscribe(self, name: str, topic: Topic | str, created_micros: int | None = None) -> Subscription:
         """Create a subscription, or reuse it with its first start time and its saved progress."""
@@ -125,9 +117,10 @@ class Broker:
         listed = subscriptions.select("subscription_name", "topic", F.unix_micros("created_at"))
         return [self.subscribe(*row) for row in collect_settings(listed)]
 
-    @property
-    def _topics(self) -> Location:
-        return self.root / "topics"
+
+def read_parquet(location: Location, schema: str) -> DataFrame:
+    """Read a Parquet file, or the files that are in a folder now."""
+    return location.spark.read.schema(schema).options(**_listing_options(location)).parquet(location.path)
 
 
 def stream_parquet(location: Location, schema: str, batch_bytes: int | None = None) -> DataFrame:
@@ -138,6 +131,23 @@ def stream_parquet(location: Location, schema: str, batch_bytes: int | None = No
     return reader.parquet(location.path)
 
 
+def hand_over(written: Location, folder: Location) -> None:
+    """Show finished files to a folder's readers at once. Unlike an append, this is safe beside other producers."""
+    written.move_to(folder.make_folder() / f"batch-{uuid.uuid4().hex}")
+
+
+def _folder_of(name: str, parent: Location) -> Location:
+    return (parent / f"name={folder_name(name)}").make_folder()
+
+
+def _file_by(rows: DataFrame, column: str, parent: Location) -> None:
+    """Add each row to the :func:`_folder_of` the name in its ``column``."""
+    with parent.staging() as staged:
+        rows.withColumn("name", folder_name_column(F.col(column))).write.partitionBy("name").parquet(staged.path)
+        for folder in staged.find("name=*"):
+            hand_over(staged / folder, parent / folder)
+
+
 def _listing_options(location: Location) -> dict[str, bool]:
     """Discover partition folders if there are any. Otherwise accept subfolders, or one single file."""
     return {"recursiveFileLookup": not location.find("*=*")}

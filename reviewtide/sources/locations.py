@@ -7,7 +7,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -69,31 +69,26 @@ class Location:
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file in this folder."""
-        stream = self._file_system.open((self / name)._hadoop_path)
-        try:
+        with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json_once(self, name: str, content: Any) -> Any:
         """Write a small JSON file in this folder unless it exists, and return what it holds.
 
         The file appears whole or not at all.
         """
-        if (self / name).exists():
-            return self.read_json(name)
-        draft = self / f".draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        draft.move_to(self / name)
-        return content
+        file = self / name
+        if not file.exists():
+            with self.staging() as draft:
+                with closing(self._file_system.create(draft._hadoop_path)) as stream:
+                    stream.write(json.dumps(content).encode())
+                if self._file_system.rename(draft._hadoop_path, file._hadoop_path):
+                    return content
+        return self.read_json(name)
 
     @contextmanager
-    def staging_folder(self) -> Iterator[Location]:
-        """A new subfolder that Spark's readers ignore. Whatever is not moved out of it is removed."""
+    def staging(self) -> Iterator[Location]:
+        """A new path in this folder that Spark's readers ignore. Whatever is not moved away is removed."""
         staging = self / f"_staging-{uuid.uuid4().hex}"
         try:
             yield staging

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,7 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
         self.partition_columns = [partitioning.name] if partitioning else []
+        self._read_note = cache(location.read_json)
         declared = {"columns": self.schema.toDDL(), "partitioned_by": self.partition_columns}
         found = location.write_json_once(_DECLARATION_FILE, declared)
         if found != declared:
@@ -101,13 +103,13 @@ class Table:
     def replaced_folders(self) -> list[str]:
         """Folders that are no longer read. A retention policy may remove the Parquet files in them."""
         notes = self.location.find(f"{LOAD_COLUMN}=*/{_REPLACES_FILE}")
-        return sorted(folder for note in notes for folder in self.location.read_json(note))
+        return sorted(folder for note in notes for folder in self._read_note(note))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, without a shuffle."""
         if self.has_load(load_id):
             return
-        with self.location.staging_folder() as staged:
+        with self.location.staging() as staged:
             self._write(self._stored(rows), staged)
             self.adopt(staged, load_id)
 
@@ -115,7 +117,7 @@ class Table:
         """Make ``rows`` the whole content of the partitions that they fall in, and keep the others."""
         if self.has_load(load_id):
             return
-        with self.location.staging_folder() as staged:
+        with self.location.staging() as staged:
             self._write(self._balanced(rows), staged)
             self.adopt(staged, load_id, replaces=self._live_among(self._partitions_in(staged)))
 
@@ -145,7 +147,7 @@ class Table:
             return
         folders = self.live_folders() if folders is None else folders
         current = self.read(folders)
-        with self.location.staging_folder() as staged:
+        with self.location.staging() as staged:
             self._write(self._balanced(transform(current)), staged)
             if verify:
                 verify(current, self._declared(self._scan(staged, self._partitions_in(staged))))
@@ -181,7 +183,7 @@ class Table:
         return rows.select(*self.schema.names)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
         return rows.withColumn(self.partitioning.name, self.partitioning.value) if self.partitioning else rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
@@ -207,7 +209,7 @@ def append_split(
     for name in accepted.partition_columns:
         value = F.when(is_accepted, accepted.partitioning.value).otherwise(rejected.partitioning.value)
         columns.append(value.alias(name))
-    with accepted.location.staging_folder() as staged:
+    with accepted.location.staging() as staged:
         rows.select(*columns).write.partitionBy("is_accepted", *accepted.partition_columns).parquet(staged.path)
         rejected.adopt(staged / "is_accepted=false", load_id)
         accepted.adopt(staged / "is_accepted=true", load_id)

@@ -16,6 +16,8 @@ from reviewtide.streaming.options import StreamOptions
 from reviewtide.streaming.statistics import StatisticsJob
 
 DEFAULT_DATASET = "default"
+REFUSED_JOBS_TABLE = "operations.refused_jobs"
+REFUSED_JOBS = "job_id STRING, problem STRING"
 
 _LOG = logging.getLogger(__name__)
 
@@ -56,12 +58,15 @@ def configured_jobs(
     subscriptions: DataFrame,
     options_for: Callable[[FolderTopic], StreamOptions] = lambda topic: StreamOptions(),
 ) -> list[StatisticsJob]:
-    """Build a job for each sound row of ``settings``, and log the refused ones with their problem.
+    """Build a job for each sound row of ``settings``, and report the refused ones with their problem.
 
+    The report goes to the log and to the table ``operations.refused_jobs``.
     Listed subscriptions keep their start time; others are created and receive the whole topic.
     Jobs may share a table, so their rows carry ``job_id`` and ``window_start``.
     """
     checked = check_job_settings(settings, subscriptions)
+    refused = checked.where(F.col("problem").isNotNull())
+    deployment.warehouse.table(REFUSED_JOBS_TABLE, REFUSED_JOBS).append(refused)
     # A new subscription that is wanted for several topics becomes one subscription per topic.
     topics = F.collect_set(F.when(F.col("problem").isNull(), F.col("topic")))
     contested = F.size(topics.over(Window.partitionBy("subscription_name"))) > 1

@@ -44,7 +44,11 @@ def keep_received(job: StreamJob, output_table: str, acknowledged: DataFrame) ->
 
 
 def keep_missed_deadlines(
-    job: StreamJob, output_table: str, subscriptions: DataFrame, acks: DataFrame, deadline_seconds: int = ACK_DEADLINE_SECONDS
+    job: StreamJob,
+    output_table: str,
+    subscriptions: DataFrame,
+    acks: DataFrame,
+    deadline_seconds: int = ACK_DEADLINE_SECONDS,
 ) -> Table:
     """The deliveries that a subscription did not confirm in time, given a stream of ``acks``.
 

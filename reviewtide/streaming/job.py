@@ -102,18 +102,20 @@ class StreamJob:
         mode: OutputMode = "append",
         reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> None:
-        """Call ``handler`` with each non-empty ``reduce(micro-batch)``, computed once and cached.
+        """Call ``handler`` with each non-empty ``reduce(micro-batch)``, computed once and read from files.
 
-        The handler may then read its rows several times, and joins are planned on their true size.
+        The handler may read these rows several times and join them. On the micro-batch itself that
+        would run the stateful step again, and Spark would judge its size by the batch's input: all
+        the windows that one heartbeat closes would seem small enough to broadcast.
         """
 
         def handle(batch: DataFrame, load_id: str) -> None:
-            cached = reduce(batch).persist()
-            try:
-                if cached.count():
-                    handler(cached, load_id)
-            finally:
-                cached.unpersist()
+            reduced = reduce(batch)
+            with self.progress.staging() as staged:
+                reduced.write.parquet(staged.path)
+                stored = self.spark.read.schema(reduced.schema).parquet(staged.path)
+                if not stored.isEmpty():
+                    handler(stored, load_id)
 
         self.add_output(output, rows, handle, mode)
 

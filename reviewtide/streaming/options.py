@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from reviewtide.sources.locations import Location
 
 MEGABYTE = 1024 * 1024
-HEAP_STATE_INPUT_BYTES = 64 * MEGABYTE
+HEAP_STATE_INPUT_BYTES = 16 * MEGABYTE
 INPUT_BYTES_PER_STATE_PARTITION = 32 * MEGABYTE
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"

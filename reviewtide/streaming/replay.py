@@ -1,12 +1,11 @@
 """Streaming messages that are already stored."""
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.sources.broker import FolderTopic
+from reviewtide.sources.broker import FolderTopic, hand_over
 from reviewtide.streaming.job import StreamJob
 from reviewtide.streaming.options import MEGABYTE, StreamOptions
 
@@ -51,11 +50,11 @@ def deliver_in_parts(messages: DataFrame, part: Column, topic: FolderTopic) -> I
 
     Yields whether that part was the last. The messages are read and written only once.
     """
-    with topic.location.staging_folder() as staged:
+    with topic.location.staging() as staged:
         messages.withColumn("part", part).write.partitionBy("part").parquet(staged.path)
         folders = sorted(staged.find("part=*"), key=lambda folder: int(folder.removeprefix("part=")))
         for folder in folders:
-            (staged / folder).move_to(topic.location / f"delivery-{uuid.uuid4().hex}")
+            hand_over(staged / folder, topic.location)
             yield folder == folders[-1]
 
 

@@ -35,11 +35,12 @@ def assert_matches_sql(result, sql, data_dir, may_be_empty=False):
             assert ours.is_null().equals(theirs.is_null()), field.name
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-11, atol=1e-12, err_msg=field.name)
         elif not ours.equals(theirs):
-            different = ((a, b) for a, b in zip(actual.to_pylist(), expected.to_pylist()) if a[field.name] != b[field.name])
-            raise AssertionError(f"First difference in {field.name}: {next(different)}")
+            row = next(row for row in range(len(ours)) if ours[row] != theirs[row])
+            assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
 def _in_order(table):
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     exact_first = sorted(table.schema, key=lambda field: field.type == pa.float64())
-    return table.cast(pa.schema(plain)).sort_by([(field.name, "ascending") for field in exact_first])
+    plain = table.cast(pa.schema(zip(table.column_names, types)))
+    return plain.sort_by([(field.name, "ascending") for field in exact_first])

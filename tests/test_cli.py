@@ -15,7 +15,7 @@ def test_publish_run_and_compact(spark, deployment, tmp_path):
 
     main(["subscribe", "reader", *root, *topic], spark)
     main(["publish", str(folder), *root, *topic], spark)
-    main(["run", "job", "--subscription", "reader", "--table", "a.streamed", "--until", "drained", *root, *topic], spark)
+    main(["run", "reader", "--table", "a.streamed", "--until", "drained", *root, *topic], spark)
     main(["fill", "--table", "a.filled", *root, *topic], spark)
     main(["compact", "--table", "a.streamed", *root], spark)
 

@@ -72,7 +72,7 @@ def test_loading_twice_keeps_both_loads_and_all_rejects(spark, deployment):
 
 
 def test_provisioning_again_keeps_rows_and_reports_a_changed_sheet(spark, deployment):
-    steady = [("steady", 2, "b", "INT64", None), ("steady", 1, "a", "STRING", "REQUIRED"), ("steady", 0, "Name", "", "")]
+    steady = [("steady", 2, "b", "INT64", None), ("steady", 1, "a", "STRING", "REQUIRED"), ("steady", 0, "", "", "")]
     first = sheets(spark, *steady, ("changed", 1, "a", "STRING", ""), ("unsound", 1, "a b", "STRING", ""))
     tables = provision_tables(first, deployment.warehouse, "reviews").tables
     assert sorted(tables) == ["changed", "steady"]

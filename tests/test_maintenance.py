@@ -17,15 +17,14 @@ def table(deployment):
 def test_restating_twice_equals_restating_once(spark, deployment, table):
     table.append(stats_frame(spark, [past("a", 1, 1.0), past("a", 2, 0.5), past("kept", 1, 1.0)]))
     start = "2024-03-01 00:00:00"
-    staged = frame(
-        spark,
-        [(1, "a", "7", start), (2, "a", "8", "1709251200"), (3, "a", "n/a", start), (4, "b", None, start), (5, "c", "1", None)],
-        "row_id BIGINT, url STRING, num_reviews STRING, first_date STRING",
-    )
+    restated = [(1, "a", "7", start), (2, "a", "8", "1709251200"), (3, "a", "n/a", start)]
+    new = [(4, "b", None, start), (5, "c", "1", None)]
+    staged = frame(spark, restated + new, "row_id BIGINT, url STRING, num_reviews STRING, first_date STRING")
+    merged = [("a", 8, None, at(0), None), ("b", None, None, at(0), None), past("kept", 1, 1.0)]
     rejects = rejects_table(deployment.warehouse, "reviews.stats", staged)
     for _ in range(2):
         maintenance.apply_restatements(staged, table, rejects)
-        assert rows_of(table.read()) == [("a", 8, None, at(0), None), ("b", None, None, at(0), None), past("kept", 1, 1.0)]
+        assert rows_of(table.read()) == merged
     reasons = rows_of(rejects.read().distinct(), "source.row_id", "reason")
     assert reasons == [(3, "bad_value:num_reviews"), (5, "missing:first_date")]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.jobs import publishing
 from reviewtide.plans.messaging import publish_message_files
+from reviewtide.session import run_together
 from reviewtide.sources import kafka
 from reviewtide.sources.broker import SubscriptionConflictError
 from reviewtide.sources.inputs import INPUT_SCHEMAS
@@ -70,6 +71,12 @@ def test_a_failed_publication_raises_and_adds_nothing(spark, deployment):
     assert topic.read().count() == 0
 
 
+def test_producers_can_publish_at_the_same_time(spark, deployment):
+    messages = messages_frame(spark, [review("a"), review("a", topic="other")])
+    run_together(spark, [lambda: deployment.broker.publish(messages)] * 6)
+    assert rows_of(deployment.broker.read().groupBy("topic").count()) == [("other", 6), ("reviews", 6)]
+
+
 def test_a_subscription_keeps_its_topic_and_its_start(deployment):
     deployment.broker.subscribe("reader", "reviews", created_micros=5)
     assert deployment.broker.subscribe("reader", "reviews").created_micros == 5

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reviewtide.models.manipulation import learn_normal_traffic
 from reviewtide.models.share_forecast import fit_share_model
@@ -15,7 +14,6 @@ from reviewtide.models.volume_forecast import forecast_latest_week
 from reviewtide.operators.history import usable_rows
 from reviewtide.plans import learning, live
 from reviewtide.plans.expected import with_views
-from reviewtide.sources.inputs import read_input
 from tests.comparison import assert_matches_sql, fetch
 from tests.rows import DAY, frame, past, rows_of, stats_frame
 
@@ -70,8 +68,9 @@ def test_shrunk_scores_use_the_most_likely_prior(spark, larger_dir):
 def test_clusters_are_settled_and_distances_are_to_their_means(spark, data_dir):
     found = learning.url_traffic_clusters(spark, data_dir).toPandas().set_index("url")
     by_hour = np.zeros((len(found), 24))
-    busy = "url IN (SELECT url FROM url_totals WHERE num_reviews >= 20)"
-    for url, hour, reviews in fetch(f"SELECT url, hour(first_date), num_reviews FROM usable_stats WHERE {busy}", data_dir):
+    busy = """SELECT url, hour(first_date), num_reviews FROM usable_stats
+              WHERE url IN (SELECT url FROM url_totals WHERE num_reviews >= 20)"""
+    for url, hour, reviews in fetch(busy, data_dir):
         by_hour[found.index.get_loc(url), hour] += reviews
     profiles = by_hour / by_hour.sum(axis=1, keepdims=True)
     assert sorted(set(found.cluster_id)) == [0, 1, 2, 3]
@@ -133,7 +132,8 @@ def test_predicted_shares_beat_the_overall_share_on_new_messages(spark, larger_d
 
 
 def test_an_unseen_url_is_judged_by_its_host(spark):
-    history = [past(f"https://{host}/{page}", 50, score) for host, score in (("good", 0.9), ("bad", 0.1)) for page in range(30)]
+    hosts = {"good": 0.9, "bad": 0.1}
+    history = [past(f"https://{host}/{page}", 50, score) for host, score in hosts.items() for page in range(30)]
     unseen = frame(spark, zip(["https://bad/new", "https://elsewhere/", "https://good/new"]), "url STRING")
     predicted = fit_share_model(usable_rows(stats_frame(spark, history))).predict(unseen)
     bad, elsewhere, good = (score for _, score in rows_of(predicted, "url", "predicted_score"))
@@ -146,7 +146,8 @@ def test_floods_and_stuffing_stand_out_from_a_urls_own_normal(spark):
     for url, usual in (("small", 3), ("busy", 300)):
         for minute in range(300):
             reviews = chance.randint(usual * 2 // 3, usual * 4 // 3)
-            history.append(past(url, reviews, sum(chance.random() < 0.7 for _ in range(reviews)) / reviews, minute * 60))
+            positives = sum(chance.random() < 0.7 for _ in range(reviews))
+            history.append(past(url, reviews, positives / reviews, minute * 60))
     minutes = {
         ("busy", 300, 210): False,
         ("busy", 300, 300): True,

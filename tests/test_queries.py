@@ -55,7 +55,7 @@ def test_hourly_distinct_urls_are_close(spark, data_dir):
 
 
 def test_rolling_distinct_urls_are_close(spark, data_dir):
-    seen = fetch("SELECT CAST(first_date AS DATE) AS day, url FROM past_stats WHERE day NOTNULL AND url NOTNULL", data_dir)
+    seen = fetch("SELECT first_date::DATE AS day, url FROM past_stats WHERE day NOTNULL AND url NOTNULL", data_dir)
 
     def urls(last_day, span):
         return pytest.approx(len({url for day, url in seen if 0 <= (last_day - day).days < span}), rel=0.03)

@@ -58,8 +58,9 @@ def test_backfill_keeps_every_copy_of_an_invalid_message_and_loads_once_per_id(s
     table = deployment.warehouse.table("reviews.stats", STATS, by_day("first_date"))
     quarantine = deployment.warehouse.table("reviews.invalid", REJECTED_MESSAGE, by_day("publish_time"))
     broken = message("{")
+    messages = messages_frame(spark, [review(None), broken, broken])
     for _ in range(2):
-        backfill.append_statistics(messages_frame(spark, [review(None), broken, broken]), table, quarantine, load_id="1")
+        backfill.append_statistics(messages, table, quarantine, load_id="1")
     assert rows_of(table.read()) == [(None, 1, 1.0, at(0), at(0))]
     assert rows_of(quarantine.read()) == [(*broken, "bad_json")] * 2
 

@@ -86,7 +86,7 @@ def test_many_batches_and_a_crash_give_the_same_result(spark, split_dir, one_fil
     assert crashes
 
 
-def test_a_large_backlog_closes_windows_along_the_way_and_drops_nothing(spark, deployment, split_dir, one_file_per_batch):
+def test_a_backlog_closes_windows_along_the_way_and_drops_nothing(spark, deployment, split_dir, one_file_per_batch):
     topic = stored_messages(spark, split_dir)
     job = StatisticsJob(deployment, "job", topic, "reviews.stats", options=replay.replay_options(topic))
     job.catch_up()

@@ -11,7 +11,7 @@ from reviewtide.schemas import WINDOW_STATS
 from reviewtide.session import session_settings
 from reviewtide.sources.inputs import INPUT_SCHEMAS
 from reviewtide.sources.tables import Table
-from reviewtide.streaming.configured import configured_jobs
+from reviewtide.streaming.configured import REFUSED_JOBS, REFUSED_JOBS_TABLE, configured_jobs
 from reviewtide.streaming.options import MEGABYTE, StreamOptions, query_settings, state_partitions
 from reviewtide.streaming.statistics import StatisticsJob
 from tests.rows import at, frame, message, messages_frame, review, rows_of
@@ -22,7 +22,7 @@ PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 def new_job(deployment, lateness=0, expected_bytes=0, **arguments):
     """The job as a freshly started process would build it."""
     options = StreamOptions(lateness, "arrival_time", expected_bytes=expected_bytes)
-    return StatisticsJob(deployment, "job", "reviews", "reviews.stats", options=options, schema=WINDOW_STATS, **arguments)
+    return StatisticsJob(deployment, "job", "reviews", "a.stats", options=options, schema=WINDOW_STATS, **arguments)
 
 
 def publish(deployment, *rows):
@@ -112,7 +112,7 @@ def test_a_live_job_closes_the_last_window_by_the_wall_clock(deployment):
     assert written(job) == [(at(0), "a", 1, 1.0)]
 
 
-def test_configured_jobs_share_a_table_and_refused_ones_are_logged(spark, deployment, caplog):
+def test_configured_jobs_share_a_table_and_refused_ones_are_reported(spark, deployment, caplog):
     settings = [
         ("minutes", "reviews", "projects/p/subscriptions/shared", "reviews.stats", None),
         ("hours", "reviews", "projects/p/subscriptions/shared", "demo-main:reviews.stats", 3600.0),
@@ -127,8 +127,11 @@ def test_configured_jobs_share_a_table_and_refused_ones_are_logged(spark, deploy
     )
     for job in jobs:
         job.drain()
-    assert rows_of(jobs[0].table.read(), "job_id", "window_start", "url") == [("hours", at(0), "a"), ("minutes", at(60), "a")]
+    shared = rows_of(jobs[0].table.read(), "job_id", "window_start", "url")
+    assert shared == [("hours", at(0), "a"), ("minutes", at(60), "a")]
     assert "Job crossed is refused: subscription_of_other_topic" in caplog.text
+    refused = deployment.warehouse.table(REFUSED_JOBS_TABLE, REFUSED_JOBS)
+    assert rows_of(refused.read()) == [("crossed", "subscription_of_other_topic")]
 
 
 def test_a_job_leaves_the_session_settings_as_they_were(spark, deployment):

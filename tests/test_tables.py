@@ -19,7 +19,8 @@ UNDATED = (None, None, None, None, None)
 
 @pytest.fixture(params=["flat", "by day"])
 def table(request, deployment):
-    return deployment.warehouse.table("reviews.stats", STATS, by_day("first_date") if request.param == "by day" else None)
+    partitioning = by_day("first_date") if request.param == "by day" else None
+    return deployment.warehouse.table("reviews.stats", STATS, partitioning)
 
 
 def test_a_new_table_is_empty_and_typed(spark, table):
