@@ -1,90 +1,93 @@
 """A url's daily number of reviews, a week ahead.
 
-The forecast is a level times the url's own weekly rhythm. Spikes are clipped first, days before the
-url appeared do not count, and recent days weigh more. A rhythm seen in few reviews is mostly noise,
-so it is flattened by a number of pseudo-reviews, and that number is learned from a backtest.
+The forecast is a weekly total, spread over the days by the url's own weekly rhythm. Both are steadied
+by a number of pseudo-reviews per day, the *caution*: a url with few reviews gets its long-run total
+and a flat week, a busy one its latest total and its full rhythm. The caution is learned from a
+backtest. Spikes are clipped first, and the days before a url appeared do not count.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.times import WEEK_DAYS
 from reviewtide.operators.history import daily_totals, latest_day
 from reviewtide.operators.scaling import materialize
 
-FLATTENING_CHOICES = (25.0, 100.0, 400.0, 1600.0)
-HALF_LIFE_DAYS = 7
-# A day counts for at most this many times the url's median day, plus this many reviews.
-SPIKE_FACTOR = 2.5
-SPIKE_ALLOWANCE = 20
+CAUTION_CHOICES = (25.0, 100.0, 400.0)
+# A day counts for at most this many times the url's weekly peak, plus this many reviews.
+SPIKE_FACTOR = 1.3
+SPIKE_ALLOWANCE = 10
 
 
 def forecast_latest_week(usable: DataFrame) -> DataFrame:
     """Forecast the latest seven days from the days before, next to what happened and to the week before."""
-    daily = materialize(
-        daily_totals(usable).select("url", "review_day", "num_reviews", latest_day(usable).alias("latest_day"))
-    )
-    flattening = _best_flattening(_weekday_profiles(daily, F.date_sub("latest_day", 2 * WEEK_DAYS)))
-    profiles = _weekday_profiles(daily, F.date_sub("latest_day", WEEK_DAYS))
-    return _with_forecast(profiles, [flattening]).select(
+    volumes = materialize(_daily_volumes(usable))
+    caution = _best_caution(_forecasts(volumes, 2 * WEEK_DAYS, CAUTION_CHOICES))
+    return _forecasts(volumes, WEEK_DAYS, [caution]).select(
         "url", "review_day", "actual_reviews", "naive_reviews", "forecast_reviews"
     )
 
 
-def _best_flattening(profiles: DataFrame) -> float:
-    """The choice with the least squared error; the most cautious one if there is nothing to test on."""
-    error = F.sum((F.col("forecast_reviews") - F.col("actual_reviews")) ** 2).cast("float").alias("error")
-    best = _with_forecast(profiles, FLATTENING_CHOICES).groupBy("flattening").agg(error).orderBy("error", "flattening")
-    return (best.first() or [max(FLATTENING_CHOICES)])[0]
-
-
-def _weekday_profiles(daily: DataFrame, last_known_day: Column) -> DataFrame:
-    """One row per known url and day of the following week, with what earlier such weekdays brought."""
-    age, reviews, by_url = F.col("age"), F.col("num_reviews"), Window.partitionBy("url")
-    is_known = age >= 0
-    ceiling = F.median(F.when(is_known, reviews)).over(by_url) * SPIKE_FACTOR + SPIKE_ALLOWANCE
-
-    def total(condition: Column, amount: Column) -> Column:
-        return F.sum(F.when(condition, amount).otherwise(0))
-
-    # A weekday is named by the age of its latest known occurrence, 0 to 6.
-    weekdays = (
-        F.struct(
-            F.lit(weekday).alias("weekday"),
-            total(is_known & (age % WEEK_DAYS == weekday), F.col("clipped")).alias("weekday_reviews"),
-            total(age == weekday, reviews).alias("naive_reviews"),
-            total(age == weekday - WEEK_DAYS, reviews).alias("actual_reviews"),
-        )
-        for weekday in range(WEEK_DAYS)
-    )
+def _daily_volumes(usable: DataFrame) -> DataFrame:
+    """Per url, the ``volumes`` of every day from the ``latest_day`` of the table back to the url's first."""
+
+    def volume(age: Column) -> Column:
+        return F.zeroifnull(F.get("days.num_reviews", F.array_position("days.age", age).cast("int") - 1))
+
     return (
-        daily.withColumns({"last_known_day": last_known_day, "age": F.date_diff(last_known_day, "review_day")})
-        .withColumn("clipped", F.least(reviews, ceiling))
-        .groupBy("url", "last_known_day")
-        .agg(
-            F.greatest(F.max(age) + 1, F.lit(WEEK_DAYS)).alias("known_days"),
-            total(is_known, F.col("clipped")).alias("known_reviews"),
-            total(is_known, F.col("clipped") * _recency(age)).alias("recent_reviews"),
-            F.array(*weekdays).alias("weekdays"),
-        )
-        .where(F.col("known_reviews") > 0)
-        .select("*", F.inline("weekdays"))
-        .withColumn("review_day", F.date_add("last_known_day", WEEK_DAYS - F.col("weekday")))
+        daily_totals(usable)
+        .withColumn("latest_day", latest_day(usable))
+        .withColumn("age", F.date_diff("latest_day", "review_day"))
+        .groupBy("url", "latest_day")
+        .agg(F.collect_list(F.struct("age", "num_reviews")).alias("days"), F.max("age").alias("oldest"))
+        .select("url", "latest_day", F.transform(F.sequence(F.lit(0), "oldest"), volume).alias("volumes"))
     )
 
 
-def _with_forecast(profiles: DataFrame, flattenings: list[float] | tuple[float, ...]) -> DataFrame:
-    weekday, flattening = F.col("weekday"), F.col("flattening")
-    occurrences = F.floor((F.col("known_days") - 1 - weekday) / WEEK_DAYS) + 1
-    if_flat = F.col("known_reviews") / F.col("known_days") * occurrences
-    rhythm = (F.col("weekday_reviews") + flattening) / (if_flat + flattening)
-    # The recency weights of a weekday's occurrences form a geometric series.
-    weight = _recency(weekday) * (1 - _recency(occurrences * WEEK_DAYS)) / (1 - _recency(F.lit(WEEK_DAYS)))
-    level = F.col("recent_reviews") / F.sum(rhythm * weight).over(Window.partitionBy("url", flattening))
-    return profiles.withColumn("flattening", F.explode(F.lit(list(flattenings)))).withColumn(
-        "forecast_reviews", level * rhythm
+def _best_caution(backtest: DataFrame) -> float:
+    """The choice with the least squared error; the largest if there is nothing to test on."""
+    # Single precision keeps the order of summation from deciding between equal errors.
+    error = F.sum((F.col("forecast_reviews") - F.col("actual_reviews")) ** 2).cast("float").alias("error")
+    best = backtest.groupBy("caution").agg(error).orderBy("error", F.desc("caution")).first()
+    return best.caution if best else max(CAUTION_CHOICES)
+
+
+def _forecasts(volumes: DataFrame, hidden_days: int, cautions: Sequence[float]) -> DataFrame:
+    """Hide the latest days and forecast the first week of them: one row per url, caution and day."""
+    caution, days = F.col("caution"), F.size("known")
+    # The weekly peak is the volume that was reached once per known week.
+    weekly_peak = F.sort_array("known", asc=False)[F.floor((days - 1) / WEEK_DAYS)]
+    ceiling = weekly_peak * SPIKE_FACTOR + SPIKE_ALLOWANCE
+
+    def rhythm(weekday: Column) -> Column:
+        such_days = F.filter("clipped", lambda _, age: age % WEEK_DAYS == weekday)
+        return (_total(such_days) + caution) / (F.col("usual_day") * F.size(such_days) + caution)
+
+    usual, recent = F.col("usual_day"), F.col("recent_day")
+    trust = F.greatest(usual, recent) / (F.greatest(usual, recent) + caution)
+    age = F.col("weekday") + (hidden_days - WEEK_DAYS)
+    return (
+        volumes.where(F.size("volumes") > hidden_days)
+        .withColumn("known", F.slice("volumes", hidden_days + 1, F.size("volumes")))
+        .withColumn("clipped", F.zip_with("known", F.array_repeat(ceiling, days), lambda day, most: F.least(day, most)))
+        .withColumn("usual_day", _total(F.col("clipped")) / F.greatest(days, F.lit(WEEK_DAYS)))
+        .withColumn("recent_day", _total(F.slice("clipped", 1, WEEK_DAYS)) / WEEK_DAYS)
+        .withColumn("caution", F.explode(F.lit(list(cautions))))
+        .withColumn("rhythm", F.transform(F.lit(list(range(WEEK_DAYS))), rhythm))
+        .withColumn("level", (usual + trust * (recent - usual)) * WEEK_DAYS / _total(F.col("rhythm")))
+        .select("*", F.posexplode("rhythm").alias("weekday", "factor"))
+        .select(
+            "url",
+            caution,
+            F.date_sub("latest_day", age).alias("review_day"),
+            F.get("volumes", age).alias("actual_reviews"),
+            F.zeroifnull(F.get("volumes", age + WEEK_DAYS)).alias("naive_reviews"),
+            (F.col("level") * F.col("factor")).alias("forecast_reviews"),
+        )
     )
 
 
-def _recency(age_days: Column) -> Column:
-    return F.pow(0.5, age_days / HALF_LIFE_DAYS)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

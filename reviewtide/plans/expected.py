@@ -26,7 +26,7 @@ def with_views(body: str) -> str:
 def _views_used_by(sql: str) -> dict[str, str]:
     """The views that ``sql`` needs, each after those that it needs itself."""
     views = {}
-    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
+    for name in re.findall(r"(?i)\b(?:FROM|JOIN)\s+(\w+)", sql):
         file = _VIEWS / f"{name}.sql"
         if file.exists():
             definition = file.read_text()

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewtide.functions.times import DAY, HOUR, window_number
 from reviewtide.jobs import backfill
@@ -13,7 +14,7 @@ from reviewtide.plans.runs import STATS_TABLE, new_deployment, stored_messages
 from reviewtide.schemas import BOUNDED_STATS, JOB_STATS, REJECTED_MESSAGE, STATS, STATS_COLUMNS, WINDOW_STATS
 from reviewtide.session import run_together
 from reviewtide.sources.inputs import input_location, read_input, read_message_files
-from reviewtide.sources.tables import by_day
+from reviewtide.sources.tables import by_day, no_rows
 from reviewtide.streaming.configured import check_job_settings, configured_jobs
 from reviewtide.streaming.options import StreamOptions
 from reviewtide.streaming.replay import replay_in_parts, replay_options
@@ -141,8 +142,8 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, [job.drain for job in jobs])
 
     tables = {job.table.location.path: job.table for job in jobs}
-    no_rows = spark.read.schema(JOB_STATS).parquet()
-    written = reduce(DataFrame.unionByName, (table.read() for table in tables.values()), no_rows)
+    nothing = no_rows(spark, StructType.fromDDL(JOB_STATS))
+    written = reduce(DataFrame.unionByName, (table.read() for table in tables.values()), nothing)
     return written.join(settings, "job_id").select("job_id", "output_table", "window_start", *STATS_COLUMNS)
 
 

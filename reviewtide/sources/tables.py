@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
@@ -176,8 +176,7 @@ class Table:
         fields = list(self.schema)
         if self.partitioning:
             fields.append(StructField(self.partitioning.name, self.partitioning.data_type))
-        reader = base.spark.read.schema(StructType(fields)).option("basePath", base.path)
-        return reader.parquet(*((base / folder).path for folder in folders)).drop(LOAD_COLUMN)
+        return read_folders(base, [base / folder for folder in folders], StructType(fields))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
@@ -194,6 +193,19 @@ class Table:
         stored.write.partitionBy(self.partition_columns).parquet(staged.path)
 
 
+def read_folders(base: Location, folders: Sequence[Location], schema: StructType) -> DataFrame:
+    """Any number of Parquet folders as one scan. ``schema`` may name partition columns below ``base``."""
+    if not folders:
+        return no_rows(base.spark, schema)
+    reader = base.spark.read.schema(schema).option("basePath", base.path)
+    return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType) for field in schema)).toDF(*schema.names).limit(0)
+
+
 def append_split(
     rows: DataFrame, is_accepted: Column, accepted: Table, rejected: Table, load_id: str | None = None
 ) -> None:

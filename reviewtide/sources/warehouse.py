@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reviewtide.functions.conversions import matches
 from reviewtide.sources.catalog import CatalogTable
 from reviewtide.sources.locations import Location, folder_name
-from reviewtide.sources.tables import Partitioning, Table
+from reviewtide.sources.tables import Partitioning, Table, read_folders
 
 _TABLE_NAME = r"(?:([A-Za-z0-9_-]+):)?([A-Za-z0-9_]+)\.([A-Za-z0-9_]+)"
 FOLDER_COLUMNS = ("project", "dataset", "table")
@@ -69,8 +69,7 @@ class Warehouse:
     def read_loads(self, tables: Sequence[Table], load_id: str, schema: StructType) -> DataFrame:
         """One load of several unpartitioned tables as a single scan, with the ``FOLDER_COLUMNS``."""
         columns = StructType([*schema, *(StructField(name, StringType()) for name in FOLDER_COLUMNS)])
-        reader = self.root.spark.read.schema(columns).option("basePath", self.root.path)
-        return reader.parquet(*(table.load_folder(load_id).path for table in tables)).select(*columns.names)
+        return read_folders(self.root, [table.load_folder(load_id) for table in tables], columns)
 
 
 def _sql_name(name: str) -> str:

@@ -112,8 +112,9 @@ class StreamJob:
         def handle(batch: DataFrame, load_id: str) -> None:
             reduced = reduce(batch)
             with self.progress.staging() as staged:
-                reduced.write.parquet(staged.path)
-                stored = self.spark.read.schema(reduced.schema).parquet(staged.path)
+                folder = (staged / "rows").path
+                reduced.write.parquet(folder)
+                stored = self.spark.read.schema(reduced.schema).parquet(folder)
                 if not stored.isEmpty():
                     handler(stored, load_id)
 

@@ -116,6 +116,14 @@ def test_the_volume_forecast_follows_the_rhythm_and_never_sees_its_own_week(spar
     assert forecasts(*(past("a", 10**9, 1.0, day * DAY) for day in range(21, 28))) == pytest.approx(quiet, rel=1e-12)
 
 
+def test_the_volume_forecast_forgets_an_old_flood_and_a_url_that_fell_silent(spark):
+    history = [past("flooded once", 50_000, 0.0, 9 * DAY), past("newcomer", 1, 1.0, 27 * DAY)]
+    history += [past("fell silent", 50_000, 1.0, day * DAY) for day in range(14)]
+    result = forecast_latest_week(usable_rows(stats_frame(spark, history)))
+    highest = dict(rows_of(result.groupBy("url").max("forecast_reviews")))
+    assert highest["flooded once"] < 5 and highest["fell silent"] < 500
+
+
 def test_predicted_shares_beat_the_overall_share_on_new_messages(spark, larger_dir):
     result = learning.positive_share_forecast(spark, larger_dir)
     counts = """SELECT url, url IN (SELECT url FROM url_totals) AS has_history, count(*) AS num_reviews,
