@@ -15,7 +15,7 @@ from reviewtide.schemas import REJECTED_MESSAGE, STATS
 from reviewtide.session import build_session
 from reviewtide.sources.broker import Topic
 from reviewtide.sources.kafka import KafkaTopic
-from reviewtide.sources.locations import Location
+from reviewtide.sources.locations import Location, folder_name
 from reviewtide.sources.message_files import read_message_folder
 from reviewtide.sources.tables import by_day
 from reviewtide.streaming.options import StreamOptions
@@ -34,7 +34,12 @@ def subscribe(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each text file below a folder as one message."""
-    publishing.publish_text_files(read_message_folder(Location(spark, args.folder)), _topic(spark, args))
+    folder, topic = Location(spark, args.folder), _topic(spark, args)
+    if args.only_new:
+        progress = _deployment(spark, args).root / "publishers" / folder_name(f"{folder.uri} to {topic.name}")
+        publishing.publish_new_files(folder, topic, progress)
+    else:
+        publishing.publish_text_files(read_message_folder(folder), topic)
 
 
 def provision(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(subscribe, deployment, topic).add_argument("subscription")
-    add(publish, deployment, topic).add_argument("folder")
+    dropping = add(publish, deployment, topic)
+    dropping.add_argument("folder")
+    dropping.add_argument("--only-new", action="store_true", help="skip files that such a run has published before")
     provisioning = add(provision, deployment)
     provisioning.add_argument("sheets")
     provisioning.add_argument("--dataset", required=True)

@@ -15,6 +15,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def required(name: str) -> Column:
+    """The column as it is, except that a null ends the job. Parquet itself would accept it."""
+    return F.coalesce(name, F.raise_error(f"A row has no {name}.")).alias(name)
+
+
 def to_integer(text: Column) -> Column:
     """An optional minus and 1 to 18 digits."""
     return F.when(matches(text, r"-?[0-9]{1,18}"), text.try_cast("bigint"))

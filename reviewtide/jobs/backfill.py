@@ -1,6 +1,6 @@
 """Batch runs of the statistics job over stored messages."""
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ CORRECTED_STATS = f"{WINDOW_TOTALS}, revisions INT"
 RUN_STATS = f"topic STRING, publish_day DATE, {STATS}"
 FAILED_RUNS = "topic STRING, publish_day DATE, invalid_rows BIGINT, message_id STRING, reason STRING"
 
-_LOG = logging.getLogger(__name__)
+_RUN = ["topic", "publish_day"]
 
 
 def append_statistics(
@@ -25,11 +25,15 @@ def append_statistics(
     """Append the statistics of ``messages`` to ``table`` and the invalid ones to ``quarantine``.
 
     Both come from one scan: each invalid message passes through the aggregation as a group of its own.
+    Its copies are counted per input partition, which spreads them over tasks, and restored afterwards.
     """
-    delivery = F.struct(*MESSAGE_COLUMNS, "reason", F.monotonically_increasing_id().alias("position"))
-    rows = _scored_deliveries(messages).withColumn("invalid", F.when(F.col("reason").isNotNull(), delivery))
+    is_valid = F.col("reason").isNull()
+    delivery = F.struct(*MESSAGE_COLUMNS, "reason", F.spark_partition_id().alias("partition"))
+    rows = _scored_deliveries(messages).withColumn("invalid", F.when(~is_valid, delivery))
     groups = window_statistics(rows, window_seconds, ["url", "invalid"]).select("*", "invalid.*")
-    append_split(groups, F.col("reason").isNull(), table, quarantine, load_id)
+    copies = F.when(is_valid, 1).otherwise(F.col("num_reviews").cast("int"))
+    restored = groups.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    append_split(restored, is_valid, table, quarantine, load_id)
 
 
 def replace_statistics(messages: DataFrame, table: Table, window_seconds: float = HOUR) -> None:
@@ -61,13 +65,12 @@ def merge_daily_arrivals(messages: DataFrame, table: Table, window_seconds: floa
             merge_increment(reader.parquet((staged / day).path), table, day.replace("=", "-"))
 
 
-def load_clean_runs(messages: DataFrame, table: Table, failures: Table) -> DataFrame:
+def load_clean_runs(messages: DataFrame, table: Table, failures: Table, load_id: str | None = None) -> DataFrame:
     """Load minute statistics per topic and day, but nothing of a run that holds an invalid message.
 
     ``table`` is a ``RUN_STATS`` table. Each failed run is noted in the ``FAILED_RUNS`` table
     ``failures`` with one offending message. Returns every run with what it left in ``table``.
     """
-    run = ["topic", "publish_day"]
     offence = F.when(F.col("reason").isNotNull(), F.struct("message_id", "reason"))
     rows = _scored_deliveries(messages).withColumn("offence", offence)
     groups = materialize(
@@ -75,27 +78,30 @@ def load_clean_runs(messages: DataFrame, table: Table, failures: Table) -> DataF
         .withColumn("publish_day", utc_date("window_start"))
         .select(*table.schema.names, "offence")
     )
-    failed = materialize(
+    failed = (
         groups.where(F.col("offence").isNotNull())
-        .groupBy(*run)
+        .groupBy(*_RUN)
         .agg(F.sum("num_reviews").alias("invalid_rows"), F.min("offence").alias("offence"))
     )
-    failures.append(failed.select("*", "offence.*"))
-    table.append(groups.join(failed, run, "left_anti"))
-    _LOG.info("Failed runs are listed in %s.", failures.location.path)
+    load_id = load_id or uuid.uuid4().hex
+    failures.append(failed.select("*", "offence.*"), load_id)
+    table.append(groups.join(failures.read_load(load_id), _RUN, "left_anti"), load_id)
+    return _run_report(groups, table.read_load(load_id))
 
+
+def _run_report(groups: DataFrame, loaded: DataFrame) -> DataFrame:
     counts = ("deliveries", "invalid_rows", "rows_written", "reviews_written")
     reviews = F.col("num_reviews")
     received = groups.select(
-        *run, reviews.alias("deliveries"), F.when(F.col("offence").isNotNull(), reviews).alias("invalid_rows")
+        *_RUN, reviews.alias("deliveries"), F.when(F.col("offence").isNotNull(), reviews).alias("invalid_rows")
     )
-    written = table.read().select(*run, F.lit(1).alias("rows_written"), reviews.alias("reviews_written"))
+    written = loaded.select(*_RUN, F.lit(1).alias("rows_written"), reviews.alias("reviews_written"))
     return (
         received.unionByName(written, allowMissingColumns=True)
-        .groupBy(*run)
+        .groupBy(*_RUN)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .where(F.col("deliveries") > 0)
-        .select(*run, *counts[:2], (F.col("invalid_rows") == 0).alias("loaded"), *counts[2:])
+        .select(*_RUN, *counts[:2], (F.col("invalid_rows") == 0).alias("loaded"), *counts[2:])
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reviewtide.functions.json_text import decode_utf8
 from reviewtide.operators.reviews import decode_payloads, parse_reviews
 from reviewtide.sources.broker import Broker, FolderTopic, Topic
+from reviewtide.sources.locations import Location
+from reviewtide.sources.message_files import stream_message_folder
 from reviewtide.sources.tables import Table
 
 
@@ -55,6 +57,13 @@ def publish_text_files(files: DataFrame, topic: Topic) -> Publication:
     return publish_texts(texts, topic, "file_path", F.regexp_replace("text", r"\r\n?", "\n"))
 
 
+def publish_new_files(folder: Location, topic: Topic, progress: Location) -> None:
+    """Publish the text files that earlier runs with the same ``progress`` folder have not, at least once."""
+    writer = stream_message_folder(folder).writeStream.option("checkpointLocation", progress.path)
+    writer = writer.foreachBatch(lambda files, _: publish_text_files(files, topic))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def file_receipts(files: DataFrame, topic: FolderTopic, publication: Publication) -> DataFrame:
     """For each file, whether it reached the topic, and the payload found there."""
     found = decode_payloads(publication.find(topic.read())).withColumnRenamed("source_key", "file_path")

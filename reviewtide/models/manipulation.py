@@ -11,6 +11,7 @@ from reviewtide.operators.scaling import materialize
 TYPICAL_MINUTES = 10
 MIN_LOG_SPREAD = 0.25
 MIN_THRESHOLD = 3.0
+MAX_THRESHOLD = 50.0
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,11 @@ def learn_normal_traffic(usable: DataFrame, alarm_rate: float = 0.02) -> NormalT
     model = NormalTraffic(
         urls, {name: (total + extra.get(name, 0)) / (totals["minutes"] + 1) for name, total in totals.items()}
     )
-    usual = model.score(usable).agg(F.percentile_approx("manipulation_score", 1 - alarm_rate, 1000)).first()[0]
-    return replace(model, threshold=max(usual or 0.0, MIN_THRESHOLD))
+    # Equal minutes are scored once, and a coarse scale keeps the weighted percentile to a few hundred values.
+    scored = model.score(usable.groupBy("url", "num_reviews", "positives").count())
+    coarse = F.least(F.ceil(F.col("manipulation_score") * 10) / 10, F.lit(MAX_THRESHOLD))
+    unusual = scored.agg(F.percentile(coarse, 1 - alarm_rate, F.col("count"))).first()[0]
+    return replace(model, threshold=max(unusual or 0.0, MIN_THRESHOLD))
 
 
 def _deviance(positives: Column, reviews: Column, expected_share: Column) -> Column:

@@ -3,7 +3,7 @@
 Pairing all urls that are hit in a minute would be quadratic when one minute hits many. Links are
 counted exactly without that:
 
-* Urls with the very same minutes form one *cohort*, which stands for them with their number.
+* Urls that share the very same minutes form one *cohort*, which stands for them with their number.
 * A cohort with few minutes lists the subsets of them. Inclusion-exclusion over the number of urls
   per subset gives its links to all other such cohorts, with no pair ever formed.
 * Only the cohorts with too many minutes for that look their partners up one by one.
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from reviewtide.functions.scores import is_low
 from reviewtide.functions.times import MINUTE, window_number
 from reviewtide.operators.graph import connected_components
-from reviewtide.operators.scaling import materialize, with_group_totals
+from reviewtide.operators.scaling import broadcast_if_small, materialize, with_group_totals
 from reviewtide.operators.statistics import add_up
 
 # A cohort with up to this many minutes has at most 255 subsets.
 FEW_MINUTES = 8
+# The lookups in one minute are split this many ways.
+TASKS_PER_MINUTE = 64
 
 
 def campaign_groups(
@@ -34,8 +36,7 @@ def campaign_groups(
 
 def linked_groups(hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUTES) -> DataFrame:
     """For distinct rows of ``url`` and ``minute``: each linked url, its group and its number of links."""
-    urls = hits.groupBy("url").agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
-    urls = materialize(urls.where(F.size("minutes") >= min_shared)).withColumn("one", F.lit(1))
+    urls = materialize(_shared_minutes(hits).where(F.size("minutes") >= min_shared)).withColumn("one", F.lit(1))
     urls = materialize(with_group_totals(urls, ["minutes"], "url", cohort=(F.min, "url"), urls=(F.sum, "one")))
     cohorts = urls.where(F.col("url") == F.col("cohort")).select(
         "cohort", "minutes", "urls", (F.size("minutes") <= few_minutes).alias("has_few")
@@ -47,7 +48,7 @@ def linked_groups(hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUT
     roots = connected_components(contacts.select(F.col("cohort").alias("node"), F.col("partner").alias("other")))
     linked = materialize(
         urls.join(materialize(links.join(roots.withColumnRenamed("node", "cohort"), "cohort", "left")), "cohort")
-        .withColumns({"group_url": F.coalesce("root", "cohort"), "hit_minutes": F.size("minutes").cast("bigint")})
+        .withColumn("group_url", F.coalesce("root", "cohort"))
         .select("url", "group_url", "links", "hit_minutes", "one")
     )
     return with_group_totals(linked, ["group_url"], "url", group_size=(F.sum, "one")).select(
@@ -55,6 +56,18 @@ def linked_groups(hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUT
     )
 
 
+def _shared_minutes(hits: DataFrame) -> DataFrame:
+    """Per url, its number of ``hit_minutes`` and the ``minutes`` that hit others too, the quietest first."""
+    hits = materialize(hits.select("url", "minute"))
+    crowds = broadcast_if_small(hits.groupBy("minute").agg(F.count("*").alias("crowd")))
+    shared = F.collect_list(F.when(F.col("crowd") > 1, F.struct("crowd", "minute")))
+    return (
+        hits.join(crowds, "minute")
+        .groupBy("url")
+        .agg(F.count("*").alias("hit_minutes"), F.sort_array(shared)["minute"].alias("minutes"))
+    )
+
+
 def _contacts_by_subset(cohorts: DataFrame, min_shared: int) -> DataFrame:
     """Rows of ``cohort``, a linked ``partner`` and a term of ``reach``, among cohorts with few minutes.
 
@@ -84,21 +97,18 @@ def _contacts_by_lookup(cohorts: DataFrame, min_shared: int) -> DataFrame:
     A partner must share one of the minutes that are left when any ``min_shared - 1`` are skipped,
     so each cohort skips its most crowded ones.
     """
-    postings = cohorts.select("cohort", "has_few", F.explode("minutes").alias("minute"))
-    crowds = postings.groupBy("minute").count()
-    quietest_first = F.sort_array(F.collect_list(F.struct("count", "minute")))["minute"]
-    probes = (
-        postings.where(~F.col("has_few"))
-        .join(crowds, "minute")
-        .groupBy("cohort")
-        .agg(F.slice(quietest_first, 1, F.count("*") - (min_shared - 1)).alias("minutes"))
-        .select("cohort", F.explode("minutes").alias("minute"))
+    probes = cohorts.where(~F.col("has_few")).select(
+        "cohort",
+        F.explode(F.slice("minutes", 1, F.size("minutes") - (min_shared - 1))).alias("minute"),
+        F.pmod(F.xxhash64("cohort"), F.lit(TASKS_PER_MINUTE)).alias("salt"),
     )
+    postings = cohorts.select(F.col("cohort").alias("partner"), F.explode("minutes").alias("minute"))
     partners = cohorts.toDF("partner", "partner_minutes", "partner_urls", "partner_has_few")
     # A partner with few minutes does no lookup of its own, so it is told here.
     answer = ("partner", "cohort", F.when(F.col("partner_has_few"), F.col("urls")).otherwise(0))
     return (
-        probes.join(postings.select(F.col("cohort").alias("partner"), "minute"), "minute")
+        postings.join(probes.drop("cohort").distinct(), "minute")
+        .join(probes, ["minute", "salt"])
         .select("cohort", "partner")
         .distinct()
         .join(partners, "partner")

@@ -1,7 +1,8 @@
 """Which deliveries a watermark would drop, worked out from stored messages.
 
 A delivery's watermark is the latest publish time that arrived strictly before it. That is a running
-maximum over a whole topic, so it is computed in two levels; the upper has one row per minute.
+maximum over a whole topic, so it is computed in two levels: over slots of a few seconds, and over the
+distinct instants within each slot. The size of both is bounded by the clock, whatever the traffic.
 """
 
 import math
@@ -15,23 +16,25 @@ from reviewtide.operators.scaling import broadcast_if_small
 
 CANDIDATE_DELAYS = (0, 10, MINUTE, 5 * MINUTE, HOUR, DAY)
 
+_SLOT_SECONDS = 10
+
 
 def late_deliveries(messages: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """The deliveries that came after their topic's watermark had reached the end of their window."""
-    arrivals = messages.withColumn("minute", window_number("arrival_time", MINUTE))
-    earlier_minutes = Window.partitionBy("topic").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = messages.withColumn("slot", window_number("arrival_time", _SLOT_SECONDS))
+    earlier_slots = Window.partitionBy("topic").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        arrivals.groupBy("topic", "minute")
+        arrivals.groupBy("topic", "slot")
         .agg(F.max("publish_time").alias("newest"))
-        .select("topic", "minute", F.max("newest").over(earlier_minutes).alias("carried"))
+        .select("topic", "slot", F.max("newest").over(earlier_slots).alias("carried"))
     )
     earlier_instants = (
-        Window.partitionBy("topic", "minute").orderBy("arrival_time").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("topic", "slot").orderBy("arrival_time").rowsBetween(Window.unboundedPreceding, -1)
     )
     instants_with_late_rows = (
-        arrivals.groupBy("topic", "minute", "arrival_time")
+        arrivals.groupBy("topic", "slot", "arrival_time")
         .agg(F.min("publish_time").alias("oldest"), F.max("publish_time").alias("newest"))
-        .join(carried, ["topic", "minute"])
+        .join(carried, ["topic", "slot"])
         .withColumn("watermark_time", F.greatest("carried", F.max("newest").over(earlier_instants)))
         .where(window_end("oldest", window_seconds) <= F.col("watermark_time"))
         .select("topic", "arrival_time", "watermark_time")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.times import DAY, window_number
 from reviewtide.jobs import publishing
-from reviewtide.operators.reviews import decode_payloads
+from reviewtide.operators.recovery import recode_payloads
+from reviewtide.operators.reviews import decode_payloads, scored_reviews
 from reviewtide.operators.subscriptions import received_messages
 from reviewtide.plans.runs import new_deployment, replay_job, stored_messages
 from reviewtide.session import run_together
@@ -79,6 +80,12 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("topic", "message_id", "payload", "publish_time", "arrival_time", "reason")
 
 
+def recovered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that are lost only because their producer chose another Unicode encoding."""
+    recovered = scored_reviews(recode_payloads(read_input(spark, data_dir, "review_messages")))
+    return recovered.select("topic", "message_id", "publish_time", "encoding", "url", "score")
+
+
 def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each consumer pick up the messages it has not acknowledged, with its own saved progress."""
     deployment = new_deployment(spark)

@@ -69,7 +69,7 @@ def review_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_messages(spark, data_dir)
     options = StreamOptions(lateness_seconds=None, clock="arrival_time", expected_bytes=stored.location.size())
     job = StatisticsJob(new_deployment(spark), "minute-stats", "reviews", STATS_TABLE, options=options)
-    job.table.replace_partitions(read_input(spark, data_dir, "stats_history"))
+    job.table.append(read_input(spark, data_dir, "stats_history"))
     replay_in_parts(job, stored.read(), part=(F.xxhash64("message_id") > 0).cast("int"))
     # A run without new input finds nothing to do.
     job.catch_up()

@@ -11,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.conversions import required
 from reviewtide.operators.scaling import collect_settings
 from reviewtide.schemas import MESSAGE, MESSAGE_COLUMNS
 from reviewtide.sources.locations import Location, folder_name, folder_name_column
@@ -157,6 +158,4 @@ def _complete(messages: DataFrame) -> DataFrame:
     """The five message columns. A null would later drop out of every window, so it is an error here."""
     if "arrival_time" not in messages.columns:
         messages = messages.withColumn("arrival_time", F.col("publish_time"))
-    return messages.select(
-        *(F.coalesce(name, F.raise_error(f"A message has no {name}.")).alias(name) for name in MESSAGE_COLUMNS)
-    )
+    return messages.select(*map(required, MESSAGE_COLUMNS))

@@ -1,10 +1,12 @@
 """A drop folder in which every file is one message."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.sources.locations import Location
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def read_message_folder(folder: Location) -> DataFrame:
     """One row per file at any depth: relative ``file_path``, ``file_bytes`` and ``modified_at``.
@@ -13,22 +15,30 @@ def read_message_folder(folder: Location) -> DataFrame:
     """
     spark = folder.spark
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
-    filled = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("content").alias("file_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    filled = _as_files(scan, folder)
     # Spark lists empty files but never scans them, so they are taken from its listing and dated now.
     listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING")
-    empty = _with_file_path(listed, folder).join(_with_file_path(filled, folder), "file_path", "left_anti")
-    return _with_file_path(filled, folder).unionByName(
-        empty.withColumns({"file_bytes": F.lit(b""), "modified_at": F.current_timestamp()})
+    empty = listed.select(_file_path("uri", folder)).join(filled, "file_path", "left_anti")
+    return filled.unionByName(empty.withColumns({"file_bytes": F.lit(b""), "modified_at": F.current_timestamp()}))
+
+
+def stream_message_folder(folder: Location) -> DataFrame:
+    """The rows of :func:`read_message_folder` as a stream of new files. Empty files give no row here."""
+    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true")
+    return _as_files(reader.load(folder.path), folder)
+
+
+def _as_files(scan: DataFrame, folder: Location) -> DataFrame:
+    return scan.select(
+        _file_path("_metadata.file_path", folder),
+        F.col("content").alias("file_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
-def _with_file_path(files: DataFrame, folder: Location) -> DataFrame:
-    """Replace the percent-encoded ``uri`` by the path below ``folder``."""
+def _file_path(uri: str, folder: Location) -> Column:
+    """The part of a percent-encoded ``uri`` that lies below ``folder``."""
     origin = r"\A[^:/]+:(?://[^/]*)?"
-    path = F.url_decode(F.replace(F.regexp_replace("uri", origin, ""), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.regexp_replace(uri, origin, ""), F.lit("+"), F.lit("%2B")))
     root = F.regexp_replace(F.lit(folder.uri.rstrip("/") + "/"), origin, "")
-    return files.select(F.substr(path, F.length(root) + 1).alias("file_path"), "*").drop("uri")
+    return F.substr(path, F.length(root) + 1).alias("file_path")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
+from reviewtide.functions.conversions import required
 from reviewtide.functions.times import utc_date
 from reviewtide.sources.locations import Location, folder_name
 
@@ -182,7 +183,8 @@ class Table:
         return rows.select(*self.schema.names)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+        columns = (field.name if field.nullable else required(field.name) for field in self.schema)
+        rows = rows.select(*columns).to(self.schema.toNullable())
         return rows.withColumn(self.partitioning.name, self.partitioning.value) if self.partitioning else rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -24,6 +24,14 @@ def test_publish_run_and_compact(spark, deployment, tmp_path):
         assert rows_of(table.read(), "url", "num_reviews", "score") == [("a", 2, 0.5)]
 
 
+def test_only_new_files_are_published_again(spark, deployment, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "drop" / name).write_text(name)
+        main(["publish", str(tmp_path / "drop"), "--only-new", "--root", deployment.root.path, "--topic", "t"], spark)
+    assert rows_of(deployment.broker.topic("t").read(), "payload") == [(b"first",), (b"second",)]
+
+
 def test_provision_reports_ready_tables_and_problems(spark, deployment, data_dir, capsys):
     main(["provision", f"{data_dir}/schema_fields.parquet", "--dataset", "a", "--root", deployment.root.path], spark)
     report = capsys.readouterr().out

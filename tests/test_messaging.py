@@ -46,7 +46,7 @@ def test_a_folder_gives_one_row_per_file(spark, drop_folder):
 def test_text_files_are_published_with_plain_line_ends(spark, drop_folder):
     assert rows_of(publish_message_files(spark, str(drop_folder.parent))) == [
         ("a.json", True, '{\n "url": "a",\n "review": "positive"\n}\n', 39),
-        ("deep/er/a b+c%20.txt", True, "﻿not json", 11),
+        ("deep/er/a b+c%20.txt", True, "\ufeffnot json", 11),
         ("deep/k=v/empty file", True, "", 0),
         ("deep/no text", False, None, None),
     ]

@@ -1,5 +1,6 @@
 """Decoding, parsing and scoring payloads. The broken payloads here are made up for the tests."""
 
+import codecs
 import json
 import random
 
@@ -8,9 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from reviewtide.operators.recovery import recode_payloads
 from reviewtide.operators.reviews import parse_reviews, scored_reviews, valid_reviews, with_score
+from reviewtide.plans.messaging import recovered_reviews
+from tests.comparison import fetch
 from tests.odd_rows import PAYLOADS
-from tests.rows import message, messages_frame, review, rows_of
+from tests.rows import in_order, message, messages_frame, review, rows_of
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -57,7 +61,7 @@ def test_damaged_payloads_are_judged_like_a_strict_parser_would(spark):
     seeds = [payload for payload in (message(payload)[2] for payload, _ in PAYLOADS) if len(payload) < 200]
     seeds = [payload for payload in seeds if b"\\ud" not in payload]
     pieces = [bytes([byte]) for byte in b'"\\{}[],: \n\t\x00\x7f\xc3\xff01-.eE']
-    pieces += [b'"url"', b',"review":', b"null", b'\\"', b"\\\\", b',"url":"b"', b'{"end":0}', "é ".encode()]
+    pieces += [b'"url"', b',"review":', b"null", b'\\"', b"\\\\", b',"url":"b"', b'{"end":0}', "é\u2028".encode()]
 
     def damaged():
         payload = chance.choice(seeds)
@@ -89,6 +93,24 @@ def test_whatever_a_json_library_writes_is_read_back(spark, texts):
     assert_parsed_like_by_hand(spark, texts)
 
 
+def test_only_well_formed_text_in_another_encoding_is_recoded(spark):
+    text = '{"url":"é😀\u00d8","review":"positive"}'
+    marked = {name: f"\ufeff{text}".encode(name) for name in ("UTF-8", "UTF-16LE", "UTF-16BE")}
+    damaged = [marked["UTF-16LE"][:-1], marked["UTF-16BE"] + b"\xd8\x00", marked["UTF-8"] + b"\xff", text.encode()]
+    recoded = recode_payloads(messages_frame(spark, map(message, [*marked.values(), *damaged])))
+    assert rows_of(recoded, "encoding", "payload") == [(name, text.encode()) for name in sorted(marked)]
+
+
+def test_recovered_reviews_are_those_that_python_can_read(spark, data_dir):
+    expected = []
+    for message_id, payload in fetch("SELECT message_id, payload FROM review_messages", data_dir):
+        if payload.startswith((codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+            url, label, _, reason = parse_by_hand(payload.decode(json.detect_encoding(payload)).encode())
+            expected += [] if reason else [(message_id, url, float(label == "positive"))]
+    assert expected
+    assert rows_of(recovered_reviews(spark, data_dir), "message_id", "url", "score") == in_order(expected)
+
+
 def test_fail_mode_names_the_message_even_when_no_column_is_used(spark):
     messages = messages_frame(spark, [review("a"), message("{", message_id="broken")])
     with pytest.raises(PySparkException, match="Invalid message broken in topic reviews: bad_json"):

@@ -77,6 +77,13 @@ def test_an_existing_table_must_match_its_declaration(deployment):
             deployment.warehouse.table("demo-main:reviews.stats", schema, by_hash("url", buckets))
 
 
+def test_a_required_column_takes_no_null(spark, deployment):
+    table = deployment.warehouse.table("reviews.urls", "url STRING NOT NULL")
+    with pytest.raises(PySparkException, match="no url"):
+        table.append(stats_frame(spark, [past("a", 1, 1.0), UNDATED]))
+    assert table.read().count() == 0
+
+
 def test_table_names(deployment):
     assert deployment.warehouse.parse_name("a.b") == TableName("demo-main", "a", "b")
     assert deployment.warehouse.parse_name("my-lab:a.b") == TableName("my-lab", "a", "b")
