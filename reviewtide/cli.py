@@ -69,7 +69,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.until == "drained":
         job.drain()
     elif args.until == "caught-up":
-        job.catch_up()
+        job.catch_up_and_close(job.overdue_time())
     else:
         stop = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):

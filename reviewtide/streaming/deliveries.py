@@ -60,32 +60,34 @@ def keep_missed_deadlines(
     table = job.warehouse.table(output_table, MISSED, by_day("arrival_time"))
     pair = ["subscription_name", "message_id"]
     deliveries = owed_messages(job.messages(), subscriptions).select(
-        *pair, "arrival_time", F.col("arrival_time").alias("slot_time")
+        *pair, "arrival_time", F.col("arrival_time").alias("delivered")
     )
     ack, no_time = F.col("ack_time"), F.lit(None).cast("timestamp")
     own_slot, slot_before = (ack, ack, no_time), (add_seconds(ack, -deadline_seconds), no_time, ack)
     confirmations = acks.select(
-        *pair, F.stack(F.lit(2), *own_slot, *slot_before).alias("slot_time", "last_ack", "next_ack")
+        *pair, F.stack(F.lit(2), *own_slot, *slot_before).alias("arrival_time", "last_ack", "next_ack")
     )
     # Two watermarks, so that a slot closes only when both streams have passed it.
     slots = (
-        job.watermarked(deliveries, deadline_seconds, "slot_time")
-        .unionByName(job.watermarked(confirmations, deadline_seconds, "slot_time"), allowMissingColumns=True)
-        .groupBy(F.window("slot_time", f"{deadline_seconds} seconds"), *pair, "arrival_time")
+        job.watermarked(deliveries, deadline_seconds, "arrival_time")
+        .unionByName(job.watermarked(confirmations, deadline_seconds, "arrival_time"), allowMissingColumns=True)
+        .groupBy(F.window("arrival_time", f"{deadline_seconds} seconds"), *pair, "delivered")
         .agg(F.count("*").alias("copies"), F.max("last_ack").alias("last_ack"), F.min("next_ack").alias("next_ack"))
+        .withColumn("slot", F.unix_seconds("window.start"))
+        .drop("window")
     )
 
     def write(closed: DataFrame, load_id: str) -> None:
-        is_delivery = F.col("arrival_time").isNotNull()
-        confirmed = (F.col("last_ack") >= F.col("arrival_time")) | (F.col("next_ack") <= F.col("deadline"))
+        delivered, deadline = F.col("delivered"), add_seconds("delivered", deadline_seconds)
+        waiting = closed.where(delivered.isNotNull()).drop("last_ack", "next_ack")
+        acked = closed.where(delivered.isNull()).drop("delivered", "copies")
+        is_confirmed = (F.col("last_ack") >= delivered) | (F.col("next_ack") <= deadline)
         missed = (
-            closed.where(is_delivery)
-            .drop("last_ack", "next_ack")
-            .join(closed.where(~is_delivery).drop("arrival_time", "copies"), ["window", *pair], "left")
-            .withColumn("deadline", add_seconds("arrival_time", deadline_seconds))
-            .where(~confirmed.eqNullSafe(True))
+            waiting.join(acked, ["slot", *pair], "left")
+            .where(~is_confirmed.eqNullSafe(True))
+            .select(*pair, delivered.alias("arrival_time"), deadline.alias("deadline"), "copies")
         )
-        table.append(repeat_rows(missed.select(*table.schema.names, "copies"), "copies"), load_id)
+        table.append(repeat_rows(missed, "copies"), load_id)
 
     job.for_each_batch(output_table, slots, write)
     return table

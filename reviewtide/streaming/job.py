@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,7 +57,7 @@ class StreamJob:
         self.options = options or StreamOptions()
         self.progress = self.subscription.location / "jobs" / folder_name(name)
         self._writers: list[DataStreamWriter] = []
-        self._open_seconds = 0
+        self._last_window_ends: list[Column] = []
 
     def messages(self) -> DataFrame:
         return self.subscription.stream(self.options.batch_bytes)
@@ -66,8 +66,11 @@ class StreamJob:
         return scored_reviews(self.messages(), self.options.clock, on_error)
 
     def watermarked(self, rows: DataFrame, open_seconds: int, time_column: str = "publish_time") -> DataFrame:
-        """Give a stream the job's watermark. A row's window must end within ``open_seconds`` of it."""
-        self._open_seconds = max(self._open_seconds, open_seconds)
+        """Give a stream the job's watermark on ``publish_time`` or ``arrival_time``.
+
+        A row's window must end at most ``open_seconds`` after the start of the row's second.
+        """
+        self._last_window_ends.append(F.unix_seconds(F.max(time_column)) + open_seconds)
         delay = FOREVER_SECONDS if self.options.lateness_seconds is None else self.options.lateness_seconds
         heartbeats = self.spark.readStream.text((self.progress / "heartbeats").make_folder().path).select(
             F.timestamp_seconds(F.col("value").cast("bigint") + delay).alias(time_column),
@@ -141,11 +144,14 @@ class StreamJob:
 
     def drain(self) -> None:
         """Process the messages that are there now, close all their windows and stop."""
-        end = self.end_of_input()
+        self.catch_up_and_close(self.end_of_input())
+
+    def catch_up_and_close(self, epoch_seconds: int | None) -> None:
+        """Process the messages that are there now, close the windows that end by a given time and stop."""
         if self.options.batch_bytes is not None:
             # The heartbeat would be read with the first batch, so it has to wait for the last.
             self.catch_up()
-        self.close_windows(end)
+        self.close_windows(epoch_seconds)
         self.catch_up()
 
     @contextmanager
@@ -163,21 +169,24 @@ class StreamJob:
         """Run live. Whenever the stream is quiet, the wall clock closes windows in place of new rows."""
         with self.running(heartbeat_seconds / 2) as wait_until_idle:
             while not stop.wait(heartbeat_seconds):
-                delivered_until = int(time.time()) - (self.options.lateness_seconds or 0)
+                delivered_until = self.overdue_time()
                 wait_until_idle()
                 self.close_windows(delivered_until)
 
     def close_windows(self, epoch_seconds: int | None) -> None:
         """Send a heartbeat: windows that end by this time close with the job's next batch."""
-        if epoch_seconds is not None and self._open_seconds:
+        if epoch_seconds is not None and self._last_window_ends:
             (self.progress / "heartbeats").write_json_once(f"{epoch_seconds}.json", epoch_seconds)
 
+    def overdue_time(self) -> int:
+        """The epoch second before which any message that has not come by now is late."""
+        return int(time.time()) - (self.options.lateness_seconds or 0)
+
     def end_of_input(self) -> int | None:
         """An epoch second by which every stored message's window has ended; None if there is no window."""
-        if not self._open_seconds:
+        if not self._last_window_ends:
             return None
-        latest = F.unix_seconds(F.max(F.greatest("publish_time", "arrival_time")))
-        return self.subscription.read().agg(latest + self._open_seconds + 1).first()[0]
+        return self.subscription.read().agg(F.array_max(F.array(*self._last_window_ends))).first()[0]
 
     @contextmanager
     def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:

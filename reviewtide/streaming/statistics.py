@@ -44,6 +44,9 @@ class StatisticsJob(StreamJob):
             raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}.")
         width = window_width(window_seconds)
         super().__init__(deployment, name, topic, subscription, options)
+        saved_width = self.progress.write_json_once("window_seconds.json", width)
+        if saved_width != width:
+            raise ValueError(f"Job {name!r} has open windows of {saved_width} seconds; use a new name for {width}.")
         self.table = self.warehouse.table(output_table, schema, by_day("first_date"))
         quarantine_name = TableName(self.warehouse.default_project, QUARANTINE_DATASET, name)
         self.quarantine = self.warehouse.table(quarantine_name, REJECTED_MESSAGE, by_day("publish_time"))

@@ -36,7 +36,7 @@ def keep_sessions(job: StreamJob, output_table: str, gap_seconds: int = 5 * MINU
     """Statistics per run of a url's reviews with no pause longer than ``gap_seconds``."""
     table = job.warehouse.table(output_table, SESSIONS, by_day("session_start"))
     sessions = (
-        job.watermarked(job.reviews(), gap_seconds)
+        job.watermarked(job.reviews(), gap_seconds + 1)
         .groupBy(F.session_window("publish_time", f"{gap_seconds} seconds"), "url")
         .agg(
             F.min("publish_time").alias("session_start"),

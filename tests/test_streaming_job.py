@@ -61,6 +61,21 @@ def test_a_drained_job_adds_nothing_twice_and_can_go_on(deployment):
     assert written(job) == [(at(0), "a", 1, 1.0), (at(600), "a", 1, 1.0)]
 
 
+def test_a_job_cannot_resume_with_another_window_width(deployment):
+    new_job(deployment, window_seconds=60.5)
+    new_job(deployment, window_seconds=60)
+    with pytest.raises(ValueError, match="windows of 60 seconds"):
+        new_job(deployment, window_seconds=30)
+
+
+def test_a_scheduled_run_closes_only_the_windows_that_are_over(deployment):
+    soon = time.time() - at(0).timestamp() + 3600
+    publish(deployment, review("over", published=10), review("not over", published=soon))
+    job = new_job(deployment, lateness=None)
+    job.catch_up_and_close(job.overdue_time())
+    assert written(job) == [(at(0), "over", 1, 1.0)]
+
+
 def test_an_invalid_message_closes_no_window_and_is_never_late(deployment):
     job = new_job(deployment)
     publish(deployment, review("a", published=610), message("{", published=9000))
