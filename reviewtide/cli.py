@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job")
     running.add_argument("--subscription", help="by default named after the job")
     running.add_argument("--lateness-seconds", type=int, default=StreamOptions.lateness_seconds)
-    running.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
+    running.add_argument("--on-error", choices=["quarantine", "fail", "skip"], default="quarantine")
     running.add_argument("--until", choices=["stopped", "caught-up", "drained"], default="stopped")
     add(fill, deployment, topic, table, window).add_argument("--load-id", help="a load with this id runs only once")
     add(compact, deployment, table)

@@ -24,7 +24,7 @@ def parse_object(text: str) -> str:
     Pass the result to :func:`member` or :func:`key_types`.
     """
     # Escaped backslashes and quotes are respelled first, so that each quote left is a delimiter.
-    marked = rf"""replace(replace(replace({text}, '\\\\', '\\u005c'), '\\"', '\\u0022'), '"', '" ')"""
+    marked = rf"""replace(replace(replace({text}, r'\\', r'\u005c'), r'\"', r'\u0022'), '"', '" ')"""
     objects = f"""from_json(
         '[' || {marked} || ',{{"end":0}}]', 'ARRAY<MAP<STRING, STRING>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""

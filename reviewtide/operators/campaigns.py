@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.scores import is_low
 from reviewtide.functions.times import MINUTE, window_number
 from reviewtide.operators.graph import connected_components
-from reviewtide.operators.scaling import broadcast_if_small, materialize, with_group_totals
+from reviewtide.operators.scaling import materialize, with_group_totals
 from reviewtide.operators.statistics import add_up
 
 # A cohort with up to this many minutes has at most 255 subsets.
@@ -41,7 +41,10 @@ def linked_groups(hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUT
     cohorts = urls.where(F.col("url") == F.col("cohort")).select(
         "cohort", "minutes", "urls", (F.size("minutes") <= few_minutes).alias("has_few")
     )
-    contacts = materialize(_contacts_by_subset(cohorts, min_shared).union(_contacts_by_lookup(cohorts, min_shared)))
+    contacts = _contacts_by_subset(cohorts, min_shared)
+    if not cohorts.where(~F.col("has_few")).isEmpty():
+        contacts = contacts.union(_contacts_by_lookup(cohorts, min_shared))
+    contacts = materialize(contacts)
 
     # A cohort reaches its own urls too, and a url is not linked to itself.
     links = contacts.groupBy("cohort").agg((F.sum("reach") - 1).alias("links")).where(F.col("links") > 0)
@@ -59,7 +62,7 @@ def linked_groups(hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUT
 def _shared_minutes(hits: DataFrame) -> DataFrame:
     """Per url, its number of ``hit_minutes`` and the ``minutes`` that hit others too, the quietest first."""
     hits = materialize(hits.select("url", "minute"))
-    crowds = broadcast_if_small(hits.groupBy("minute").agg(F.count("*").alias("crowd")))
+    crowds = materialize(hits.groupBy("minute").agg(F.count("*").alias("crowd")))
     shared = F.collect_list(F.when(F.col("crowd") > 1, F.struct("crowd", "minute")))
     return (
         hits.join(crowds, "minute")

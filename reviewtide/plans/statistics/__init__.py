@@ -13,6 +13,7 @@ from reviewtide.jobs.publishing import Publication, outbox_messages, publish_raw
 from reviewtide.plans.runs import STATS_TABLE, new_deployment, stored_messages
 from reviewtide.schemas import BOUNDED_STATS, JOB_STATS, REJECTED_MESSAGE, STATS, STATS_COLUMNS, WINDOW_STATS
 from reviewtide.session import run_together
+from reviewtide.sources.broker import Topic
 from reviewtide.sources.inputs import input_location, read_input, read_message_files
 from reviewtide.sources.tables import by_day, no_rows
 from reviewtide.streaming.configured import check_job_settings, configured_jobs
@@ -68,7 +69,7 @@ def review_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = stored_messages(spark, data_dir)
     options = StreamOptions(lateness_seconds=None, clock="arrival_time", expected_bytes=stored.location.size())
-    job = StatisticsJob(new_deployment(spark), "minute-stats", "reviews", STATS_TABLE, options=options)
+    job = _valid_reviews_job(spark, "reviews", options, STATS)
     job.table.append(read_input(spark, data_dir, "stats_history"))
     replay_in_parts(job, stored.read(), part=(F.xxhash64("message_id") > 0).cast("int"))
     # A run without new input finds nothing to do.
@@ -80,9 +81,7 @@ def finalize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job once per day of arrivals with no lateness allowed: a closed window takes no more reviews."""
     stored = stored_messages(spark, data_dir)
     options = StreamOptions(lateness_seconds=0, clock="arrival_time", expected_bytes=stored.location.size())
-    job = StatisticsJob(
-        new_deployment(spark), "final-stats", "reviews", STATS_TABLE, options=options, schema=WINDOW_STATS
-    )
+    job = _valid_reviews_job(spark, "reviews", options, WINDOW_STATS)
     replay_in_parts(job, stored.read(), part=window_number("arrival_time", DAY))
     return job.table.read()
 
@@ -90,8 +89,7 @@ def finalize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_clock_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the wall clock, and let a heartbeat close its windows once the stream is quiet."""
     topic = stored_messages(spark, data_dir)
-    options = replace(replay_options(topic), clock=None)
-    job = StatisticsJob(new_deployment(spark), "live-stats", topic, STATS_TABLE, options=options, schema=WINDOW_STATS)
+    job = _valid_reviews_job(spark, topic, replace(replay_options(topic), clock=None), WINDOW_STATS)
     with job.running() as wait_until_idle:
         end = job.end_of_input()
         wait_until_idle()
@@ -121,9 +119,7 @@ def broker_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     is_older = F.unix_seconds("publish_time") <= F.lit(outbox.agg(F.avg(F.unix_seconds("created_at"))).first()[0])
     size = input_location(spark, data_dir, "review_outbox").size()
     options = StreamOptions(lateness_seconds=None, clock="arrival_time", expected_bytes=size)
-    job = StatisticsJob(
-        new_deployment(spark), "outbox-stats", "reviews", STATS_TABLE, options=options, schema=WINDOW_STATS
-    )
+    job = _valid_reviews_job(spark, "reviews", options, WINDOW_STATS)
     with job.running() as wait_until_idle:
         job.subscription.topic.publish(messages.where(is_older))
         wait_until_idle()
@@ -138,7 +134,8 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = read_input(spark, data_dir, "job_settings")
     # Filing the messages by topic once spares every job a scan of all the other topics.
     deployment.broker.publish(read_input(spark, data_dir, "review_messages").join(settings, "topic", "left_semi"))
-    jobs = configured_jobs(deployment, settings, read_input(spark, data_dir, "subscriptions"), replay_options)
+    subscriptions = read_input(spark, data_dir, "subscriptions")
+    jobs = configured_jobs(deployment, settings, subscriptions, replay_options, on_error="skip")
     run_together(spark, [job.drain for job in jobs])
 
     tables = {job.table.location.path: job.table for job in jobs}
@@ -150,3 +147,10 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured job with its resolved subscription and window, and why it would be refused."""
     return check_job_settings(read_input(spark, data_dir, "job_settings"), read_input(spark, data_dir, "subscriptions"))
+
+
+def _valid_reviews_job(spark: SparkSession, topic: Topic | str, options: StreamOptions, schema: str) -> StatisticsJob:
+    """The minute job in a new deployment, for the queries that have no use for a quarantine."""
+    return StatisticsJob(
+        new_deployment(spark), "minute-stats", topic, STATS_TABLE, options=options, schema=schema, on_error="skip"
+    )

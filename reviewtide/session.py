@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every Column call more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.

@@ -13,12 +13,10 @@ def read_message_folder(folder: Location) -> DataFrame:
 
     As everywhere in Spark, names that start with a dot or an underscore count as unfinished files.
     """
-    spark = folder.spark
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
+    scan = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
     filled = _as_files(scan, folder)
     # Spark lists empty files but never scans them, so they are taken from its listing and dated now.
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING")
-    empty = listed.select(_file_path("uri", folder)).join(filled, "file_path", "left_anti")
+    empty = _listing(scan).select(_file_path("uri", folder)).join(filled, "file_path", "left_anti")
     return filled.unionByName(empty.withColumns({"file_bytes": F.lit(b""), "modified_at": F.current_timestamp()}))
 
 
@@ -28,6 +26,14 @@ def stream_message_folder(folder: Location) -> DataFrame:
     return _as_files(reader.load(folder.path), folder)
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan. ``inputFiles`` would fetch them one by one."""
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def _as_files(scan: DataFrame, folder: Location) -> DataFrame:
     return scan.select(
         _file_path("_metadata.file_path", folder),

@@ -13,7 +13,7 @@ from reviewtide.schemas import JOB_STATS
 from reviewtide.sources.broker import FolderTopic
 from reviewtide.sources.warehouse import TableName, Warehouse
 from reviewtide.streaming.options import StreamOptions
-from reviewtide.streaming.statistics import StatisticsJob
+from reviewtide.streaming.statistics import OnInvalid, StatisticsJob
 
 DEFAULT_DATASET = "default"
 REFUSED_JOBS_TABLE = "operations.refused_jobs"
@@ -57,6 +57,7 @@ def configured_jobs(
     settings: DataFrame,
     subscriptions: DataFrame,
     options_for: Callable[[FolderTopic], StreamOptions] = lambda topic: StreamOptions(),
+    on_error: OnInvalid = "quarantine",
 ) -> list[StatisticsJob]:
     """Build a job for each sound row of ``settings``, and report the refused ones with their problem.
 
@@ -87,6 +88,7 @@ def configured_jobs(
             subscription=row.subscription_name,
             options=options_for(deployment.broker.topic(row.topic)),
             schema=JOB_STATS,
+            on_error=on_error,
         )
         for row in rows
         if not row.problem

@@ -10,6 +10,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import Literal
 
@@ -155,23 +156,36 @@ class StreamJob:
         self.catch_up()
 
     @contextmanager
-    def running(self, trigger_seconds: float = 0) -> Iterator[Callable[[], None]]:
-        """Keep the job running inside the block. Yields a function that waits until it is idle."""
+    def running(self, trigger_seconds: float = 0) -> Iterator[Callable[[], bool]]:
+        """Keep the job running inside the block.
+
+        Yields a function that waits until the job is idle, and returns False if it was stopped instead.
+        """
         with self._started(processingTime=f"{trigger_seconds} seconds") as queries:
 
-            def wait_until_idle() -> None:
+            def wait_until_idle() -> bool:
                 for query in queries:
                     query.processAllAvailable()
+                return all(query.isActive for query in queries)
 
             yield wait_until_idle
 
     def run_until(self, stop: threading.Event, heartbeat_seconds: float = 10) -> None:
         """Run live. Whenever the stream is quiet, the wall clock closes windows in place of new rows."""
-        with self.running(heartbeat_seconds / 2) as wait_until_idle:
+
+        def send_heartbeats(wait_until_idle: Callable[[], bool]) -> None:
             while not stop.wait(heartbeat_seconds):
-                delivered_until = self.overdue_time()
-                wait_until_idle()
-                self.close_windows(delivered_until)
+                overdue = self.overdue_time()
+                if not wait_until_idle():
+                    break
+                self.close_windows(overdue)
+
+        # A busy stream may never be idle, so the waiting is left to a thread and this one watches ``stop``.
+        with ThreadPoolExecutor(1) as pool, self.running(heartbeat_seconds / 2) as wait_until_idle:
+            heartbeats = pool.submit(send_heartbeats, wait_until_idle)
+            while not (stop.is_set() or heartbeats.done()):
+                stop.wait(1)
+        heartbeats.result()
 
     def close_windows(self, epoch_seconds: int | None) -> None:
         """Send a heartbeat: windows that end by this time close with the job's next batch."""

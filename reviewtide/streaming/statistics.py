@@ -1,6 +1,6 @@
 """The main streaming job: review messages in, one statistics row per url and window out."""
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import functions as F
 
@@ -15,6 +15,8 @@ from reviewtide.sources.warehouse import TableName
 from reviewtide.streaming.job import StreamJob
 from reviewtide.streaming.options import StreamOptions
 
+OnInvalid = Literal["quarantine", "fail", "skip"]
+
 QUARANTINE_DATASET = "quarantine"
 
 
@@ -22,9 +24,12 @@ class StatisticsJob(StreamJob):
     """Appends each url's count, mean score and first and last processing time when a window closes.
 
     The topic, subscription, dataset and table are created if missing, and rows already in the table
-    are kept. Invalid messages go to the table ``quarantine.<name>``, or end the job if ``on_error``
-    is ``"fail"``. ``schema`` may add ``window_start``, ``window_end``, ``positives`` and ``job_id``
-    to the five usual columns.
+    are kept. ``schema`` may add ``window_start``, ``window_end``, ``positives`` and ``job_id`` to the
+    five usual columns.
+
+    Invalid messages go to the table ``quarantine.<name>``, which takes a second read of the input.
+    With ``on_error="fail"`` they end the job instead. With ``"skip"`` they are passed over, which
+    suits a topic whose invalid messages another job already keeps.
     """
 
     def __init__(
@@ -38,10 +43,10 @@ class StatisticsJob(StreamJob):
         subscription: str | None = None,
         options: StreamOptions | None = None,
         schema: str = STATS,
-        on_error: Literal["quarantine", "fail"] = "quarantine",
+        on_error: OnInvalid = "quarantine",
     ) -> None:
-        if on_error not in ("quarantine", "fail"):
-            raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}.")
+        if on_error not in get_args(OnInvalid):
+            raise ValueError(f"on_error must be one of {get_args(OnInvalid)}, not {on_error!r}.")
         width = window_width(window_seconds)
         super().__init__(deployment, name, topic, subscription, options)
         saved_width = self.progress.write_json_once("window_seconds.json", width)

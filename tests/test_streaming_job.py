@@ -12,6 +12,7 @@ from reviewtide.session import session_settings
 from reviewtide.sources.inputs import INPUT_SCHEMAS
 from reviewtide.sources.tables import Table
 from reviewtide.streaming.configured import REFUSED_JOBS, REFUSED_JOBS_TABLE, configured_jobs
+from reviewtide.streaming.job import StreamJob
 from reviewtide.streaming.options import MEGABYTE, StreamOptions, query_settings, state_partitions
 from reviewtide.streaming.statistics import StatisticsJob
 from tests.rows import at, frame, message, messages_frame, review, rows_of
@@ -127,6 +128,29 @@ def test_a_live_job_closes_the_last_window_by_the_wall_clock(deployment):
     assert written(job) == [(at(0), "a", 1, 1.0)]
 
 
+def test_a_live_job_that_is_never_idle_stops_without_closing_a_window(spark, deployment):
+    job, stop = StreamJob(deployment, "job", "reviews"), threading.Event()
+    batches = []
+
+    def keep_busy(batch, load_id):
+        publish(deployment, review("a"))
+        batches.append(load_id)
+        if len(batches) == 3:
+            stop.set()
+
+    job.add_output("busy", job.watermarked(job.messages(), 60), keep_busy)
+    publish(deployment, review("a"))
+    job.run_until(stop, heartbeat_seconds=0.01)
+    assert spark.streams.active == []
+    assert job.progress.find("heartbeats/*") == []
+
+
+def test_a_live_job_raises_when_its_stream_fails(deployment):
+    publish(deployment, message("{"))
+    with pytest.raises(StreamingQueryException, match="Invalid message"):
+        new_job(deployment, on_error="fail").run_until(threading.Event(), heartbeat_seconds=0.1)
+
+
 def test_configured_jobs_share_a_table_and_refused_ones_are_reported(spark, deployment, caplog):
     settings = [
         ("minutes", "reviews", "projects/p/subscriptions/shared", "reviews.stats", None),
