@@ -29,9 +29,8 @@ def stream_message_folder(folder: Location) -> DataFrame:
 def _listing(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark listed for a scan. ``inputFiles`` would fetch them one by one."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return spark.createDataFrame([(uri,) for uri in uris.split("\n") if uri], "uri STRING")
 
 
 def _as_files(scan: DataFrame, folder: Location) -> DataFrame:
