@@ -90,12 +90,6 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(_deployment(spark, args).warehouse.table(args.table, STATS, by_day("first_date")))
 
 
-def queries(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name}: {function.__doc__.splitlines()[0]}")
-
-
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -148,7 +142,6 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--until", choices=["stopped", "caught-up", "drained"], default="stopped")
     add(fill, deployment, topic, table, window).add_argument("--load-id", help="a load with this id runs only once")
     add(compact, deployment, table)
-    add(queries)
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name")
     querying.add_argument("data_dir")

@@ -32,11 +32,11 @@ def hourly_profiles(usable: DataFrame, min_reviews: int = 20) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Replace ``profile`` by a k-means ``cluster_id`` and the ``distance`` to that cluster's mean."""
     profiles = materialize(profiles)
-    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
-        # K-means needs at least two different points.
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)}).drop("profile")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=3e-4, predictionCol="cluster_id")
+    # The block solver fails when it finds fewer starting centres than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=3e-4, solver="row", predictionCol="cluster_id")
     assigned = k_means.fit(points).transform(points).drop("features")
 
     # When most profiles are equal, k-means can leave a cluster empty. The farthest profile then gets it.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.times import DAY, HOUR, MINUTE
 from reviewtide.models.manipulation import learn_normal_traffic
+from reviewtide.operators.deliveries import has_stable_publish_times
 from reviewtide.operators.history import usable_rows
 from reviewtide.plans.runs import replay_job
 from reviewtide.schemas import STATS_COLUMNS
@@ -17,7 +18,9 @@ from reviewtide.streaming import alerts, boards, windows
 def deduplicated_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute statistics that count each message once, however often and however late it is redelivered."""
     job = replay_job(spark, data_dir, "deduplicated-stats")
-    table = windows.keep_deduplicated_statistics(job, "reviews.deduplicated_stats", stable_publish_time=False)
+    # Over many batches it pays to find out whether ids may be forgotten as their windows close.
+    stable = job.options.batch_bytes is not None and has_stable_publish_times(job.subscription.read())
+    table = windows.keep_deduplicated_statistics(job, "reviews.deduplicated_stats", stable_publish_time=stable)
     job.drain()
     return table.read()
 

@@ -68,8 +68,7 @@ def review_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The halves are cut by a hash, so the stop falls inside as many windows as possible.
     """
     stored = stored_messages(spark, data_dir)
-    options = StreamOptions(lateness_seconds=None, clock="arrival_time", expected_bytes=stored.location.size())
-    job = _valid_reviews_job(spark, "reviews", options, STATS)
+    job = _valid_reviews_job(spark, "reviews", replace(replay_options(stored), lateness_seconds=None), STATS)
     job.table.append(read_input(spark, data_dir, "stats_history"))
     replay_in_parts(job, stored.read(), part=(F.xxhash64("message_id") > 0).cast("int"))
     # A run without new input finds nothing to do.

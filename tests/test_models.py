@@ -83,7 +83,7 @@ def test_clusters_are_settled_and_distances_are_to_their_means(spark, data_dir):
     assert np.mean(distances.argmin(axis=1) == found.cluster_id) >= 0.98
 
 
-@pytest.mark.parametrize("hours", [[], [5], [0] * 500 + [1, 2], [0] * 500 + [1] * 500 + [2, 3]])
+@pytest.mark.parametrize("hours", [[], [5], [5, 6], [1, 2, 3, 4], [0] * 500 + [1, 2], [0, 1] * 500 + [2, 3]])
 def test_each_distinct_profile_gets_a_cluster_while_there_is_one_left(spark, hours):
     history = stats_frame(spark, [past(f"u{url}", 20, 1.0, hour * 3600) for url, hour in enumerate(hours)])
     pairs = set(rows_of(cluster_profiles(hourly_profiles(usable_rows(history))), "peak_hour", "cluster_id"))

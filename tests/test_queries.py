@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,11 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(result, expected_sql(STATED[name]), data_dir)
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []
+
+
 def test_live_clock_changes_only_the_dates(spark, data_dir):
     started = datetime.fromtimestamp(int(time.time()))
     result = statistics.live_clock_stats_stream(spark, data_dir)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reviewtide.operators.deliveries import has_stable_publish_times
 from reviewtide.plans import live, messaging, statistics
 from reviewtide.plans.expected import expected_sql
 from reviewtide.plans.runs import stored_messages
@@ -118,3 +119,4 @@ def test_a_redelivery_is_recognised_after_a_restart_with_bounded_state(punctual_
     feed(punctual_job, review("a", published=5, arrived=30, message_id="1"))
     feed(punctual_job, review("a", published=5, arrived=6, message_id="1"), review("b", published=60))
     assert rows_of(table.read()) == [(at(0), "a", 1, 1.0, at(6), at(6))]
+    assert has_stable_publish_times(punctual_job.subscription.read())
