@@ -5,19 +5,22 @@ import signal
 import sys
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.deployment import DEFAULT_PROJECT, Deployment
 from reviewtide.jobs import backfill, loading, maintenance, publishing
 from reviewtide.plans.index import all_queries
 from reviewtide.schemas import REJECTED_MESSAGE, STATS
-from reviewtide.session import build_session
+from reviewtide.session import build_session, run_together
 from reviewtide.sources.broker import Topic
+from reviewtide.sources.inputs import INPUT_SCHEMAS
 from reviewtide.sources.kafka import KafkaTopic
 from reviewtide.sources.locations import Location, folder_name
 from reviewtide.sources.message_files import read_message_folder
 from reviewtide.sources.tables import by_day
+from reviewtide.streaming.configured import configured_jobs
 from reviewtide.streaming.options import StreamOptions
 from reviewtide.streaming.statistics import StatisticsJob
 
@@ -43,8 +46,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def provision(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the tables that a Parquet table of schema sheets declares."""
-    sheets = spark.read.parquet(args.sheets)
+    """Create the tables that a table of schema sheets declares."""
+    sheets = _hand_kept(spark, args.sheets, "schema_fields")
     outcome = loading.provision_tables(sheets, _deployment(spark, args).warehouse, args.dataset)
     for field in outcome.fields.where("problem IS NOT NULL").toLocalIterator():
         print(f"{field.table_name}: field {field.field_position} has the problem {field.problem}")
@@ -66,15 +69,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         options=StreamOptions(lateness_seconds=args.lateness_seconds),
         on_error=args.on_error,
     )
-    if args.until == "drained":
-        job.drain()
-    elif args.until == "caught-up":
-        job.catch_up_and_close(job.overdue_time())
-    else:
-        stop = threading.Event()
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: stop.set())
-        job.run_until(stop)
+    _run_jobs(spark, [job], args.until)
+
+
+def run_configured(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the statistics job once for each sound row of a settings table."""
+    settings = _hand_kept(spark, args.settings, "job_settings")
+    subscriptions = _hand_kept(spark, args.subscriptions, "subscriptions")
+    _run_jobs(spark, configured_jobs(_deployment(spark, args), settings, subscriptions), args.until)
 
 
 def fill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +101,35 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _run_jobs(spark: SparkSession, jobs: Sequence[StatisticsJob], until: str) -> None:
+    stop = threading.Event()
+    if until == "stopped":
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+
+    def run_job(job: StatisticsJob) -> None:
+        if until == "drained":
+            job.drain()
+        elif until == "caught-up":
+            job.catch_up_and_close(job.overdue_time())
+        else:
+            try:
+                job.run_until(stop)
+            finally:
+                # A failed job ends the process, rather than going unnoticed among the others.
+                stop.set()
+
+    run_together(spark, [partial(run_job, job) for job in jobs], at_once=max(len(jobs), 1))
+
+
+def _hand_kept(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of settings, from Parquet or from a CSV file with a header such as a spreadsheet exports."""
+    reader = spark.read.schema(INPUT_SCHEMAS[name])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
     return Deployment(spark, args.root, args.project, args.catalog_prefix)
 
@@ -110,7 +141,7 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
 
 
 def _parser() -> argparse.ArgumentParser:
-    deployment, topic, table, window = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    deployment, topic, table, window, until = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     deployment.add_argument("--root", required=True, help="shared folder of topics, checkpoints and tables")
     deployment.add_argument("--project", default=DEFAULT_PROJECT, help="project of tables that name none")
     deployment.add_argument("--catalog-prefix", help="also list datasets in Spark's catalog, under this prefix")
@@ -118,12 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--kafka", metavar="SERVERS", help="use the topic on these Kafka servers")
     table.add_argument("--table", required=True, help="PROJECT:DATASET.TABLE or DATASET.TABLE")
     window.add_argument("--window-seconds", type=float, default=60)
+    until.add_argument("--until", choices=["stopped", "caught-up", "drained"], default="stopped")
 
     parser = argparse.ArgumentParser(prog="reviewtide")
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, help=command.__doc__, parents=parents)
+        added = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, parents=parents)
         added.set_defaults(command=command)
         return added
 
@@ -134,12 +166,14 @@ def _parser() -> argparse.ArgumentParser:
     provisioning = add(provision, deployment)
     provisioning.add_argument("sheets")
     provisioning.add_argument("--dataset", required=True)
-    running = add(run, deployment, topic, table, window)
+    running = add(run, deployment, topic, table, window, until)
     running.add_argument("job")
     running.add_argument("--subscription", help="by default named after the job")
     running.add_argument("--lateness-seconds", type=int, default=StreamOptions.lateness_seconds)
     running.add_argument("--on-error", choices=["quarantine", "fail", "skip"], default="quarantine")
-    running.add_argument("--until", choices=["stopped", "caught-up", "drained"], default="stopped")
+    configuring = add(run_configured, deployment, until)
+    configuring.add_argument("settings")
+    configuring.add_argument("subscriptions")
     add(fill, deployment, topic, table, window).add_argument("--load-id", help="a load with this id runs only once")
     add(compact, deployment, table)
     querying = add(query)

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Expressions over a row's columns. All are built from Spark's own functions and run in the JVM."""

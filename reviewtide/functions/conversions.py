@@ -1,4 +1,4 @@
-"""Strict conversions from text. Nothing is trimmed, and text that does not fit gives null.
+"""Strict checks and conversions of values. Nothing is trimmed, and text that does not fit gives null.
 
 A plain cast would accept ``" 7"``, ``"0.5f"`` or ``"NaN"``, so each form is matched first.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewtide.jobs.loading import STATS_FIELDS
 from reviewtide.operators.declarations import conform
 from reviewtide.operators.history import downsample, unusable_rows
-from reviewtide.operators.scaling import materialize
+from reviewtide.operators.scaling import hot_keys, materialize, salted_join
 from reviewtide.schemas import STATS, STATS_COLUMNS
 from reviewtide.sources.tables import LOAD_COLUMN, Table
 
@@ -93,7 +93,9 @@ def apply_retention(table: Table, set_aside: Table) -> None:
 
 
 def _upsert(stored: DataFrame, restated: DataFrame) -> DataFrame:
-    replaced = stored.join(restated, _RESTATEMENT_KEY, "left_semi")
-    matched = replaced.select(*_RESTATEMENT_KEY, F.lit("updated").alias("merge_action")).distinct()
+    keys, is_hot = restated.select(*_RESTATEMENT_KEY), hot_keys(stored, _RESTATEMENT_KEY)
+    kept = salted_join(stored, keys, _RESTATEMENT_KEY, is_hot, "left_anti")
+    replaced = salted_join(stored.select(*_RESTATEMENT_KEY), keys, _RESTATEMENT_KEY, is_hot, "left_semi")
+    matched = replaced.distinct().withColumn("merge_action", F.lit("updated"))
     applied = restated.join(matched, _RESTATEMENT_KEY, "left").fillna({"merge_action": "inserted"})
-    return stored.join(restated, _RESTATEMENT_KEY, "left_anti").unionByName(applied, allowMissingColumns=True)
+    return kept.unionByName(applied, allowMissingColumns=True)

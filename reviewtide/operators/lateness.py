@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.times import DAY, HOUR, MINUTE, micros_between, window_end, window_number
-from reviewtide.operators.scaling import broadcast_if_small
+from reviewtide.operators.scaling import broadcast_if_small, hot_keys, salted_join
 
 CANDIDATE_DELAYS = (0, 10, MINUTE, 5 * MINUTE, HOUR, DAY)
 
@@ -39,9 +39,10 @@ def late_deliveries(messages: DataFrame, window_seconds: int = MINUTE) -> DataFr
         .where(window_end("oldest", window_seconds) <= F.col("watermark_time"))
         .select("topic", "arrival_time", "watermark_time")
     )
+    instant = ["topic", "arrival_time"]
     return (
-        messages.withColumn("window_end", window_end("publish_time", window_seconds))
-        .join(instants_with_late_rows, ["topic", "arrival_time"])
+        salted_join(messages.drop("payload"), instants_with_late_rows, instant, hot_keys(messages, instant), "inner")
+        .withColumn("window_end", window_end("publish_time", window_seconds))
         .select("topic", "message_id", "publish_time", "arrival_time", "window_end", "watermark_time")
         .withColumn("late_micros", micros_between("window_end", "watermark_time"))
         .where(F.col("late_micros") >= 0)

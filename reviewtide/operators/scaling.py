@@ -9,6 +9,7 @@ from reviewtide.session import shared_folder
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SETTINGS_ROWS = 100_000
+HOT_SHARE = 0.01
 SALTS = 1024
 COPIES_PER_CHUNK = 100_000
 
@@ -37,6 +38,27 @@ def collect_settings(settings: DataFrame) -> list[Row]:
     return rows
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that every key with over ``HOT_SHARE`` of the rows meets, and at most a hundred keys in all.
+
+    Finding them takes one pass over the key columns, and shuffles only a small summary per task.
+    """
+    key_hash = F.xxhash64(*keys)
+    return key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, how: str) -> DataFrame:
+    """An inner or left join that spreads the ``rows`` of each hot key over all tasks.
+
+    ``lookup`` must have few rows per key. Adaptive execution also splits hot keys, but it goes by
+    compressed bytes and so overlooks a flood of exact copies.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[str], Column], str]
 ) -> DataFrame:

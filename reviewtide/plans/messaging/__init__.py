@@ -1,6 +1,7 @@
 """Publishing to topics and consuming from subscriptions."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from reviewtide.operators.reviews import decode_payloads, scored_reviews
 from reviewtide.operators.subscriptions import received_messages
 from reviewtide.plans.runs import new_deployment, replay_job, stored_messages
 from reviewtide.session import run_together
-from reviewtide.sources.broker import stream_parquet
+from reviewtide.sources.broker import Subscription, stream_parquet
 from reviewtide.sources.inputs import INPUT_SCHEMAS, input_location, read_input, read_message_files
 from reviewtide.sources.tables import by_day
 from reviewtide.streaming import deliveries
@@ -96,12 +97,12 @@ def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     acks = read_input(spark, data_dir, "subscription_acks")
     run_together(spark, [lambda: broker.publish(subscribed), lambda: broker.acknowledge(acks)])
 
-    jobs = []
-    for subscription in broker.subscribe_all(listed):
+    def consume(subscription: Subscription) -> None:
         job = StreamJob(deployment, subscription.name, subscription.topic, options=replay_options(subscription.topic))
         deliveries.keep_received(job, "messages.received", broker.acknowledged(subscription.name))
-        jobs.append(job)
-    run_together(spark, [job.catch_up for job in jobs])
+        job.catch_up()
+
+    run_together(spark, [partial(consume, subscription) for subscription in broker.subscribe_all(listed)])
     received = deployment.warehouse.table("messages.received", deliveries.RECEIVED, by_day("publish_time"))
     return received_messages(received.read())
 

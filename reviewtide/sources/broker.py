@@ -96,7 +96,7 @@ class Broker:
 
     def acknowledge(self, acks: DataFrame) -> None:
         """Record that each ``subscription_name`` has handled a ``message_id``."""
-        _file_by(acks.select("subscription_name", "message_id"), "subscription_name", self.root / "acks")
+        _file_by(acks.select("subscription_name", "message_id").distinct(), "subscription_name", self.root / "acks")
 
     def acknowledged(self, subscription: str) -> DataFrame:
         """The ``message_id`` values recorded for one subscription."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.times import add_seconds
 from reviewtide.operators.reviews import parse_reviews
-from reviewtide.operators.scaling import repeat_rows
+from reviewtide.operators.scaling import hot_keys, repeat_rows, salted_join
 from reviewtide.operators.subscriptions import owed_messages
 from reviewtide.schemas import MESSAGE, REJECTED_MESSAGE
 from reviewtide.sources.tables import Table, append_split, by_day
@@ -38,7 +38,8 @@ def keep_valid_and_invalid(job: StreamJob, valid_table: str, quarantine_table: s
 def keep_received(job: StreamJob, output_table: str, acknowledged: DataFrame) -> Table:
     """The subscription's deliveries, except those of an ``acknowledged`` message id. Jobs may share the table."""
     table = job.warehouse.table(output_table, RECEIVED, by_day("publish_time"))
-    unhandled = job.messages().join(acknowledged, "message_id", "left_anti")
+    is_hot = F.lit(False) if job.options.has_small_input else hot_keys(job.subscription.read(), ["message_id"])
+    unhandled = salted_join(job.messages(), acknowledged, ["message_id"], is_hot, "left_anti")
     job.append_to(table, output_table, unhandled.withColumn("subscription_name", F.lit(job.subscription.name)))
     return table
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from reviewtide.sources.locations import Location
 
 MEGABYTE = 1024 * 1024
-HEAP_STATE_INPUT_BYTES = 16 * MEGABYTE
+SMALL_INPUT_BYTES = 8 * MEGABYTE
 INPUT_BYTES_PER_STATE_PARTITION = 32 * MEGABYTE
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -29,13 +29,18 @@ class StreamOptions:
     batch_bytes: int | None = None
     expected_bytes: int | None = None
 
+    @property
+    def has_small_input(self) -> bool:
+        """Whether the whole input is known to be no burden even for a single task."""
+        return self.expected_bytes is not None and self.expected_bytes <= SMALL_INPUT_BYTES
+
 
 def query_settings(options: StreamOptions, checkpoints: Location) -> dict[str, str]:
     """The settings to start a job's queries with. State store choices made in the session stand."""
     conf = checkpoints.spark.conf
     # Merges a hot url's reviews into sessions before the shuffle.
     defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if options.expected_bytes is None or options.expected_bytes > HEAP_STATE_INPUT_BYTES:
+    if not options.has_small_input:
         defaults["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
         defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
         defaults["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"

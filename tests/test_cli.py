@@ -1,9 +1,9 @@
 """The command line, from publishing a folder to a compacted table."""
 
 from reviewtide.cli import main
-from reviewtide.schemas import STATS
+from reviewtide.schemas import JOB_STATS, STATS
 from reviewtide.sources.tables import by_day
-from tests.rows import rows_of
+from tests.rows import at, messages_frame, review, rows_of
 
 
 def test_publish_run_and_compact(spark, deployment, tmp_path):
@@ -32,6 +32,17 @@ def test_only_new_files_are_published_again(spark, deployment, tmp_path):
     assert rows_of(deployment.broker.topic("t").read(), "payload") == [(b"first",), (b"second",)]
 
 
+def test_jobs_can_be_configured_in_csv_files(spark, deployment, tmp_path):
+    settings, subscriptions = tmp_path / "jobs.csv", tmp_path / "subscriptions.csv"
+    settings.write_text("job_id,topic,input_subscription,output_table,window_interval\nhours,reviews,s,a.b,3600\n")
+    subscriptions.write_text("subscription_name,topic,created_at\ns,reviews,2024-03-01T00:01:00Z\n")
+    deployment.broker.publish(messages_frame(spark, [review("too early"), review("a", published=60)]))
+    root = deployment.root.path
+    main(["run-configured", str(settings), str(subscriptions), "--root", root, "--until", "caught-up"], spark)
+    table = deployment.warehouse.table("a.b", JOB_STATS, by_day("first_date"))
+    assert rows_of(table.read(), "job_id", "window_start", "url") == [("hours", at(0), "a")]
+
+
 def test_provision_reports_ready_tables_and_problems(spark, deployment, data_dir, capsys):
     main(["provision", f"{data_dir}/schema_fields.parquet", "--dataset", "a", "--root", deployment.root.path], spark)
     report = capsys.readouterr().out

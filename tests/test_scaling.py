@@ -74,6 +74,19 @@ def test_group_totals_span_all_parts_of_a_hot_group(spark):
     assert rows_of(totals.groupBy("least", "total").count()) == [(0, 1, 2), (2, sum(range(2, 3000)), 2998)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_keys(spark, how):
+    key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).otherwise(F.col("id"))
+    rows = spark.range(3000, numPartitions=8).select(key.alias("key"))
+    lookup = spark.range(0, 3000, 2).toDF("key")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        joined = scaling.salted_join(rows, lookup, ["key"], scaling.hot_keys(rows, ["key"]), how)
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [(key,) for key, _ in placed] == rows_of(rows.join(lookup, "key", how))
+    assert len({task for key, task in placed if key < 2}) > 2
+
+
 def test_rows_are_repeated_exactly_across_chunks(spark):
     counts = [("a", 1), ("b", 4), ("c", 9)]
     repeated = scaling.repeat_rows(frame(spark, counts, "name STRING, copies BIGINT"), "copies", chunk_size=4)
