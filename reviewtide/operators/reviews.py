@@ -86,7 +86,8 @@ def valid_reviews(messages: DataFrame, on_error: OnError = "skip") -> DataFrame:
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The invalid messages, unchanged, with their ``reason``."""
-    return parse_reviews(messages).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
+    doubtful = messages.where(~F.col("payload").cast("string").rlike(_PLAIN_REVIEW))
+    return parse_reviews(doubtful).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
 def with_score(reviews: DataFrame, label: str = "review", matching: str = POSITIVE) -> DataFrame:
