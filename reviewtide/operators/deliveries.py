@@ -13,7 +13,7 @@ from reviewtide.functions.times import (
     window_start,
 )
 from reviewtide.operators.reviews import scored_reviews
-from reviewtide.operators.scaling import broadcast_if_small
+from reviewtide.operators.scaling import fits_broadcast, materialize
 from reviewtide.operators.statistics import window_statistics
 
 # Each percentile's rank is off by at most one part in this many.
@@ -101,15 +101,16 @@ def payload_bursts(messages: DataFrame, min_messages: int = 5, window_seconds: i
     """Payloads that were published to a topic under many ids within one window.
 
     A first pass counts 64-bit hashes, so that only payloads that may be a burst are shuffled. Those
-    are then compared byte for byte, so a hash collision cannot change the result.
+    are then compared byte for byte, so a hash collision cannot change the result. If too many
+    hashes qualify to broadcast them, all payloads are compared.
     """
     group = ["topic", "window_start", "payload"]
     rows = messages.withColumn("window_start", window_start("publish_time", window_seconds))
     hashed = rows.withColumn("group_hash", F.xxhash64(*group))
-    frequent = hashed.groupBy("group_hash").count().where(F.col("count") >= min_messages).drop("count")
+    frequent = materialize(hashed.groupBy("group_hash").count().where(F.col("count") >= min_messages).drop("count"))
+    candidates = hashed.join(F.broadcast(frequent), "group_hash", "left_semi") if fits_broadcast(frequent) else rows
     return (
-        hashed.join(broadcast_if_small(frequent), "group_hash", "left_semi")
-        .groupBy(*group)
+        candidates.groupBy(*group)
         .agg(
             F.count_distinct("message_id").alias("messages"),
             F.count("*").alias("deliveries"),

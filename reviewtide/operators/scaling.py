@@ -20,14 +20,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as uncompressed text, are small enough to send to every executor."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: broadcast if it measures small, otherwise shuffled.
 
     Adaptive execution would find the size too, but only after starting to shuffle the other side.
     """
     rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def collect_settings(settings: DataFrame) -> list[Row]:
@@ -53,7 +57,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot:
     ``lookup`` must have few rows per key. Adaptive execution also splits hot keys, but it goes by
     compressed bytes and so overlooks a flood of exact copies.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
@@ -81,8 +85,13 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK
     """Repeat each row as often as its ``copies`` column says, spreading large counts over many tasks."""
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_size))))
     last = F.least(F.col("_first") + (chunk_size - 1), F.col(copies))
+    # With the number given, adaptive execution does not merge these small partitions before they grow.
     return (
-        chunks.repartition(*chunks.columns)
+        chunks.repartition(_shuffle_partitions(rows), *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
         .drop(copies, "_first", "_copy")
     )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

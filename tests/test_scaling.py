@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reviewtide.operators import scaling
 from reviewtide.operators.ranking import top_per_group, with_running_total
-from reviewtide.plans import history, reviews
+from reviewtide.plans import deliveries, history, reviews, tables
+from reviewtide.plans.expected import expected_sql
 from reviewtide.session import run_together, session_settings, shared_folder
+from tests.comparison import assert_matches_sql
 from tests.rows import frame, rows_of
 
 
@@ -52,12 +54,21 @@ def test_top_rows_of_a_group_are_cut_before_the_shuffle(spark, plan_of):
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, max_bytes, join):
-    joined = spark.range(1000).join(scaling.broadcast_if_small(spark.range(50), max_bytes), "id")
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, monkeypatch, max_bytes, join):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", max_bytes)
+    joined = spark.range(1000).join(scaling.broadcast_if_small(spark.range(50)), "id")
     assert join in steps(plan_of(joined))
     assert joined.count() == 50
 
 
+@pytest.mark.parametrize(
+    "query", [deliveries.repeated_payload_bursts, deliveries.watermark_delay_tradeoff, tables.route_rows_to_tables]
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, data_dir, monkeypatch, query):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
+    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     rows = spark.range(500).withColumn("amount", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -93,6 +104,11 @@ def test_rows_are_repeated_exactly_across_chunks(spark):
     assert rows_of(repeated.groupBy("name").count()) == counts
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    repeated = scaling.repeat_rows(frame(spark, [("a", 400)], "name STRING, copies BIGINT"), "copies", chunk_size=4)
+    assert max(copies for _, copies in rows_of(repeated.groupBy(F.spark_partition_id()).count())) <= 100
+
+
 def test_an_oversized_settings_table_is_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr(scaling, "MAX_SETTINGS_ROWS", 3)
     assert len(scaling.collect_settings(spark.range(3))) == 3
