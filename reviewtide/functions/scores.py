@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The one review value that scores 1.
 POSITIVE = "positive"
 
 

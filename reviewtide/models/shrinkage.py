@@ -24,6 +24,8 @@ _SEARCH_STEPS = 16
 
 @dataclass(frozen=True)
 class BetaPrior:
+    """How scores vary across urls, as ``alpha`` imagined positive reviews and ``beta`` others."""
+
     alpha: float
     beta: float
 

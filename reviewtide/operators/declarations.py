@@ -63,6 +63,7 @@ class Field:
 
 
 def declared_schema(fields: Sequence[Field]) -> T.StructType:
+    """The Spark schema of the fields, in which only required ones are not nullable."""
     return T.StructType([T.StructField(field.name, field.data_type, not field.is_required) for field in fields])
 
 

@@ -35,6 +35,7 @@ def latest_day(usable: DataFrame) -> Column:
 
 
 def url_totals(usable: DataFrame) -> DataFrame:
+    """One correctly weighted row per url."""
     return add_up(usable, "url")
 
 

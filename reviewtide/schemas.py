@@ -1,9 +1,11 @@
 """The row shapes that several jobs share, as Spark DDL."""
 
+# One delivery of a message.
 MESSAGE = "message_id STRING, topic STRING, payload BINARY, publish_time TIMESTAMP, arrival_time TIMESTAMP"
 MESSAGE_COLUMNS = ("message_id", "topic", "payload", "publish_time", "arrival_time")
 REJECTED_MESSAGE = f"{MESSAGE}, reason STRING"
 
+# The columns of the statistics table.
 STATS = "url STRING, num_reviews BIGINT, score DOUBLE, first_date TIMESTAMP, last_date TIMESTAMP"
 STATS_COLUMNS = ("url", "num_reviews", "score", "first_date", "last_date")
 WINDOW_STATS = f"window_start TIMESTAMP, {STATS}"

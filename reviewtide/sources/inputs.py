@@ -29,6 +29,7 @@ def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``INPUT_SCHEMAS`` tables, which may be a single file or a folder of files."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_location(spark, data_dir, name).path)
 
 

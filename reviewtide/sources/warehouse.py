@@ -15,6 +15,7 @@ from reviewtide.sources.catalog import CatalogTable
 from reviewtide.sources.locations import Location, folder_name
 from reviewtide.sources.tables import Partitioning, Table, read_folders
 
+# PROJECT:DATASET.TABLE, with the project optional.
 _TABLE_NAME = r"(?:([A-Za-z0-9_-]+):)?([A-Za-z0-9_]+)\.([A-Za-z0-9_]+)"
 FOLDER_COLUMNS = ("project", "dataset", "table")
 

@@ -30,6 +30,7 @@ from reviewtide.streaming.options import StreamOptions, query_settings
 BatchHandler = Callable[[DataFrame, str], None]
 OutputMode = Literal["append", "update"]
 
+# Longer than any span of real timestamps, and short enough to add to one.
 FOREVER_SECONDS = 10_000 * 365 * DAY
 
 _LOG = logging.getLogger(__name__)
@@ -61,9 +62,11 @@ class StreamJob:
         self._last_window_ends: list[Column] = []
 
     def messages(self) -> DataFrame:
+        """The subscription's deliveries, as a stream."""
         return self.subscription.stream(self.options.batch_bytes)
 
     def reviews(self, on_error: OnError = "skip") -> DataFrame:
+        """The valid deliveries, scored and stamped by the job's clock."""
         return scored_reviews(self.messages(), self.options.clock, on_error)
 
     def watermarked(self, rows: DataFrame, open_seconds: int, time_column: str = "publish_time") -> DataFrame:
