@@ -12,36 +12,63 @@ These functions take and return SQL text. Nearly every job parses payloads, and
 expressions from ``Column`` objects would take it half a second of calls into the JVM.
 """
 
+# The parser refuses keys of over 50,000 characters, and cannot copy values that nest over 1,000 deep.
+_LONG_KEY = r'\G((?:[^"]++|"[^"]{0,9999}+"|"[^"]*+"(?!\s*:))*+)("[^"]*+")'
+_SHORTEST_TOO_DEEP = 2000
+_HIGH, _LOW = r"[dD][89abAB]\p{XDigit}{2}", r"[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = rf"\\u(?:({_HIGH})(?!\\u{_LOW})|(?<!\\u{_HIGH}\\u)({_LOW}))"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647', 'maxStringLen', '2147483647')"""
+
 
 def decode_utf8(payload: str) -> str:
     """The bytes as text, or null unless they are well-formed UTF-8."""
     return f"try_validate_utf8(CAST({payload} AS STRING))"
 
 
-def parse_object(text: str) -> str:
-    """The members of ``text``, or null unless it is exactly one standard JSON object.
+def mark_strings(text: str) -> str:
+    """The text with its strings marked, or null if it cannot be an object. Pass the result to :func:`parse_object`.
 
-    Pass the result to :func:`member` or :func:`key_types`.
+    UTF-8 cannot hold half a surrogate pair, so its escape becomes U+FFFD and its four digits, which keeps it distinct.
     """
     # Escaped backslashes and quotes are respelled first, so that each quote left is a delimiter.
     marked = rf"""replace(replace(replace({text}, r'\\', r'\u005c'), r'\"', r'\u0022'), '"', '" ')"""
-    objects = f"""from_json(
-        '[' || {marked} || ',{{"end":0}}]', 'ARRAY<MAP<STRING, STRING>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    marked = rf"regexp_replace({marked}, r'{_LONE_SURROGATE}', r'\\ufffd$1$2')"
     # The look at both ends spares the parser most of its errors, which are slow.
-    # The one-element array gives the parsed value a name, so that it is parsed only once.
-    return rf"""CASE WHEN {text} RLIKE r'(?s)\A\s*\{{.*\}}\s*\z' THEN transform(array({objects}), objects ->
-        CASE WHEN size(objects) = 2 AND map_contains_key(get(objects, 1), 'end') THEN get(objects, 0) END)[0] END"""
+    return rf"IF({text} RLIKE r'(?s)\A\s*\{{.*\}}\s*\z', {marked}, NULL)"
+
+
+def parse_object(marked: str) -> str:
+    """The members of a ``marked`` text, or null unless it is exactly one standard JSON object.
+
+    Pass the result to :func:`member` or :func:`key_types`.
+
+    A long text that the parser gives up on gets a second chance. Each very long key is then turned into the value
+    of an unmarked ``key`` member, and once that text proves valid, its nested values are read as empty.
+    """
+    depth = "seen.depth + CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END"
+    shallow = rf"""aggregate(
+        regexp_extract_all(rekeyed, r'"[^"]*+"|[^"\[\]{{}}]++|.', 0), (0 AS depth, '' AS text),
+        (seen, token) -> ({depth} AS depth, IF(least(seen.depth, {depth}) > 1, seen.text, seen.text || token) AS text)
+    ).text"""
+    return f"""coalesce(
+        {_only_object(marked, "MAP<STRING, STRING>")},
+        CASE WHEN length({marked}) >= {_SHORTEST_TOO_DEEP} THEN transform(
+            array(regexp_replace({marked}, r'{_LONG_KEY}', '$1"key":$2,"value"')),
+            rekeyed -> CASE WHEN {_only_object("rekeyed", "STRUCT<end: INT>")} IS NOT NULL
+                THEN {_only_object(shallow, "MAP<STRING, STRING>")} END)[0] END)"""
 
 
 def member(parsed: str, key: str) -> str:
     """The last value given for the plain word ``key``; SQL null only if the key is absent."""
-    return _last_value(parsed, f"' {key}'")
+    return _last_value(parsed, f"map_keys({parsed})", f"' {key}'")
 
 
 def key_types(parsed: str) -> str:
     """An array with each distinct ``key_name`` and the ``json_type`` of its last value."""
-    entries = f"transform(array_distinct(map_keys({parsed})), key -> (key, {_last_value(parsed, 'key')} AS value))"
+    keys = f"transform(map_keys({parsed}), (name, at) -> IF(name = 'value', get(map_values({parsed}), at - 1), name))"
+    last = _last_value(parsed, keys, "key")
+    entries = f"transform(array_remove(array_distinct({keys}), 'key'), key -> (key, {last} AS value))"
     described = f"({string_value('entry.key')} AS key_name, {json_type('entry.value')} AS json_type)"
     return f"transform({entries}, entry -> {described})"
 
@@ -62,6 +89,14 @@ def json_type(value: str) -> str:
         WHEN {value} IS NOT NULL THEN 'number' END"""
 
 
-def _last_value(parsed: str, marked_key: str) -> str:
-    from_end = f"CAST(array_position(reverse(map_keys({parsed})), {marked_key}) AS INT)"
+def _only_object(marked: str, data_type: str) -> str:
+    """The text read as ``data_type``, or null unless the parser finds just the appended object after it."""
+    objects = f"""from_json('[' || {marked} || ',{{"end":0}}]', 'ARRAY<{data_type}>', {_OPTIONS})"""
+    # The one-element array gives the parsed value a name, so that it is parsed only once.
+    return f"""transform(array({objects}), objects ->
+        CASE WHEN size(objects) = 2 AND get(objects, 1)['end'] IS NOT NULL THEN get(objects, 0) END)[0]"""
+
+
+def _last_value(parsed: str, keys: str, marked_key: str) -> str:
+    from_end = f"CAST(array_position(reverse({keys}), {marked_key}) AS INT)"
     return f"coalesce(get(map_values({parsed}), size({parsed}) - {from_end}), IF({from_end} > 0, 'null', NULL))"

@@ -3,10 +3,18 @@
 import re
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.json_text import decode_utf8, json_type, key_types, member, parse_object, string_value
+from reviewtide.functions.json_text import (
+    decode_utf8,
+    json_type,
+    key_types,
+    mark_strings,
+    member,
+    parse_object,
+    string_value,
+)
 from reviewtide.functions.scores import POSITIVE, label_score
 
 OnError = Literal["skip", "fail"]
@@ -54,7 +62,8 @@ def parse_reviews(messages: DataFrame) -> DataFrame:
     steps = (
         messages.withColumn("_plain", F.regexp_extract("payload", _PLAIN_REVIEW, 1))
         .withColumn("_text", F.expr(f"IF(_plain = '', {decode_utf8('payload')}, NULL)"))
-        .withColumn("_parsed", F.expr(parse_object("_text")))
+        .withColumn("_marked", F.expr(mark_strings("_text")))
+        .withColumn("_parsed", F.expr(parse_object("_marked")))
         .withColumns({f"_{key}": F.expr(member("_parsed", key)) for key in ("url", "review")})
     )
     # Filters stop at a generator. Below a plain projection each would get its own copy of the parse.
@@ -67,7 +76,8 @@ def with_key_types(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("_is_bare", F.col("payload").cast("string").rlike(_BARE_REVIEW))
         .withColumn("_text", F.expr(f"IF(_is_bare, NULL, {decode_utf8('payload')})"))
-        .withColumn("_parsed", F.expr(parse_object("_text")))
+        .withColumn("_marked", F.expr(mark_strings("_text")))
+        .withColumn("_parsed", F.expr(parse_object("_marked")))
         .select(*messages.columns, F.expr(f"explode(array(IF(_is_bare, {bare}, {key_types('_parsed')}))) AS key_types"))
     )
 
@@ -110,14 +120,14 @@ def scored_reviews(
     return with_processing_time(with_score(valid_reviews(messages, on_error)), clock)
 
 
-def first_deliveries(deliveries: DataFrame, *scope: Column) -> DataFrame:
-    """Each message's earliest delivery, once; within each ``scope``, if one is given.
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each message's earliest delivery, once.
 
     As an aggregate it folds copies before the shuffle, so a message may have any number of them.
     """
     others = [name for name in deliveries.columns if name not in ("topic", "message_id", "arrival_time")]
     return (
-        deliveries.groupBy(*scope, "topic", "message_id")
+        deliveries.groupBy("topic", "message_id")
         .agg(F.min(F.struct("arrival_time", *others)).alias("first"))
         .select("topic", "message_id", "first.*")
     )

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from reviewtide.operators.recovery import recode_payloads
-from reviewtide.operators.reviews import parse_reviews, scored_reviews, valid_reviews, with_score
+from reviewtide.operators.reviews import parse_reviews, scored_reviews, valid_reviews, with_key_types, with_score
 from reviewtide.plans.messaging import recovered_reviews
 from tests.comparison import fetch
 from tests.odd_rows import PAYLOADS
@@ -73,6 +73,22 @@ def test_damaged_payloads_are_judged_like_a_strict_parser_would(spark):
     assert_parsed_like_by_hand(spark, [damaged() for _ in range(30_000)])
 
 
+def test_oversized_members_are_valid_in_any_order(spark):
+    deep, key = "[" * 1100 + '"]"' + "]" * 1100, "k" * 60_000
+    extras = [f'"n":{"7" * 1500}', f'"{key}":1', f'"x":{{"{key}" : 1}}', f'"x":{deep}', f'"review":{deep}']
+    extras += [f'"x":{deep[:-1]}}}', f'"{key}\\q":1', f'"x":["{key}":1]']
+    orders = ['{{"url":"a","review":"b",{}}}', '{{{},"review":"b","url":"a"}}']
+    assert_parsed_like_by_hand(spark, [order.format(extra) for extra in extras for order in orders])
+    described = with_key_types(messages_frame(spark, [message(f'{{"{key}":{deep},"key":1}}')])).first().key_types
+    assert dict(described) == {key: "array", "key": "number"}
+
+
+def test_half_a_surrogate_pair_keeps_a_url_distinct(spark):
+    urls = ["?", "\\ud800", "\\ud801", "\\udc00", "\\ud800\\udc00", "\\udc00\\ud800", "\\\\ud800"]
+    parsed = valid_reviews(messages_frame(spark, [message(f'{{"url":"{url}","review":1}}') for url in urls]))
+    assert parsed.select("url").distinct().count() == len(urls)
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
