@@ -11,7 +11,8 @@ from reviewtide.operators.scaling import materialize
 TYPICAL_MINUTES = 10
 MIN_LOG_SPREAD = 0.25
 MIN_THRESHOLD = 3.0
-MAX_THRESHOLD = 50.0
+# The learned threshold is exact up to this factor.
+THRESHOLD_STEP = 1.01
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,9 @@ def learn_normal_traffic(usable: DataFrame, alarm_rate: float = 0.02) -> NormalT
     model = NormalTraffic(
         urls, {name: (total + extra.get(name, 0)) / (totals["minutes"] + 1) for name, total in totals.items()}
     )
-    # Equal minutes are scored once, and a coarse scale keeps the weighted percentile to a few hundred values.
+    # Equal minutes are scored once, and a logarithmic scale keeps the weighted percentile to few values.
     scored = model.score(usable.groupBy("url", "num_reviews", "positives").count())
-    coarse = F.least(F.ceil(F.col("manipulation_score") * 10) / 10, F.lit(MAX_THRESHOLD))
+    coarse = F.pow(THRESHOLD_STEP, F.ceil(F.log(THRESHOLD_STEP, F.greatest("manipulation_score", F.lit(1.0)))))
     unusual = scored.agg(F.percentile(coarse, 1 - alarm_rate, F.col("count"))).first()[0]
     return replace(model, threshold=max(unusual or 0.0, MIN_THRESHOLD))
 

@@ -6,7 +6,7 @@ and a flat week, a busy one its latest total and its full rhythm. The caution is
 backtest. Spikes are clipped first, and the days before a url appeared do not count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,18 +31,13 @@ def forecast_latest_week(usable: DataFrame) -> DataFrame:
 
 
 def _daily_volumes(usable: DataFrame) -> DataFrame:
-    """Per url, the ``volumes`` of every day from the ``latest_day`` of the table back to the url's first."""
-
-    def volume(age: Column) -> Column:
-        return F.zeroifnull(F.get("days.num_reviews", F.array_position("days.age", age).cast("int") - 1))
-
+    """Per url, the ``volumes`` of its days with reviews, each with its ``age`` before the table's ``latest_day``."""
     return (
         daily_totals(usable)
         .withColumn("latest_day", latest_day(usable))
         .withColumn("age", F.date_diff("latest_day", "review_day"))
         .groupBy("url", "latest_day")
-        .agg(F.collect_list(F.struct("age", "num_reviews")).alias("days"), F.max("age").alias("oldest"))
-        .select("url", "latest_day", F.transform(F.sequence(F.lit(0), "oldest"), volume).alias("volumes"))
+        .agg(F.collect_list(F.struct("age", "num_reviews")).alias("volumes"), F.max("age").alias("oldest"))
     )
 
 
@@ -56,24 +51,32 @@ def _best_caution(backtest: DataFrame) -> float:
 
 def _forecasts(volumes: DataFrame, hidden_days: int, cautions: Sequence[float]) -> DataFrame:
     """Hide the latest days and forecast the first week of them: one row per url, caution and day."""
-    caution, days = F.col("caution"), F.size("known")
+    caution, days = F.col("caution"), F.col("oldest") + (1 - hidden_days)
     # The weekly peak is the volume that was reached once per known week.
-    weekly_peak = F.sort_array("known", asc=False)[F.floor((days - 1) / WEEK_DAYS)]
-    ceiling = weekly_peak * SPIKE_FACTOR + SPIKE_ALLOWANCE
+    weekly_peak = F.get(F.sort_array("known.num_reviews", asc=False), ((days - 1) / WEEK_DAYS).cast("int"))
+    ceiling = F.zeroifnull(weekly_peak) * SPIKE_FACTOR + SPIKE_ALLOWANCE
+
+    def clipped_total(counts: Callable[[Column], Column]) -> Column:
+        """The sum over the known days whose age, from the last of them, ``counts``."""
+        chosen = F.filter("known", lambda day: counts(day.age - hidden_days))
+        return _total(F.transform(chosen, lambda day: F.least(day.num_reviews, "ceiling")))
 
     def rhythm(weekday: Column) -> Column:
-        such_days = F.filter("clipped", lambda _, age: age % WEEK_DAYS == weekday)
-        return (_total(such_days) + caution) / (F.col("usual_day") * F.size(such_days) + caution)
+        total, such_days = clipped_total(lambda age: age % WEEK_DAYS == weekday), F.ceil((days - weekday) / WEEK_DAYS)
+        return (total + caution) / (F.col("usual_day") * such_days + caution)
+
+    def volume(age: Column) -> Column:
+        return F.zeroifnull(F.get("volumes.num_reviews", F.array_position("volumes.age", age).cast("int") - 1))
 
     usual, recent = F.col("usual_day"), F.col("recent_day")
     trust = F.greatest(usual, recent) / (F.greatest(usual, recent) + caution)
     age = F.col("weekday") + (hidden_days - WEEK_DAYS)
     return (
-        volumes.where(F.size("volumes") > hidden_days)
-        .withColumn("known", F.slice("volumes", hidden_days + 1, F.size("volumes")))
-        .withColumn("clipped", F.zip_with("known", F.array_repeat(ceiling, days), lambda day, most: F.least(day, most)))
-        .withColumn("usual_day", _total(F.col("clipped")) / F.greatest(days, F.lit(WEEK_DAYS)))
-        .withColumn("recent_day", _total(F.slice("clipped", 1, WEEK_DAYS)) / WEEK_DAYS)
+        volumes.where(days > 0)
+        .withColumn("known", F.sort_array(F.filter("volumes", lambda day: day.age >= hidden_days)))
+        .withColumn("ceiling", ceiling)
+        .withColumn("usual_day", clipped_total(lambda age: age >= 0) / F.greatest(days, F.lit(WEEK_DAYS)))
+        .withColumn("recent_day", clipped_total(lambda age: age < WEEK_DAYS) / WEEK_DAYS)
         .withColumn("caution", F.explode(F.lit(list(cautions))))
         .withColumn("rhythm", F.transform(F.lit(list(range(WEEK_DAYS))), rhythm))
         .withColumn("level", (usual + trust * (recent - usual)) * WEEK_DAYS / _total(F.col("rhythm")))
@@ -82,8 +85,8 @@ def _forecasts(volumes: DataFrame, hidden_days: int, cautions: Sequence[float])
             "url",
             caution,
             F.date_sub("latest_day", age).alias("review_day"),
-            F.get("volumes", age).alias("actual_reviews"),
-            F.zeroifnull(F.get("volumes", age + WEEK_DAYS)).alias("naive_reviews"),
+            volume(age).alias("actual_reviews"),
+            volume(age + WEEK_DAYS).alias("naive_reviews"),
             (F.col("level") * F.col("factor")).alias("forecast_reviews"),
         )
     )

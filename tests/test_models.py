@@ -124,6 +124,13 @@ def test_the_volume_forecast_forgets_an_old_flood_and_a_url_that_fell_silent(spa
     assert highest["flooded once"] < 5 and highest["fell silent"] < 500
 
 
+def test_a_stray_date_costs_the_volume_forecast_nothing(spark):
+    history = [past(f"u{url}", 5, 1.0) for url in range(2000)] + [past("u0", 3, 1.0, 2_900_000 * DAY)]
+    result = forecast_latest_week(usable_rows(stats_frame(spark, history))).toPandas()
+    assert (len(result), result.actual_reviews.sum()) == (14_000, 3)
+    assert result.forecast_reviews.max() < 0.001
+
+
 def test_predicted_shares_beat_the_overall_share_on_new_messages(spark, larger_dir):
     result = learning.positive_share_forecast(spark, larger_dir)
     counts = """SELECT url, url IN (SELECT url FROM url_totals) AS has_history, count(*) AS num_reviews,
@@ -169,6 +176,12 @@ def test_floods_and_stuffing_stand_out_from_a_urls_own_normal(spark):
     assert {row[:3]: row.suspicious for row in scored.collect()} == minutes
 
 
+def test_the_alarm_rate_holds_on_a_history_with_extreme_minutes(spark):
+    history = usable_rows(stats_frame(spark, [past("a", 10_000 + n * 300, float(n % 2), n * 60) for n in range(200)]))
+    scored = learn_normal_traffic(history, alarm_rate=0.05).score(history.select("url", "num_reviews", "positives"))
+    assert 0 < scored.where("suspicious").count() <= 10
+
+
 def test_every_live_minute_gets_a_finite_manipulation_score(spark, data_dir):
     result = live.review_manipulation_scores(spark, data_dir)
     minutes = with_views("SELECT window_start, url, num_reviews, score FROM minute_stats WHERE url IS NOT NULL")
