@@ -4,9 +4,10 @@ Pairing all urls that are hit in a minute would be quadratic when one minute hit
 counted exactly without that:
 
 * Urls that share the very same minutes form one *cohort*, which stands for them with their number.
-* A cohort with few minutes lists the subsets of them. Inclusion-exclusion over the number of urls
-  per subset gives its links to all other such cohorts, with no pair ever formed.
-* Only the cohorts with too many minutes for that look their partners up one by one.
+* A cohort with fewer subsets of minutes than possible partners lists the subsets. Inclusion-exclusion over
+  the number of urls per subset gives its links to all other such cohorts, with no pair ever formed.
+* Only the other cohorts look their partners up. Those pairs are summed as they are found, and the search
+  for groups gets just one edge from each cohort or group at a time.
 """
 
 from math import comb
@@ -20,8 +21,9 @@ from reviewtide.operators.graph import connected_components
 from reviewtide.operators.scaling import materialize, with_group_totals
 from reviewtide.operators.statistics import add_up
 
-# A cohort with up to this many minutes has at most 255 subsets.
+# Subsets are always listed for up to the first number of minutes, and never for more than the second.
 FEW_MINUTES = 8
+MANY_MINUTES = 20
 # The lookups in one minute are split this many ways.
 TASKS_PER_MINUTE = 64
 
@@ -34,21 +36,25 @@ def campaign_groups(
     return linked_groups(minutes.where(is_low(min_reviews, max_share)), min_shared)
 
 
-def linked_groups(hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUTES) -> DataFrame:
+def linked_groups(
+    hits: DataFrame, min_shared: int, few_minutes: int = FEW_MINUTES, many_minutes: int = MANY_MINUTES
+) -> DataFrame:
     """For distinct rows of ``url`` and ``minute``: each linked url, its group and its number of links."""
     urls = materialize(_shared_minutes(hits).where(F.size("minutes") >= min_shared)).withColumn("one", F.lit(1))
     urls = materialize(with_group_totals(urls, ["minutes"], "url", cohort=(F.min, "url"), urls=(F.sum, "one")))
-    cohorts = urls.where(F.col("url") == F.col("cohort")).select(
-        "cohort", "minutes", "urls", (F.size("minutes") <= few_minutes).alias("has_few")
-    )
-    contacts = _contacts_by_subset(cohorts, min_shared)
-    if not cohorts.where(~F.col("has_few")).isEmpty():
-        contacts = contacts.union(_contacts_by_lookup(cohorts, min_shared))
+    cohorts = urls.where(F.col("url") == F.col("cohort")).select("cohort", "minutes", "urls")
+    cohorts = materialize(_with_method(cohorts, min_shared, few_minutes, many_minutes))
+    contacts, needs_lookups = _contacts_by_subset(cohorts, min_shared), not cohorts.where(~F.col("has_few")).isEmpty()
+    if needs_lookups:
+        found = _contacts_by_lookup(cohorts.withColumn("root", F.lit(None).cast("string")), min_shared)
+        contacts = contacts.union(found.groupBy("cohort").agg(F.min("partner"), F.sum("reach")))
     contacts = materialize(contacts)
 
     # A cohort reaches its own urls too, and a url is not linked to itself.
     links = contacts.groupBy("cohort").agg((F.sum("reach") - 1).alias("links")).where(F.col("links") > 0)
     roots = connected_components(contacts.select(F.col("cohort").alias("node"), F.col("partner").alias("other")))
+    while needs_lookups and not (bridges := materialize(_bridges(cohorts, roots, min_shared))).isEmpty():
+        roots = connected_components(bridges.union(roots))
     linked = materialize(
         urls.join(materialize(links.join(roots.withColumnRenamed("node", "cohort"), "cohort", "left")), "cohort")
         .withColumn("group_url", F.coalesce("root", "cohort"))
@@ -71,13 +77,31 @@ def _shared_minutes(hits: DataFrame) -> DataFrame:
     )
 
 
+def _with_method(cohorts: DataFrame, min_shared: int, few_minutes: int, many_minutes: int) -> DataFrame:
+    """Add ``has_few``: whether listing a cohort's subsets is cheaper than looking up its candidates."""
+    size = F.size("minutes")
+    postings = cohorts.select("cohort", size.alias("size"), F.posexplode("minutes").alias("place", "minute"))
+    probes = postings.where((F.col("size") > few_minutes) & (F.col("place") <= F.col("size") - min_shared))
+    crowds = postings.groupBy("minute").count()
+    candidates = probes.join(crowds, "minute").groupBy("cohort").agg(F.sum("count").alias("candidates"))
+    has_few = (size <= few_minutes) | ((size <= many_minutes) & (F.pow(2, size) < F.col("candidates")))
+    return cohorts.join(candidates, "cohort", "left").select(*cohorts.columns, has_few.alias("has_few"))
+
+
+def _bridges(cohorts: DataFrame, roots: DataFrame, min_shared: int) -> DataFrame:
+    """An edge from each cohort to one partner in another group, which at least halves the unfinished groups."""
+    rooted = cohorts.join(roots.toDF("cohort", "root"), "cohort", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "cohort"))
+    return _contacts_by_lookup(rooted, min_shared).groupBy("cohort").agg(F.min("partner")).toDF("node", "other")
+
+
 def _contacts_by_subset(cohorts: DataFrame, min_shared: int) -> DataFrame:
     """Rows of ``cohort``, a linked ``partner`` and a term of ``reach``, among cohorts with few minutes.
 
     The number of sets that share at least k elements with a set is the sum, over its subsets T of
     k or more elements, of (-1)^(|T|-k) * C(|T|-1, k-1) * (the number of sets that contain T).
     """
-    sizes = range(min_shared, 31)
+    sizes = range(min_shared, min_shared + 31)
     coefficients = F.lit([(-1) ** (size - min_shared) * comb(size - 1, min_shared - 1) for size in sizes])
     masks = F.sequence(F.lit(1), F.pow(2, F.size("minutes")).cast("int") - 1)
     subset = F.filter("minutes", lambda _, position: F.getbit("mask", position) == 1)
@@ -98,20 +122,22 @@ def _contacts_by_lookup(cohorts: DataFrame, min_shared: int) -> DataFrame:
     """The same rows for every linked pair of cohorts of which at least one has many minutes.
 
     A partner must share one of the minutes that are left when any ``min_shared - 1`` are skipped,
-    so each cohort skips its most crowded ones.
+    so each cohort skips its most crowded ones. Pairs that are known to have one ``root`` are left out.
     """
     probes = cohorts.where(~F.col("has_few")).select(
         "cohort",
+        F.coalesce("root", F.lit("")).alias("group"),
         F.explode(F.slice("minutes", 1, F.size("minutes") - (min_shared - 1))).alias("minute"),
         F.pmod(F.xxhash64("cohort"), F.lit(TASKS_PER_MINUTE)).alias("salt"),
     )
-    postings = cohorts.select(F.col("cohort").alias("partner"), F.explode("minutes").alias("minute"))
-    partners = cohorts.toDF("partner", "partner_minutes", "partner_urls", "partner_has_few")
+    postings = cohorts.select(F.col("cohort").alias("partner"), "root", F.explode("minutes").alias("minute"))
+    partners = cohorts.drop("root").toDF("partner", "partner_minutes", "partner_urls", "partner_has_few")
     # A partner with few minutes does no lookup of its own, so it is told here.
     answer = ("partner", "cohort", F.when(F.col("partner_has_few"), F.col("urls")).otherwise(0))
     return (
         postings.join(probes.drop("cohort").distinct(), "minute")
-        .join(probes, ["minute", "salt"])
+        .where(~F.col("root").eqNullSafe(F.col("group")))
+        .join(probes, ["minute", "salt", "group"])
         .select("cohort", "partner")
         .distinct()
         .join(partners, "partner")

@@ -6,8 +6,10 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtide.operators import campaigns
 from reviewtide.operators.campaigns import linked_groups
 from reviewtide.operators.graph import connected_components
+from reviewtide.operators.scaling import materialize
 from tests.rows import frame, rows_of
 
 
@@ -52,3 +54,18 @@ def test_a_crowd_is_counted_without_forming_its_pairs(spark):
     hits = spark.range(urls).select(F.col("id").cast("string").alias("url"), F.explode(minutes).alias("minute"))
     groups = linked_groups(hits, min_shared=3)
     assert rows_of(groups.groupBy("group_url", "group_size", "links").count()) == [("0", urls, urls - 1, urls)]
+
+
+def test_a_dense_campaign_stores_rows_in_proportion_to_its_urls(spark, monkeypatch):
+    chance, urls, stored = random.Random(0), 300, []
+
+    def count_and_materialize(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(campaigns, "materialize", count_and_materialize)
+    hits = [(f"u{url}", minute) for url in range(urls) for minute in chance.sample(range(30), 12)]
+    groups = linked_groups(frame(spark, hits, "url STRING, minute BIGINT"), min_shared=3)
+    assert rows_of(groups, "group_url", "group_size") == [("u0", urls)] * urls
+    assert max(stored) <= len(hits)
