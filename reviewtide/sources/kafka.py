@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Kafka limits a batch by messages, not bytes.
 _TYPICAL_MESSAGE_BYTES = 128
+_ID_KEY = "message_id="
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,19 @@ class KafkaTopic:
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. Keying by id spreads a hot url over all partitions."""
-    return messages.select(F.col("message_id").alias("key"), F.col("payload").alias("value"))
+    return messages.select(F.concat(F.lit(_ID_KEY), "message_id").alias("key"), F.col("payload").alias("value"))
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, identified by partition and offset. A tombstone is an empty payload."""
+    """Kafka records as messages. A tombstone is an empty payload.
+
+    A record that was published from here keeps its id. Other producers' keys need not be unique, so their
+    records are identified by partition and offset.
+    """
+    key = F.col("key").cast("string")
+    own_id = F.when(key.startswith(_ID_KEY), F.substr(key, F.lit(len(_ID_KEY) + 1)))
     return records.select(
-        F.concat_ws("-", "partition", "offset").alias("message_id"),
+        F.coalesce(own_id, F.concat_ws("-", "partition", "offset")).alias("message_id"),
         "topic",
         F.coalesce("value", F.lit(b"")).alias("payload"),
         F.col("timestamp").alias("publish_time"),
