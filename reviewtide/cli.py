@@ -19,10 +19,10 @@ from reviewtide.sources.inputs import INPUT_SCHEMAS
 from reviewtide.sources.kafka import KafkaTopic
 from reviewtide.sources.locations import Location, folder_name
 from reviewtide.sources.message_files import read_message_folder
-from reviewtide.sources.tables import by_day
+from reviewtide.sources.tables import Table, by_day
 from reviewtide.streaming.configured import configured_jobs
 from reviewtide.streaming.options import StreamOptions
-from reviewtide.streaming.statistics import StatisticsJob
+from reviewtide.streaming.statistics import StatisticsJob, rejected_statistics
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -82,14 +82,18 @@ def run_configured(spark: SparkSession, args: argparse.Namespace) -> None:
 def fill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the statistics of everything a topic holds in one batch run."""
     warehouse = _deployment(spark, args).warehouse
-    table = warehouse.table(args.table, STATS, by_day("first_date"))
+    table = warehouse.output(args.table, STATS, by_day("first_date"))
     quarantine = warehouse.table("quarantine.backfill", REJECTED_MESSAGE, by_day("publish_time"))
-    backfill.append_statistics(_topic(spark, args).read(), table, quarantine, args.window_seconds, args.load_id)
+    messages, rejected = _topic(spark, args).read(), rejected_statistics(warehouse)
+    backfill.append_statistics(messages, table, quarantine, rejected, args.window_seconds, args.load_id)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the small files of a statistics table into few per day."""
-    maintenance.compact(_deployment(spark, args).warehouse.table(args.table, STATS, by_day("first_date")))
+    """Rewrite the small files of a table into few per partition."""
+    table = _deployment(spark, args).warehouse.existing(args.table)
+    if not isinstance(table, Table):
+        sys.exit(f"{args.table} is missing or belongs to another tool.")
+    maintenance.compact(table)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Batch runs of the statistics job over stored messages."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +10,28 @@ from reviewtide.functions.times import HOUR, MINUTE, utc_date
 from reviewtide.operators.reviews import parse_reviews, scored_reviews, with_processing_time, with_score
 from reviewtide.operators.scaling import materialize
 from reviewtide.operators.statistics import add_up, window_statistics
-from reviewtide.schemas import MESSAGE_COLUMNS, STATS, WINDOW_TOTALS
-from reviewtide.sources.tables import Table, append_split
+from reviewtide.schemas import MESSAGE_COLUMNS, STATS_COLUMNS, WINDOW_TOTALS
+from reviewtide.session import run_together
+from reviewtide.sources.tables import LOAD_COLUMN, Destination, Table, append_split
 
 CORRECTED_STATS = f"{WINDOW_TOTALS}, revisions INT"
-RUN_STATS = f"topic STRING, publish_day DATE, {STATS}"
 FAILED_RUNS = "topic STRING, publish_day DATE, invalid_rows BIGINT, message_id STRING, reason STRING"
 
 _RUN = ["topic", "publish_day"]
 
 
 def append_statistics(
-    messages: DataFrame, table: Table, quarantine: Table, window_seconds: float = MINUTE, load_id: str | None = None
+    messages: DataFrame,
+    table: Destination,
+    quarantine: Table,
+    rejected: Table,
+    window_seconds: float = MINUTE,
+    load_id: str | None = None,
 ) -> None:
     """Append the statistics of ``messages`` to ``table`` and the invalid ones to ``quarantine``.
 
-    Both come from one scan: each invalid message passes through the aggregation as a group of its own.
+    Rows without a value that the table requires go to ``rejected``.
+    All come from one scan: each invalid message passes through the aggregation as a group of its own.
     Its copies are counted per input partition, which spreads them over tasks, and restored afterwards.
     """
     is_valid = F.col("reason").isNull()
@@ -33,7 +40,10 @@ def append_statistics(
     groups = window_statistics(rows, window_seconds, ["url", "invalid"]).select("*", "invalid.*")
     copies = F.when(is_valid, 1).otherwise(F.col("num_reviews").cast("int"))
     restored = groups.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
-    append_split(restored, is_valid, table, quarantine, load_id)
+    fitted = table.fit(restored, STATS_COLUMNS).withColumn("table_folder", F.lit(table.location.path))
+    choice = F.when(~is_valid, 1).when(F.col("violation").isNotNull(), 2).otherwise(0)
+    tables = [table, quarantine, rejected] if table.required_columns else [table, quarantine]
+    append_split(fitted, choice, tables, load_id)
 
 
 def replace_statistics(messages: DataFrame, table: Table, window_seconds: float = HOUR) -> None:
@@ -68,25 +78,32 @@ def merge_daily_arrivals(messages: DataFrame, table: Table, window_seconds: floa
 def load_clean_runs(messages: DataFrame, table: Table, failures: Table, load_id: str | None = None) -> DataFrame:
     """Load minute statistics per topic and day, but nothing of a run that holds an invalid message.
 
-    ``table`` is a ``RUN_STATS`` table. Each failed run is noted in the ``FAILED_RUNS`` table
-    ``failures`` with one offending message. Returns every run with what it left in ``table``.
+    Each clean run is a load of its own in the ordinary statistics ``table``. Each failed one is noted in the
+    ``FAILED_RUNS`` table ``failures`` with one offending message. Returns every run with what it left in ``table``.
     """
+    load_id = load_id or uuid.uuid4().hex
     offence = F.when(F.col("reason").isNotNull(), F.struct("message_id", "reason"))
     rows = _scored_deliveries(messages).withColumn("offence", offence)
     groups = materialize(
         window_statistics(rows, MINUTE, ["topic", "url", "offence"])
         .withColumn("publish_day", utc_date("window_start"))
-        .select(*table.schema.names, "offence")
+        .select(*_RUN, *table.schema.names, "offence")
     )
     failed = (
         groups.where(F.col("offence").isNotNull())
         .groupBy(*_RUN)
         .agg(F.sum("num_reviews").alias("invalid_rows"), F.min("offence").alias("offence"))
     )
-    load_id = load_id or uuid.uuid4().hex
     failures.append(failed.select("*", "offence.*"), load_id)
-    table.append(groups.join(failures.read_load(load_id), _RUN, "left_anti"), load_id)
-    return _run_report(groups, table.read_load(load_id))
+    load = F.concat_ws("-", "publish_day", F.sha2(F.concat_ws("/", F.lit(load_id), "topic"), 256)).alias(LOAD_COLUMN)
+    clean = groups.join(failures.read_load(load_id), _RUN, "left_anti").select(load, *table.schema.names)
+    with table.location.staging() as staged:
+        placed = clean.withColumns({name: table.partitioning.value for name in table.partition_columns})
+        writer = placed.hint("rebalance", LOAD_COLUMN).write.partitionBy(LOAD_COLUMN, *table.partition_columns)
+        writer.parquet(staged.path)
+        runs = staged.find(f"{LOAD_COLUMN}=*")
+        run_together(messages.sparkSession, [partial(table.adopt, staged / run, run.partition("=")[2]) for run in runs])
+    return _run_report(groups, table.scan().join(groups.select(*_RUN).distinct().select("*", load), LOAD_COLUMN))
 
 
 def _run_report(groups: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reviewtide.operators.declarations import Field, check_declarations, conform, declared_schema
 from reviewtide.operators.scaling import broadcast_if_small, collect_settings, materialize
+from reviewtide.session import run_together
 from reviewtide.sources.locations import folder_name_column
 from reviewtide.sources.tables import NULL_PARTITION, SchemaMismatchError, Table, append_split
 from reviewtide.sources.warehouse import FOLDER_COLUMNS, TableName, Warehouse
@@ -23,6 +26,7 @@ STATS_FIELDS = (
     Field("first_date", "TIMESTAMP"),
     Field("last_date", "TIMESTAMP"),
 )
+DESTINATIONS_AT_ONCE = 1024
 
 _LOG = logging.getLogger(__name__)
 
@@ -52,6 +56,23 @@ def provision_tables(sheets: DataFrame, warehouse: Warehouse, dataset: str) -> P
     return outcome
 
 
+def unfit_sheets(sheets: DataFrame) -> DataFrame:
+    """Each ``table_name`` whose sheet declares anything but just the statistics columns, with a ``problem``."""
+    expected = F.lit([f"{field.name} {field.data_type.simpleString()}" for field in STATS_FIELDS])
+    declared = check_declarations(sheets).groupBy("table_name")
+    declared = declared.agg(
+        F.min("problem").alias("problem"), F.collect_list(F.concat_ws(" ", "field_name", "column_type")).alias("fields")
+    )
+    lacking = F.array_except(expected, F.coalesce("fields", F.array()))
+    problem = F.coalesce(
+        "problem",
+        F.concat(F.lit("lacks "), F.get(lacking, 0)),
+        F.concat(F.lit("adds "), F.array_min(F.array_except("fields", expected))),
+    )
+    every = sheets.select("table_name").distinct().join(declared, "table_name", "left")
+    return every.select("table_name", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
 def rejects_table(warehouse: Warehouse, output_table: str, rows: DataFrame) -> Table:
     """The table beside ``output_table`` that keeps refused rows, whole, with their reason."""
     return warehouse.table(f"{output_table}_rejects", StructType().add("reason", "string").add("source", rows.schema))
@@ -63,7 +84,7 @@ def load_rows(
     """Append the rows that fit the declared fields and set the others aside. Returns both tables."""
     table = warehouse.table(output_table, declared_schema(fields))
     rejects = rejects_table(warehouse, output_table, rows)
-    append_split(conform(rows, fields), F.col("reason").isNull(), table, rejects, load_id)
+    append_split(conform(rows, fields), F.col("reason").isNotNull(), [table, rejects], load_id)
     return table, rejects
 
 
@@ -78,16 +99,21 @@ def route_rows(rows: DataFrame, warehouse: Warehouse, unrouted: Table, load_id:
     folders = dict(zip(FOLDER_COLUMNS, (folder_name_column(F.col(part)) for part in parts)))
     spellings = materialize(rows.select("output_table").distinct()).withColumns(parts).withColumns(folders).dropna()
     destinations = spellings.drop("output_table").distinct()
-    names = [TableName(*row) for row in collect_settings(destinations.select(*parts))]
-    tables = {name.folder: warehouse.table(name, rows.schema) for name in names}
 
     addressed = rows.join(broadcast_if_small(spellings.drop(*parts)), "output_table", "left")
     with warehouse.root.staging() as staged:
-        addressed.write.partitionBy(*folders).parquet(staged.path)
+        addressed.hint("rebalance", *folders).write.partitionBy(*folders).parquet(staged.path)
         unrouted.adopt(staged / "/".join(f"{column}={NULL_PARTITION}" for column in folders), load_id)
-        for folder, table in tables.items():
-            table.adopt(staged / folder, load_id)
 
-    found = warehouse.read_loads(list(tables.values()), load_id, rows.schema)
+        def commit(name: TableName) -> None:
+            warehouse.table(name, rows.schema).adopt(staged / name.folder, load_id)
+
+        commits = (partial(commit, TableName(*row)) for row in destinations.select(*parts).toLocalIterator())
+        while some := list(islice(commits, DESTINATIONS_AT_ONCE)):
+            run_together(rows.sparkSession, some)
+
+    if destinations.isEmpty():
+        return unrouted.read_load(load_id).withColumns(dict.fromkeys(parts, F.lit(None).cast("string")))
+    found = warehouse.read_loads(load_id, rows.schema)
     named = found.join(broadcast_if_small(destinations), list(folders)).drop(*folders)
     return named.unionByName(unrouted.read_load(load_id), allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Upkeep of a statistics table. Each job swaps its result in at once; until then the old rows are read."""
+"""Upkeep of stored tables. Each job swaps its result in at once; until then the old rows are read."""
 
 import hashlib
 import uuid
@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.times import DAY, MICROS_PER_SECOND
 from reviewtide.jobs.loading import STATS_FIELDS
 from reviewtide.operators.declarations import conform
 from reviewtide.operators.history import downsample, unusable_rows
 from reviewtide.operators.scaling import hot_keys, materialize, salted_join
+from reviewtide.operators.subscriptions import with_waiting_consumers
 from reviewtide.schemas import STATS, STATS_COLUMNS
-from reviewtide.sources.tables import LOAD_COLUMN, Table
+from reviewtide.sources.tables import Table, load_of, partition_of
 
 MERGED_STATS = f"{STATS}, merge_action STRING"
 GRAINED_STATS = f"{STATS}, grain STRING"
@@ -46,8 +48,8 @@ def compact(table: Table) -> None:
 
     The new files replace the old ones only after they are shown to hold the same rows.
     """
-    partitions = {folder: folder.partition("/")[2] for folder in table.live_folders()}
-    grown = {part for folder, part in partitions.items() if not folder.startswith(f"{LOAD_COLUMN}={_COMPACTED}")}
+    partitions = {folder: partition_of(folder) for folder in table.live_folders()}
+    grown = {part for folder, part in partitions.items() if not load_of(folder).startswith(_COMPACTED)}
     if grown:
         folders = [folder for folder, part in partitions.items() if part in grown]
         table.rewrite(lambda rows: rows, _COMPACTED + uuid.uuid4().hex, folders, verify=require_same_rows)
@@ -92,6 +94,23 @@ def apply_retention(table: Table, set_aside: Table) -> None:
     table.rewrite(downsample, load_id, folders)
 
 
+def purge_messages(archive: Table, subscriptions: DataFrame, acks: DataFrame, retention_seconds: int = DAY) -> None:
+    """Drop the messages that no consumer waits for and that are over ``retention_seconds`` older than the newest.
+
+    Only partitions that hold such old messages are rewritten.
+    """
+    published = F.unix_micros("publish_time")
+    newest = archive.read().agg(F.max(published)).first()[0]
+    if newest is None:
+        return
+    is_old = published < newest - retention_seconds * MICROS_PER_SECOND
+
+    def needed(messages: DataFrame) -> DataFrame:
+        return with_waiting_consumers(messages, subscriptions, acks).where(~is_old | (F.col("waiting_consumers") > 0))
+
+    archive.rewrite(needed, folders=archive.folders_touched_by(archive.read().where(is_old)))
+
+
 def _upsert(stored: DataFrame, restated: DataFrame) -> DataFrame:
     keys, is_hot = restated.select(*_RESTATEMENT_KEY), hot_keys(stored, _RESTATEMENT_KEY)
     kept = salted_join(stored, keys, _RESTATEMENT_KEY, is_hot, "left_anti")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.json_text import decode_utf8
 from reviewtide.operators.reviews import decode_payloads, parse_reviews
+from reviewtide.operators.scaling import materialize
 from reviewtide.sources.broker import Broker, FolderTopic, Topic
 from reviewtide.sources.locations import Location
-from reviewtide.sources.message_files import stream_message_folder
+from reviewtide.sources.message_files import list_files, read_files
 from reviewtide.sources.tables import Table
 
 
@@ -41,13 +42,7 @@ def review_json() -> Column:
 def publish_texts(rows: DataFrame, topic: Topic, key: str, text: Column) -> Publication:
     """Publish each row's ``text`` now, as UTF-8 and unchecked. ``key`` is a column without repeats."""
     publication = Publication()
-    topic.publish(
-        rows.select(
-            publication.message_id(key),
-            text.cast("binary").alias("payload"),
-            F.current_timestamp().alias("publish_time"),
-        )
-    )
+    topic.publish(rows.select(publication.message_id(key), text.cast("binary").alias("payload")))
     return publication
 
 
@@ -59,9 +54,11 @@ def publish_text_files(files: DataFrame, topic: Topic) -> Publication:
 
 def publish_new_files(folder: Location, topic: Topic, progress: Location) -> None:
     """Publish the text files that earlier runs with the same ``progress`` folder have not, at least once."""
-    writer = stream_message_folder(folder).writeStream.option("checkpointLocation", progress.path)
-    writer = writer.foreachBatch(lambda files, _: publish_text_files(files, topic))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    published = Table(progress, "file_path STRING")
+    new = materialize(list_files(folder).join(published.read(), "file_path", "left_anti"))
+    if not new.isEmpty():
+        publish_text_files(read_files(folder, new), topic)
+        published.append(new)
 
 
 def file_receipts(files: DataFrame, topic: FolderTopic, publication: Publication) -> DataFrame:

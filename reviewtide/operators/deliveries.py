@@ -50,12 +50,6 @@ def account_for_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def has_stable_publish_times(messages: DataFrame) -> bool:
-    """Whether all deliveries of each message agree on when it was published."""
-    varies = (F.min("publish_time") != F.max("publish_time")).alias("varies")
-    return messages.groupBy("topic", "message_id").agg(varies).where("varies").isEmpty()
-
-
 def hourly_throughput(messages: DataFrame) -> DataFrame:
     """Volume, bytes and peak rates per topic and hour of arrival, rolled up from seconds and minutes."""
     size = F.length("payload").cast("bigint")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtide.session import shared_folder
@@ -10,6 +10,7 @@ from reviewtide.session import shared_folder
 BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SETTINGS_ROWS = 100_000
 HOT_SHARE = 0.01
+SALT = "_salt"
 SALTS = 1024
 COPIES_PER_CHUNK = 100_000
 
@@ -57,10 +58,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot:
     ``lookup`` must have few rows per key. Adaptive execution also splits hot keys, but it goes by
     compressed bytes and so overlooks a flood of exact copies.
     """
-    salts = _shuffle_partitions(rows)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    return salt_rows(rows, is_hot).join(salt_lookup(lookup, is_hot), [*keys, SALT], how).drop(SALT)
+
+
+def salt_rows(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """The large side of a :func:`salted_join`."""
+    salts = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+
+
+def salt_lookup(lookup: DataFrame, is_hot: Column) -> DataFrame:
+    """The other side, with a copy of each hot key's rows for every salt."""
+    salts = shuffle_partitions(lookup.sparkSession)
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
 
 
 def with_group_totals(
@@ -71,14 +81,14 @@ def with_group_totals(
     ``totals`` maps a new column to ``(F.sum | F.min | F.max, column)``. Groups are split by a hash
     of ``spread_by``; only the parts' totals meet. Keys must not be null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     group = Window.partitionBy(*keys)
     parts = (
-        salted.groupBy(*keys, "_salt")
+        salted.groupBy(*keys, SALT)
         .agg(*(aggregate(column).alias(name) for name, (aggregate, column) in totals.items()))
         .withColumns({name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()})
     )
-    return salted.join(parts, [*keys, "_salt"]).drop("_salt")
+    return salted.join(parts, [*keys, SALT]).drop(SALT)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -87,11 +97,11 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK
     last = F.least(F.col("_first") + (chunk_size - 1), F.col(copies))
     # With the number given, adaptive execution does not merge these small partitions before they grow.
     return (
-        chunks.repartition(_shuffle_partitions(rows), *chunks.columns)
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
         .drop(copies, "_first", "_copy")
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,9 +1,10 @@
 """What consumers are owed, and how far behind they are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.times import HOUR, window_number
+from reviewtide.operators.scaling import broadcast_if_small, hot_keys, salted_join
 
 _NEVER = 2**62
 
@@ -13,6 +14,25 @@ def owed_messages(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return messages.join(subscriptions, "topic").where(F.col("publish_time") >= F.col("created_at"))
 
 
+def with_waiting_consumers(messages: DataFrame, subscriptions: DataFrame, acks: DataFrame) -> DataFrame:
+    """Add ``waiting_consumers``: how many subscriptions each delivery is owed to that have not acknowledged it."""
+    consumers = subscriptions.groupBy("topic").agg(F.collect_list(F.struct("*")).alias("consumers"))
+    message = ["topic", "message_id"]
+    known = acks.join(broadcast_if_small(subscriptions), "subscription_name")
+    handled = known.groupBy(message).agg(F.collect_set("subscription_name").alias("handled_by"))
+
+    def waits(consumer: Column) -> Column:
+        is_done = F.array_contains("handled_by", consumer.subscription_name).eqNullSafe(True)
+        return (consumer.created_at <= F.col("publish_time")) & ~is_done
+
+    return (
+        salted_join(messages, handled, message, hot_keys(messages, message), "left")
+        .join(broadcast_if_small(consumers), "topic", "left")
+        .withColumn("waiting_consumers", F.zeroifnull(F.array_size(F.filter("consumers", waits))).cast("bigint"))
+        .drop("consumers", "handled_by")
+    )
+
+
 def hourly_backlog(messages: DataFrame, subscriptions: DataFrame, acks: DataFrame) -> DataFrame:
     """Each subscription's unacknowledged messages, and the oldest, at the end of every hour with traffic.
 

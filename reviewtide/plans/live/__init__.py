@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.times import DAY, HOUR, MINUTE
 from reviewtide.models.manipulation import learn_normal_traffic
-from reviewtide.operators.deliveries import has_stable_publish_times
 from reviewtide.operators.history import usable_rows
-from reviewtide.plans.runs import replay_job
+from reviewtide.plans.runs import replay_job, windowless_job
 from reviewtide.schemas import STATS_COLUMNS
 from reviewtide.sources.inputs import read_input
 from reviewtide.streaming import alerts, boards, windows
@@ -17,11 +16,9 @@ from reviewtide.streaming import alerts, boards, windows
 
 def deduplicated_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute statistics that count each message once, however often and however late it is redelivered."""
-    job = replay_job(spark, data_dir, "deduplicated-stats")
-    # Over many batches it pays to find out whether ids may be forgotten as their windows close.
-    stable = job.options.batch_bytes is not None and has_stable_publish_times(job.subscription.read())
-    table = windows.keep_deduplicated_statistics(job, "reviews.deduplicated_stats", stable_publish_time=stable)
-    job.drain()
+    job = windowless_job(spark, data_dir, "deduplicated-stats")
+    table = windows.keep_deduplicated_statistics(job, "reviews.deduplicated_stats")
+    job.catch_up()
     return table.read()
 
 
@@ -80,7 +77,7 @@ def top_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lifetime row per url, seeded from the past statistics and upserted from the stream."""
-    job = replay_job(spark, data_dir, "url-totals")
+    job = windowless_job(spark, data_dir, "url-totals")
     table = boards.keep_url_totals(job, "reviews.url_totals", read_input(spark, data_dir, "stats_history"))
     job.catch_up()
     return table.read()
@@ -88,7 +85,7 @@ def url_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed url that the past statistics have never seen, with its first review."""
-    job = replay_job(spark, data_dir, "new-urls")
+    job = windowless_job(spark, data_dir, "new-urls")
     table = boards.keep_new_urls(job, "reviews.new_urls", read_input(spark, data_dir, "stats_history"))
     job.catch_up()
     return table.read()

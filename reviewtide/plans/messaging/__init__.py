@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.times import DAY, window_number
-from reviewtide.jobs import publishing
+from reviewtide.jobs import maintenance, publishing
 from reviewtide.operators.recovery import recode_payloads
 from reviewtide.operators.reviews import decode_payloads, scored_reviews
-from reviewtide.operators.subscriptions import received_messages
-from reviewtide.plans.runs import new_deployment, replay_job, stored_messages
+from reviewtide.operators.subscriptions import received_messages, with_waiting_consumers
+from reviewtide.plans.runs import new_deployment, stored_messages, windowless_job
+from reviewtide.schemas import MESSAGE
 from reviewtide.session import run_together
 from reviewtide.sources.broker import Subscription, stream_parquet
 from reviewtide.sources.inputs import INPUT_SCHEMAS, input_location, read_input, read_message_files
 from reviewtide.sources.tables import by_day
 from reviewtide.streaming import deliveries
 from reviewtide.streaming.job import StreamJob
-from reviewtide.streaming.replay import file_disorder, replay_in_parts, replay_options
+from reviewtide.streaming.replay import file_disorder, replay_in_parts, replay_options, windowless_options
 
 
 def publish_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,9 @@ def publish_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a subscription's stream delivers, with the payloads as bytes."""
-    job = replay_job(spark, data_dir, "reader")
+    job = windowless_job(spark, data_dir, "reader")
     table = deliveries.keep_archive(job, "messages.delivered")
-    job.drain()
+    job.catch_up()
     return table.read()
 
 
@@ -65,9 +66,9 @@ def resumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every delivery byte for byte by day of publication, and decode what the archive holds."""
-    job = replay_job(spark, data_dir, "archive")
+    job = windowless_job(spark, data_dir, "archive")
     archive = deliveries.keep_archive(job, "messages.archive")
-    job.drain()
+    job.catch_up()
     return decode_payloads(archive.scan().withColumnRenamed("day", "publish_day")).select(
         "topic", "message_id", "publish_time", "arrival_time", "publish_day", "payload_bytes", "payload_text"
     )
@@ -75,9 +76,9 @@ def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that the stream set aside as invalid, each with its reason and original bytes."""
-    job = replay_job(spark, data_dir, "gatekeeper")
+    job = windowless_job(spark, data_dir, "gatekeeper")
     _, quarantine = deliveries.keep_valid_and_invalid(job, "messages.valid", "quarantine.messages")
-    job.drain()
+    job.catch_up()
     return quarantine.read().select("topic", "message_id", "payload", "publish_time", "arrival_time", "reason")
 
 
@@ -95,11 +96,12 @@ def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     # Filed by topic and by consumer once, so that each consumer scans only what concerns it.
     subscribed = read_input(spark, data_dir, "review_messages").join(listed, "topic", "left_semi")
     acks = read_input(spark, data_dir, "subscription_acks")
-    run_together(spark, [lambda: broker.publish(subscribed), lambda: broker.acknowledge(acks)])
+    bucket_acks = partial(deliveries.Acknowledgements, acks, subscribed, broker.root)
+    acknowledged, _ = run_together(spark, [bucket_acks, partial(broker.publish, subscribed)])
 
     def consume(subscription: Subscription) -> None:
-        job = StreamJob(deployment, subscription.name, subscription.topic, options=replay_options(subscription.topic))
-        deliveries.keep_received(job, "messages.received", broker.acknowledged(subscription.name))
+        job = StreamJob(deployment, subscription.name, subscription.topic, options=windowless_options())
+        deliveries.keep_received(job, "messages.received", acknowledged)
         job.catch_up()
 
     run_together(spark, [partial(consume, subscription) for subscription in broker.subscribe_all(listed)])
@@ -111,15 +113,22 @@ def ack_deadline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deliveries and acknowledgements, and list the deliveries not confirmed within ten seconds."""
     topic = stored_messages(spark, data_dir)
     options = replay_options(topic)
-    if options.lateness_seconds is not None:
-        # An acknowledgement also counts for the slot before its own, hence the extra deadline.
-        ack_lateness = file_disorder(read_input(spark, data_dir, "subscription_acks"), "ack_time")
-        lateness = max(options.lateness_seconds, ack_lateness + deliveries.ACK_DEADLINE_SECONDS)
-        options = replace(options, lateness_seconds=lateness)
-    job = StreamJob(new_deployment(spark), "ack-watch", topic, options=options)
+    # An acknowledgement also counts for the slot before its own, hence the extra deadline.
+    ack_lateness = file_disorder(read_input(spark, data_dir, "subscription_acks"), "ack_time")
+    lateness = max(options.lateness_seconds, ack_lateness + deliveries.ACK_DEADLINE_SECONDS)
+    job = StreamJob(new_deployment(spark), "ack-watch", topic, options=replace(options, lateness_seconds=lateness))
     ack_folder = input_location(spark, data_dir, "subscription_acks")
-    acks = stream_parquet(ack_folder, INPUT_SCHEMAS["subscription_acks"], options.batch_bytes)
+    acks = stream_parquet(ack_folder, INPUT_SCHEMAS["subscription_acks"], job.batch_bytes)
     subscriptions = read_input(spark, data_dir, "subscriptions")
     missed = deliveries.keep_missed_deadlines(job, "messages.missed", subscriptions, acks)
     job.drain()
     return missed.read()
+
+
+def message_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of an archive of the deliveries once those over a day old that nobody waits for are purged."""
+    archive = new_deployment(spark).warehouse.table("messages.archive", MESSAGE, by_day("publish_time"))
+    archive.append(read_input(spark, data_dir, "review_messages"))
+    subscriptions, acks = (read_input(spark, data_dir, name) for name in ("subscriptions", "subscription_acks"))
+    maintenance.purge_messages(archive, subscriptions, acks, retention_seconds=DAY)
+    return with_waiting_consumers(archive.read(), subscriptions, acks)

@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 from reviewtide.deployment import Deployment
 from reviewtide.session import shared_folder
 from reviewtide.sources.broker import FolderTopic
-from reviewtide.sources.inputs import input_location
+from reviewtide.sources.inputs import input_location, read_input
 from reviewtide.streaming.job import StreamJob
-from reviewtide.streaming.replay import replay_options
+from reviewtide.streaming.replay import replay_options, windowless_options
 
 STATS_TABLE = "reviews.url_stats"
 
@@ -29,3 +29,15 @@ def replay_job(spark: SparkSession, data_dir: str, name: str) -> StreamJob:
     """A new job, as yet without outputs, that streams the stored deliveries and finds none of them late."""
     topic = stored_messages(spark, data_dir)
     return StreamJob(new_deployment(spark), name, topic, options=replay_options(topic))
+
+
+def windowless_job(spark: SparkSession, data_dir: str, name: str) -> StreamJob:
+    """The same for outputs that hold no windows open."""
+    return StreamJob(new_deployment(spark), name, stored_messages(spark, data_dir), options=windowless_options())
+
+
+def deployment_with_history(spark: SparkSession, data_dir: str) -> Deployment:
+    """A new deployment whose statistics table holds the past statistics, as a plain folder of Parquet files."""
+    deployment = new_deployment(spark)
+    read_input(spark, data_dir, "stats_history").write.parquet(deployment.warehouse.location(STATS_TABLE).path)
+    return deployment

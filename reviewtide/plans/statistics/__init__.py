@@ -1,5 +1,7 @@
 """The whole statistics job, as a backfill and as a stream."""
 
+import logging
+import time
 from dataclasses import replace
 from functools import reduce
 
@@ -7,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewtide.deployment import Deployment
 from reviewtide.functions.times import DAY, HOUR, window_number
-from reviewtide.jobs import backfill
+from reviewtide.jobs import backfill, loading
 from reviewtide.jobs.publishing import Publication, outbox_messages, publish_raw_files
-from reviewtide.plans.runs import STATS_TABLE, new_deployment, stored_messages
+from reviewtide.operators.statistics import add_up
+from reviewtide.plans.runs import STATS_TABLE, deployment_with_history, new_deployment, stored_messages
 from reviewtide.schemas import BOUNDED_STATS, JOB_STATS, REJECTED_MESSAGE, STATS, STATS_COLUMNS, WINDOW_STATS
 from reviewtide.session import run_together
 from reviewtide.sources.broker import Topic
 from reviewtide.sources.inputs import input_location, read_input, read_message_files
 from reviewtide.sources.tables import by_day, no_rows
+from reviewtide.sources.warehouse import TableName
 from reviewtide.streaming.configured import check_job_settings, configured_jobs
 from reviewtide.streaming.options import StreamOptions
-from reviewtide.streaming.replay import replay_in_parts, replay_options
-from reviewtide.streaming.statistics import StatisticsJob
+from reviewtide.streaming.replay import PART_BY_PART, deliver_in_parts, replay_in_parts, replay_options, time_slices
+from reviewtide.streaming.statistics import StatisticsJob, rejected_statistics
+
+_LOG = logging.getLogger(__name__)
 
 
 def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +34,8 @@ def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_deployment(spark).warehouse
     table = warehouse.table(STATS_TABLE, STATS, by_day("first_date"))
     quarantine = warehouse.table("quarantine.backfill", REJECTED_MESSAGE, by_day("publish_time"))
-    backfill.append_statistics(read_input(spark, data_dir, "review_messages"), table, quarantine)
+    messages = read_input(spark, data_dir, "review_messages")
+    backfill.append_statistics(messages, table, quarantine, rejected_statistics(warehouse))
     return table.read()
 
 
@@ -49,7 +57,7 @@ def late_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each topic's day only if all its messages are valid, and report what every such run wrote."""
     warehouse = new_deployment(spark).warehouse
-    table = warehouse.table(STATS_TABLE, backfill.RUN_STATS, by_day("first_date"))
+    table = warehouse.table(STATS_TABLE, STATS, by_day("first_date"))
     failures = warehouse.table("reviews.failed_runs", backfill.FAILED_RUNS)
     return backfill.load_clean_runs(read_input(spark, data_dir, "review_messages"), table, failures)
 
@@ -62,15 +70,34 @@ def review_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def provisioned_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a table from each schema sheet that fits the statistics, and stream the deliveries into all of them.
+
+    The other sheets are reported in the log and in the table ``operations.unfit_sheets``.
+    """
+    deployment, topic = new_deployment(spark), stored_messages(spark, data_dir)
+    warehouse, sheets = deployment.warehouse, read_input(spark, data_dir, "schema_fields")
+    unfit = warehouse.table("operations.unfit_sheets", "table_name STRING, problem STRING")
+    unfit.append(loading.unfit_sheets(sheets))
+    for name, problem in unfit.read().toLocalIterator():
+        _LOG.warning("Sheet %s does not fit the statistics: %s", name, problem)
+    tables = loading.provision_tables(sheets.join(unfit.read(), "table_name", "left_anti"), warehouse, "reviews").tables
+    if tables:
+        first, *further = (TableName(warehouse.default_project, "reviews", name) for name in tables)
+        options = replay_options(topic)
+        StatisticsJob(deployment, "minute-stats", topic, first, options=options, further_tables=further).drain()
+    named = (table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    return reduce(DataFrame.unionByName, named, no_rows(spark, StructType.fromDDL(f"table_name STRING, {STATS}")))
+
+
 def review_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the job halfway and start it again, on a table that already holds the past statistics.
+    """Stop the job partway and start it again, on a plain Parquet table that already holds the past statistics.
 
-    The halves are cut by a hash, so the stop falls inside as many windows as possible.
+    The deliveries come in slices of publish time, and the job restarts after each with just one minute open.
     """
     stored = stored_messages(spark, data_dir)
-    job = _valid_reviews_job(spark, "reviews", replace(replay_options(stored), lateness_seconds=None), STATS)
-    job.table.append(read_input(spark, data_dir, "stats_history"))
-    replay_in_parts(job, stored.read(), part=(F.xxhash64("message_id") > 0).cast("int"))
+    job = _minute_job(deployment_with_history(spark, data_dir), "reviews", PART_BY_PART, STATS)
+    replay_in_parts(job, stored.read(), time_slices(stored.read(), stored.location.size()))
     # A run without new input finds nothing to do.
     job.catch_up()
     return job.table.read()
@@ -78,25 +105,43 @@ def review_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job once per day of arrivals with no lateness allowed: a closed window takes no more reviews."""
-    stored = stored_messages(spark, data_dir)
-    options = StreamOptions(lateness_seconds=0, clock="arrival_time", expected_bytes=stored.location.size())
-    job = _valid_reviews_job(spark, "reviews", options, WINDOW_STATS)
-    replay_in_parts(job, stored.read(), part=window_number("arrival_time", DAY))
+    job = _minute_job(new_deployment(spark), "reviews", PART_BY_PART, WINDOW_STATS)
+    replay_in_parts(job, stored_messages(spark, data_dir).read(), part=window_number("arrival_time", DAY))
     return job.table.read()
 
 
 def live_clock_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the wall clock, and let a heartbeat close its windows once the stream is quiet."""
     topic = stored_messages(spark, data_dir)
-    job = _valid_reviews_job(spark, topic, replace(replay_options(topic), clock=None), WINDOW_STATS)
-    with job.running() as wait_until_idle:
-        end = job.end_of_input()
-        wait_until_idle()
-        job.close_windows(end)
-        wait_until_idle()
+    job = _minute_job(new_deployment(spark), topic, replace(replay_options(topic), clock=None), WINDOW_STATS)
+    job.drain()
     return job.table.read()
 
 
+def live_publish_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each url's totals after two producers have published the outbox beside a live job with one-second windows.
+
+    The producer that starts first finishes only after the other's window is written, and still loses nothing.
+    """
+    outbox, publication, record = read_input(spark, data_dir, "review_outbox"), Publication(), F.col("outbox_id")
+    first, last = outbox.agg(F.min(record), F.max(record)).first()
+    is_quick = (record == first) | ((record != last) & (record % 2 == 0))
+    halves = outbox.where(is_quick), outbox.where(~is_quick)
+    quick, slow = (outbox_messages(half, publication).drop("publish_time") for half in halves)
+
+    options = StreamOptions(lateness_seconds=2)
+    job = StatisticsJob(new_deployment(spark), "live", "reviews", STATS_TABLE, 1, options=options, on_error="fail")
+    with job.live(heartbeat_seconds=0.2) as wait_for:
+        with job.subscription.topic.publishing(slow):
+            job.subscription.topic.publish(quick)
+            wait_for(lambda: first is None or job.table.live_folders())
+        window_end = int(time.time()) + 1
+        wait_for(lambda: job.closed_until >= window_end)
+    rows = job.table.read().withColumn("positives", F.round(F.col("score") * F.col("num_reviews")))
+    totals = add_up(rows, "url", also=[F.count("*").alias("stats_rows")])
+    return totals.select("url", "num_reviews", "score", "stats_rows", "first_date", "last_date")
+
+
 def message_files_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: publish the waiting files to a topic, stream it through the job and read the table."""
     deployment = new_deployment(spark)
@@ -110,19 +155,18 @@ def message_files_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute statistics of the producers' records, published while the job runs and while it is down.
 
-    The job is stopped after the older half. It then resumes from its subscription, and the result
+    The job is stopped after the oldest part. It then resumes from its subscription, and the result
     is that of one batch over all records.
     """
-    outbox = read_input(spark, data_dir, "review_outbox")
-    messages = outbox_messages(outbox, Publication())
-    is_older = F.unix_seconds("publish_time") <= F.lit(outbox.agg(F.avg(F.unix_seconds("created_at"))).first()[0])
-    size = input_location(spark, data_dir, "review_outbox").size()
-    options = StreamOptions(lateness_seconds=None, clock="arrival_time", expected_bytes=size)
-    job = _valid_reviews_job(spark, "reviews", options, WINDOW_STATS)
+    messages = outbox_messages(read_input(spark, data_dir, "review_outbox"), Publication())
+    job = _minute_job(new_deployment(spark), "reviews", PART_BY_PART, WINDOW_STATS)
+    slices = time_slices(messages, input_location(spark, data_dir, "review_outbox").size())
+    parts = deliver_in_parts(messages.withColumn("topic", F.lit("reviews")), slices, job.subscription.topic)
     with job.running() as wait_until_idle:
-        job.subscription.topic.publish(messages.where(is_older))
+        next(parts, None)
         wait_until_idle()
-    job.subscription.topic.publish(messages.where(~is_older))
+    for _ in parts:
+        job.catch_up()
     job.drain()
     return job.table.read()
 
@@ -148,8 +192,6 @@ def job_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_job_settings(read_input(spark, data_dir, "job_settings"), read_input(spark, data_dir, "subscriptions"))
 
 
-def _valid_reviews_job(spark: SparkSession, topic: Topic | str, options: StreamOptions, schema: str) -> StatisticsJob:
-    """The minute job in a new deployment, for the queries that have no use for a quarantine."""
-    return StatisticsJob(
-        new_deployment(spark), "minute-stats", topic, STATS_TABLE, options=options, schema=schema, on_error="skip"
-    )
+def _minute_job(deployment: Deployment, topic: Topic | str, options: StreamOptions, schema: str) -> StatisticsJob:
+    """The minute job, for the queries that have no use for a quarantine."""
+    return StatisticsJob(deployment, "minutes", topic, STATS_TABLE, options=options, schema=schema, on_error="skip")

@@ -8,7 +8,7 @@ from reviewtide.operators import declarations, history
 from reviewtide.operators.reviews import scored_reviews
 from reviewtide.operators.scaling import materialize
 from reviewtide.operators.statistics import window_statistics
-from reviewtide.plans.runs import STATS_TABLE, new_deployment
+from reviewtide.plans.runs import STATS_TABLE, deployment_with_history, new_deployment
 from reviewtide.schemas import STATS, STATS_COLUMNS
 from reviewtide.sources.inputs import read_input
 from reviewtide.sources.tables import by_day
@@ -51,8 +51,7 @@ def load_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stored deliveries' minute statistics to a table that holds the past ones."""
-    table = new_deployment(spark).warehouse.table(STATS_TABLE, STATS)
-    table.append(read_input(spark, data_dir, "stats_history"))
+    table = deployment_with_history(spark, data_dir).warehouse.output(STATS_TABLE, STATS)
     table.append(window_statistics(scored_reviews(read_input(spark, data_dir, "review_messages"))))
     return table.read()
 

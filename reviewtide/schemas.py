@@ -10,6 +10,7 @@ STATS = "url STRING, num_reviews BIGINT, score DOUBLE, first_date TIMESTAMP, las
 STATS_COLUMNS = ("url", "num_reviews", "score", "first_date", "last_date")
 WINDOW_STATS = f"window_start TIMESTAMP, {STATS}"
 BOUNDED_STATS = f"window_start TIMESTAMP, window_end TIMESTAMP, {STATS}"
+REJECTED_STATS = f"table_folder STRING, violation STRING, {WINDOW_STATS}"
 JOB_STATS = f"job_id STRING, {WINDOW_STATS}"
 
 # The whole number of positive reviews lets rows be added up later without rounding error.

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default, listing a table's folders takes one task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -62,9 +64,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 16) -> None:
-    """Run independent Spark actions side by side. All get their turn; then the first error is raised."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 16) -> list:
+    """The results of independent Spark actions, run side by side. All get their turn before an error is raised."""
     with ThreadPoolExecutor(at_once) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -4,7 +4,10 @@ A topic is an append-only folder of Parquet messages (or a Kafka topic, see ``ka
 subscription is a named binding to one topic, and the home of its consumers' checkpoints.
 """
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -27,7 +30,10 @@ class Topic(Protocol):
     name: str
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages with ``message_id``, ``payload`` and ``publish_time``, or raise."""
+        """Add messages with ``message_id`` and ``payload``, or raise.
+
+        Without a ``publish_time`` column, they get the time at which they become readable.
+        """
 
     def read(self) -> DataFrame:
         """The messages held now."""
@@ -44,15 +50,22 @@ class FolderTopic:
     location: Location
 
     def publish(self, messages: DataFrame) -> None:
+        with self.publishing(messages):
+            pass
+
+    @contextmanager
+    def publishing(self, messages: DataFrame) -> Iterator[None]:
+        """Write the messages on entering the block, and make them readable once it ends without an error."""
         with self.location.staging() as staged:
             _complete(messages.withColumn("topic", F.lit(self.name))).write.parquet(staged.path)
+            yield
             hand_over(staged, self.location)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.location, MESSAGE)
+        return _stamped(read_parquet(self.location, MESSAGE))
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        return stream_parquet(self.location, MESSAGE, batch_bytes)
+        return _stamped(stream_parquet(self.location, MESSAGE, batch_bytes))
 
 
 @dataclass(frozen=True)
@@ -83,24 +96,20 @@ class Broker:
     root: Location
 
     def topic(self, name: str) -> FolderTopic:
-        return FolderTopic(name, _folder_of(name, self.root / "topics"))
+        return FolderTopic(name, (self.root / "topics" / f"name={folder_name(name)}").make_folder())
 
     def publish(self, messages: DataFrame) -> None:
-        """Add each message to the topic that its ``topic`` column names, in one write without a shuffle."""
-        _file_by(_complete(messages), "topic", self.root / "topics")
+        """Add each message to the topic that its ``topic`` column names, in one write with few files per topic."""
+        named = _complete(messages).withColumn("name", folder_name_column(F.col("topic")))
+        with (self.root / "topics").staging() as staged:
+            named.hint("rebalance", "name").write.partitionBy("name").parquet(staged.path)
+            for folder in staged.find("name=*"):
+                hand_over(staged / folder, self.root / "topics" / folder)
 
     def read(self) -> DataFrame:
         """The messages of all topics."""
         reader = self.root.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet((self.root / "topics").make_folder().path)
-
-    def acknowledge(self, acks: DataFrame) -> None:
-        """Record that each ``subscription_name`` has handled a ``message_id``."""
-        _file_by(acks.select("subscription_name", "message_id").distinct(), "subscription_name", self.root / "acks")
-
-    def acknowledged(self, subscription: str) -> DataFrame:
-        """The ``message_id`` values recorded for one subscription."""
-        return read_parquet(_folder_of(subscription, self.root / "acks"), "message_id STRING")
+        return _stamped(reader.parquet((self.root / "topics").make_folder().path))
 
     def subscribe(self, name: str, topic: Topic | str, created_micros: int | None = None) -> Subscription:
         """Create a subscription, or reuse it with its first start time and its saved progress."""
@@ -127,26 +136,19 @@ def read_parquet(location: Location, schema: str) -> DataFrame:
 def stream_parquet(location: Location, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder now or are added later."""
     reader = location.spark.readStream.schema(schema).options(**_listing_options(location))
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    reader = reader.option("maxFileAge", "3650000d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(location.path)
 
 
 def hand_over(written: Location, folder: Location) -> None:
-    """Show finished files to a folder's readers at once. Unlike an append, this is safe beside other producers."""
-    written.move_to(folder.make_folder() / f"batch-{uuid.uuid4().hex}")
-
-
-def _folder_of(name: str, parent: Location) -> Location:
-    return (parent / f"name={folder_name(name)}").make_folder()
-
+    """Show finished files to a folder's readers at once, under a name that tells when.
 
-def _file_by(rows: DataFrame, column: str, parent: Location) -> None:
-    """Add each row to the :func:`_folder_of` the name in its ``column``."""
-    with parent.staging() as staged:
-        rows.withColumn("name", folder_name_column(F.col(column))).write.partitionBy("name").parquet(staged.path)
-        for folder in staged.find("name=*"):
-            hand_over(staged / folder, parent / folder)
+    Unlike an append, this is safe beside other producers.
+    """
+    written.move_to(folder.make_folder() / f"batch-{time.time_ns() // 1000}-{uuid.uuid4().hex}")
 
 
 def _listing_options(location: Location) -> dict[str, bool]:
@@ -155,7 +157,20 @@ def _listing_options(location: Location) -> dict[str, bool]:
 
 
 def _complete(messages: DataFrame) -> DataFrame:
-    """The five message columns. A null would later drop out of every window, so it is an error here."""
-    if "arrival_time" not in messages.columns:
-        messages = messages.withColumn("arrival_time", F.col("publish_time"))
-    return messages.select(*map(required, MESSAGE_COLUMNS))
+    """The five message columns. A null would later drop out of every window, so it is an error here.
+
+    Times that the producer leaves out altogether are stored as nulls, for :func:`_stamped` to fill in.
+    """
+    unstamped = [name for name in ("publish_time", "arrival_time") if name not in messages.columns]
+    return messages.select(
+        *(F.lit(None).cast("timestamp").alias(name) if name in unstamped else required(name) for name in MESSAGE_COLUMNS)
+    )
+
+
+def _stamped(stored: DataFrame) -> DataFrame:
+    """Give messages without times that of their :func:`hand_over`, so that a slow producer's are not late."""
+    micros = r"try_cast(regexp_extract(_metadata.file_path, r'/batch-(\d+)-\w+/[^/]+$') AS BIGINT)"
+    published = f"coalesce(publish_time, timestamp_micros({micros}))"
+    return stored.selectExpr(
+        *MESSAGE_COLUMNS[:3], f"{published} AS publish_time", f"coalesce(arrival_time, {published}) AS arrival_time"
+    )

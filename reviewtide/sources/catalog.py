@@ -1,16 +1,23 @@
 """Tables that are also listed in Spark's catalog, so that plain SQL can read them."""
 
 import hashlib
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reviewtide.operators.scaling import shuffle_partitions
 from reviewtide.sources.locations import Location
 from reviewtide.sources.tables import LOAD_COLUMN, NULL_PARTITION, Partitioning, Table
 
 
 class CatalogTable(Table):
-    """A :class:`Table` with an external catalog table whose partitions are its live folders."""
+    """A :class:`Table` that SQL reads by its name.
+
+    The name is a view of the declared columns of an external table, whose partitions are the live
+    folders. The view hides partitions while they come and go, so readers see a load in one step.
+    """
 
     def __init__(
         self,
@@ -20,22 +27,21 @@ class CatalogTable(Table):
         database: str,
         name: str,
     ) -> None:
-        super().__init__(location, schema, partitioning)
-        self.sql_name = f"{_identifier(database)}.{_identifier(name)}"
-        partitions = [f"{LOAD_COLUMN} STRING"]
-        if partitioning:
-            partitions.append(f"{partitioning.name} {partitioning.data_type.simpleString()}")
-        sql, folder = location.spark.sql, _literal(location.uri)
-        dataset_folder = _literal(location.uri.rpartition("/")[0])
-        sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {dataset_folder}")
+        self.sql_name, self._loads = sql_name(database, name), sql_name(database, f"{name}__loads")
+        sql, exists = location.spark.sql, location.spark.catalog.tableExists
         # The digest shows whether an entry that is already there belongs to this folder.
-        digest = hashlib.sha256(location.uri.encode()).hexdigest()
+        self._digest = hashlib.sha256(location.uri.encode()).hexdigest()
+        for taken in filter(exists, (self.sql_name, self._loads)):
+            if sql(f"SHOW TBLPROPERTIES {taken} (digest)").first().value != self._digest:
+                raise ValueError(f"The catalog already has another table named {taken}.")
+        super().__init__(location, schema, partitioning)
+        partitions = [f"{name} {partitioning.data_type.simpleString()}" for name in self.partition_columns]
+        sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {_literal(location.uri.rpartition('/')[0])}")
         sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {folder} TBLPROPERTIES (digest = '{digest}')"
+            f"CREATE TABLE IF NOT EXISTS {self._loads} ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join([*partitions, f'{LOAD_COLUMN} STRING'])}) "
+            f"LOCATION {_literal(location.uri)} TBLPROPERTIES (digest = '{self._digest}')"
         )
-        if sql(f"SHOW TBLPROPERTIES {self.sql_name} (digest)").first().value != digest:
-            raise ValueError(f"The catalog already has another table named {self.sql_name}.")
         self._list_partitions()
 
     def adopt(self, staged: Location, load_id: str | None = None, replaces: Sequence[str] = ()) -> None:
@@ -44,12 +50,42 @@ class CatalogTable(Table):
 
     def _list_partitions(self) -> None:
         sql = self.location.spark.sql
-        listed = {row.partition for row in sql(f"SHOW PARTITIONS {self.sql_name}").collect()}
+        listed = {row.partition for row in sql(f"SHOW PARTITIONS {self._loads}").collect()}
         live = set(self.live_folders())
         if live - listed:
-            sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(map(_partition, live - listed))}")
+            self._show_all_but(live - listed)
+            sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS {' '.join(map(_partition, live - listed))}")
+        self._show_all_but(listed - live)
         if listed - live:
-            sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(map(_partition, listed - live))}")
+            sql(f"ALTER TABLE {self._loads} DROP IF EXISTS {', '.join(map(_partition, listed - live))}")
+
+    def _show_all_but(self, hidden: Collection[str]) -> None:
+        columns = (*self.partition_columns, LOAD_COLUMN)
+        folder = " || '/' || ".join(f"'{name}=' || coalesce(string({name}), '{NULL_PARTITION}')" for name in columns)
+        shown = f"SELECT {', '.join(map(sql_name, self.schema.names))} FROM {self._loads}"
+        if hidden:
+            shown += f" WHERE {folder} NOT IN ({', '.join(map(_literal, hidden))})"
+        sql = self.location.spark.sql
+        # Replacing a view would drop it for a moment.
+        sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name} TBLPROPERTIES (digest = '{self._digest}') AS {shown}")
+        sql(f"ALTER VIEW {self.sql_name} AS {shown}")
+
+
+def bucketed(rows: DataFrame, keys: Sequence[str], folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows stored below ``folder`` in sorted buckets, so that a join on ``keys`` shuffles only its other side.
+
+    Only the catalog can declare buckets. It gets one external table per ``folder``, which points to the latest copy.
+    """
+    spark, name = rows.sparkSession, f"reviewtide_buckets_{hashlib.sha256(folder.uri.encode()).hexdigest()[:32]}"
+    buckets = shuffle_partitions(spark)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = rows.repartition(buckets, *keys).write.partitionBy(*partition_by).bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=(folder / f"buckets-{uuid.uuid4().hex}").uri)
+    return spark.table(name)
+
+
+def sql_name(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def _partition(folder: str) -> str:
@@ -58,9 +94,5 @@ def _partition(folder: str) -> str:
     return f"PARTITION ({', '.join(values)})"
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

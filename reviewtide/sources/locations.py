@@ -11,6 +11,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -46,6 +47,12 @@ class Location:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def encoded_uri(self) -> str:
+        """The same with percent-escapes, for readers other than Hadoop's."""
+        origin, path = re.fullmatch(r"(?s)([^:/]+:(?://[^/]*)?)(.*)", self.uri).groups()
+        return origin + quote(path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -64,6 +71,9 @@ class Location:
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder, creating the folder that it goes to if that is missing."""
+        if not self._file_system.exists(parent := target._hadoop_path.getParent()):
+            self._file_system.mkdirs(parent)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 

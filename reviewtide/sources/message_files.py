@@ -1,49 +1,73 @@
-"""A drop folder in which every file is one message."""
+"""A drop folder in which every file is one message, whatever its name, age or size.
 
-from pyspark.sql import Column, DataFrame
+Spark's file sources list on one machine, and pass over empty files and names that start with a dot
+or an underscore. So tasks list and read the folder themselves, through Arrow's file systems.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.operators.scaling import materialize, shuffle_partitions
 from reviewtide.sources.locations import Location
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# A task passes its files on whenever they reach this size.
+BATCH_BYTES = 16 << 20
+_ENTRIES = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
 
 def read_message_folder(folder: Location) -> DataFrame:
-    """One row per file at any depth: relative ``file_path``, ``file_bytes`` and ``modified_at``.
+    """One row per file at any depth: relative ``file_path``, ``file_bytes`` and ``modified_at``."""
+    return read_files(folder, list_files(folder))
+
 
-    As everywhere in Spark, names that start with a dot or an underscore count as unfinished files.
-    """
-    scan = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
-    filled = _as_files(scan, folder)
-    # Spark lists empty files but never scans them, so they are taken from its listing and dated now.
-    empty = _listing(scan).select(_file_path("uri", folder)).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumns({"file_bytes": F.lit(b""), "modified_at": F.current_timestamp()}))
+def list_files(folder: Location) -> DataFrame:
+    """The relative ``file_path`` and the ``modified_at`` of every file. The folders of each depth are listed at once."""
+    uri, tasks = _arrow_uri(folder), shuffle_partitions(folder.spark)
 
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["parent"].to_pylist()):
+            found = file_system.get_file_info(fs.FileSelector(f"{root}/{parent}"))
+            entries = [
+                dict(zip(_ENTRIES.names, (parent + entry.base_name, (entry.mtime_ns or 0) // 1000, not entry.is_file)))
+                for entry in found
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            yield from pa.Table.from_pylist(entries, _ENTRIES).to_batches(10_000)
 
-def stream_message_folder(folder: Location) -> DataFrame:
-    """The rows of :func:`read_message_folder` as a stream of new files. Empty files give no row here."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true")
-    return _as_files(reader.load(folder.path), folder)
+    parents, files = folder.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("parent")), None
+    while True:
+        level = materialize(parents.mapInArrow(list_folders, "file_path STRING, modified_at TIMESTAMP, is_folder BOOLEAN"))
+        files = level if files is None else files.union(level)
+        if level.where("is_folder").isEmpty():
+            return files.where(~F.col("is_folder")).drop("is_folder")
+        parents = level.where("is_folder").select(F.concat("file_path", F.lit("/")).alias("parent")).repartition(tasks)
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark listed for a scan. ``inputFiles`` would fetch them one by one."""
-    spark = scan.sparkSession
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
-    return spark.createDataFrame([(uri,) for uri in uris.split("\n") if uri], "uri STRING")
+def read_files(folder: Location, listed: DataFrame) -> DataFrame:
+    """Rows of :func:`list_files` with their ``file_bytes``. A file that has gone since is an error."""
+    uri = _arrow_uri(folder)
 
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with file_system.open_input_file(f"{root}/{path}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].add_column(1, "file_bytes", pa.array(contents))
+                    contents, size = [], 0
 
-def _as_files(scan: DataFrame, folder: Location) -> DataFrame:
-    return scan.select(
-        _file_path("_metadata.file_path", folder),
-        F.col("content").alias("file_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    spread = listed.select("file_path", "modified_at").repartition(shuffle_partitions(folder.spark), "file_path")
+    return spread.mapInArrow(read, "file_path STRING, file_bytes BINARY, modified_at TIMESTAMP")
 
 
-def _file_path(uri: str, folder: Location) -> Column:
-    """The part of a percent-encoded ``uri`` that lies below ``folder``."""
-    origin = r"\A[^:/]+:(?://[^/]*)?"
-    path = F.url_decode(F.replace(F.regexp_replace(uri, origin, ""), F.lit("+"), F.lit("%2B")))
-    root = F.regexp_replace(F.lit(folder.uri.rstrip("/") + "/"), origin, "")
-    return F.substr(path, F.length(root) + 1).alias("file_path")
+def _arrow_uri(folder: Location) -> str:
+    return re.sub(r"\As3[an]:", "s3:", folder.encoded_uri)

@@ -1,8 +1,9 @@
 """Parquet tables that a retried or interrupted job cannot damage.
 
-Spark writes each *load* to a hidden folder, and one rename makes it the partition
-``table_load=<id>``. A load whose id is already there is skipped, which makes retries harmless.
-A load may name older folders that it replaces; these stay on disk but are no longer read.
+Spark writes each *load* to a hidden folder, from which it is moved to ``<partition>/table_load=<id>``.
+Readers ignore it until one last rename marks it as complete. A load whose id is already there is
+skipped, which makes retries harmless. A load may name older folders that it replaces; these stay on
+disk but are no longer read. Reading one partition lists no other.
 
 Any number of jobs may append at once, beside at most one job that replaces rows.
 """
@@ -10,49 +11,128 @@ Any number of jobs may append at once, beside at most one job that replaces rows
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from reviewtide.functions.conversions import required
-from reviewtide.functions.times import utc_date
+from reviewtide.functions.times import HOUR, utc_date, window_number
+from reviewtide.operators.scaling import materialize
 from reviewtide.sources.locations import Location, folder_name
 
 LOAD_COLUMN = "table_load"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DECLARATION_FILE = "_declaration.json"
 _REPLACES_FILE = "_replaces.json"
+_PENDING_FOLDER = "_pending"
+_RECEIPTS_FOLDER = "_loads"
 
 
 class SchemaMismatchError(ValueError):
-    """A table exists, but not as it is now declared."""
+    """A table exists, but not as it is now needed."""
 
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
-    """A partition column, and how it follows from a table's own columns."""
+    """A partition column, and how it follows from a table's own columns. ``recipe`` is how to make it again."""
 
     name: str
     data_type: DataType
     value: Column
+    recipe: list
 
 
 def by_day(time: str) -> Partitioning:
     """Partition by the UTC date of a timestamp column."""
-    return Partitioning("day", DateType(), utc_date(time))
+    return Partitioning("day", DateType(), utc_date(time), ["day", time])
+
+
+def by_hour(time: str) -> Partitioning:
+    """Partition by the hours from the epoch to a timestamp column."""
+    return Partitioning("hour", LongType(), window_number(time, HOUR), ["hour", time])
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
-    """Partition by a hash of a key. The count is part of the name, so it cannot change unnoticed."""
-    return Partitioning(f"bucket_of_{buckets}", IntegerType(), F.pmod(F.xxhash64(key), F.lit(buckets)))
+    """Partition by a hash of a key."""
+    return Partitioning("bucket", IntegerType(), F.pmod(F.xxhash64(key), F.lit(buckets)), ["hash", key, buckets])
+
+
+class Destination(ABC):
+    """A folder of rows with a ``schema``, to which loads are appended exactly once."""
+
+    location: Location
+    schema: StructType
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    def has_load(self, load_id: str | None) -> bool:
+        return load_id is not None and self._receipt(folder_name(load_id)).exists()
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add rows, matching columns by name and without a shuffle."""
+        if self.has_load(load_id):
+            return
+        with self.location.staging() as staged:
+            self._write(rows, staged)
+            self.adopt(staged, load_id)
 
+    def fit(self, rows: DataFrame, needed: Iterable[str]) -> DataFrame:
+        """Add the table's columns that ``rows`` lack as nulls, and a ``violation`` where a required one is null.
 
-class Table:
-    """A table in a folder. It is created if missing; an existing one keeps its rows."""
+        Raises if the table lacks a ``needed`` column, types one differently, or requires one that ``rows`` lack.
+        """
+        offered = dict(rows.dtypes)
+        faults = [f"has no column {name}" for name in needed if name not in self.schema.names]
+        for field in self.schema:
+            if offered.get(field.name) not in (None, field.dataType.simpleString()):
+                faults.append(f"holds {field.name} as {field.dataType.simpleString()}, not {offered[field.name]}")
+            elif field.name not in offered and not field.nullable:
+                faults.append(f"requires {field.name}")
+        if faults:
+            raise SchemaMismatchError(f"{self.location.path} {' and '.join(faults)}.")
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in offered}
+        missing = [F.when(F.isnull(name), f"missing:{name}") for name in self.required_columns]
+        return rows.withColumns({**nulls, "violation": F.coalesce(*missing, F.lit(None).cast("string"))})
+
+    @property
+    def required_columns(self) -> list[str]:
+        return [field.name for field in self.schema if not field.nullable]
+
+    @abstractmethod
+    def adopt(self, staged: Location, load_id: str | None = None) -> None:
+        """Turn a folder that Spark has written for this table into a load."""
+
+    @abstractmethod
+    def _write(self, rows: DataFrame, staged: Location) -> None:
+        """Write the rows as :meth:`adopt` expects them."""
+
+    def _commit(self, staged: Location, load: str, places: Callable[[Location], Iterable[tuple[str, str]]]) -> None:
+        """Move a load's parts to their ``places``. If an earlier attempt was cut short, that one is finished."""
+        pending = self.location / _PENDING_FOLDER / load
+        if not pending.exists():
+            staged.move_to(pending)
+        for part, place in places(pending):
+            (pending / part).move_to(self.location / place)
+        pending.move_to(self._receipt(load))
+
+    def _receipt(self, load: str) -> Location:
+        return self.location / _RECEIPTS_FOLDER / load
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        columns = (F.col(f"`{field.name}`") if field.nullable else required(field.name) for field in self.schema)
+        return rows.select(*columns).to(self.schema.toNullable())
+
+
+class Table(Destination):
+    """A table in a folder. It is created if missing; an existing one must match, and keeps its rows."""
 
     def __init__(
         self, location: Location, schema: StructType | str, partitioning: Partitioning | None = None
@@ -62,65 +142,51 @@ class Table:
         self.partitioning = partitioning
         self.partition_columns = [partitioning.name] if partitioning else []
         self._read_note = cache(location.read_json)
-        declared = {"columns": self.schema.toDDL(), "partitioned_by": self.partition_columns}
+        if holds_foreign_files(location):
+            raise SchemaMismatchError(f"{location.path} holds files of another tool.")
+        declared = {"columns": self.schema.toDDL(), "partitioned_by": partitioning.recipe if partitioning else []}
         found = location.write_json_once(_DECLARATION_FILE, declared)
         if found != declared:
             raise SchemaMismatchError(f"{location.path} exists as {found}, but is declared as {declared}.")
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The declared columns of all rows, or of those in some live ``folders``."""
-        return self._declared(self.scan() if folders is None else self._scan(self.location, folders))
+        return self.scan(folders).select(*self.schema.names)
 
-    def scan(self) -> DataFrame:
-        """All rows with the partition column, on which a filter skips whole folders."""
-        return self._scan(self.location, self.live_folders())
+    def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The same rows with their partition column and their ``table_load``."""
+        fields = [StructField(name, self.partitioning.data_type) for name in self.partition_columns]
+        schema = StructType([*self.schema, *fields, StructField(LOAD_COLUMN, StringType())])
+        return read_folders(self.location, self.live_folders() if folders is None else folders, schema)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load that have not been replaced."""
-        load = f"{LOAD_COLUMN}={folder_name(load_id)}"
-        return self.read([folder for folder in self.live_folders() if folder.partition("/")[0] == load])
-
-    def load_folder(self, load_id: str) -> Location:
-        return self.location / f"{LOAD_COLUMN}={folder_name(load_id)}"
-
-    def has_load(self, load_id: str | None) -> bool:
-        return load_id is not None and self.load_folder(load_id).exists()
+        return self.read([folder for folder in self.live_folders() if load_of(folder) == folder_name(load_id)])
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the table's current rows, relative to its location."""
-        pattern = "/".join(f"{name}=*" for name in (LOAD_COLUMN, *self.partition_columns))
-        found = self.location.find(pattern)
-        return sorted(set(found) - set(self.replaced_folders()))
+    def live_folders(self, values: Iterable[object] | None = None) -> list[str]:
+        """The relative folders that hold the current rows: of all partitions, or of those with the given values."""
+        complete, replaced = self._folders(values)
+        return sorted(complete - replaced)
 
     def folders_touched_by(self, rows: DataFrame) -> list[str]:
         """The live folders of the partitions that ``rows`` fall in."""
-        folders = self.live_folders()
-        if not (folders and self.partitioning):
-            return folders
+        if not self.partitioning:
+            return self.live_folders()
         value = F.coalesce(self.partitioning.value.cast("string"), F.lit(NULL_PARTITION))
-        touched = rows.agg(F.collect_set(value)).first()[0]
-        return self._live_among([f"{self.partitioning.name}={value}" for value in touched])
+        return self.live_folders(rows.agg(F.collect_set(value)).first()[0])
 
     def replaced_folders(self) -> list[str]:
         """Folders that are no longer read. A retention policy may remove the Parquet files in them."""
-        notes = self.location.find(f"{LOAD_COLUMN}=*/{_REPLACES_FILE}")
-        return sorted(folder for note in notes for folder in self._read_note(note))
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows, without a shuffle."""
-        if self.has_load(load_id):
-            return
-        with self.location.staging() as staged:
-            self._write(self._stored(rows), staged)
-            self.adopt(staged, load_id)
+        return sorted(self._folders(None)[1])
 
     def replace_partitions(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in, and keep the others."""
         if self.has_load(load_id):
             return
         with self.location.staging() as staged:
-            self._write(self._balanced(rows), staged)
-            self.adopt(staged, load_id, replaces=self._live_among(self._partitions_in(staged)))
+            self._write(rows, staged, balanced=True)
+            values = [part.partition("=")[2] for part in staged.find("*=*")]
+            self.adopt(staged, load_id, replaces=self.live_folders(values))
 
     def merge(
         self,
@@ -149,58 +215,91 @@ class Table:
         folders = self.live_folders() if folders is None else folders
         current = self.read(folders)
         with self.location.staging() as staged:
-            self._write(self._balanced(transform(current)), staged)
+            self._write(transform(current), staged, balanced=True)
             if verify:
-                verify(current, self._declared(self._scan(staged, self._partitions_in(staged))))
+                verify(current, read_folders(staged, self._parts_of(staged), self.schema))
             self.adopt(staged, load_id, replaces=folders)
 
     def adopt(self, staged: Location, load_id: str | None = None, replaces: Sequence[str] = ()) -> None:
-        """Turn a folder that Spark has written in this table's layout into a load."""
-        if self.has_load(load_id) or not (replaces or self._partitions_in(staged)):
+        """Turn a folder that Spark has written, with a subfolder per partition if there are any, into a load."""
+        if self.has_load(load_id) or not (replaces or self._parts_of(staged)):
             return
-        if replaces:
-            if not set(replaces) <= set(self.live_folders()):
+        load = folder_name(load_id or uuid.uuid4().hex)
+        for partition, folders in groupby(sorted(replaces), partition_of):
+            folders = list(folders)
+            if not set(folders) <= set(self.live_folders([partition.partition("=")[2]])):
                 raise RuntimeError(f"Another job has replaced rows of {self.location.path} in the meantime.")
-            staged.write_json_once(_REPLACES_FILE, list(replaces))
-        staged.move_to(self.load_folder(load_id or uuid.uuid4().hex))
+            (staged / partition).write_json_once(_REPLACES_FILE, folders)
+
+        def places(pending: Location) -> Iterable[tuple[str, str]]:
+            for part in self._parts_of(pending):
+                yield part, f"{self.partitioning.name}={part.partition('=')[2]}/{LOAD_COLUMN}={load}"
 
-    def _partitions_in(self, load: Location) -> list[str]:
         if self.partitioning:
-            return load.find(f"{self.partitioning.name}=*")
-        return [""] if load.exists() else []
+            self._commit(staged, load, places)
+        else:
+            staged.move_to(self._receipt(load))
 
-    def _live_among(self, partitions: Sequence[str]) -> list[str]:
-        wanted = set(partitions)
-        return [folder for folder in self.live_folders() if folder.partition("/")[2] in wanted]
+    def _receipt(self, load: str) -> Location:
+        return super()._receipt(load) if self.partitioning else self.location / f"{LOAD_COLUMN}={load}"
 
-    def _scan(self, base: Location, folders: Sequence[str]) -> DataFrame:
-        fields = list(self.schema)
+    def _folders(self, values: Iterable[object] | None) -> tuple[set[str], set[str]]:
+        """The folders of complete loads, and the folders that these replace."""
+        patterns = [f"{LOAD_COLUMN}=*"]
+        if self.partitioning:
+            values = ["*"] if values is None else values
+            patterns = [f"{self.partitioning.name}={value}/{LOAD_COLUMN}=*" for value in values]
+        pending = set((self.location / _PENDING_FOLDER).find("*"))
+        found = [folder for pattern in patterns for folder in self.location.find(pattern)]
+        pending.update((self.location / _PENDING_FOLDER).find("*"))
+        complete = {folder for folder in found if load_of(folder) not in pending}
+        notes = (note for pattern in patterns for note in self.location.find(f"{pattern}/{_REPLACES_FILE}"))
+        return complete, {old for note in notes if note.rpartition("/")[0] in complete for old in self._read_note(note)}
+
+    def _parts_of(self, load: Location) -> list[str]:
         if self.partitioning:
-            fields.append(StructField(self.partitioning.name, self.partitioning.data_type))
-        return read_folders(base, [base / folder for folder in folders], StructType(fields))
+            return load.find("*=*")
+        return [""] if load.exists() else []
+
+    def _write(self, rows: DataFrame, staged: Location, balanced: bool = False) -> None:
+        rows = self._typed(rows).withColumns({name: self.partitioning.value for name in self.partition_columns})
+        if balanced:
+            # Gives each partition few files, while a hot partition is still split over many tasks.
+            rows = rows.hint("rebalance", *self.partition_columns)
+        rows.write.partitionBy(self.partition_columns).parquet(staged.path)
+
+
+def partition_of(folder: str) -> str:
+    """The ``column=value`` of one of a table's folders; empty if the table has no partitions."""
+    return folder.rpartition("/")[0]
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names)
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        columns = (field.name if field.nullable else required(field.name) for field in self.schema)
-        rows = rows.select(*columns).to(self.schema.toNullable())
-        return rows.withColumn(self.partitioning.name, self.partitioning.value) if self.partitioning else rows
+def load_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        # Gives each partition few files, while a hot partition is still split over many tasks.
-        return self._stored(rows).hint("rebalance", *self.partition_columns)
 
-    def _write(self, stored: DataFrame, staged: Location) -> None:
-        stored.write.partitionBy(self.partition_columns).parquet(staged.path)
+def stored_layout(location: Location) -> tuple[str, Partitioning | None] | None:
+    """The schema and the partitioning of the :class:`Table` in a folder, if there is one."""
+    if not (location / _DECLARATION_FILE).exists():
+        return None
+    declared = location.read_json(_DECLARATION_FILE)
+    kind, *arguments = declared["partitioned_by"] or [None]
+    return declared["columns"], {"day": by_day, "hour": by_hour, "hash": by_hash}[kind](*arguments) if kind else None
 
 
-def read_folders(base: Location, folders: Sequence[Location], schema: StructType) -> DataFrame:
+def holds_foreign_files(location: Location) -> bool:
+    """Whether a folder has content that Spark would read, but is no :class:`Table`."""
+    declaration = location / _DECLARATION_FILE
+    # The second look is for a table that another job created and filled during the listing.
+    return not declaration.exists() and bool(location.find("[!_.]*")) and not declaration.exists()
+
+
+def read_folders(base: Location, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Any number of Parquet folders as one scan. ``schema`` may name partition columns below ``base``."""
     if not folders:
         return no_rows(base.spark, schema)
     reader = base.spark.read.schema(schema).option("basePath", base.path)
-    return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+    return reader.parquet(*((base / folder).path for folder in folders)).select(*schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -208,22 +307,30 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType) for field in schema)).toDF(*schema.names).limit(0)
 
 
-def append_split(
-    rows: DataFrame, is_accepted: Column, accepted: Table, rejected: Table, load_id: str | None = None
-) -> None:
-    """Append each row to one of two tables, computing ``rows`` only once.
+def append_split(rows: DataFrame, choice: Column, tables: Sequence[Destination], load_id: str | None = None) -> None:
+    """Append each row to the one of ``tables`` that its ``choice`` numbers, computing ``rows`` only once.
 
-    ``rows`` has the columns of both tables, whose partition columns must have the same name.
+    ``rows`` has the columns of all tables. A table gets no value of a column that it does not declare.
     """
-    if accepted.partition_columns != rejected.partition_columns:
-        raise ValueError("Tables that are filled together must have the same partition column.")
-    if accepted.has_load(load_id) and rejected.has_load(load_id):
+    if all(table.has_load(load_id) for table in tables):
         return
-    columns = [is_accepted.alias("is_accepted"), *dict.fromkeys(accepted.schema.names + rejected.schema.names)]
-    for name in accepted.partition_columns:
-        value = F.when(is_accepted, accepted.partitioning.value).otherwise(rejected.partitioning.value)
-        columns.append(value.alias(name))
-    with accepted.location.staging() as staged:
-        rows.select(*columns).write.partitionBy("is_accepted", *accepted.partition_columns).parquet(staged.path)
-        rejected.adopt(staged / "is_accepted=false", load_id)
-        accepted.adopt(staged / "is_accepted=true", load_id)
+    rows = rows.withColumn("table_choice", choice.cast("int"))
+    if not all(isinstance(table, Table) for table in tables):
+        # Another tool's files must have exactly its columns, so each table gets a write of its own.
+        rows = materialize(rows)
+        for number, table in enumerate(tables):
+            table.append(rows.where(F.col("table_choice") == number), load_id)
+        return
+
+    def where_declared(name: str) -> Column:
+        owners = [number for number, table in enumerate(tables) if name in table.schema.names]
+        return F.when(F.col("table_choice").isin(owners), F.col(name)).alias(name)
+
+    parts = F.array(*(table.partitioning.value.cast("string") if table.partitioning else F.lit("") for table in tables))
+    columns = map(where_declared, dict.fromkeys(name for table in tables for name in table.schema.names))
+    with tables[0].location.staging() as staged:
+        addressed = rows.select("table_choice", F.get(parts, "table_choice").alias("table_part"), *columns)
+        addressed.write.partitionBy("table_choice", "table_part").parquet(staged.path)
+        for number, table in reversed(list(enumerate(tables))):
+            written = staged / f"table_choice={number}"
+            table.adopt(written if table.partitioning else written / f"table_part={NULL_PARTITION}", load_id)

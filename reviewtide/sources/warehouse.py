@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewtide.functions.conversions import matches
-from reviewtide.sources.catalog import CatalogTable
+from reviewtide.sources.catalog import CatalogTable, sql_name
+from reviewtide.sources.foreign import ForeignTable
 from reviewtide.sources.locations import Location, folder_name
-from reviewtide.sources.tables import Partitioning, Table, read_folders
+from reviewtide.sources.tables import (
+    LOAD_COLUMN,
+    Destination,
+    Partitioning,
+    Table,
+    holds_foreign_files,
+    read_folders,
+    stored_layout,
+)
 
 # PROJECT:DATASET.TABLE, with the project optional.
 _TABLE_NAME = r"(?:([A-Za-z0-9_-]+):)?([A-Za-z0-9_]+)\.([A-Za-z0-9_]+)"
@@ -36,7 +45,7 @@ class Warehouse:
     """A folder of projects, datasets and tables.
 
     With a ``catalog_prefix``, each dataset is also a database in Spark's catalog; in the default
-    project it is named ``<prefix>_<dataset>``.
+    project it is named ``<prefix>_<dataset>``, or just ``<dataset>`` if the prefix is empty.
     """
 
     root: Location
@@ -53,27 +62,60 @@ class Warehouse:
         """The fields of :class:`TableName` as columns, all null for a null or malformed name."""
         project, dataset, table = (F.regexp_extract(name, rf"\A{_TABLE_NAME}", group) for group in (1, 2, 3))
         parts = (F.when(project == "", self.default_project).otherwise(project), dataset, table)
-        well_formed = matches(name, _TABLE_NAME)
+        well_formed = is_table_name(name)
         return {field: F.when(well_formed, part) for field, part in zip(TableName._fields, parts)}
 
     def table(
         self, name: TableName | str, schema: StructType | str, partitioning: Partitioning | None = None
     ) -> Table:
-        """Open a table, creating it and its dataset if missing. An existing one must match."""
-        name = self.parse_name(name) if isinstance(name, str) else name
+        """Open a table, creating it and its dataset if missing. An existing one must match exactly."""
+        name = self._parsed(name)
         if self.catalog_prefix is None:
-            return Table(self.root / name.folder, schema, partitioning)
-        project = [] if name.project_id == self.default_project else [name.project_id]
-        database = _sql_name("_".join([self.catalog_prefix, *project, name.dataset_id]))
-        return CatalogTable(self.root / name.folder, schema, partitioning, database, _sql_name(name.table_id))
+            return Table(self.location(name), schema, partitioning)
+        return CatalogTable(self.location(name), schema, partitioning, *self._catalog_name(name))
+
+    def existing(self, name: TableName | str) -> Destination | None:
+        """The table of this name as it is, whoever made it; None if there is none."""
+        name, spark = self._parsed(name), self.root.spark
+        if layout := stored_layout(self.location(name)):
+            return self.table(name, *layout)
+        if self.catalog_prefix is not None and spark.catalog.tableExists(self.sql_name(name)):
+            return ForeignTable.in_catalog(spark, self.sql_name(name))
+        return ForeignTable.in_folder(self.location(name)) if holds_foreign_files(self.location(name)) else None
+
+    def output(
+        self, name: TableName | str, schema: StructType | str, partitioning: Partitioning | None = None
+    ) -> Destination:
+        """An :meth:`existing` table with its own layout, or else a new one with the given layout."""
+        return self.existing(name) or self.table(name, schema, partitioning)
+
+    def location(self, name: TableName | str) -> Location:
+        return self.root / self._parsed(name).folder
 
-    def read_loads(self, tables: Sequence[Table], load_id: str, schema: StructType) -> DataFrame:
-        """One load of several unpartitioned tables as a single scan, with the ``FOLDER_COLUMNS``."""
+    def sql_name(self, name: TableName | str) -> str:
+        """What SQL calls the table, given a ``catalog_prefix``."""
+        return sql_name(*self._catalog_name(self._parsed(name)))
+
+    def read_loads(self, load_id: str, schema: StructType) -> DataFrame:
+        """One load of all unpartitioned tables that have it, at least one, as a scan with the ``FOLDER_COLUMNS``."""
         columns = StructType([*schema, *(StructField(name, StringType()) for name in FOLDER_COLUMNS)])
-        return read_folders(self.root, [table.load_folder(load_id) for table in tables], columns)
+        tables = "/".join(f"{column}=*" for column in FOLDER_COLUMNS)
+        return read_folders(self.root, [f"{tables}/{LOAD_COLUMN}={folder_name(load_id)}"], columns)
+
+    def _parsed(self, name: TableName | str) -> TableName:
+        return self.parse_name(name) if isinstance(name, str) else name
+
+    def _catalog_name(self, name: TableName) -> tuple[str, str]:
+        project = "" if name.project_id == self.default_project else name.project_id
+        database = "_".join(filter(None, [self.catalog_prefix, project, name.dataset_id]))
+        return _catalog_word(database), _catalog_word(name.table_id)
+
+
+def is_table_name(name: Column) -> Column:
+    return matches(name, _TABLE_NAME)
 
 
-def _sql_name(name: str) -> str:
+def _catalog_word(name: str) -> str:
     """The catalog knows only lower-case words. Any other name gets a digest, to stay distinct."""
     plain = re.sub(r"[^a-z0-9_]", "_", name.lower())[:100]
     return name if plain == name else f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"

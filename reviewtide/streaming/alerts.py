@@ -8,7 +8,7 @@ from reviewtide.functions.times import HOUR, MINUTE
 from reviewtide.models.manipulation import NormalTraffic
 from reviewtide.operators.history import url_totals, usable_rows
 from reviewtide.operators.scaling import materialize
-from reviewtide.operators.statistics import window_statistics
+from reviewtide.sources.folded import FoldedTable
 from reviewtide.sources.tables import Table, by_day
 from reviewtide.streaming.job import StreamJob
 
@@ -22,26 +22,21 @@ MANIPULATION_SCORES = (
 )
 
 
-def keep_low_score_runs(job: StreamJob, output_table: str, min_reviews: int = 3, max_share: float = 0.25) -> Table:
+def keep_low_score_runs(
+    job: StreamJob, output_table: str, min_reviews: int = 3, max_share: float = 0.25
+) -> FoldedTable:
     """One row per url and unbroken run of minutes with a low score. See :func:`lasting_runs`.
 
-    Minutes close in order, so a new one can only extend a stored run that ends where it starts.
+    Each batch appends its own runs, and reading joins those that touch.
     """
-    table = job.warehouse.table(output_table, LOW_RUNS, by_day("alert_end"))
-    reviews = job.watermarked(job.reviews().where(F.col("url").isNotNull()), MINUTE)
+    table = FoldedTable(job.warehouse.table(output_table, LOW_RUNS, by_day("alert_start")), _join_adjacent)
     low_minutes = (
-        window_statistics(reviews, MINUTE)
+        job.statistics(job.reviews().where(F.col("url").isNotNull()), MINUTE)
         .where(is_low(min_reviews, max_share))
         .withColumnsRenamed({"window_start": "alert_start", "window_end": "alert_end"})
         .withColumn("low_minutes", F.lit(1))
-        .select(*table.schema.names)
     )
-
-    def write(minutes: DataFrame, load_id: str) -> None:
-        extensible = table.folders_touched_by(minutes.select(F.col("alert_start").alias("alert_end")))
-        table.rewrite(lambda stored: _join_adjacent(stored.unionByName(minutes)), load_id, extensible)
-
-    job.for_each_batch(output_table, low_minutes, write)
+    job.for_each_batch(output_table, low_minutes, lambda minutes, load_id: table.add(_join_adjacent(minutes), load_id))
     return table
 
 
@@ -60,7 +55,7 @@ def keep_baseline_deviations(
     table = job.warehouse.table(output_table, DEVIATIONS, by_day("window_start"))
     baseline = (F.col("positives") + 1) / (F.col("num_reviews") + 2)
     baselines = materialize(url_totals(usable_rows(history)).select("url", baseline.alias("baseline")))
-    windows = window_statistics(job.watermarked(job.reviews(), window_seconds), window_seconds)
+    windows = job.statistics(job.reviews(), window_seconds)
 
     def write(busy: DataFrame, load_id: str) -> None:
         z_score = share_z_score(F.col("score"), F.col("baseline"), F.col("num_reviews"))
@@ -73,10 +68,10 @@ def keep_baseline_deviations(
 def keep_manipulation_scores(job: StreamJob, output_table: str, normal: NormalTraffic) -> Table:
     """Every url's minute, scored for signs of flooding and vote stuffing as it closes."""
     table = job.warehouse.table(output_table, MANIPULATION_SCORES, by_day("window_start"))
-    reviews = job.watermarked(job.reviews().where(F.col("url").isNotNull()), MINUTE)
+    reviews = job.reviews().where(F.col("url").isNotNull())
     job.for_each_batch(
         output_table,
-        window_statistics(reviews, MINUTE).select("window_start", "url", "num_reviews", "positives", "score"),
+        job.statistics(reviews, MINUTE).select("window_start", "url", "num_reviews", "positives", "score"),
         lambda minutes, load_id: table.append(normal.score(minutes), load_id),
     )
     return table

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reviewtide.functions.times import HOUR
 from reviewtide.operators.history import url_totals, usable_rows
 from reviewtide.operators.ranking import top_per_group
-from reviewtide.operators.scaling import materialize
-from reviewtide.operators.statistics import add_up, summarize, window_statistics
-from reviewtide.sources.tables import Table, by_day, by_hash
+from reviewtide.operators.statistics import add_up, summarize
+from reviewtide.sources.catalog import bucketed
+from reviewtide.sources.folded import FoldedTable
+from reviewtide.sources.tables import Table, by_day
 from reviewtide.streaming.job import StreamJob
 
 URL_TOTALS = (
@@ -19,21 +20,20 @@ TOP_URLS = "window_start TIMESTAMP, place INT, url STRING, num_reviews BIGINT, s
 NEW_URLS = (
     "url STRING, topic STRING, message_id STRING, publish_time TIMESTAMP, arrival_time TIMESTAMP, score DOUBLE"
 )
-URL_BUCKETS = 8
 
 
-def keep_url_totals(job: StreamJob, output_table: str, history: DataFrame, buckets: int = URL_BUCKETS) -> Table:
+def keep_url_totals(job: StreamJob, output_table: str, history: DataFrame) -> FoldedTable:
     """One lifetime row per url, seeded once from past statistics and upserted from the stream.
 
     ``merge_action`` is ``kept`` (history only), ``inserted`` (stream only) or ``updated`` (both).
     """
-    table = job.warehouse.table(output_table, URL_TOTALS, by_hash("url", buckets))
+    table = FoldedTable(job.warehouse.table(output_table, URL_TOTALS), _add_totals)
     seed = url_totals(usable_rows(history)).withColumn("merge_action", F.lit("kept"))
-    table.merge(seed, _add_totals, load_id="seed")
+    table.add(seed, load_id="seed")
     job.for_each_batch(
         output_table,
         job.reviews().where(F.col("url").isNotNull()),
-        lambda totals, load_id: table.merge(totals, _add_totals, load_id),
+        table.add,
         reduce=lambda reviews: summarize(reviews, "url").withColumn("merge_action", F.lit("inserted")),
     )
     return table
@@ -60,20 +60,25 @@ def keep_top_urls(job: StreamJob, output_table: str, places: int = 10, window_se
         )
 
     # Every review is counted a second time under the null url, which gives the window's total.
-    reviews = job.watermarked(job.reviews().where(F.col("url").isNotNull()), window_seconds)
+    reviews = job.reviews().where(F.col("url").isNotNull())
     twice = reviews.withColumn("url", F.explode(F.array("url", F.lit(None))))
-    counts = window_statistics(twice, window_seconds).select("window_start", "url", "num_reviews", "score")
+    counts = job.statistics(twice, window_seconds).select("window_start", "url", "num_reviews", "score")
     job.for_each_batch(output_table, counts, lambda changed, load_id: table.merge(changed, revise, load_id), "update")
     return table
 
 
-def keep_new_urls(job: StreamJob, output_table: str, history: DataFrame, buckets: int = URL_BUCKETS) -> Table:
-    """Each url that the past statistics lack, with its first review by arrival time."""
-    table = job.warehouse.table(output_table, NEW_URLS, by_hash("url", buckets))
-    known = materialize(history.select("url").distinct())
+def keep_new_urls(job: StreamJob, output_table: str, history: DataFrame) -> FoldedTable:
+    """Each url that the past statistics lack, with its first review by arrival time.
+
+    A url is stored again only if an even earlier review of it turns up.
+    """
+    table = FoldedTable(job.warehouse.table(output_table, NEW_URLS), _first_reviews)
+    known = bucketed(history.select("url").distinct(), ["url"], job.progress)
 
     def write(found: DataFrame, load_id: str) -> None:
-        table.merge(found, lambda stored, new: _first_reviews(stored.unionByName(new)), load_id)
+        stored = table.changes.read().join(found, "url", "left_semi")
+        firsts = _first_reviews(stored.unionByName(found)).select(stored.columns)
+        table.add(firsts.subtract(stored), load_id)
 
     job.for_each_batch(
         output_table,
@@ -84,12 +89,12 @@ def keep_new_urls(job: StreamJob, output_table: str, history: DataFrame, buckets
     return table
 
 
-def _add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _add_totals(parts: DataFrame) -> DataFrame:
     action = F.col("merge_action")
     merged_action = (
         F.when(F.every(action == "kept"), "kept").when(F.every(action == "inserted"), "inserted").otherwise("updated")
     )
-    return add_up(stored.unionByName(new), "url", also=[merged_action.alias("merge_action")])
+    return add_up(parts, "url", also=[merged_action.alias("merge_action")])
 
 
 def _first_reviews(reviews: DataFrame) -> DataFrame:

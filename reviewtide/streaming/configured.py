@@ -1,21 +1,26 @@
 """Statistics jobs described by the rows of a settings table."""
 
 import logging
+import math
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reviewtide.deployment import Deployment
 from reviewtide.functions.times import MAX_WINDOW_SECONDS, MINUTE
-from reviewtide.operators.scaling import collect_settings
+from reviewtide.operators.scaling import collect_settings, shuffle_partitions
 from reviewtide.schemas import JOB_STATS
-from reviewtide.sources.broker import FolderTopic
-from reviewtide.sources.warehouse import TableName, Warehouse
+from reviewtide.session import run_together
+from reviewtide.sources.broker import FolderTopic, SubscriptionConflictError
+from reviewtide.sources.tables import SchemaMismatchError
+from reviewtide.sources.warehouse import is_table_name
 from reviewtide.streaming.options import StreamOptions
 from reviewtide.streaming.statistics import OnInvalid, StatisticsJob
 
-DEFAULT_DATASET = "default"
 REFUSED_JOBS_TABLE = "operations.refused_jobs"
 REFUSED_JOBS = "job_id STRING, problem STRING"
 
@@ -26,7 +31,7 @@ def check_job_settings(settings: DataFrame, subscriptions: DataFrame) -> DataFra
     """Each job with its ``subscription_name``, its ``window_seconds`` and, if it is refused, a ``problem``.
 
     The problems are ``missing_topic``, ``missing_subscription``, ``missing_output_table``,
-    ``bad_window`` and ``subscription_of_other_topic``.
+    ``bad_window``, ``subscription_of_other_topic`` and ``bad_output_table``.
     """
     interval = F.coalesce("window_interval", F.lit(MINUTE))
     width = F.when((interval >= 1) & (interval < MAX_WINDOW_SECONDS + 1), F.floor(interval))
@@ -37,6 +42,7 @@ def check_job_settings(settings: DataFrame, subscriptions: DataFrame) -> DataFra
         .when(F.col("output_table").isNull(), "missing_output_table")
         .when(width.isNull(), "bad_window")
         .when(F.col("bound_topic") != F.col("topic"), "subscription_of_other_topic")
+        .when(~is_table_name(F.col("output_table")), "bad_output_table")
     )
     return (
         settings.withColumn("subscription_name", F.substring_index("input_subscription", "/", -1))
@@ -63,41 +69,45 @@ def configured_jobs(
 
     The report goes to the log and to the table ``operations.refused_jobs``.
     Listed subscriptions keep their start time; others are created and receive the whole topic.
-    Jobs may share a table, so their rows carry ``job_id`` and ``window_start``.
+    Jobs may share a table, so a new one has ``job_id`` and ``window_start``. An existing one is used as it is,
+    and if it cannot take the statistics, only its own jobs are refused, as ``unfit_table``.
+    The jobs run side by side, so by default they divide the shuffle partitions among them.
     """
-    checked = check_job_settings(settings, subscriptions)
-    refused = checked.where(F.col("problem").isNotNull())
-    deployment.warehouse.table(REFUSED_JOBS_TABLE, REFUSED_JOBS).append(refused)
+    spark, checked = deployment.spark, check_job_settings(settings, subscriptions)
     # A new subscription that is wanted for several topics becomes one subscription per topic.
     topics = F.collect_set(F.when(F.col("problem").isNull(), F.col("topic")))
     contested = F.size(topics.over(Window.partitionBy("subscription_name"))) > 1
     name = F.when(contested, F.concat_ws("/", "subscription_name", "topic")).otherwise(F.col("subscription_name"))
     rows = collect_settings(checked.withColumn("subscription_name", name))
-    for row in rows:
-        if row.problem:
-            _LOG.warning("Job %s is refused: %s", row.job_id, row.problem)
-
+    sound, problems = [row for row in rows if not row.problem], {row.job_id: row.problem for row in rows if row.problem}
+    share = math.ceil(shuffle_partitions(spark) / max(len(sound), 1))
     deployment.broker.subscribe_all(subscriptions)
-    return [
-        StatisticsJob(
-            deployment,
-            row.job_id,
-            row.topic,
-            _destination(deployment.warehouse, row.output_table),
-            row.window_seconds,
-            subscription=row.subscription_name,
-            options=options_for(deployment.broker.topic(row.topic)),
-            schema=JOB_STATS,
-            on_error=on_error,
-        )
-        for row in rows
-        if not row.problem
-    ]
 
+    def build(row: Row) -> StatisticsJob | None:
+        options = options_for(deployment.broker.topic(row.topic))
+        try:
+            return StatisticsJob(
+                deployment,
+                row.job_id,
+                row.topic,
+                row.output_table,
+                row.window_seconds,
+                subscription=row.subscription_name,
+                options=replace(options, state_partitions=options.state_partitions or share),
+                schema=JOB_STATS,
+                on_error=on_error,
+            )
+        except SchemaMismatchError as mismatch:
+            _LOG.warning("%s", mismatch)
+            problems[row.job_id] = "unfit_table"
+        except SubscriptionConflictError:
+            problems[row.job_id] = "subscription_of_other_topic"
+        return None
 
-def _destination(warehouse: Warehouse, output_table: str) -> TableName:
-    """A name without a dataset is taken, as a whole, to be a table of the default dataset."""
-    try:
-        return warehouse.parse_name(output_table)
-    except ValueError:
-        return TableName(warehouse.default_project, DEFAULT_DATASET, output_table)
+    jobs = run_together(spark, [partial(build, row) for row in sound])
+    for job_id, problem in problems.items():
+        _LOG.warning("Job %s is refused: %s", job_id, problem)
+    report = pa.table({"job_id": list(problems), "problem": list(problems.values())})
+    refused = spark.createDataFrame(report, REFUSED_JOBS).coalesce(1)
+    deployment.warehouse.table(REFUSED_JOBS_TABLE, REFUSED_JOBS).append(refused)
+    return [job for job in jobs if job]

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.times import add_seconds
 from reviewtide.operators.reviews import parse_reviews
-from reviewtide.operators.scaling import hot_keys, repeat_rows, salted_join
+from reviewtide.operators.scaling import SALT, hot_keys, repeat_rows, salt_lookup, salt_rows
 from reviewtide.operators.subscriptions import owed_messages
 from reviewtide.schemas import MESSAGE, REJECTED_MESSAGE
+from reviewtide.sources.catalog import bucketed
+from reviewtide.sources.locations import Location, folder_name, folder_name_column
 from reviewtide.sources.tables import Table, append_split, by_day
-from reviewtide.streaming.job import StreamJob
+from reviewtide.streaming.job import EVENT_TIME, StreamJob
 
 RECEIVED = f"subscription_name STRING, {MESSAGE}"
 MISSED = "subscription_name STRING, message_id STRING, arrival_time TIMESTAMP, deadline TIMESTAMP"
@@ -30,16 +32,33 @@ def keep_valid_and_invalid(job: StreamJob, valid_table: str, quarantine_table: s
     job.add_output(
         quarantine_table,
         parse_reviews(job.messages()).select(*quarantine.schema.names),
-        lambda batch, load_id: append_split(batch, F.col("reason").isNull(), valid, quarantine, load_id),
+        lambda batch, load_id: append_split(batch, F.col("reason").isNotNull(), [valid, quarantine], load_id),
     )
     return valid, quarantine
 
 
-def keep_received(job: StreamJob, output_table: str, acknowledged: DataFrame) -> Table:
-    """The subscription's deliveries, except those of an ``acknowledged`` message id. Jobs may share the table."""
+class Acknowledgements:
+    """The ``message_id`` values that each ``subscription_name`` has handled.
+
+    They are bucketed once, below ``folder``, so that a batch shuffles only itself. The ids that are hot
+    among the stored ``messages`` are salted.
+    """
+
+    def __init__(self, acks: DataFrame, messages: DataFrame, folder: Location) -> None:
+        self._is_hot = hot_keys(messages, ["message_id"])
+        consumer = folder_name_column(F.col("subscription_name")).alias("consumer")
+        salted = salt_lookup(acks.select(consumer, "message_id").distinct(), self._is_hot)
+        self._stored = bucketed(salted, ["message_id", SALT], folder, ["consumer"])
+
+    def unhandled(self, messages: DataFrame, subscription: str) -> DataFrame:
+        handled = self._stored.where(F.col("consumer") == folder_name(subscription))
+        return salt_rows(messages, self._is_hot).join(handled, ["message_id", SALT], "left_anti").drop(SALT)
+
+
+def keep_received(job: StreamJob, output_table: str, acknowledged: Acknowledgements) -> Table:
+    """The subscription's deliveries, except those that it has ``acknowledged``. Jobs may share the table."""
     table = job.warehouse.table(output_table, RECEIVED, by_day("publish_time"))
-    is_hot = F.lit(False) if job.options.has_small_input else hot_keys(job.subscription.read(), ["message_id"])
-    unhandled = salted_join(job.messages(), acknowledged, ["message_id"], is_hot, "left_anti")
+    unhandled = acknowledged.unhandled(job.messages(), job.subscription.name)
     job.append_to(table, output_table, unhandled.withColumn("subscription_name", F.lit(job.subscription.name)))
     return table
 
@@ -72,7 +91,7 @@ def keep_missed_deadlines(
     slots = (
         job.watermarked(deliveries, deadline_seconds, "arrival_time")
         .unionByName(job.watermarked(confirmations, deadline_seconds, "arrival_time"), allowMissingColumns=True)
-        .groupBy(F.window("arrival_time", f"{deadline_seconds} seconds"), *pair, "delivered")
+        .groupBy(F.window(EVENT_TIME, f"{deadline_seconds} seconds"), *pair, "delivered")
         .agg(F.count("*").alias("copies"), F.max("last_ack").alias("last_ack"), F.min("next_ack").alias("next_ack"))
         .withColumn("slot", F.unix_seconds("window.start"))
         .drop("window")

@@ -5,35 +5,37 @@ A job therefore also reads *heartbeats* from its own folder. A heartbeat says th
 some time has been delivered. It moves the watermark there and is dropped before any aggregation.
 """
 
-import logging
+import math
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from reviewtide.deployment import Deployment
-from reviewtide.functions.times import DAY
+from reviewtide.functions.times import DAY, add_seconds
 from reviewtide.operators.reviews import OnError, scored_reviews
+from reviewtide.operators.statistics import window_statistics
 from reviewtide.session import session_settings
-from reviewtide.sources.broker import Topic
+from reviewtide.sources.broker import Topic, stream_parquet
 from reviewtide.sources.locations import folder_name
-from reviewtide.sources.tables import Table
+from reviewtide.sources.tables import LOAD_COLUMN, Destination, Table
 from reviewtide.streaming.options import StreamOptions, query_settings
+from reviewtide.streaming.progress import Run
 
 BatchHandler = Callable[[DataFrame, str], None]
 OutputMode = Literal["append", "update"]
 
+EVENT_TIME = "event_time"
 # Longer than any span of real timestamps, and short enough to add to one.
-FOREVER_SECONDS = 10_000 * 365 * DAY
+FOREVER_SECONDS = 20_000 * 365 * DAY
 
-_LOG = logging.getLogger(__name__)
 _STARTING = threading.Lock()
 
 
@@ -58,38 +60,82 @@ class StreamJob:
         self.subscription = deployment.broker.subscribe(name if subscription is None else subscription, topic)
         self.options = options or StreamOptions()
         self.progress = self.subscription.location / "jobs" / folder_name(name)
+        per_core = self.options.batch_bytes_per_core
+        self.batch_bytes = per_core and per_core * self.spark.sparkContext.defaultParallelism
+        # While the job runs live, every window that ends by this epoch second has been written.
+        self.closed_until = -math.inf
+        self._relay: DataStreamWriter | None = None
         self._writers: list[DataStreamWriter] = []
         self._last_window_ends: list[Column] = []
+        self._open_seconds = self._step_seconds = 0
+        self._run = Run()
 
     def messages(self) -> DataFrame:
         """The subscription's deliveries, as a stream."""
-        return self.subscription.stream(self.options.batch_bytes)
+        return self.subscription.stream(self.batch_bytes)
 
     def reviews(self, on_error: OnError = "skip") -> DataFrame:
         """The valid deliveries, scored and stamped by the job's clock."""
         return scored_reviews(self.messages(), self.options.clock, on_error)
 
-    def watermarked(self, rows: DataFrame, open_seconds: int, time_column: str = "publish_time") -> DataFrame:
-        """Give a stream the job's watermark on ``publish_time`` or ``arrival_time``.
+    def relay(self, rows: DataFrame, schema: str, write: Callable[[DataFrame, Table, str], None]) -> DataFrame:
+        """Do costly work once, in a query ahead of all outputs, and return the stream of what it passes on.
 
-        A row's window must end at most ``open_seconds`` after the start of the row's second.
+        ``write(micro-batch, table, load id)`` appends those rows to a table with the given ``schema``. It waits
+        for the outputs to finish the batch before, so that their batches are as bounded as its own.
         """
+        table = Table(self.progress / "relayed", schema)
+
+        def pass_on(batch: DataFrame, load_id: str) -> None:
+            for query in self._run.queries[-len(self._writers) :]:
+                query.processAllAvailable()
+            write(batch, table, load_id)
+
+        self._relay = self._writer("relay", rows, pass_on, "append")
+        return stream_parquet(table.location / f"{LOAD_COLUMN}=*", schema)
+
+    def watermarked(
+        self, rows: DataFrame, open_seconds: int, time_column: str = "publish_time", step_seconds: int | None = None
+    ) -> DataFrame:
+        """Add ``EVENT_TIME``, which follows ``publish_time`` or ``arrival_time`` and has the job's watermark.
+
+        A row's window must end at most ``open_seconds`` after the start of the row's second, and at a multiple
+        of ``step_seconds``, by default the same. Spark's watermark starts in 1970 and would drop earlier rows, so
+        event time runs ahead of real time by many thousand years, in whole steps.
+        """
+        step = step_seconds or open_seconds
+        self._open_seconds, self._step_seconds = max(self._open_seconds, open_seconds), math.gcd(self._step_seconds, step)
         self._last_window_ends.append(F.unix_seconds(F.max(time_column)) + open_seconds)
         delay = FOREVER_SECONDS if self.options.lateness_seconds is None else self.options.lateness_seconds
         heartbeats = self.spark.readStream.text((self.progress / "heartbeats").make_folder().path).select(
-            F.timestamp_seconds(F.col("value").cast("bigint") + delay).alias(time_column),
+            F.timestamp_seconds(F.col("value").cast("bigint") + (delay + _lead(step))).alias(EVENT_TIME),
             F.lit(True).alias("_heartbeat"),
         )
         # Naming the time column keeps the optimizer from moving this filter below the watermark.
-        is_data = F.col("_heartbeat").isNull() | F.col(time_column).isNull()
+        is_data = F.col("_heartbeat").isNull() | F.col(EVENT_TIME).isNull()
         return (
-            rows.unionByName(heartbeats, allowMissingColumns=True)
-            .withWatermark(time_column, f"{delay} seconds")
+            rows.withColumn(EVENT_TIME, add_seconds(time_column, _lead(step)))
+            .unionByName(heartbeats, allowMissingColumns=True)
+            .withWatermark(EVENT_TIME, f"{delay} seconds")
             .where(is_data)
             .drop("_heartbeat")
         )
 
-    def append_to(self, table: Table, output: str, rows: DataFrame) -> None:
+    def statistics(
+        self,
+        reviews: DataFrame,
+        window_seconds: int,
+        keys: Sequence[str] = ("url",),
+        time_column: str = "publish_time",
+        slide_seconds: int | None = None,
+    ) -> DataFrame:
+        """The :func:`window_statistics` of a stream, under the job's watermark."""
+        watermarked = self.watermarked(reviews, window_seconds, time_column, slide_seconds)
+        windows = window_statistics(watermarked, window_seconds, keys, EVENT_TIME, slide_seconds)
+        lead = _lead(slide_seconds or window_seconds)
+        return windows.withColumns({bound: add_seconds(bound, -lead) for bound in ("window_start", "window_end")})
+
+    def append_to(self, table: Destination, output: str, rows: DataFrame) -> None:
         """Append each micro-batch of ``rows`` to a table, exactly once."""
 
         def append(batch: DataFrame, load_id: str) -> None:
@@ -129,30 +175,26 @@ class StreamJob:
 
     def add_output(self, output: str, rows: DataFrame, handler: BatchHandler, mode: OutputMode = "append") -> None:
         """Call ``handler(micro-batch, load id)``. A batch that is retried comes with the same id."""
-        checkpoint = self.progress / "outputs" / folder_name(output)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            load_id = f"{checkpoint.read_json('metadata')['id']}-{batch_id}"
-            # A stateful query turns adaptive execution off, but the batch work behind it needs it for skew.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handler(batch, load_id)
-
-        writer = rows.writeStream.queryName(f"{self.name}/{output}/{uuid.uuid4().hex[:8]}").outputMode(mode)
-        self._writers.append(writer.option("checkpointLocation", checkpoint.path).foreachBatch(handle))
+        self._writers.append(self._writer(output, rows, handler, mode))
 
     def catch_up(self) -> None:
         """Process the messages that are there now and stop, leaving unfinished windows open."""
-        with self._started(availableNow=True) as queries:
-            for query in queries:
+        with self._started(availableNow=True) as run:
+            for query in run.queries[: 1 if self._relay else None]:
                 query.awaitTermination()
+            run.wait_until_idle()
 
     def drain(self) -> None:
-        """Process the messages that are there now, close all their windows and stop."""
-        self.catch_up_and_close(self.end_of_input())
+        """Process the messages of a finished topic, close all their windows and stop."""
+        with self.running() as wait_until_idle:
+            end = self.end_of_input()
+            wait_until_idle()
+            self.close_windows(end)
+            wait_until_idle()
 
     def catch_up_and_close(self, epoch_seconds: int | None) -> None:
         """Process the messages that are there now, close the windows that end by a given time and stop."""
-        if self.options.batch_bytes is not None:
+        if self.batch_bytes is not None or self._relay:
             # The heartbeat would be read with the first batch, so it has to wait for the last.
             self.catch_up()
         self.close_windows(epoch_seconds)
@@ -164,31 +206,46 @@ class StreamJob:
 
         Yields a function that waits until the job is idle, and returns False if it was stopped instead.
         """
-        with self._started(processingTime=f"{trigger_seconds} seconds") as queries:
-
-            def wait_until_idle() -> bool:
-                for query in queries:
-                    query.processAllAvailable()
-                return all(query.isActive for query in queries)
+        with self._started(processingTime=f"{trigger_seconds} seconds") as run:
+            yield run.wait_until_idle
 
-            yield wait_until_idle
+    @contextmanager
+    def live(self, heartbeat_seconds: float = 10) -> Iterator[Callable[[Callable[[], object]], None]]:
+        """Run live inside the block. Whenever the stream is quiet, the wall clock closes windows in place of new rows.
 
-    def run_until(self, stop: threading.Event, heartbeat_seconds: float = 10) -> None:
-        """Run live. Whenever the stream is quiet, the wall clock closes windows in place of new rows."""
+        Yields a function that waits for a condition to hold, and raises if the job fails first.
+        """
+        leaving = threading.Event()
 
         def send_heartbeats(wait_until_idle: Callable[[], bool]) -> None:
-            while not stop.wait(heartbeat_seconds):
+            closing = -math.inf
+            while not leaving.wait(heartbeat_seconds):
                 overdue = self.overdue_time()
                 if not wait_until_idle():
                     break
-                self.close_windows(overdue)
-
-        # A busy stream may never be idle, so the waiting is left to a thread and this one watches ``stop``.
+                self.closed_until, closing = closing, overdue - overdue % (self._step_seconds or 1)
+                # A heartbeat is a file, so there is one only per step, and only while a window may be open.
+                if self.closed_until < self._run.state_changed_at + 2 * self._open_seconds:
+                    self.close_windows(closing)
+
+        def wait_for(condition: Callable[[], object]) -> None:
+            while not condition():
+                if heartbeats.done():
+                    raise heartbeats.exception() or RuntimeError(f"Job {self.name!r} was stopped from outside.")
+                time.sleep(0.1)
+
+        # A busy stream may never be idle, so that waiting is left to a thread.
         with ThreadPoolExecutor(1) as pool, self.running(heartbeat_seconds / 2) as wait_until_idle:
             heartbeats = pool.submit(send_heartbeats, wait_until_idle)
-            while not (stop.is_set() or heartbeats.done()):
-                stop.wait(1)
-        heartbeats.result()
+            try:
+                yield wait_for
+            finally:
+                leaving.set()
+
+    def run_until(self, stop: threading.Event, heartbeat_seconds: float = 10) -> None:
+        """Run :meth:`live` until ``stop`` is set."""
+        with self.live(heartbeat_seconds) as wait_for:
+            wait_for(stop.is_set)
 
     def close_windows(self, epoch_seconds: int | None) -> None:
         """Send a heartbeat: windows that end by this time close with the job's next batch."""
@@ -205,20 +262,37 @@ class StreamJob:
             return None
         return self.subscription.read().agg(F.array_max(F.array(*self._last_window_ends))).first()[0]
 
+    def _writer(self, output: str, rows: DataFrame, handler: BatchHandler, mode: OutputMode) -> DataStreamWriter:
+        checkpoint = self.progress / "outputs" / folder_name(output)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._run.review()
+            load_id = f"{checkpoint.read_json('metadata')['id']}-{batch_id}"
+            # A stateful query turns adaptive execution off, but the batch work behind it needs it for skew.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handler(batch, load_id)
+
+        writer = rows.writeStream.queryName(f"{self.name}/{output}/{uuid.uuid4().hex[:8]}").outputMode(mode)
+        return writer.option("checkpointLocation", checkpoint.path).foreachBatch(handle)
+
     @contextmanager
-    def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
-        queries = []
+    def _started(self, **trigger: object) -> Iterator[Run]:
+        """Start all queries. The outputs behind a relay start before it, and go on when it has finished."""
+        following = {"processingTime": trigger.get("processingTime", "0 seconds")} if self._relay else trigger
+        writers = [writer.trigger(**following) for writer in self._writers]
+        if self._relay:
+            writers.append(self._relay.trigger(**trigger))
+        self._run = run = Run()
         with ExitStack() as stack:
+            stack.callback(run.review)
             # A query copies the session's settings as it starts, so they are changed only that long.
             with _STARTING, session_settings(self.spark, query_settings(self.options, self.progress)):
-                for writer in self._writers:
-                    queries.append(writer.trigger(**trigger).start())
-                    stack.callback(_stop, queries[-1])
-            yield queries
+                for writer in writers:
+                    run.queries = [writer.start(), *run.queries]
+                    stack.callback(run.queries[0].stop)
+            yield run
 
 
-def _stop(query: StreamingQuery) -> None:
-    query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        _LOG.warning("%s dropped rows that came after their window had closed.", query.name)
+def _lead(step_seconds: int) -> int:
+    """The seconds by which event time is ahead of real time."""
+    return FOREVER_SECONDS // step_seconds * step_seconds

@@ -1,15 +1,19 @@
 """How a streaming job reads its input, and the Spark settings that follow from that."""
 
-import math
 from dataclasses import dataclass
 
 from reviewtide.sources.locations import Location
 
-MEGABYTE = 1024 * 1024
-SMALL_INPUT_BYTES = 8 * MEGABYTE
-INPUT_BYTES_PER_STATE_PARTITION = 32 * MEGABYTE
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Merges a hot url's reviews into sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -20,44 +24,25 @@ class StreamOptions:
         lateness_seconds: How far behind the newest message another may be and still count. With
             None, messages never close a window; only heartbeats do.
         clock: The column that stands for the processing clock, or None for the wall clock.
-        batch_bytes: About how much input one micro-batch takes, or None for all that is new.
-        expected_bytes: The size of the job's whole input, if it is known. Sizes the state store.
+        batch_bytes_per_core: About how much input one micro-batch takes, or None for all that is new.
+        state_partitions: Into how many parts the state is cut; by default, the session's shuffle
+            partitions. A job's first run fixes this number.
     """
 
     lateness_seconds: int | None = 60
     clock: str | None = None
-    batch_bytes: int | None = None
-    expected_bytes: int | None = None
-
-    @property
-    def has_small_input(self) -> bool:
-        """Whether the whole input is known to be no burden even for a single task."""
-        return self.expected_bytes is not None and self.expected_bytes <= SMALL_INPUT_BYTES
+    batch_bytes_per_core: int | None = BATCH_BYTES_PER_CORE
+    state_partitions: int | None = None
 
 
 def query_settings(options: StreamOptions, checkpoints: Location) -> dict[str, str]:
     """The settings to start a job's queries with. State store choices made in the session stand."""
-    conf = checkpoints.spark.conf
-    # Merges a hot url's reviews into sessions before the shuffle.
-    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if not options.has_small_input:
-        defaults["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-        defaults["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
+    defaults = dict(_DEFAULTS)
     if checkpoints.uri.startswith("file:"):
         # On a mounted folder the default manager starts several processes for every rename.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    settings = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
-    if options.expected_bytes is not None:
-        cores = checkpoints.spark.sparkContext.defaultParallelism
-        configured = int(conf.get("spark.sql.shuffle.partitions"))
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions(options.expected_bytes, cores, configured))
+    settings = {key: value for key, value in defaults.items() if checkpoints.spark.conf.get(key, None) is None}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     return settings
-
-
-def state_partitions(input_bytes: int, cores: int, configured: int) -> int:
-    """How many state partitions an input is worth. Spark cannot merge them, and each costs files per batch."""
-    to_use_cores = min(cores, math.ceil(input_bytes / MEGABYTE))
-    to_stay_small = min(configured, math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION))
-    return max(1, to_use_cores, to_stay_small)

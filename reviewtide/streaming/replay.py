@@ -1,5 +1,6 @@
 """Streaming messages that are already stored."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,23 +8,25 @@ from pyspark.sql import functions as F
 
 from reviewtide.sources.broker import FolderTopic, hand_over
 from reviewtide.streaming.job import StreamJob
-from reviewtide.streaming.options import MEGABYTE, StreamOptions
+from reviewtide.streaming.options import BATCH_BYTES_PER_CORE, StreamOptions
 
-BATCH_BYTES_PER_CORE = 256 * MEGABYTE
+# For messages that come in parts: each part is one batch, which closes the windows before its last message.
+PART_BY_PART = StreamOptions(lateness_seconds=0, clock="arrival_time", batch_bytes_per_core=None)
 
 
-def replay_options(topic: FolderTopic, batch_bytes: int | None = None) -> StreamOptions:
+def replay_options(topic: FolderTopic) -> StreamOptions:
     """Options under which no message stored in the topic is late, with ``arrival_time`` as the clock.
 
-    A backlog that fits in one micro-batch cannot be out of order. A larger one is read in bounded
-    batches with just the lateness that its files need, so that windows close along the way and
-    the state does not grow with the backlog.
+    The backlog is read in bounded batches with just the lateness that its files need, so that
+    windows close along the way and the state does not grow with the backlog.
     """
-    size = topic.location.size()
-    batch_bytes = batch_bytes or topic.location.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-    if size <= batch_bytes:
-        return StreamOptions(None, "arrival_time", None, size)
-    return StreamOptions(file_disorder(topic.read(), "publish_time", "arrival_time"), "arrival_time", batch_bytes, size)
+    lateness = file_disorder(topic.read(), "publish_time", "arrival_time")
+    return StreamOptions(lateness, "arrival_time", BATCH_BYTES_PER_CORE)
+
+
+def windowless_options() -> StreamOptions:
+    """The same batches and clock for a job that holds no windows, and so has no lateness to measure."""
+    return StreamOptions(None, "arrival_time", BATCH_BYTES_PER_CORE)
 
 
 def file_disorder(stored: DataFrame, *times: str) -> int:
@@ -62,6 +65,14 @@ def replay_in_parts(job: StreamJob, messages: DataFrame, part: Column) -> None:
     """Run a job once per part, each time resuming from its checkpoint. The last run closes all windows."""
     for is_last in deliver_in_parts(messages, part, job.subscription.topic):
         if is_last:
-            job.drain()
+            job.catch_up_and_close(job.end_of_input())
         else:
             job.catch_up()
+
+
+def time_slices(messages: DataFrame, stored_bytes: int) -> Column:
+    """Numbers two or more even parts of the messages in order of publish time, each small enough for a batch."""
+    batch_bytes = messages.sparkSession.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    parts, micros = 1 + max(1, math.ceil(stored_bytes / batch_bytes)), F.unix_micros("publish_time")
+    cuts = messages.agg(F.percentile_approx(micros, [part / parts for part in range(1, parts)])).first()[0]
+    return F.size(F.filter(F.lit(sorted(set(cuts or [0]))), lambda cut: cut < micros))

@@ -1,33 +1,41 @@
 """The main streaming job: review messages in, one statistics row per url and window out."""
 
+from collections.abc import Sequence
 from typing import Literal, get_args
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.deployment import Deployment
 from reviewtide.functions.times import MINUTE, window_width
-from reviewtide.operators.reviews import invalid_messages
-from reviewtide.operators.statistics import window_statistics
-from reviewtide.schemas import REJECTED_MESSAGE, STATS
+from reviewtide.operators.reviews import parse_reviews, with_processing_time, with_score
+from reviewtide.schemas import REJECTED_MESSAGE, REJECTED_STATS, STATS, STATS_COLUMNS
 from reviewtide.sources.broker import Topic
-from reviewtide.sources.tables import by_day
-from reviewtide.sources.warehouse import TableName
+from reviewtide.sources.tables import Table, append_split, by_day
+from reviewtide.sources.warehouse import TableName, Warehouse
 from reviewtide.streaming.job import StreamJob
 from reviewtide.streaming.options import StreamOptions
 
 OnInvalid = Literal["quarantine", "fail", "skip"]
 
 QUARANTINE_DATASET = "quarantine"
+_SCORED = "url STRING, score DOUBLE, processing_time BIGINT, publish_time TIMESTAMP"
+
+
+def rejected_statistics(warehouse: Warehouse) -> Table:
+    """The statistics rows that lack a value which their table requires, with ``table_folder`` and the ``violation``."""
+    return warehouse.table("rejects.statistics", REJECTED_STATS, by_day("window_start"))
 
 
 class StatisticsJob(StreamJob):
     """Appends each url's count, mean score and first and last processing time when a window closes.
 
-    The topic, subscription, dataset and table are created if missing, and rows already in the table
-    are kept. ``schema`` may add ``window_start``, ``window_end``, ``positives`` and ``job_id`` to the
-    five usual columns.
+    The topic, subscription, dataset and table are created if missing. A new table has the given ``schema``,
+    which may add ``window_start``, ``window_end``, ``positives`` and ``job_id`` to the five usual columns.
+    An existing one keeps its rows and its layout, whoever made it, and must have those five. A row without
+    a value that its table requires goes to :func:`rejected_statistics`. ``further_tables`` get the same rows.
 
-    Invalid messages go to the table ``quarantine.<name>``, which takes a second read of the input.
+    Invalid messages go to the table ``quarantine.<name>``, and each payload is read and parsed once.
     With ``on_error="fail"`` they end the job instead. With ``"skip"`` they are passed over, which
     suits a topic whose invalid messages another job already keeps.
     """
@@ -44,6 +52,7 @@ class StatisticsJob(StreamJob):
         options: StreamOptions | None = None,
         schema: str = STATS,
         on_error: OnInvalid = "quarantine",
+        further_tables: Sequence[TableName | str] = (),
     ) -> None:
         if on_error not in get_args(OnInvalid):
             raise ValueError(f"on_error must be one of {get_args(OnInvalid)}, not {on_error!r}.")
@@ -52,12 +61,34 @@ class StatisticsJob(StreamJob):
         saved_width = self.progress.write_json_once("window_seconds.json", width)
         if saved_width != width:
             raise ValueError(f"Job {name!r} has open windows of {saved_width} seconds; use a new name for {width}.")
-        self.table = self.warehouse.table(output_table, schema, by_day("first_date"))
+        names = (output_table, *further_tables)
+        self.tables = [self.warehouse.output(table, schema, by_day("first_date")) for table in names]
+        self.table = self.tables[0]
         quarantine_name = TableName(self.warehouse.default_project, QUARANTINE_DATASET, name)
         self.quarantine = self.warehouse.table(quarantine_name, REJECTED_MESSAGE, by_day("publish_time"))
 
-        reviews = self.watermarked(self.reviews("fail" if on_error == "fail" else "skip"), width)
-        self.append_to(self.table, "statistics", window_statistics(reviews, width).withColumn("job_id", F.lit(name)))
-        if on_error == "quarantine":
-            # An output of its own, so that invalid messages neither wait for a window nor can be late.
-            self.append_to(self.quarantine, "quarantine", invalid_messages(self.messages()))
+        reviews = self._sorted_reviews() if on_error == "quarantine" else self.reviews(on_error)
+        self._append(self.statistics(reviews, width).withColumn("job_id", F.lit(name)))
+
+    def _sorted_reviews(self) -> DataFrame:
+        """The valid reviews. The others are set aside ahead of the windows, so they neither wait nor can be late."""
+
+        def sort(parsed: DataFrame, valid: Table, load_id: str) -> None:
+            append_split(parsed, F.col("reason").isNotNull(), [valid, self.quarantine], load_id)
+
+        parsed = with_processing_time(with_score(parse_reviews(self.messages())), self.options.clock)
+        return self.relay(parsed.drop("review", "review_type"), _SCORED, sort)
+
+    def _append(self, windows: DataFrame) -> None:
+        fitted = [table.fit(windows, STATS_COLUMNS) for table in self.tables]
+        if len(self.tables) == 1 and not self.table.required_columns:
+            self.append_to(self.table, "statistics", fitted[0])
+            return
+        rejected = rejected_statistics(self.warehouse)
+
+        def append(closed: DataFrame, load_id: str) -> None:
+            for number, table in enumerate(self.tables):
+                rows = table.fit(closed, STATS_COLUMNS).withColumn("table_folder", F.lit(table.location.path))
+                append_split(rows, F.col("violation").isNotNull(), [table, rejected], f"{load_id}-{number}")
+
+        self.for_each_batch("statistics", windows, append)

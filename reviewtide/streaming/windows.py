@@ -9,10 +9,12 @@ from reviewtide.functions.scores import positive_share
 from reviewtide.functions.sketches import distinct_sketch
 from reviewtide.functions.times import HOUR, MINUTE, add_seconds, window_start
 from reviewtide.operators.reviews import delivery_scores, first_deliveries, with_processing_time
-from reviewtide.operators.statistics import add_up, widen_windows, window_statistics
-from reviewtide.schemas import BOUNDED_STATS, WINDOW_STATS, WINDOW_TOTALS
-from reviewtide.sources.tables import Table, by_day
-from reviewtide.streaming.job import FOREVER_SECONDS, StreamJob
+from reviewtide.operators.scaling import materialize
+from reviewtide.operators.statistics import add_up, widen_windows
+from reviewtide.schemas import BOUNDED_STATS, STATS_COLUMNS, WINDOW_TOTALS
+from reviewtide.sources.folded import FoldedTable
+from reviewtide.sources.tables import Table, by_day, by_hour
+from reviewtide.streaming.job import EVENT_TIME, StreamJob
 
 SESSIONS = "url STRING, session_start TIMESTAMP, session_end TIMESTAMP, num_reviews BIGINT, score DOUBLE"
 DISTINCT_URLS = "window_start TIMESTAMP, num_reviews BIGINT, distinct_urls BIGINT"
@@ -20,6 +22,11 @@ REVISIONS = (
     "window_start TIMESTAMP, url STRING, revision INT, as_of TIMESTAMP, timing STRING, "
     "num_reviews BIGINT, score DOUBLE, positives BIGINT"
 )
+FIRST_DELIVERIES = (
+    "topic STRING, message_id STRING, arrival_time TIMESTAMP, "
+    "window_start TIMESTAMP, url STRING, processing_time BIGINT, score DOUBLE"
+)
+REVIEWS_BY_SECOND = "window_start TIMESTAMP, url STRING, processing_time BIGINT, num_reviews BIGINT, positives BIGINT"
 
 
 def keep_sliding_statistics(
@@ -27,8 +34,7 @@ def keep_sliding_statistics(
 ) -> Table:
     """Statistics per url over overlapping windows."""
     table = job.warehouse.table(output_table, BOUNDED_STATS, by_day("window_start"))
-    reviews = job.watermarked(job.reviews(), window_seconds)
-    job.append_to(table, output_table, window_statistics(reviews, window_seconds, slide_seconds=slide_seconds))
+    job.append_to(table, output_table, job.statistics(job.reviews(), window_seconds, slide_seconds=slide_seconds))
     return table
 
 
@@ -36,8 +42,8 @@ def keep_sessions(job: StreamJob, output_table: str, gap_seconds: int = 5 * MINU
     """Statistics per run of a url's reviews with no pause longer than ``gap_seconds``."""
     table = job.warehouse.table(output_table, SESSIONS, by_day("session_start"))
     sessions = (
-        job.watermarked(job.reviews(), gap_seconds + 1)
-        .groupBy(F.session_window("publish_time", f"{gap_seconds} seconds"), "url")
+        job.watermarked(job.reviews(), gap_seconds + 1, step_seconds=1)
+        .groupBy(F.session_window(EVENT_TIME, f"{gap_seconds} seconds"), "url")
         .agg(
             F.min("publish_time").alias("session_start"),
             F.max("publish_time").alias("session_end"),
@@ -49,53 +55,57 @@ def keep_sessions(job: StreamJob, output_table: str, gap_seconds: int = 5 * MINU
     return table
 
 
-def keep_resolutions(job: StreamJob, output_tables: Mapping[int, str]) -> dict[int, Table]:
+def keep_resolutions(job: StreamJob, output_tables: Mapping[int, str]) -> dict[int, Table | FoldedTable]:
     """One statistics table per window width; every width must be a multiple of the smallest.
 
-    Only the finest windows are held in state. As they close they are added into the coarser
+    Only the finest windows are held in state. As they close, their sums are appended to the coarser
     tables, which therefore cover the very same reviews after every batch.
     """
-    finest, *coarser = sorted(output_tables)
-    if any(width % finest for width in coarser):
-        raise ValueError(f"The widths {coarser} must be multiples of {finest}.")
-    tables = {
+    finest, *wider = sorted(output_tables)
+    if any(width % finest for width in wider):
+        raise ValueError(f"The widths {wider} must be multiples of {finest}.")
+    stored = {
         width: job.warehouse.table(name, WINDOW_TOTALS, by_day("window_start"))
         for width, name in output_tables.items()
     }
-
-    def add_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return add_up(stored.unionByName(new), "window_start", "url")
+    coarser = {width: FoldedTable(stored[width], lambda parts: add_up(parts, "window_start", "url")) for width in wider}
 
     def write(closed: DataFrame, load_id: str) -> None:
-        tables[finest].append(closed, load_id)
-        for width in coarser:
-            tables[width].merge(widen_windows(closed, width), add_windows, load_id)
+        stored[finest].append(closed, load_id)
+        for width, table in coarser.items():
+            table.add(widen_windows(closed, width), load_id)
 
-    reviews = job.watermarked(job.reviews(), finest)
-    job.for_each_batch(output_tables[finest], window_statistics(reviews, finest), write)
-    return tables
+    job.for_each_batch(output_tables[finest], job.statistics(job.reviews(), finest), write)
+    return stored | coarser
 
 
-def keep_deduplicated_statistics(
-    job: StreamJob, output_table: str, window_seconds: int = MINUTE, stable_publish_time: bool = True
-) -> Table:
-    """Statistics that count each message once, by its earliest delivery.
+def keep_deduplicated_statistics(job: StreamJob, output_table: str, window_seconds: int = MINUTE) -> FoldedTable:
+    """Statistics that count each message once, by its earliest delivery, however far apart its deliveries are.
 
-    A broker stamps every delivery of a message with the same publish time, so an id need only be
-    remembered until its window closes. If that cannot be relied on, pass
-    ``stable_publish_time=False``: ids are then remembered, and rows held back, until the job drains.
+    The stream holds no state. First deliveries are kept in the table ``<output_table>_firsts``, and each batch
+    appends what it changes: new messages, and the rare one that takes the place of a later delivery. Reviews are
+    counted per second of processing, so that taking one back also corrects the first and last date.
     """
-    table = job.warehouse.table(output_table, WINDOW_STATS, by_day("window_start"))
-    memory_seconds = window_seconds if stable_publish_time else FOREVER_SECONDS
-    deliveries = job.watermarked(delivery_scores(job.messages()), memory_seconds)
-    firsts = first_deliveries(deliveries, F.window("publish_time", f"{memory_seconds} seconds"))
-
-    # All messages of a window leave the state together, so their statistics need no state of their own.
-    def statistics(batch: DataFrame) -> DataFrame:
-        reviews = with_processing_time(batch.where(F.col("score").isNotNull()), job.options.clock)
-        return window_statistics(reviews, window_seconds)
-
-    job.for_each_batch(output_table, firsts, table.append, reduce=statistics)
+    firsts = job.warehouse.table(f"{output_table}_firsts", FIRST_DELIVERIES, by_day("arrival_time"))
+    counts = job.warehouse.table(output_table, REVIEWS_BY_SECOND, by_day("window_start"))
+    ledger, table = FoldedTable(firsts, first_deliveries), FoldedTable(counts, _sum_seconds, _statistics_of_seconds)
+    message = ["topic", "message_id"]
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        known = first_deliveries(firsts.read().join(batch, message, "left_semi"))
+        met = batch.join(known.select(*message, F.struct("*").alias("known")), message, "left")
+        earlier = materialize(met.where(F.isnull("known") | (F.col("arrival_time") < F.col("known.arrival_time"))))
+        added = earlier.drop("known").withColumn("num_reviews", F.lit(1))
+        taken_back = earlier.where(F.isnotnull("known")).select("known.*", F.lit(-1).alias("num_reviews"))
+        changes = added.unionByName(taken_back).where(F.isnotnull("score"))
+        positives = F.col("num_reviews") * F.col("score").cast("bigint")
+        # The ledger comes last, so that a batch that is retried in between finds the same changes.
+        table.add(_sum_seconds(changes.withColumn("positives", positives)), load_id)
+        ledger.add(earlier, load_id)
+
+    deliveries = with_processing_time(delivery_scores(job.messages()), job.options.clock)
+    deliveries = deliveries.withColumn("window_start", window_start("publish_time", window_seconds))
+    job.for_each_batch(output_table, deliveries.select(*firsts.schema.names), write, reduce=first_deliveries)
     return table
 
 
@@ -104,13 +114,14 @@ def keep_distinct_urls(job: StreamJob, output_table: str, window_seconds: int =
     table = job.warehouse.table(output_table, DISTINCT_URLS, by_day("window_start"))
     counts = (
         job.watermarked(job.reviews().where(F.col("url").isNotNull()), window_seconds)
-        .groupBy(F.window("publish_time", f"{window_seconds} seconds"))
+        .groupBy(F.window(EVENT_TIME, f"{window_seconds} seconds"))
         .agg(
+            window_start(F.min("publish_time"), window_seconds).alias("window_start"),
             F.count("*").alias("num_reviews"),
             F.hll_sketch_estimate(distinct_sketch("url")).alias("distinct_urls"),
         )
     )
-    job.append_to(table, output_table, counts.withColumn("window_start", F.col("window.start")))
+    job.append_to(table, output_table, counts)
     return table
 
 
@@ -120,12 +131,11 @@ def keep_window_revisions(
     """A change log: after each slot of arrival time, the running figures of every window it touched.
 
     The watermark follows arrival time, so a review is never too late for its window. Only open
-    slots are held in state; the figures so far are read from the log itself.
+    slots are held in state; the figures so far are read from the hours of the log that a batch touches.
     """
-    table = job.warehouse.table(output_table, REVISIONS, by_day("window_start"))
+    table = job.warehouse.table(output_table, REVISIONS, by_hour("window_start"))
     reviews = job.reviews().withColumn("published_in", window_start("publish_time", window_seconds))
-    arrivals = job.watermarked(reviews, slot_seconds, "arrival_time")
-    slots = window_statistics(arrivals, slot_seconds, ["published_in", "url"], "arrival_time").select(
+    slots = job.statistics(reviews, slot_seconds, ["published_in", "url"], "arrival_time").select(
         F.col("published_in").alias("window_start"),
         "url",
         F.col("window_end").alias("as_of"),
@@ -135,7 +145,9 @@ def keep_window_revisions(
 
     def write(closed: DataFrame, load_id: str) -> None:
         logged = table.read(table.folders_touched_by(closed))
-        table.append(_next_revisions(logged, closed, window_seconds), load_id)
+        changed = closed.select(F.struct("window_start", "url").alias("key"))
+        logged = logged.join(changed, F.struct("window_start", "url") == F.col("key"), "left_semi")
+        table.append(_next_revisions(logged, closed, window_seconds).hint("rebalance", "window_start"), load_id)
 
     job.for_each_batch(output_table, slots, write)
     return table
@@ -155,3 +167,14 @@ def _next_revisions(logged: DataFrame, slots: DataFrame, window_seconds: int) ->
         .where(F.col("as_of").isNotNull())
         .select("*", positive_share(), timing.otherwise("on_time").alias("timing"))
     )
+
+
+def _sum_seconds(changes: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("num_reviews", "positives"))
+    summed = changes.groupBy("window_start", "url", "processing_time").agg(*sums)
+    return summed.where((F.col("num_reviews") != 0) | (F.col("positives") != 0))
+
+
+def _statistics_of_seconds(seconds: DataFrame) -> DataFrame:
+    dated = seconds.withColumns(dict.fromkeys(["first_date", "last_date"], F.timestamp_seconds("processing_time")))
+    return add_up(dated, "window_start", "url").select("window_start", *STATS_COLUMNS)

@@ -89,6 +89,8 @@ def _messages():
     rows += [review("tied", published=second, arrived=700, topic="odd") for second in (10, 650, 1000)]
     rows += [review("quiet", published=second, topic="gaps") for second in (0, 600, 1200.000001)]
     rows += [review("copied", published=2000, topic="odd")] * 40
+    # Published in 1969, before the time at which Spark's watermark starts.
+    rows += [review("hot", "negative", -20_000 * DAY + second, topic="early") for second in range(0, 180, 15)]
     # Deliveries of one id that disagree about what was published, and when.
     rows += [
         review("first", published=5000, arrived=5001, topic="odd", message_id="changed"),
@@ -156,9 +158,15 @@ ODD_ROWS = {
         ("odd table", -1, "_x", "DATETIME", "REQUIRED"),
         ("b", 3, "url\n", "string", "required"),
         ("b", 9, "url", "INTEGER", "REPEATED"),
+        ("lenient", 1, "last_date", "TIMESTAMP", None),
+        ("lenient", 2, "first_date", "TIMESTAMP", "REQUIRED"),
+        ("lenient", 3, "score", "FLOAT64", ""),
+        ("lenient", 4, "num_reviews", "INT64", ""),
+        ("lenient", 5, "url", "STRING", "NULLABLE"),
     ],
     "job_settings": [
         ("odd/one", "odd", "odd reader", "no dataset", 1_000_000_000.9),
+        ("odd/widest", "odd", "odd reader", "a.wide", 1_000_000_000.9),
         ("odd/two", "odd", "projects/p/subscriptions/odd reader", "a.b", 1.0),
         ("odd/three", "тема", "projects/p/subscriptions/wanted twice", "A.b", None),
         ("odd/four", "007", "wanted twice", "a.b", 60.0),

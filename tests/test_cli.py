@@ -1,8 +1,11 @@
 """The command line, from publishing a folder to a compacted table."""
 
 from reviewtide.cli import main
+from reviewtide.jobs.loading import STATS_FIELDS
+from reviewtide.operators.declarations import declared_schema
 from reviewtide.schemas import JOB_STATS, STATS
 from reviewtide.sources.tables import by_day
+from reviewtide.streaming.statistics import rejected_statistics
 from tests.rows import at, messages_frame, review, rows_of
 
 
@@ -24,6 +27,28 @@ def test_publish_run_and_compact(spark, deployment, tmp_path):
         assert rows_of(table.read(), "url", "num_reviews", "score") == [("a", 2, 0.5)]
 
 
+def test_every_command_works_on_a_provisioned_table(spark, deployment, data_dir, tmp_path):
+    settings, subscriptions = tmp_path / "jobs.csv", tmp_path / "subscriptions.csv"
+    settings.write_text("job_id,topic,input_subscription,output_table,window_interval\nj,reviews,s,a.url_stats,60\n")
+    subscriptions.write_text("subscription_name,topic,created_at\n")
+    (tmp_path / "drop").mkdir()
+    for name, url in {"named": '"a"', "nameless": "null"}.items():
+        (tmp_path / "drop" / name).write_text(f'{{"url": {url}, "review": "positive"}}')
+    root, topic, table = ["--root", deployment.root.path], ["--topic", "reviews"], ["--table", "a.url_stats"]
+
+    main(["provision", f"{data_dir}/schema_fields.parquet", "--dataset", "a", *root], spark)
+    main(["publish", str(tmp_path / "drop"), *root, *topic], spark)
+    main(["run", "job", "--until", "drained", *root, *topic, *table], spark)
+    main(["run-configured", str(settings), str(subscriptions), "--until", "drained", *root], spark)
+    main(["fill", *root, *topic, *table], spark)
+    main(["compact", *root, *table], spark)
+
+    stored = deployment.warehouse.table("a.url_stats", declared_schema(STATS_FIELDS))
+    assert rows_of(stored.read(), "url", "num_reviews") == [("a", 1)] * 3
+    assert len(stored.live_folders()) == 1
+    assert rows_of(rejected_statistics(deployment.warehouse).read(), "violation") == [("missing:url",)] * 3
+
+
 def test_only_new_files_are_published_again(spark, deployment, tmp_path):
     (tmp_path / "drop").mkdir()
     for name in ("first", "second"):

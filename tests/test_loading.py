@@ -2,11 +2,14 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from reviewtide.jobs.loading import STATS_FIELDS, load_rows, provision_tables, route_rows
+from reviewtide.jobs.loading import STATS_FIELDS, load_rows, provision_tables, route_rows, unfit_sheets
+from reviewtide.operators import scaling
 from reviewtide.operators.declarations import Field, conform, conform_or_fail, declared_schema
 from reviewtide.sources.inputs import INPUT_SCHEMAS
 from tests.rows import frame, rows_of
@@ -69,6 +72,9 @@ def test_loading_twice_keeps_both_loads_and_all_rejects(spark, deployment):
     assert rows_of(table.read()) == [("a", 2, None, None, None)] * 2
     reasons = rows_of(rejects.read(), "source.row_id", "reason")
     assert reasons == [(2, "missing:url")] * 2 + [(3, "bad_value:num_reviews")] * 2
+    for file in Path(table.location.path).rglob("*.parquet"):
+        undeclared = pq.ParquetFile(file).read().drop_columns(table.schema.names)
+        assert all(column.null_count == len(column) for column in undeclared.columns)
 
 
 def test_provisioning_again_keeps_rows_and_reports_a_changed_sheet(spark, deployment):
@@ -84,7 +90,19 @@ def test_provisioning_again_keeps_rows_and_reports_a_changed_sheet(spark, deploy
     assert list(again.mismatched) == ["changed"]
 
 
-def test_routing_appends_to_ordinary_tables(spark, deployment):
+def test_sheets_that_do_not_fit_the_statistics_get_a_reason(spark):
+    def sheet(name, fields):
+        return [(name, row, field.name, field.type, field.mode) for row, field in enumerate(fields, 1)]
+
+    rows = [*sheet("fits", STATS_FIELDS[::-1]), *sheet("short", STATS_FIELDS[1:]), ("bare", 0, "name", "type", "mode")]
+    rows += [*sheet("wide", [*STATS_FIELDS, Field("day", "DATE")]), *sheet("twice", STATS_FIELDS * 2)]
+    problems = dict(rows_of(unfit_sheets(sheets(spark, *rows))))
+    assert problems.pop("short") == problems.pop("bare") == "lacks url string"
+    assert problems == {"wide": "adds day date", "twice": "repeated_name"}
+
+
+def test_routing_appends_to_any_number_of_ordinary_tables(spark, deployment, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_SETTINGS_ROWS", 1)
     warehouse = deployment.warehouse
     destinations = ["a.b", "demo-main:a.b", "lab:a.b", "a.", None]
     rows = frame(spark, enumerate(destinations), "row_id BIGINT, output_table STRING")

@@ -4,9 +4,10 @@ import pytest
 
 from reviewtide.jobs import maintenance
 from reviewtide.jobs.loading import rejects_table
-from reviewtide.schemas import STATS
+from reviewtide.schemas import MESSAGE, STATS
+from reviewtide.sources.inputs import INPUT_SCHEMAS
 from reviewtide.sources.tables import by_day
-from tests.rows import DAY, at, frame, past, rows_of, stats_frame
+from tests.rows import DAY, at, frame, messages_frame, past, review, rows_of, stats_frame
 
 
 @pytest.fixture
@@ -69,3 +70,14 @@ def test_retention_loses_no_row_and_is_stable(spark, deployment, table):
         maintenance.apply_retention(table, set_aside)
         assert rows_of(table.read()) == sorted([*recent, ("a", 3, 1 / 3, at(0), at(90))])
         assert rows_of(set_aside.read()) == [past("a", -1, 1.0)]
+
+
+def test_a_purge_keeps_what_is_recent_or_still_owed(spark, deployment):
+    times = {"before anyone": -1, "handled": 0, "half handled": 1, "just recent": DAY, "newest": 2 * DAY}
+    archive = deployment.warehouse.table("messages.archive", MESSAGE, by_day("publish_time"))
+    archive.append(messages_frame(spark, [review("a", published=times[name], message_id=name) for name in times]))
+    consumers = frame(spark, [("x", "reviews", at(0)), ("y", "reviews", at(1))], INPUT_SCHEMAS["subscriptions"])
+    acks = [(name, "x", at(0)) for name in times] + [("just recent", "y", at(0)), ("half handled", "unknown", at(0))]
+    for _ in range(2):
+        maintenance.purge_messages(archive, consumers, frame(spark, acks, INPUT_SCHEMAS["subscription_acks"]))
+        assert rows_of(archive.read(), "message_id") == [("half handled",), ("just recent",), ("newest",)]

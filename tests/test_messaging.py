@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from reviewtide.jobs import publishing
 from reviewtide.plans.messaging import publish_message_files
-from reviewtide.session import run_together
+from reviewtide.session import run_together, session_settings
 from reviewtide.sources import kafka
 from reviewtide.sources.broker import SubscriptionConflictError
 from reviewtide.sources.inputs import INPUT_SCHEMAS
 from reviewtide.sources.locations import Location
 from reviewtide.sources.message_files import read_message_folder
-from reviewtide.streaming.deliveries import keep_received
+from reviewtide.streaming.deliveries import Acknowledgements, keep_received
 from reviewtide.streaming.job import StreamJob
 from tests.rows import at, frame, messages_frame, review, rows_of
 
@@ -23,6 +23,9 @@ FILES = {
     "a.json": b'{\r\n "url": "a",\r "review": "positive"\r\n}\n',
     "deep/er/a b+c%20.txt": b"\xef\xbb\xbfnot json",
     "deep/k=v/empty file": b"",
+    "_b.json": b"b",
+    ".c.json": b"c",
+    "_sub/d.json": b"d",
     "deep/no text": b"\xff\xfe",
 }
 
@@ -40,11 +43,14 @@ def drop_folder(tmp_path):
 def test_a_folder_gives_one_row_per_file(spark, drop_folder):
     files = read_message_folder(Location(spark, str(drop_folder)))
     assert rows_of(files, "file_path", "file_bytes") == sorted(FILES.items())
-    assert rows_of(files.where("length(file_bytes) > 0"), "modified_at") == [(at(5),)] * 3
+    assert rows_of(files, "modified_at") == [(at(5),)] * len(FILES)
 
 
 def test_text_files_are_published_with_plain_line_ends(spark, drop_folder):
     assert rows_of(publish_message_files(spark, str(drop_folder.parent))) == [
+        (".c.json", True, "c", 1),
+        ("_b.json", True, "b", 1),
+        ("_sub/d.json", True, "d", 1),
         ("a.json", True, '{\n "url": "a",\n "review": "positive"\n}\n', 39),
         ("deep/er/a b+c%20.txt", True, "\ufeffnot json", 11),
         ("deep/k=v/empty file", True, "", 0),
@@ -52,6 +58,17 @@ def test_text_files_are_published_with_plain_line_ends(spark, drop_folder):
     ]
 
 
+def test_each_new_file_is_published_once_whatever_its_age(spark, deployment, drop_folder):
+    topic, folder = deployment.broker.topic("files"), Location(spark, str(drop_folder))
+    publishing.publish_new_files(folder, topic, deployment.root / "published")
+    (drop_folder / "copied").write_bytes(b"old")
+    os.utime(drop_folder / "copied", (0, 0))
+    for _ in range(2):
+        publishing.publish_new_files(folder, topic, deployment.root / "published")
+    paths = [message_id.partition(":")[2] for (message_id,) in rows_of(topic.read(), "message_id")]
+    assert sorted(paths) == sorted({*FILES, "copied"} - {"deep/no text"})
+
+
 def test_publishing_again_keeps_earlier_messages_under_other_ids(spark, deployment):
     records = [(1, "t", "a", None, at(0)), (2, "", "b", None, at(0)), (3, None, "c", None, at(0))]
     outbox = frame(spark, records, INPUT_SCHEMAS["review_outbox"])
@@ -89,21 +106,27 @@ def test_consumers_resume_independently_and_skip_what_they_acknowledged(spark, d
 
     def consume(name):
         job = StreamJob(deployment, name, "reviews")
-        received = keep_received(job, "messages.received", broker.acknowledged(name))
+        received = keep_received(job, "messages.received", acknowledged)
         job.catch_up()
         return [row[0] for row in rows_of(received.read().where(F.col("subscription_name") == name), "message_id")]
 
-    broker.acknowledge(frame(spark, [("1", "slow", at(0))], INPUT_SCHEMAS["subscription_acks"]))
     broker.publish(messages_frame(spark, [review("a", message_id="1"), review("a", message_id="2")]))
+    acks = frame(spark, [("1", "slow", at(0))], INPUT_SCHEMAS["subscription_acks"])
+    acknowledged = Acknowledgements(acks, broker.read(), broker.root)
     assert consume("quick") == ["1", "2"]
     broker.publish(messages_frame(spark, [review("a", message_id="3"), review("a", topic="other")]))
     assert consume("quick") == ["1", "2", "3"]
     assert consume("slow") == ["2", "3"]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = acknowledged.unhandled(broker.read(), "slow")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
 
 
-def test_kafka_records_carry_the_payload_both_ways(spark):
+def test_kafka_records_carry_id_and_payload_both_ways(spark):
     sent = messages_frame(spark, [review("a")])
     stamps = {"topic": F.lit("t"), "partition": F.lit(3), "offset": F.lit(41), "timestamp": F.lit(at(9))}
     received = kafka.from_records(kafka.to_records(sent).withColumns(stamps))
     assert received.dtypes == sent.dtypes
-    assert rows_of(received.drop("arrival_time")) == [("3-41", "t", sent.first().payload, at(9))]
+    assert rows_of(received.drop("arrival_time")) == [(sent.first().message_id, "t", sent.first().payload, at(9))]
+    foreign = kafka.to_records(sent).withColumns({**stamps, "key": F.lit("any url")})
+    assert kafka.from_records(foreign).first().message_id == "3-41"

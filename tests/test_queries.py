@@ -36,6 +36,17 @@ def test_live_clock_changes_only_the_dates(spark, data_dir):
         assert first.microsecond == last.microsecond == 0
 
 
+def test_live_producers_lose_no_review(spark, data_dir):
+    started = datetime.fromtimestamp(int(time.time()))
+    result = statistics.live_publish_to_stats(spark, data_dir)
+    totals = """SELECT url, count(*) AS num_reviews, avg((review IS NOT DISTINCT FROM 'positive')::INT) AS score
+                FROM review_outbox GROUP BY url"""
+    assert_matches_sql(result.select("url", "num_reviews", "score"), totals, data_dir)
+    for row in result.collect():
+        assert 1 <= row.stats_rows <= min(row.num_reviews, 2)
+        assert started <= row.first_date <= row.last_date <= datetime.now()
+
+
 def test_published_records_come_back_unchanged(spark, data_dir):
     result = messaging.publish_outbox_reviews(spark, data_dir)
     records = "SELECT outbox_id, topic, created_at AS publish_time, url, review FROM review_outbox WHERE topic <> ''"

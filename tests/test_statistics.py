@@ -10,6 +10,7 @@ from reviewtide.operators.reviews import scored_reviews
 from reviewtide.operators.statistics import window_members, window_statistics
 from reviewtide.schemas import BOUNDED_STATS, REJECTED_MESSAGE, STATS, STATS_COLUMNS
 from reviewtide.sources.tables import by_day
+from reviewtide.streaming.statistics import rejected_statistics
 from tests.rows import DAY, at, message, messages_frame, review, rows_of
 
 TWO_CLOCKS = [
@@ -60,7 +61,7 @@ def test_backfill_keeps_every_copy_of_an_invalid_message_and_loads_once_per_id(s
     broken = message("{")
     messages = messages_frame(spark, [review(None), broken, broken])
     for _ in range(2):
-        backfill.append_statistics(messages, table, quarantine, load_id="1")
+        backfill.append_statistics(messages, table, quarantine, rejected_statistics(deployment.warehouse), load_id="1")
     assert rows_of(table.read()) == [(None, 1, 1.0, at(0), at(0))]
     assert rows_of(quarantine.read()) == [(*broken, "bad_json")] * 2
 
@@ -77,7 +78,7 @@ def test_an_increment_counts_once_and_rewrites_only_its_days(spark, deployment):
     table = deployment.warehouse.table("reviews.corrected", backfill.CORRECTED_STATS, by_day("window_start"))
     first_day = [review("a"), review("b", published=-DAY, arrived=5)]
     backfill.merge_daily_arrivals(messages_frame(spark, first_day), table)
-    untouched = [folder for folder in table.live_folders() if folder.endswith("2024-02-29")]
+    untouched = [folder for folder in table.live_folders() if folder.startswith("day=2024-02-29")]
     backfill.merge_daily_arrivals(messages_frame(spark, [*first_day, review("a", "negative", 7, DAY)]), table)
     assert rows_of(table.read(), "url", "num_reviews", "score", "last_date", "revisions") == [
         ("a", 2, 0.5, at(DAY), 2),
@@ -87,9 +88,10 @@ def test_an_increment_counts_once_and_rewrites_only_its_days(spark, deployment):
 
 
 def test_a_run_with_an_invalid_message_writes_nothing_and_is_reported(spark, deployment):
-    table = deployment.warehouse.table("reviews.stats", backfill.RUN_STATS, by_day("first_date"))
+    table = deployment.warehouse.table("reviews.stats", STATS, by_day("first_date"))
     failures = deployment.warehouse.table("reviews.failures", backfill.FAILED_RUNS)
     rows = [review("lost"), message("{}", message_id="broken"), review("next day", published=DAY)]
     backfill.load_clean_runs(messages_frame(spark, [*rows, review("other topic", topic="other")]), table, failures)
     assert rows_of(table.read(), "url") == [("next day",), ("other topic",)]
+    assert spark.read.parquet(table.read().inputFiles()[0]).columns == table.schema.names
     assert rows_of(failures.read()) == [("reviews", date(2024, 3, 1), 1, "broken", "missing_url")]

@@ -2,23 +2,24 @@
 
 import os
 import shutil
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reviewtide.operators.deliveries import has_stable_publish_times
 from reviewtide.plans import live, messaging, statistics
 from reviewtide.plans.expected import expected_sql
 from reviewtide.plans.runs import stored_messages
+from reviewtide.sources import folded
 from reviewtide.sources.tables import Table
-from reviewtide.streaming import alerts, replay, windows
+from reviewtide.streaming import alerts, boards, replay, windows
 from reviewtide.streaming.job import StreamJob
 from reviewtide.streaming.options import StreamOptions
 from reviewtide.streaming.statistics import StatisticsJob
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY, at, messages_frame, review, rows_of
+from tests.rows import DAY, at, messages_frame, past, review, rows_of, stats_frame
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def one_file_per_batch(monkeypatch):
 @pytest.fixture
 def crashes(monkeypatch):
     """Makes a running job crash once, right after its first write to a table, and then start again."""
-    adopt, catch_up, crashed = Table.adopt, StreamJob.catch_up, []
+    adopt, crashed = Table.adopt, []
 
     def adopt_and_crash(table, staged, load_id=None, replaces=()):
         adopt(table, staged, load_id, replaces)
@@ -55,31 +56,41 @@ def crashes(monkeypatch):
             crashed.append(load_id)
             raise OSError("planned crash")
 
-    def catch_up_again(job):
-        try:
-            catch_up(job)
-        except StreamingQueryException as error:
-            assert "planned crash" in str(error)
-            catch_up(job)
+    def with_restart(run):
+        def run_again(job):
+            try:
+                run(job)
+            except StreamingQueryException as error:
+                assert "planned crash" in str(error)
+                run(job)
+
+        return run_again
 
     monkeypatch.setattr(Table, "adopt", adopt_and_crash)
-    monkeypatch.setattr(StreamJob, "catch_up", catch_up_again)
+    for run in ("catch_up", "drain"):
+        monkeypatch.setattr(StreamJob, run, with_restart(getattr(StreamJob, run)))
     return crashed
 
 
 @pytest.mark.parametrize(
     "query",
     [
+        live.baseline_deviation_stream,
         live.deduplicated_stats_stream,
+        live.low_score_alerts_stream,
         live.multi_resolution_stats_stream,
         live.new_urls_stream,
         live.review_sessions_stream,
+        live.sliding_stats_stream,
         live.top_urls_stream,
         live.url_totals_upsert_stream,
         live.window_revisions_stream,
         messaging.ack_deadline_stream,
         messaging.archive_raw_messages,
         messaging.quarantine_messages,
+        messaging.subscription_resume,
+        statistics.provisioned_stats_stream,
+        statistics.run_configured_jobs,
     ],
 )
 def test_many_batches_and_a_crash_give_the_same_result(spark, split_dir, one_file_per_batch, crashes, query):
@@ -87,6 +98,19 @@ def test_many_batches_and_a_crash_give_the_same_result(spark, split_dir, one_fil
     assert crashes
 
 
+@pytest.mark.parametrize(
+    "query", [live.distinct_urls_stream, live.review_manipulation_scores, statistics.live_clock_stats_stream]
+)
+def test_streams_without_sql_agree_with_a_single_batch(spark, data_dir, split_dir, request, query):
+    def figures(folder):
+        result = query(spark, folder)
+        return rows_of(result, *({"window_start", "url", "num_reviews", "score", "distinct_urls"} & {*result.columns}))
+
+    expected = figures(data_dir)
+    request.getfixturevalue("one_file_per_batch")
+    assert figures(split_dir) == expected
+
+
 def test_a_backlog_closes_windows_along_the_way_and_drops_nothing(spark, deployment, split_dir, one_file_per_batch):
     topic = stored_messages(spark, split_dir)
     job = StatisticsJob(deployment, "job", topic, "reviews.stats", options=replay.replay_options(topic))
@@ -103,7 +127,7 @@ def feed(job, *rows):
 
 @pytest.fixture
 def punctual_job(deployment):
-    return StreamJob(deployment, "job", "reviews", options=StreamOptions(0, "arrival_time", expected_bytes=0))
+    return StreamJob(deployment, "job", "reviews", options=StreamOptions(0, "arrival_time"))
 
 
 def test_an_alert_grows_across_restarts_and_midnight(punctual_job):
@@ -114,9 +138,35 @@ def test_an_alert_grows_across_restarts_and_midnight(punctual_job):
     assert runs.read().count() == 1
 
 
-def test_a_redelivery_is_recognised_after_a_restart_with_bounded_state(punctual_job):
+def test_deduplicated_rows_appear_at_once_and_an_earlier_delivery_corrects_them(punctual_job):
     table = windows.keep_deduplicated_statistics(punctual_job, "reviews.stats")
     feed(punctual_job, review("a", published=5, arrived=30, message_id="1"))
-    feed(punctual_job, review("a", published=5, arrived=6, message_id="1"), review("b", published=60))
-    assert rows_of(table.read()) == [(at(0), "a", 1, 1.0, at(6), at(6))]
-    assert has_stable_publish_times(punctual_job.subscription.read())
+    assert rows_of(table.read()) == [(at(0), "a", 1, 1.0, at(30), at(30))]
+    feed(punctual_job, review("a", "negative", published=5, arrived=6, message_id="1"))
+    feed(punctual_job, review("b", published=400 * DAY, message_id="1"))
+    assert rows_of(table.read()) == [(at(0), "a", 1, 0.0, at(6), at(6))]
+    assert punctual_job.progress.find("outputs/*/state") == []
+
+
+def test_a_small_batch_writes_few_rows_and_batches_are_folded_now_and_then(spark, punctual_job, monkeypatch):
+    monkeypatch.setattr(folded, "LOADS_PER_COMPACTION", 3)
+    history = stats_frame(spark, [past(f"u{url}", 1, 0.0) for url in range(5000)])
+    totals = boards.keep_url_totals(punctual_job, "reviews.totals", history)
+    feed(punctual_job, *(review(f"u{url}") for url in range(40)))
+    files = Path(totals.changes.location.path).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 5040
+
+    feed(punctual_job, review("u0"))
+    assert totals.changes.read().count() == 5000
+    assert rows_of(totals.read().where("url = 'u0'"), "num_reviews", "positives", "merge_action") == [(3, 2, "updated")]
+
+
+def test_slices_of_time_leave_only_the_latest_minute_open(spark, deployment):
+    messages = messages_frame(spark, [review("a", published=day * DAY) for day in range(8)])
+    job = StatisticsJob(deployment, "job", "reviews", "reviews.stats", options=replay.PART_BY_PART, on_error="skip")
+    slices = replay.time_slices(messages, 3 * spark.sparkContext.defaultParallelism * replay.BATCH_BYTES_PER_CORE)
+    written = []
+    for _ in replay.deliver_in_parts(messages, slices, job.subscription.topic):
+        job.catch_up()
+        written.append(job.table.read().count())
+    assert written == [1, 3, 5, 7]

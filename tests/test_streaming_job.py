@@ -6,23 +6,26 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from reviewtide.schemas import WINDOW_STATS
+from reviewtide.deployment import Deployment
+from reviewtide.schemas import STATS, STATS_COLUMNS, WINDOW_STATS
 from reviewtide.session import session_settings
 from reviewtide.sources.inputs import INPUT_SCHEMAS
-from reviewtide.sources.tables import Table
+from reviewtide.sources.locations import Location
+from reviewtide.sources.tables import SchemaMismatchError, Table
 from reviewtide.streaming.configured import REFUSED_JOBS, REFUSED_JOBS_TABLE, configured_jobs
 from reviewtide.streaming.job import StreamJob
-from reviewtide.streaming.options import MEGABYTE, StreamOptions, query_settings, state_partitions
+from reviewtide.streaming.options import StreamOptions, query_settings
 from reviewtide.streaming.statistics import StatisticsJob
-from tests.rows import at, frame, message, messages_frame, review, rows_of
+from tests.rows import at, frame, message, messages_frame, past, review, rows_of, stats_frame
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def new_job(deployment, lateness=0, expected_bytes=0, **arguments):
+def new_job(deployment, lateness=0, **arguments):
     """The job as a freshly started process would build it."""
-    options = StreamOptions(lateness, "arrival_time", expected_bytes=expected_bytes)
+    options = StreamOptions(lateness, "arrival_time")
     return StatisticsJob(deployment, "job", "reviews", "a.stats", options=options, schema=WINDOW_STATS, **arguments)
 
 
@@ -34,11 +37,10 @@ def written(job):
     return rows_of(job.table.read(), "window_start", "url", "num_reviews", "score")
 
 
-@pytest.mark.parametrize("expected_bytes", [0, None], ids=["heap state", "RocksDB state"])
-def test_windows_are_written_once_and_late_reviews_dropped(deployment, caplog, expected_bytes):
+def test_windows_are_written_once_and_late_reviews_dropped(deployment, caplog):
     def run_after(*rows):
         publish(deployment, *rows)
-        job = new_job(deployment, expected_bytes=expected_bytes)
+        job = new_job(deployment)
         job.catch_up()
         return job
 
@@ -87,12 +89,13 @@ def test_an_invalid_message_closes_no_window_and_is_never_late(deployment):
     assert rows_of(job.quarantine.read(), "reason") == [("bad_json",), ("missing_url",)]
 
 
-def test_a_batch_that_is_repeated_after_a_crash_adds_no_rows(deployment, monkeypatch):
+@pytest.mark.parametrize("column", ["reason", "processing_time", "num_reviews"])
+def test_a_batch_that_is_repeated_after_a_crash_adds_no_rows(deployment, monkeypatch, column):
     adopt = Table.adopt
 
     def crash_after_writing(table, staged, load_id=None, replaces=()):
         adopt(table, staged, load_id, replaces)
-        if table.has_load(load_id):
+        if table.has_load(load_id) and column in table.schema.names:
             raise OSError("lost before the checkpoint was saved")
 
     publish(deployment, review("a", published=10), review("a", published=70), message("{"))
@@ -156,13 +159,15 @@ def test_configured_jobs_share_a_table_and_refused_ones_are_reported(spark, depl
         ("minutes", "reviews", "projects/p/subscriptions/shared", "reviews.stats", None),
         ("hours", "reviews", "projects/p/subscriptions/shared", "demo-main:reviews.stats", 3600.0),
         ("crossed", "other", "projects/p/subscriptions/shared", "reviews.stats", 60.0),
+        ("nameless", "reviews", "own", "stats", 60.0),
+        ("unfit", "reviews", "own", "reviews.urls", 60.0),
     ]
+    deployment.warehouse.table("reviews.urls", "url STRING")
     publish(deployment, review("too early", published=5), review("a", published=70))
     jobs = configured_jobs(
         deployment,
         frame(spark, settings, INPUT_SCHEMAS["job_settings"]),
         frame(spark, [("shared", "reviews", at(10))], INPUT_SCHEMAS["subscriptions"]),
-        lambda topic: StreamOptions(expected_bytes=0),
     )
     for job in jobs:
         job.drain()
@@ -170,22 +175,85 @@ def test_configured_jobs_share_a_table_and_refused_ones_are_reported(spark, depl
     assert shared == [("hours", at(0), "a"), ("minutes", at(60), "a")]
     assert "Job crossed is refused: subscription_of_other_topic" in caplog.text
     refused = deployment.warehouse.table(REFUSED_JOBS_TABLE, REFUSED_JOBS)
-    assert rows_of(refused.read()) == [("crossed", "subscription_of_other_topic")]
+    problems = {"crossed": "subscription_of_other_topic", "nameless": "bad_output_table", "unfit": "unfit_table"}
+    assert dict(rows_of(refused.read())) == problems
 
 
 def test_a_job_leaves_the_session_settings_as_they_were(spark, deployment):
     before = spark.conf.getAll
-    new_job(deployment, expected_bytes=10**9).drain()
+    new_job(deployment).drain()
     assert spark.conf.getAll == before
 
 
-def test_large_state_goes_to_rocksdb_unless_the_session_says_otherwise(spark, deployment):
-    large = StreamOptions(expected_bytes=10**12)
-    assert "RocksDB" in query_settings(large, deployment.root)[PROVIDER]
+def test_state_goes_to_rocksdb_unless_the_session_says_otherwise(spark, deployment):
+    assert "RocksDB" in query_settings(StreamOptions(), deployment.root)[PROVIDER]
     with session_settings(spark, {PROVIDER: "com.example.OwnProvider"}):
-        assert PROVIDER not in query_settings(large, deployment.root)
-
-
-@pytest.mark.parametrize(("megabytes", "partitions"), [(0, 1), (3, 3), (100, 8), (3200, 100), (10**8, 200)])
-def test_state_partitions_grow_with_the_input(megabytes, partitions):
-    assert state_partitions(megabytes * MEGABYTE, cores=8, configured=200) == partitions
+        assert PROVIDER not in query_settings(StreamOptions(), deployment.root)
+
+
+def test_a_publish_slower_than_window_and_lateness_counts_and_heartbeats_then_cease(spark, deployment):
+    job = new_job(deployment, lateness=1, window_seconds=1)
+    unstamped = messages_frame(spark, [review("slow")] * 100).select("message_id", "payload")
+    with job.live(heartbeat_seconds=0.1) as wait_for:
+
+        def let_pass(seconds):
+            later = time.time() + seconds
+            wait_for(lambda: job.closed_until >= later)
+
+        with job.subscription.topic.publishing(unstamped):
+            let_pass(1)
+        let_pass(1)
+        assert rows_of(job.table.read(), "url", "num_reviews") == [("slow", 100)]
+        let_pass(2)
+        heartbeats = job.progress.find("heartbeats/*")
+        let_pass(1)
+        assert job.progress.find("heartbeats/*") == heartbeats
+
+
+@pytest.mark.parametrize("layout", ["folder", "partitioned folder", "partitioned catalog table"])
+def test_a_table_of_another_tool_keeps_its_layout_and_rows_through_a_crash(spark, tmp_path, monkeypatch, layout):
+    deployment = Deployment(spark, str(tmp_path), catalog_prefix="theirs" if "catalog" in layout else None)
+    folder = deployment.warehouse.location("a.stats").path
+
+    def import_row(url):
+        rows = stats_frame(spark, [past(url, 1, 1.0)]).select(*reversed(STATS_COLUMNS), F.lit("imported").alias("note"))
+        writer = rows.write.mode("append").partitionBy(["note"] if "partitioned" in layout else [])
+        if "catalog" in layout:
+            spark.sql("CREATE DATABASE IF NOT EXISTS theirs_a")
+            writer.saveAsTable("theirs_a.stats")
+        else:
+            writer.parquet(folder)
+
+    move_to = Location.move_to
+
+    def crash_after_one_file(source, target):
+        move_to(source, target)
+        if target.path.endswith(".parquet"):
+            raise OSError("lost midway")
+
+    import_row("old")
+    publish(deployment, *(review(url) for url in "abcd"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost midway"):
+        patch.setattr(Location, "move_to", crash_after_one_file)
+        new_job(deployment).drain()
+    import_row("meanwhile")
+    new_job(deployment).drain()
+
+    theirs = spark.table("theirs_a.stats") if "catalog" in layout else spark.read.parquet(folder)
+    assert theirs.columns == [*reversed(STATS_COLUMNS), "note"]
+    imported = [("meanwhile", "imported"), ("old", "imported")]
+    assert rows_of(theirs, "url", "note") == [(url, None) for url in "abcd"] + imported
+
+
+@pytest.mark.parametrize(
+    ("schema", "fault"),
+    [
+        (STATS.replace("score", "mean"), "has no column score"),
+        (STATS.replace("BIGINT", "INT"), "holds num_reviews as int"),
+        (f"{STATS}, owner STRING NOT NULL", "requires owner"),
+    ],
+)
+def test_a_table_that_cannot_take_the_statistics_is_refused(deployment, schema, fault):
+    deployment.warehouse.table("a.stats", schema)
+    with pytest.raises(SchemaMismatchError, match=fault):
+        new_job(deployment)

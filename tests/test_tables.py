@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.deployment import Deployment
 from reviewtide.schemas import STATS, WINDOW_STATS
-from reviewtide.sources.locations import folder_name, folder_name_column
+from reviewtide.sources.locations import Location, folder_name, folder_name_column
 from reviewtide.sources.tables import SchemaMismatchError, by_day, by_hash
 from reviewtide.sources.warehouse import TableName
 from tests.odd_rows import NAMES
@@ -70,6 +70,34 @@ def test_the_slower_of_two_rewrites_is_refused(spark, table):
     assert table.read().count() == 1
 
 
+def test_a_load_over_several_days_appears_whole_and_a_day_is_listed_alone(spark, deployment, monkeypatch):
+    table = deployment.warehouse.table("reviews.stats", STATS, by_day("first_date"))
+    rows, move_to, find, listed = [past("a", 1, 1.0), past("b", 1, 1.0, DAY)], Location.move_to, Location.find, []
+
+    def fail_on_second_day(source, target):
+        if "2024-03-02" in target.path:
+            raise OSError("lost midway")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost midway"):
+        patch.setattr(Location, "move_to", fail_on_second_day)
+        table.append(stats_frame(spark, rows), "load")
+    assert table.live_folders() == []
+    table.append(stats_frame(spark, rows), "load")
+    assert rows_of(table.read()) == rows
+
+    monkeypatch.setattr(Location, "find", lambda folder, pattern: listed.append(pattern) or find(folder, pattern))
+    assert rows_of(table.read(table.live_folders(["2024-03-01"]))) == rows[:1]
+    assert not any("day=*" in pattern for pattern in listed)
+
+
+def test_files_of_another_tool_are_never_hidden(spark, deployment):
+    stats_frame(spark, [past("a", 1, 1.0)]).write.parquet(deployment.warehouse.location("reviews.plain").path)
+    with pytest.raises(SchemaMismatchError, match="another tool"):
+        deployment.warehouse.table("reviews.plain", STATS)
+    assert rows_of(deployment.warehouse.output("reviews.plain", STATS).read()) == [past("a", 1, 1.0)]
+
+
 def test_an_existing_table_must_match_its_declaration(deployment):
     deployment.warehouse.table("reviews.stats", STATS, by_hash("url", 4))
     for schema, buckets in ((WINDOW_STATS, 4), (STATS, 8)):
@@ -100,7 +128,7 @@ def test_folder_names_are_safe_distinct_and_the_same_in_spark(spark):
     assert not any("/" in folder_name(name) or folder_name(name)[0] in "._" for name in names)
 
 
-def test_sql_sees_the_current_rows_of_a_catalog_table(spark, tmp_path):
+def test_sql_sees_the_current_rows_of_a_catalog_table(spark, tmp_path, monkeypatch):
     def open_table(root):
         warehouse = Deployment(spark, str(tmp_path / root), catalog_prefix="listed").warehouse
         return warehouse.table("reviews.stats", STATS, by_day("first_date"))
@@ -111,10 +139,20 @@ def test_sql_sees_the_current_rows_of_a_catalog_table(spark, tmp_path):
     table = open_table("one")
     table.append(stats_frame(spark, [UNDATED, past("old", 1, 1.0), past("kept", 1, 1.0, DAY)]))
     assert urls() == [(None,), ("kept",), ("old",)]
-    table.replace_partitions(stats_frame(spark, [("undated", *UNDATED[1:]), past("new", 1, 1.0)]))
+    sql, seen = spark.sql, set()
+
+    def run_and_look(statement):
+        result = sql(statement)
+        seen.add(tuple(rows_of(spark.table("listed_reviews.stats"), "url")))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", run_and_look)
+        table.replace_partitions(stats_frame(spark, [("undated", *UNDATED[1:]), past("new", 1, 1.0)]))
+    assert seen == {((None,), ("kept",), ("old",)), (("kept",), ("new",), ("undated",))}
     assert urls() == [("kept",), ("new",), ("undated",)]
 
-    spark.sql("DROP TABLE listed_reviews.stats")
+    spark.sql("DROP VIEW listed_reviews.stats")
     open_table("one")
     assert urls() == [("kept",), ("new",), ("undated",)]
     with pytest.raises(ValueError, match="another table"):
