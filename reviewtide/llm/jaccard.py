@@ -14,23 +14,23 @@ Letters A to Z are lower-cased. A text with fewer words than a shingle has one s
 and one without words has none and links with nothing. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.arrays import GOLDEN, bounds_of, from_lists, group_of, group_sets, group_sums, mix, ranges, to_lists
 from reviewtide.llm.divide_skip import InvertedIndex, at_least
 from reviewtide.llm.frequencies import SHARD_BYTES, DistinctTexts, Frequency, text_digest
-from reviewtide.llm.runtime import Workspace, bounded_groups, shuffle_partitions, spread, unwrap, whole_row, workspace
+from reviewtide.llm.runtime import Workspace, spread, unwrap, whole_row, workspace
 from reviewtide.llm.texts import Texts
 from reviewtide.operators.graph import connected_components
+from reviewtide.operators.ranking import with_running_total
 from reviewtide.operators.scaling import materialize
 
 SHINGLE_WORDS = 5
@@ -130,25 +130,24 @@ class _Join:
         ``is_scout``.
         """
 
-        def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = bounded_groups(batches, lambda batch: batch["weight"].to_numpy(), self.shard_tokens)
-            for shard, rows in enumerate(shards, TaskContext.get().partitionId() << 32):
-                groups = self._connect(rows) if connect else np.arange(len(rows))
-                by_fit = np.argsort(-rows["prefix"].to_numpy() / rows["size"].to_numpy(), kind="stable")
-                _, best, counts = np.unique(groups[by_fit], return_index=True, return_counts=True)
-                is_scout = np.isin(np.arange(len(rows)), by_fit[best[counts > 1]])
-                added = {"shard": np.full(len(rows), shard), "label": rows["node"].take(groups), "is_scout": is_scout}
-                yield from pa.table(dict(zip(rows.column_names, rows.columns)) | added).to_batches()
+        def label(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("place")
+            groups = self._connect(rows) if connect else np.arange(len(rows))
+            by_fit = np.argsort(-rows["prefix"].to_numpy() / rows["size"].to_numpy(), kind="stable")
+            _, best, counts = np.unique(groups[by_fit], return_index=True, return_counts=True)
+            is_scout = pa.array(np.isin(np.arange(len(rows)), by_fit[best[counts > 1]]))
+            return rows.append_column("label", rows["node"].take(groups)).append_column("is_scout", is_scout)
 
         weight = F.greatest(F.size("tokens"), F.lit(self.shard_tokens // SETS_PER_SHARD))
+        hopeful = sets.where(F.col("prefix") > 0).drop("digest")
+        hopeful = hopeful.withColumns({"least_token": F.array_min("tokens"), "weight": weight})
         placed = (
-            sets.where(F.col("prefix") > 0)
-            .drop("digest")
-            .withColumns({"place": F.array_min("tokens"), "weight": weight})
-            .repartitionByRange(shuffle_partitions(sets.sparkSession), "place", "node")
-            .sortWithinPartitions("place", "node")
+            with_running_total(hopeful, [F.col("least_token"), F.col("node")], "weight")
+            .withColumn("shard", F.floor(F.col("running_total") / self.shard_tokens))
+            .drop("running_total", "grand_total")
         )
-        return placed.mapInArrow(each, f"{placed.schema.toDDL()}, shard BIGINT, label BINARY, is_scout BOOLEAN")
+        schema = f"{placed.schema.toNullable().toDDL()}, label BINARY, is_scout BOOLEAN"
+        return spread(placed, "shard").groupBy("shard").applyInArrow(label, schema)
 
     def visit(
         self, members: DataFrame, routes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -251,8 +250,8 @@ class _Join:
 def _bridges(members: DataFrame) -> DataFrame:
     """Routes that reunite a group too large for one shard: each part sends its scout to the group's first shard."""
     scouts = members.where("is_scout")
-    firsts = scouts.groupBy("place").agg(F.min("shard").alias("shard"))
-    return scouts.select("place", "node", "weight", F.col("shard").alias("home")).join(firsts, "place").drop("place")
+    firsts = scouts.groupBy("least_token").agg(F.min("shard").alias("shard"))
+    return scouts.select("least_token", "node", "weight", F.col("shard").alias("home")).join(firsts, "least_token")
 
 
 def _routes(members: DataFrame) -> DataFrame:
@@ -264,20 +263,20 @@ def _routes(members: DataFrame) -> DataFrame:
     holders = members.select("node", "weight", "shard", "lead", F.xxhash64("label").alias("label"), rarest)
     holders = holders.withColumn("leads", F.col("position") < F.col("lead"))
     places = holders.groupBy("token", "shard", "label").agg(F.count("*").alias("sets"), F.max("leads").alias("is_led"))
-    contested = (
-        places.groupBy("token")
-        .agg(F.max_by("label", "sets").alias("resident"), (F.min("label") < F.max("label")).alias("is_contested"))
-        .where("is_contested")
+    contested = places.groupBy("token").agg(
+        (F.min("label") < F.max("label")).alias("is_contested"),
+        F.max(F.struct("sets", "label"))["label"].alias("resident"),
+        F.sort_array(F.collect_set("shard")).alias("shards"),
+        F.sort_array(F.collect_set(F.when(F.col("is_led"), F.col("shard")))).alias("led_shards"),
     )
-    # Ties for the most frequent label fall either way, so they are settled once.
-    contested = materialize(contested.select("token", "resident"))
-    targets = places.join(contested, "token").groupBy("token", "shard").agg(F.max("is_led").alias("is_led"))
-    travellers = holders.join(contested, "token").where(F.col("label") != F.col("resident"))
+    shards = F.when(F.col("leads"), F.col("shards")).otherwise(F.col("led_shards"))
+    # A set's tokens mostly lie in the same shards, so equal lists are folded before they become rows.
     return (
-        travellers.withColumnRenamed("shard", "home")
-        .join(targets, "token")
-        .where(F.col("leads") | F.col("is_led"))
-        .select("node", "weight", "home", "shard")
+        holders.join(materialize(contested.where("is_contested")), "token")
+        .where(F.col("label") != F.col("resident"))
+        .select("node", "weight", F.col("shard").alias("home"), shards.alias("shard"))
+        .distinct()
+        .withColumn("shard", F.explode("shard"))
         .distinct()
     )
 
