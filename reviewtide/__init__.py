@@ -1,3 +1,3 @@
 """Windowed statistics over streams of JSON review messages, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -94,12 +94,6 @@ def valid_reviews(messages: DataFrame, on_error: OnError = "skip") -> DataFrame:
     return parse_reviews(messages).where(keep).drop("reason")
 
 
-def invalid_messages(messages: DataFrame) -> DataFrame:
-    """The invalid messages, unchanged, with their ``reason``."""
-    doubtful = messages.where(~F.col("payload").cast("string").rlike(_PLAIN_REVIEW))
-    return parse_reviews(doubtful).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
-
-
 def with_score(reviews: DataFrame, label: str = "review", matching: str = POSITIVE) -> DataFrame:
     """Add ``score``: 1.0 where the ``label`` column is exactly ``matching``, otherwise 0.0."""
     return reviews.withColumn("score", label_score(F.col(label), matching))

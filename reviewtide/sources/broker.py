@@ -161,10 +161,8 @@ def _complete(messages: DataFrame) -> DataFrame:
 
     Times that the producer leaves out altogether are stored as nulls, for :func:`_stamped` to fill in.
     """
-    unstamped = [name for name in ("publish_time", "arrival_time") if name not in messages.columns]
-    return messages.select(
-        *(F.lit(None).cast("timestamp").alias(name) if name in unstamped else required(name) for name in MESSAGE_COLUMNS)
-    )
+    unstamped, no_time = {"publish_time", "arrival_time"} - set(messages.columns), F.lit(None).cast("timestamp")
+    return messages.select(*(no_time.alias(name) if name in unstamped else required(name) for name in MESSAGE_COLUMNS))
 
 
 def _stamped(stored: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewtide.operators.scaling import materialize, shuffle_partitions
 from reviewtide.sources.locations import Location
@@ -26,7 +27,7 @@ def read_message_folder(folder: Location) -> DataFrame:
 
 
 def list_files(folder: Location) -> DataFrame:
-    """The relative ``file_path`` and the ``modified_at`` of every file. The folders of each depth are listed at once."""
+    """The relative ``file_path`` and the ``modified_at`` of every file. Folders of one depth are listed at once."""
     uri, tasks = _arrow_uri(folder), shuffle_partitions(folder.spark)
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +43,7 @@ def list_files(folder: Location) -> DataFrame:
 
     parents, files = folder.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("parent")), None
     while True:
-        level = materialize(parents.mapInArrow(list_folders, "file_path STRING, modified_at TIMESTAMP, is_folder BOOLEAN"))
+        level = materialize(parents.mapInArrow(list_folders, from_arrow_schema(_ENTRIES)))
         files = level if files is None else files.union(level)
         if level.where("is_folder").isEmpty():
             return files.where(~F.col("is_folder")).drop("is_folder")

@@ -64,6 +64,7 @@ class StreamJob:
         self.batch_bytes = per_core and per_core * self.spark.sparkContext.defaultParallelism
         # While the job runs live, every window that ends by this epoch second has been written.
         self.closed_until = -math.inf
+        self._heartbeats = self.progress / "heartbeats"
         self._relay: DataStreamWriter | None = None
         self._writers: list[DataStreamWriter] = []
         self._last_window_ends: list[Column] = []
@@ -104,10 +105,11 @@ class StreamJob:
         event time runs ahead of real time by many thousand years, in whole steps.
         """
         step = step_seconds or open_seconds
-        self._open_seconds, self._step_seconds = max(self._open_seconds, open_seconds), math.gcd(self._step_seconds, step)
+        self._open_seconds = max(self._open_seconds, open_seconds)
+        self._step_seconds = math.gcd(self._step_seconds, step)
         self._last_window_ends.append(F.unix_seconds(F.max(time_column)) + open_seconds)
         delay = FOREVER_SECONDS if self.options.lateness_seconds is None else self.options.lateness_seconds
-        heartbeats = self.spark.readStream.text((self.progress / "heartbeats").make_folder().path).select(
+        heartbeats = self.spark.readStream.text(self._heartbeats.make_folder().path).select(
             F.timestamp_seconds(F.col("value").cast("bigint") + (delay + _lead(step))).alias(EVENT_TIME),
             F.lit(True).alias("_heartbeat"),
         )
@@ -186,11 +188,13 @@ class StreamJob:
 
     def drain(self) -> None:
         """Process the messages of a finished topic, close all their windows and stop."""
-        with self.running() as wait_until_idle:
+        # Each batch writes what the one before it closed, so only the last needs an empty batch after it.
+        with self._started(empty_batches=False, processingTime="0 seconds") as run:
             end = self.end_of_input()
-            wait_until_idle()
-            self.close_windows(end)
-            wait_until_idle()
+            run.wait_until_idle()
+            for _ in range(0 if end is None else 2):
+                self._heartbeats.write_json_once(f"{uuid.uuid4().hex}.json", end)
+                run.wait_until_idle()
 
     def catch_up_and_close(self, epoch_seconds: int | None) -> None:
         """Process the messages that are there now, close the windows that end by a given time and stop."""
@@ -250,7 +254,7 @@ class StreamJob:
     def close_windows(self, epoch_seconds: int | None) -> None:
         """Send a heartbeat: windows that end by this time close with the job's next batch."""
         if epoch_seconds is not None and self._last_window_ends:
-            (self.progress / "heartbeats").write_json_once(f"{epoch_seconds}.json", epoch_seconds)
+            self._heartbeats.write_json_once(f"{epoch_seconds}.json", epoch_seconds)
 
     def overdue_time(self) -> int:
         """The epoch second before which any message that has not come by now is late."""
@@ -276,17 +280,19 @@ class StreamJob:
         return writer.option("checkpointLocation", checkpoint.path).foreachBatch(handle)
 
     @contextmanager
-    def _started(self, **trigger: object) -> Iterator[Run]:
+    def _started(self, empty_batches: bool = True, **trigger: object) -> Iterator[Run]:
         """Start all queries. The outputs behind a relay start before it, and go on when it has finished."""
         following = {"processingTime": trigger.get("processingTime", "0 seconds")} if self._relay else trigger
         writers = [writer.trigger(**following) for writer in self._writers]
         if self._relay:
             writers.append(self._relay.trigger(**trigger))
+        settings = query_settings(self.options, self.progress)
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(empty_batches).lower()
         self._run = run = Run()
         with ExitStack() as stack:
             stack.callback(run.review)
             # A query copies the session's settings as it starts, so they are changed only that long.
-            with _STARTING, session_settings(self.spark, query_settings(self.options, self.progress)):
+            with _STARTING, session_settings(self.spark, settings):
                 for writer in writers:
                     run.queries = [writer.start(), *run.queries]
                     stack.callback(run.queries[0].stop)
