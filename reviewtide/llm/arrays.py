@@ -77,7 +77,7 @@ def row_values(rows: np.ndarray, dtype: str) -> np.ndarray:
 
 def pack_rows(rows: np.ndarray) -> bytes:
     """Compress a byte matrix column by column, where sorted or small numbers take next to no room."""
-    return zstandard.compress(rows.T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(rows.T).tobytes(), 1)
 
 
 def unpack_rows(packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

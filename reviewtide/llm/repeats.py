@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.llm.arrays import ranges
+from reviewtide.llm.arrays import GOLDEN, mix, ranges
 from reviewtide.llm.frequencies import SHARD_BYTES, DistinctTexts, Frequency, text_digest
-from reviewtide.llm.runtime import text_or_empty, unwrap, whole_row, workspace
+from reviewtide.llm.runtime import unwrap, whole_row, workspace
 from reviewtide.llm.suffix_array import BLOCK_BYTES, repeated_ranges
 from reviewtide.llm.texts import Texts
 from reviewtide.operators.scaling import materialize
@@ -155,4 +155,9 @@ class _Screen:
         starts = np.flatnonzero((scrambled[: len(lowest)] == lowest) | (scrambled[self.reach :] == lowest))
         width = self.length - self.reach + 1
         starts = starts[starts + width <= np.repeat(texts.bounds[1:], np.diff(np.searchsorted(starts, texts.bounds)))]
-        return starts, texts.hashes(starts, starts + width)
+        # All anchors are equally long, so a few overlapping reads hash them faster than ``Texts.hashes`` would.
+        step = 8 if width >= 8 else 4
+        grams, hashes = texts.grams(step), np.zeros(len(starts), np.uint64)
+        for offset in (*range(0, width - step, step), width - step):
+            hashes = (hashes ^ hashes >> 29) * GOLDEN + grams[offset:][starts]
+        return starts, mix(hashes)

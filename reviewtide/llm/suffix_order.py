@@ -40,7 +40,7 @@ class Order(ABC):
 
     @abstractmethod
     def _keys(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each record's byte string under each shift, and its gap. Further bytes after a record are ignored."""
+        """Each record's sort key under each shift, and its gap. Further bytes after a record are ignored."""
 
     def group(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort the records. Returns each one's rank among the distinct prefixes, and one record number per rank."""
@@ -48,8 +48,11 @@ class Order(ABC):
         order = _sorted(keys[0], np.flatnonzero(gaps))
         if len(order) < len(records):
             rest, sample_gaps = _sorted(keys[1], np.flatnonzero(gaps == 0)), gaps[order]
-            below = (np.searchsorted(keys[shift][order[sample_gaps != shift]], keys[shift][rest]) for shift in (1, 2))
-            order = np.insert(order, sum(below), rest)
+            below = sum(
+                np.searchsorted(keys[shift].take(order[sample_gaps != shift]), keys[shift].take(rest))
+                for shift in (1, 2)
+            )
+            order = np.insert(order, below, rest)
         gaps = gaps[order]
         shifted = _COMMON_SHIFT.take(3 * gaps[:-1] + gaps[1:]) * np.int64(len(order))
         is_new = np.ones(len(order), bool)
@@ -122,7 +125,7 @@ class CoverOrder(Order):
         symbol, name, gaps = self.symbol_width, self.name_width, records[:, 0].copy()
         names, tail, width = 1 + 2 * symbol, 1 + 2 * symbol + 2 * name, self._tail * symbol + name
         earlier, later = _field(records, names, name), _field(records, names + name, name)
-        keys = np.empty((3, len(records), width), np.uint8)
+        keys = np.zeros((3, len(records), max(width, 8)), np.uint8)
         for shift, sample_name in enumerate([earlier, np.where(gaps == 0, earlier, later), later]):
             head, rest = shift * symbol, (self._tail - shift) * symbol
             _field(keys[shift], head, name)[:] = sample_name
@@ -130,7 +133,8 @@ class CoverOrder(Order):
                 _field(keys[shift], 0, head)[:] = _field(records, 1, head)
             if rest:
                 _field(keys[shift], head + name, rest)[:] = _field(records, tail + head, rest)
-        return keys.view(f"S{width}")[:, :, 0], gaps
+        # Integers compare much faster than strings.
+        return (keys.view(">u8").astype(np.uint64) if width <= 8 else keys.view(f"S{width}"))[:, :, 0], gaps
 
 
 def _thirds(length: int) -> int:
@@ -150,14 +154,16 @@ def _windows(symbols: np.ndarray, positions: np.ndarray, count: int) -> np.ndarr
 
 
 def _sorted(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The ``chosen`` row numbers in the order of their byte strings.
+    """The ``chosen`` row numbers in the order of their keys.
 
-    This is a radix sort from the last bytes on. Each pass packs some bytes and a row number into one
+    Strings get a radix sort from the last bytes on. Each pass packs some bytes and a row number into one
     integer, because NumPy sorts integers many times faster than it orders strings.
     """
+    if keys.dtype == np.uint64:
+        return chosen[np.argsort(keys[chosen])]
     width, index_bytes = keys.itemsize, len(chosen).bit_length() // 8 + 1
     step, index_mask = 8 - index_bytes, np.uint64((1 << 8 * index_bytes) - 1)
-    flat = np.concatenate([keys[chosen].view(np.uint8), np.zeros(width + 8, np.uint8)])
+    flat = np.concatenate([keys.take(chosen).view(np.uint8), np.zeros(width + 8, np.uint8)])
     order, numbers = np.arange(len(chosen)), np.arange(len(chosen), dtype=np.uint64)
     for start in reversed(range(0, width, step)):
         packed = (np.ndarray(len(chosen), ">u8", flat, start, (width,)) & ~index_mask)[order] | numbers
