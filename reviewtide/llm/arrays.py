@@ -1,5 +1,7 @@
 """NumPy helpers for ragged data: one flat array, cut into groups by an array of ``bounds``."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -29,6 +31,13 @@ def group_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def runs_of(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def ranges(starts, sizes: np.ndarray) -> np.ndarray:
     """``arange(start, start + size)`` for every start and size, end to end."""
     bounds = bounds_of(sizes)
@@ -80,11 +89,10 @@ def pack_rows(rows: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(rows.T).tobytes(), 1)
 
 
-def unpack_rows(packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a column of packed matrices, and the bounds of each matrix among them."""
-    parts = [np.frombuffer(zstandard.decompress(part.as_py()), np.uint8).reshape(width, -1) for part in packed]
-    rows = np.ascontiguousarray(np.hstack([np.empty((width, 0), np.uint8), *parts]).T)
-    return rows, bounds_of([part.shape[1] for part in parts])
+def unpack_rows(packed: Iterable[bytes], width: int) -> np.ndarray:
+    """The rows of some packed matrices, one below the other."""
+    parts = (np.frombuffer(zstandard.decompress(part), np.uint8).reshape(width, -1) for part in packed)
+    return np.ascontiguousarray(np.hstack([np.empty((width, 0), np.uint8), *parts]).T)
 
 
 class HashTable:

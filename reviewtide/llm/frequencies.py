@@ -1,8 +1,8 @@
 """Telling every text in how many different texts each of its hashed features occurs.
 
-Features are far too many for one row each. Texts are dealt into shards; each shard sends one
-compressed array of its distinct hashes to each hash bucket, and the bucket sends back those that
-occur more than once in the corpus. However common a feature is, a shard mentions it once.
+Features are far too many for one row each. Texts are dealt into shards; each shard posts its
+distinct hashes to their hash buckets, and a bucket sends back those that occur more than once in
+the corpus. However common a feature is, a shard mentions it once.
 
 Only the bucket and 32 bits of a hash travel. A count can therefore be too high, but never too low,
 and every text is told the same count for the same feature.
@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.llm.arrays import HashTable, byte_rows, group_sets, mix, pack_rows, row_values, unpack_rows
+from reviewtide.llm.arrays import HashTable, byte_rows, group_sets, mix, row_values
+from reviewtide.llm.post import PARCELS, Mail, Post
 from reviewtide.llm.runtime import spread, text_or_empty
 from reviewtide.llm.texts import Texts
 from reviewtide.operators.scaling import hot_keys, materialize, salted_join
 
 SHARD_BYTES = 6 << 20
-_MESSAGES = "receiver BIGINT, sender BIGINT, counts BINARY"
+# A parcel carries the features of at least about this much text.
+PARCEL_TEXT_BYTES = 4096
 
 Features = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 Frequency = Callable[[np.ndarray], np.ndarray]
@@ -39,7 +41,8 @@ class DistinctTexts:
         docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         self.members = materialize(docs.select("doc_id", text_digest(), F.octet_length("text").alias("n_bytes")))
         self._texts = docs.groupBy("text").agg(F.min("doc_id").alias("first_id")).select("*", text_digest())
-        self._shards = math.ceil((self.members.agg(F.sum(F.col("n_bytes") + 1)).first()[0] or 1) / shard_bytes)
+        shards = math.ceil((self.members.agg(F.sum(F.col("n_bytes") + 1)).first()[0] or 1) / shard_bytes)
+        self._post = Post(shards, max(4, shard_bytes // PARCEL_TEXT_BYTES), width=8)
 
     def map_with_frequencies(
         self, features: Features, finish: Callable[[pa.Table, Texts, Frequency], pa.Table], schema: str
@@ -49,12 +52,19 @@ class DistinctTexts:
         ``features`` gives the hashes of a batch and their bounds by text. ``frequency`` maps such hashes to
         the number of texts that have them, or to zero where only one does.
         """
-        buckets = self._shards
+        post, buckets = self._post, self._post.parties
 
         def ask(shard: pa.Table) -> pa.Table:
             hashes = [group_sets(*features(texts))[0] for _, texts in Texts.of(shard["text"]).batches()]
             keys, counts = np.unique(_keys(np.concatenate(hashes), buckets), return_counts=True)
-            return _messages(shard["shard"][0].as_py(), (keys >> 32).view(np.int64), keys, counts)
+            return post.send(_mail(shard["shard"][0].as_py(), (keys >> 32).view(np.int64), keys, counts))
+
+        def answer(requests: pa.Table) -> pa.Table:
+            senders, keys, counts = _entries(requests)
+            _, same = np.unique(keys, return_inverse=True)
+            totals = np.minimum(np.bincount(same, counts), np.iinfo(np.uint32).max)[same]
+            shared = totals > 1
+            return post.send(_mail(requests["stop"][0].as_py(), senders[shared], keys[shared], totals[shared]))
 
         def receive(shard: pa.Table, replies: pa.Table) -> pa.Table:
             senders, keys, counts = _entries(replies)
@@ -66,8 +76,9 @@ class DistinctTexts:
 
         texts = self._texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(buckets)))
         shards = spread(texts, "shard").groupBy("shard")
-        replies = shards.applyInArrow(ask, _MESSAGES).groupBy("receiver").applyInArrow(_answer, _MESSAGES)
-        return shards.cogroup(replies.groupBy("receiver")).applyInArrow(receive, schema)
+        requests = post.deliver(shards.applyInArrow(ask, PARCELS))
+        replies = post.deliver(requests.groupBy("stop").applyInArrow(answer, PARCELS))
+        return shards.cogroup(replies.groupBy("stop")).applyInArrow(receive, schema)
 
     def join_back(self, rows: DataFrame, results: DataFrame) -> DataFrame:
         """Give each of ``rows`` the result for its ``digest``. A flood of copies is spread over all tasks."""
@@ -79,24 +90,11 @@ def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(buckets)) & np.uint64(0xFFFFFFFF << 32) | hashes & np.uint64(0xFFFFFFFF)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    senders, keys, counts = _entries(requests)
-    _, same = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(same, counts), np.iinfo(np.uint32).max)[same]
-    shared = totals > 1
-    return _messages(requests["receiver"][0].as_py(), senders[shared], keys[shared], totals[shared])
-
-
-def _messages(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each run of entries that go to the same receiver."""
-    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    entries = np.hstack([byte_rows(keys, "u4"), byte_rows(counts, "u4")])
-    packed = pa.array([pack_rows(part) for part in np.split(entries, starts)[1:]], pa.binary())
-    return pa.table({"receiver": receivers[starts], "sender": np.full(len(starts), sender), "counts": packed})
+def _mail(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Mail:
+    return Mail.to(receivers, np.hstack([byte_rows(keys, "u4"), byte_rows(counts, "u4")]), sender)
 
 
-def _entries(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sender, key and count of everything in some messages."""
-    entries, bounds = unpack_rows(messages["counts"], 8)
-    senders = np.repeat(messages["sender"].to_numpy(), np.diff(bounds))
-    return senders, row_values(entries[:, :4], "u4"), row_values(entries[:, 4:], "u4")
+def _entries(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sender, key and count of everything in some parcels."""
+    senders, _, sizes, records = Mail.open(parcels, width=8)
+    return np.repeat(senders, sizes), row_values(records[:, :4], "u4"), row_values(records[:, 4:], "u4")

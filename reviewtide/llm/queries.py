@@ -31,8 +31,12 @@ QUERY_EVERY = 20
 
 REPEATED_BYTES_SQL = """
 WITH docs AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM documents),
-bytes AS (SELECT doc_id, unnest(range(len(digits) // 2)) AS place, digits FROM docs),
-windows AS (SELECT doc_id, place, substr(digits, 2 * place + 1, 100) AS content FROM bytes),
+tiles AS MATERIALIZED (
+    SELECT doc_id, tile, substr(digits, 2 * tile + 1, 2 * (200 + 49)) AS digits
+    FROM (SELECT *, unnest(range(0, len(digits) // 2, 200)) AS tile FROM docs)),
+windows AS (
+    SELECT doc_id, tile + step AS place, substr(digits, 2 * step + 1, 100) AS content
+    FROM (SELECT *, unnest(range(least(len(digits) // 2, 200))) AS step FROM tiles)),
 starts AS (
     SELECT *, len(content) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats FROM windows),
 covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM starts),

@@ -18,7 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.operators.scaling import fits_broadcast, hot_keys, materialize, salted_join
+from reviewtide.operators.scaling import fits_broadcast, hot_keys, materialize, salted_join, shuffle_partitions
 from reviewtide.session import session_settings, shared_folder
 
 Summary = TypeVar("Summary")
@@ -146,10 +146,6 @@ def bounded_groups(
         yield pa.Table.from_batches(held)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is heavy for its bytes, which adaptive execution would merge."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -23,16 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.arrays import byte_rows, pack_rows, ranges, row_values, unpack_rows
-from reviewtide.llm.runtime import Workspace, bounded_groups, freeze, shuffle_partitions, spread, thaw
+from reviewtide.llm.post import PARCELS, Mail, Post
+from reviewtide.llm.runtime import Workspace, bounded_groups, freeze, spread, thaw
 from reviewtide.llm.suffix_order import CoverOrder, DirectOrder, Order, sample_needed_by, sampled_triples
 from reviewtide.llm.texts import Texts
+from reviewtide.operators.scaling import shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
 SAMPLES_PER_RANGE = 64
 MAX_SAMPLES = 1 << 22
+# A parcel carries the suffixes of at least about this much text.
+PARCEL_TEXT_BYTES = 1024
 _ID_BYTES = 8
-_PARTS = "block BIGINT, part BIGINT, content BINARY"
-_STATE = -1
 
 
 def repeated_ranges(passages: DataFrame, length: int, space: Workspace, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -52,7 +54,7 @@ def repeated_ranges(passages: DataFrame, length: int, space: Workspace, block_by
 
         return ordered.mapInArrow(each, schema)
 
-    blocks = _Sorter(space, block_bytes // 2).sort(_Blocks(visit, width=1), length, by_document=True)
+    blocks = _Sorter(space, block_bytes).sort(_Blocks(visit, width=1), length, by_document=True)
     return blocks.visit(lambda block: block.repeats(length), "digest BINARY, start BIGINT, end BIGINT")
 
 
@@ -100,9 +102,9 @@ class _Block:
         run = records.take(distinct, axis=0)
         return np.hstack([run, _smallest(self._first_ids(), ranks)]) if by_document else run
 
-    def receive(self, replies: pa.ChunkedArray, width: int) -> None:
-        ranks = row_values(unpack_rows(pa.array([self.local_ranks]), 4)[0], "u4")
-        self.answers = unpack_rows(replies, width)[0].take(ranks, axis=0)
+    def receive(self, replies: Mail) -> None:
+        ranks = row_values(unpack_rows([self.local_ranks], 4), "u4")
+        self.answers = replies.sorted_by(replies.senders).records.take(ranks, axis=0)
 
     def repeats(self, length: int) -> pa.Table:
         """One range for each run of windows that an earlier document has too."""
@@ -146,7 +148,7 @@ class _Blocks:
 @dataclass(frozen=True)
 class _Sorter:
     space: Workspace
-    range_records: int
+    block_bytes: int
 
     def sort(self, blocks: _Blocks, depth: int, by_document: bool = False) -> _Blocks:
         """Answer the deepest level's prefixes of ``depth`` symbols with their names, or their first documents."""
@@ -163,68 +165,72 @@ class _Sorter:
         return self._exchange(ranked, CoverOrder(depth, width, ranked.width), by_document)
 
     def _exchange(self, blocks: _Blocks, order: Order, by_document: bool) -> _Blocks:
-        sample_step = math.ceil(self.range_records / SAMPLES_PER_RANGE)
+        """One sample sort of the deepest level's records."""
+        asked = self._ask(blocks, order, by_document)
+        counts = dict(asked.groupBy("kind").count().collect())
+        states, runs, samples = (asked.where(F.col("kind") == kind) for kind in ("state", "run", "sample"))
 
-        def ask(block: _Block) -> pa.Table:
-            run = block.ask(order, by_document)
-            picks = np.random.default_rng(block.number).integers(len(run), size=math.ceil(len(run) / sample_step))
-            content = [freeze(block), pack_rows(run), *map(bytes, run[picks])]
-            kinds = ["state", "run", *["sample"] * len(picks)]
-            return _parts(block.number, _STATE, content).append_column("kind", pa.array(kinds))
-
-        asked = self.space.save(blocks.visit(ask, f"{_PARTS}, kind STRING"), "kind")
-        for table in blocks.tables:
-            self.space.drop(table)
-        states, runs, samples = (asked.where(F.col("kind") == kind).drop("kind") for kind in ("state", "run", "sample"))
-
-        splitters = self.space.spark.sparkContext.broadcast(_splitters(samples, order))
+        splitters = self.space.spark.sparkContext.broadcast(_splitters(samples, counts.get("sample", 0), order))
         last_range, record_width = splitters.value.shape
-        answer_width = _ID_BYTES if by_document else 4 + math.ceil(last_range.bit_length() / 8)
+        out = Post(counts.get("run", 0), max(4, self.block_bytes // PARCEL_TEXT_BYTES), record_width)
+        back = replace(out, width=_ID_BYTES if by_document else 4 + math.ceil(last_range.bit_length() / 8))
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-                run, _ = unpack_rows(row["content"], record_width)
-                cuts = np.concatenate([[0], order.count_below(run, splitters.value), [len(run)]])
-                filled = np.flatnonzero(np.diff(cuts))
-                content = [pack_rows(run[cuts[part] : cuts[part + 1]]) for part in filled]
-                yield from _parts(row["block"][0].as_py(), filled, content).to_batches()
-
-        def merge(requests: pa.Table) -> pa.Table:
-            records, bounds = unpack_rows(requests["content"], record_width)
-            ranks, part = order.group(records)[0], requests["part"][0].as_py()
+            for block, packed in (row for batch in batches for row in zip(batch["stop"], batch["content"])):
+                run = unpack_rows([packed.as_py()], out.width)
+                yield from out.send(Mail.to(order.ranges_of(run, splitters.value), run, block.as_py())).to_batches()
+
+        def merge(parcels: pa.Table) -> pa.Table:
+            requests = Mail.open(parcels, out.width)
+            ranks, _ = order.group(requests.records)
             if by_document:
-                answers = _smallest(row_values(records[:, -_ID_BYTES:], "i8"), ranks).take(ranks, axis=0)
+                answers = _smallest(row_values(requests.records[:, -_ID_BYTES:], "i8"), ranks).take(ranks, axis=0)
             else:
                 # The range's number, then the rank within it: in order without a sum over all ranges.
-                answers = byte_rows(ranks + np.uint64(part << 32), ">u8")[:, -answer_width:]
-            content = [pack_rows(answer) for answer in np.split(answers, bounds[1:-1])]
-            return _parts(requests["block"].to_numpy(), part, content)
+                answers = byte_rows(ranks + (requests.receivers[0] << 32), ">u8")[:, -back.width :]
+            return back.send(requests.reply(answers))
 
-        requests = spread(runs.mapInArrow(deal, _PARTS), "part")
-        replies = self.space.save(requests.groupBy("part").applyInArrow(merge, _PARTS))
+        by_range = spread(out.deliver(runs.mapInArrow(deal, PARCELS)), "stop").groupBy("stop")
+        replies = self.space.save(back.deliver(by_range.applyInArrow(merge, PARCELS)))
         self.space.drop(asked, "kind=run")
 
         def visit(task: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
-            def resume(parts: pa.Table) -> pa.Table:
-                content = parts.sort_by("part")["content"]
-                block = thaw(content[0].as_py())
-                block.receive(content[1:], answer_width)
+            def resume(rows: pa.Table) -> pa.Table:
+                block = thaw(rows["content"].filter(rows["kind"].is_valid())[0].as_py())
+                block.receive(Mail.open(rows.filter(rows["kind"].is_null()), back.width))
                 return task(block)
 
-            return spread(states.union(replies), "block").groupBy("block").applyInArrow(resume, schema)
+            by_block = spread(states.unionByName(replies, allowMissingColumns=True), "stop").groupBy("stop")
+            return by_block.applyInArrow(resume, schema)
+
+        return _Blocks(visit, back.width, (asked, replies))
 
-        return _Blocks(visit, answer_width, (asked, replies))
+    def _ask(self, blocks: _Blocks, order: Order, by_document: bool) -> DataFrame:
+        """Store each block's ``state``, its sorted ``run`` and some ``sample`` records of it, by ``kind``."""
+        # A range gets half as many records as a block has bytes.
+        sample_step = math.ceil(self.block_bytes / 2 / SAMPLES_PER_RANGE)
 
+        def ask(block: _Block) -> pa.Table:
+            run = block.ask(order, by_document)
+            picks = np.random.default_rng(block.number).integers(len(run), size=math.ceil(len(run) / sample_step))
+            content = [freeze(block), pack_rows(run), *map(bytes, run[picks])]
+            kinds = ["state", "run", *["sample"] * len(picks)]
+            return pa.table({"stop": [block.number] * len(kinds), "content": content, "kind": kinds})
 
-def _splitters(samples: DataFrame, order: Order) -> np.ndarray:
-    """Records that cut the order into even ranges, chosen among at most about ``MAX_SAMPLES``."""
-    count = samples.count()
+        asked = self.space.save(blocks.visit(ask, "stop BIGINT, content BINARY, kind STRING"), "kind")
+        for table in blocks.tables:
+            self.space.drop(table)
+        return asked
+
+
+def _splitters(samples: DataFrame, count: int, order: Order) -> np.ndarray:
+    """Records that cut the order into even ranges, chosen among at most about ``MAX_SAMPLES`` of ``count``."""
     if not count:
         return np.empty((0, 0), np.uint8)
     drawn = samples.select("content").sample(min(1.0, MAX_SAMPLES / count), seed=0).toArrow()
     records = Texts.of(drawn["content"]).data.reshape(len(drawn), -1)
     ranks, distinct = order.group(records)
-    parts = math.ceil(count / SAMPLES_PER_RANGE)
+    parts = min(math.ceil(count / SAMPLES_PER_RANGE), len(records))
     return records[distinct[np.unique(np.sort(ranks)[np.arange(1, parts) * len(records) // parts])]]
 
 
@@ -233,8 +239,3 @@ def _smallest(ids: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     smallest = np.full(int(ranks.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, ranks, ids)
     return byte_rows(smallest, "i8")
-
-
-def _parts(block, part, content: list[bytes]) -> pa.Table:
-    size = len(content)
-    return pa.table({"block": np.full(size, block), "part": np.full(size, part), "content": content})

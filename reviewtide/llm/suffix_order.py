@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from reviewtide.llm.arrays import group_of
+
 # A position's gap is the one shift that takes it out of the sample. By two gaps, the first shift that suits both.
 _COMMON_SHIFT = np.array([[1, 2, 1], [2, 0, 0], [1, 0, 0]], np.uint8)
 
@@ -61,15 +63,24 @@ class Order(ABC):
         ranks[order] = np.cumsum(is_new, dtype=np.uint32) - 1
         return ranks, order[is_new]
 
-    def count_below(self, run: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-        """How many records of a sorted run come before each splitter."""
-        theirs, their_gaps = self._keys(splitters)
-        each, counts = np.arange(len(splitters)), np.zeros(len(splitters), np.int64)
-        for bit in reversed(range(len(run).bit_length())):
-            further = np.minimum(counts + (1 << bit), len(run))
-            ours, our_gaps = self._keys(run[further - 1])
+    def ranges_of(self, run: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+        """For each record of a sorted run, how many of the sorted splitters it has reached.
+
+        The shorter of the two is looked up in the longer.
+        """
+        if len(run) < len(splitters):
+            return self._count(splitters, np.less_equal, run)
+        return group_of(np.concatenate([[0], self._count(run, np.less, splitters), [len(run)]]))
+
+    def _count(self, ordered: np.ndarray, precedes: np.ufunc, sought: np.ndarray) -> np.ndarray:
+        """How many of the ``ordered`` records precede each ``sought`` one, by binary search."""
+        theirs, their_gaps = self._keys(sought)
+        each, counts = np.arange(len(sought)), np.zeros(len(sought), np.int64)
+        for bit in reversed(range(len(ordered).bit_length())):
+            further = np.minimum(counts + (1 << bit), len(ordered))
+            ours, our_gaps = self._keys(ordered[further - 1])
             shifts = _COMMON_SHIFT[our_gaps, their_gaps]
-            counts = np.where(ours[shifts, each] < theirs[shifts, each], further, counts)
+            counts = np.where(precedes(ours[shifts, each], theirs[shifts, each]), further, counts)
         return counts
 
 

@@ -43,7 +43,9 @@ def test_the_cover_order_ranks_prefixes_like_a_plain_sort(values, depth):
 
     prefixes = [bytes(values[at : at + depth]) for at in positions]
     assert ranks.tolist() == list(map(sorted(set(prefixes)).index, prefixes))
-    assert order.count_below(records[distinct], records).tolist() == ranks.tolist()
+    run, numbers = records[distinct], np.arange(len(distinct))
+    assert order.ranges_of(run, run[::3]).tolist() == list(numbers // 3 + 1)
+    assert order.ranges_of(run[::3], run).tolist() == list(numbers[::3] + 1)
 
 
 def test_spans_match_brute_force_across_many_blocks_and_ranges(spark):
