@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtide.functions.json_text import parse_object
 from reviewtide.operators import scaling
 from reviewtide.operators.ranking import top_per_group, with_running_total
 from reviewtide.plans import deliveries, history, reviews, tables
@@ -38,7 +39,9 @@ def test_statistics_take_one_scan_one_parse_and_one_shuffle(spark, data_dir, pla
         "HashAggregate",
         "AdaptiveSparkPlan",
     ]
-    assert plan.count("from_json") == plan.count("regexp_extract") == 1
+    # One copy of the parse has further calls, in the branch that only oversized payloads take.
+    assert plan.count("from_json") == parse_object("text").count("from_json")
+    assert plan.count("regexp_extract(") == 1
     assert "ReadSchema: struct<payload:binary,publish_time:timestamp>" in plan
 
 
