@@ -63,7 +63,7 @@ def _with_spans(docs: DataFrame, min_length: int, block_bytes: int, shard_bytes:
     screen = _Screen(min_length, block_bytes)
     with workspace(docs.sparkSession) as space:
         corpus = DistinctTexts(docs.where(F.col("doc_id").isNotNull()), shard_bytes)
-        passages = space.save(corpus.map_with_frequencies(screen.anchor_hashes, screen.passages, _PASSAGES))
+        passages = corpus.map_with_frequencies(screen.anchor_hashes, screen.passages, _PASSAGES)
         found = repeated_ranges(passages, min_length, space, block_bytes)
         long_enough = corpus.members.where(F.col("n_bytes") >= min_length)
         firsts = long_enough.groupBy("digest").agg(F.min("doc_id").alias("first_id"))

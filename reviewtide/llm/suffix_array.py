@@ -43,7 +43,7 @@ def repeated_ranges(passages: DataFrame, length: int, space: Workspace, block_by
     Each ``passage`` holds at least ``length`` bytes, which lie at ``start`` of the text named ``digest``. Those with
     the same ``locality`` are kept together. Returns ``digest``, ``start`` and ``end``; ranges may overlap.
     """
-    together = "locality", "digest", "start"
+    passages, together = space.save(passages), ("locality", "digest", "start")
     ordered = passages.repartitionByRange(shuffle_partitions(space.spark), *together).sortWithinPartitions(*together)
 
     def visit(task: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
@@ -54,7 +54,7 @@ def repeated_ranges(passages: DataFrame, length: int, space: Workspace, block_by
 
         return ordered.mapInArrow(each, schema)
 
-    blocks = _Sorter(space, block_bytes).sort(_Blocks(visit, width=1), length, by_document=True)
+    blocks = _Sorter(space, block_bytes).sort(_Blocks(visit, width=1, tables=(passages,)), length, by_document=True)
     return blocks.visit(lambda block: block.repeats(length), "digest BINARY, start BIGINT, end BIGINT")
 
 
