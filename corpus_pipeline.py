@@ -62,4 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as space:
         for _, stage in cleaning:
             docs = space.save(stage(spark, docs, sf_dir))
-        return pack(spark, docs, sf_dir)
+        pieces = pack(spark, docs, sf_dir)
+    # A DataFrame made outside the workspace keeps its shuffle files from one action to the next.
+    return pieces.select("*")
