@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.runtime import SPACES, join_lookup, text_or_empty, unwrap, whole_row
 from reviewtide.operators.ranking import with_running_total
-from reviewtide.operators.scaling import materialize
+from reviewtide.operators.scaling import COPIES_PER_CHUNK, materialize, repeat_rows
 
 MAX_COPIES = 3
+# JSON times end at milliseconds by default, which would give different rows one digest.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # From a source's name, and its rank from 1 by code point with null last, to its weight.
 Weights = Callable[[Column, Column], Column]
@@ -22,14 +24,14 @@ Weights = Callable[[Column, Column], Column]
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """The given weight for each named source, and ``others`` for the rest."""
-    listed = F.create_map(*(F.lit(item) for name, weight in weights.items() for item in (name, float(weight))))
-    return lambda source, rank: F.coalesce(F.try_element_at(listed, source), F.lit(others))
+    listed = [item for name, weight in weights.items() for item in (name, float(weight))]
+    return lambda source, rank: F.coalesce(F.try_element_at(F.create_map(*map(F.lit, listed)), source), F.lit(others))
 
 
 def repeating_weights(weights: Sequence[float]) -> Weights:
     """The weights in turn, again and again, for the sources in order."""
-    listed = F.lit([float(weight) for weight in weights])
-    return lambda source, rank: F.get(listed, ((rank - 1) % len(weights)).cast("int"))
+    listed = [float(weight) for weight in weights]
+    return lambda source, rank: F.get(F.lit(listed), ((rank - 1) % len(listed)).cast("int"))
 
 
 def plan_mix(
@@ -71,11 +73,18 @@ def plan_mix(
     return planned.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "digest")
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as often as its :func:`plan_mix` says, with all its columns."""
+def apply_mix(docs: DataFrame, plan: DataFrame, copies_per_task: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row of ``docs`` as often as its :func:`plan_mix` says, with all its columns.
+
+    Equal rows are shuffled as one. If they are taken over ``copies_per_task`` times in all, many tasks repeat them.
+    """
     distinct = docs.select(whole_row(), _row_digest()).dropDuplicates(["digest"])
-    taken = distinct.join(plan.where(F.col("copies") > 0).select("digest", "copies").hint("merge"), "digest")
-    return unwrap(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    wanted = materialize(plan.where(F.col("copies") > 0).groupBy("digest").agg(F.sum("copies").alias("copies")))
+    taken, is_flood = distinct.join(wanted.hint("merge"), "digest"), F.col("copies") > copies_per_task
+    mixed = taken.where(~is_flood).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
+    if wanted.where(is_flood).isEmpty():
+        return unwrap(mixed)
+    return unwrap(mixed.union(repeat_rows(taken.where(is_flood), "copies", copies_per_task).select("row")))
 
 
 def _level(sources: DataFrame, share: float) -> float:
@@ -94,4 +103,4 @@ def _level(sources: DataFrame, share: float) -> float:
 
 
 def _row_digest() -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+    return F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)).alias("digest")

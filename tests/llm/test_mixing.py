@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewtide.llm.mixing import apply_mix, named_weights, plan_mix, repeating_weights
 from tests.llm.corpora import CLASHING, awkward_documents, frame, in_order, with_clashing_columns, words_of
@@ -54,6 +55,15 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, rows):
     assert set(map(tuple, mixed)) <= {(*row, *CLASHING) for row in rows}
 
 
+def test_a_flood_of_equal_rows_is_spread_and_rows_a_microsecond_apart_stay_distinct(spark):
+    rows = [(1, "same text", "web", micros) for micros in [0] * 300 + [1, 2]]
+    docs = frame(spark, rows, f"{SOURCED}, seen BIGINT").withColumn("seen", F.timestamp_micros("seen"))
+    mixed = apply_mix(docs, plan_mix(docs, WEIGHTS), copies_per_task=10)
+    found = mixed.select(F.unix_micros("seen").alias("micros"), F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.micros for row in found) == {0: 300, 1: 1, 2: 1}
+    assert max(Counter(row.task for row in found).values()) < 150
+
+
 def test_an_empty_table_mixes_into_nothing(spark):
     docs = frame(spark, [], SOURCED)
     assert apply_mix(docs, plan_mix(docs, WEIGHTS)).collect() == []
