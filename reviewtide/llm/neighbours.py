@@ -5,6 +5,7 @@ copies can crowd one. Every block of queries searches every shard; the finds are
 """
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ DEGREE = 40
 BUILD_BEAM = 48
 SEARCH_BEAM = 96
 _INDEX = "shard INT, node INT, vec_ids ARRAY<BIGINT>, embedding ARRAY<DOUBLE>, edges ARRAY<INT>, is_entry BOOLEAN"
+_SCANNED_QUERIES = 256
+
+# From a shard's nodes, their vectors and some queries to batches of query numbers with nodes, padded with -1.
+_Proposals = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -74,6 +79,36 @@ def search_index(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as ``score``. Ties go to the smaller
     id. A wider ``beam`` finds more of the true neighbours. An empty index gives no rows.
     """
+
+    def walk(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray):
+        graph = from_lists(nodes["edges"])[0].reshape(len(nodes), -1)
+        return search_graph(vectors, graph, np.flatnonzero(nodes["is_entry"]), asked, max(beam, 2 * count))
+
+    return _search(index, queries, count, walk, block_queries)
+
+
+def measure_recall(index: DataFrame, queries: DataFrame, count: int, beam: int = SEARCH_BEAM) -> float:
+    """The share of the true ``count`` nearest that :func:`search_index` finds, or 1 if there are none.
+
+    The truth comes from scoring every vector, so a modest set of ``queries`` suits the choice of a ``beam``.
+    """
+
+    def scan(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray):
+        members, bounds = from_lists(nodes["vec_ids"])
+        by_id = np.argsort(members[bounds[:-1]])
+        for rows in np.array_split(np.arange(len(asked)), math.ceil(len(asked) / _SCANNED_QUERIES)):
+            yield rows, by_id[np.argsort(-asked[rows] @ vectors[by_id].T, axis=1, kind="stable")[:, : 2 * count]]
+
+    pair = ["query_id", "vec_id"]
+    found = search_index(index, queries, count, beam).select(*pair, F.lit(1).alias("found"))
+    judged = _search(index, queries, count, scan).join(found, pair, "left")
+    return judged.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
+
+
+def _search(
+    index: DataFrame, queries: DataFrame, count: int, propose: _Proposals, block_queries: int = BLOCK_QUERIES
+) -> DataFrame:
+    """Bring each block of queries to each shard, and keep the best of all that is proposed there."""
     ship_code(index.sparkSession)
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     queries, blocks = _dealt(queries, block_queries, "block")
@@ -81,7 +116,7 @@ def search_index(
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(nodes) and len(block)):
             return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        return _search_shard(nodes.sort_by("node"), block, count, max(beam, 2 * count))
+        return _search_shard(nodes.sort_by("node"), block, count, propose)
 
     def meetings(rows: DataFrame, other: str, others: int):
         numbered = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
@@ -105,13 +140,12 @@ def _grouped(rows: DataFrame, column: str, groups: int):
     return rows.withColumn(column, F.col(column).cast("int")).repartitionById(tasks, column).groupBy(column)
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, count: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, block: pa.Table, count: int, propose: _Proposals) -> pa.Table:
     vectors, query_ids = _matrix(nodes["embedding"]), block["vec_id"].to_numpy()
     queries = _matrix(block["embedding"], vectors.shape[1])
-    graph = from_lists(nodes["edges"])[0].reshape(len(nodes), -1)
     members, bounds = from_lists(nodes["vec_ids"])
     components, tables = np.ascontiguousarray(vectors.T), []
-    for batch, found in search_graph(vectors, graph, np.flatnonzero(nodes["is_entry"]), queries, beam):
+    for batch, found in propose(nodes, vectors, queries):
         rows, found = np.repeat(batch, (found >= 0).sum(axis=1)), found[found >= 0]
         # Summing in one fixed order gives equal vectors the same score in every shard.
         scores = sum(ours[rows] * theirs[found] for ours, theirs in zip(queries.T, components))

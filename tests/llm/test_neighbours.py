@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reviewtide.llm.neighbours import build_index, search_index
+from reviewtide.llm.neighbours import build_index, measure_recall, search_index
 from reviewtide.llm.pruned_graph import robust_prune
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -39,6 +40,20 @@ def test_recall_against_brute_force(spark, make):
     assert sorted(vec_id for node in index.collect() for vec_id in node.vec_ids) == list(range(3000))
 
 
+def test_the_measured_recall_shows_what_a_damaged_index_misses(spark):
+    vectors = scattered(np.random.default_rng(1))[:400].astype(np.float32).astype(np.float64)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    index, asked = build_index(rows, shard_vectors=200), rows.where("vec_id < 30")
+    exact = vectors[:30] @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    entries = [node.vec_ids[0] for node in index.where("is_entry").collect()]
+    among_entries = np.isin(np.argsort(-exact, axis=1)[:, :5], entries).mean()
+
+    assert 0 < among_entries < 0.5
+    assert measure_recall(index.withColumn("edges", F.lit([-1])), asked, 5) == pytest.approx(among_entries)
+    assert measure_recall(index, frame(spark, [], VECTORS), 5) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0]), (7, [2.0]), (7, [2.0]), (8, [0.0, -1.0, 5.0])]
