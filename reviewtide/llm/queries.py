@@ -70,6 +70,35 @@ reached AS (
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+SOURCE_TARGETS_SQL = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, sum(sum(size)) OVER () AS total,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM docs GROUP BY source),
+levels AS (
+    SELECT 0::DOUBLE AS level
+    UNION SELECT (max(total) - 3 * sum(source_size * is_full::INT)) / sum(weight) FILTER (NOT is_full)
+    FROM (SELECT *, level * weight > 3 * source_size AS is_full FROM sources, levels) GROUP BY level)
+SELECT doc_id, size, source_size, least(weight * (SELECT max(level) FROM levels), 3 * source_size) AS target
+FROM docs JOIN sources ON docs.source IS NOT DISTINCT FROM sources.source
+"""
+
+URL_RULES_SQL = r"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages),
+rules(suffix, prefix, verdict) AS (
+    VALUES ('com', '/', 'allow'), ('www.example.com', '/en/', 'allow'),
+        ('example.com', '/en/', 'block'), ('net', '/es/', 'block'), ('net', '/fr/', 'block'))
+SELECT page_id, host, path, suffix || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY len(rule) DESC) = 1
+"""
+
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document an earlier one has too, in runs of 50 bytes or more, and a digest of the rest."""

@@ -59,5 +59,6 @@ def in_order(rows):
 
 def duckdb_rows(sql, data_dir):
     connection = duckdb.connect()
-    connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    for name in ("documents", "pages"):
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection.sql(sql).fetchall()
