@@ -6,7 +6,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -112,3 +112,27 @@ class Location:
     @cached_property
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFiles:
+    """The files and folders that this run has made. Nothing else can be removed through it."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, Location] = {}
+
+    @contextmanager
+    def making(self, location: Location) -> Iterator[None]:
+        """Count a path as this run's own if it appears inside the block."""
+        is_new = not location.exists()
+        yield
+        if is_new and location.exists():
+            self._made[location.path] = location
+
+    def remove(self, locations: Iterable[Location]) -> None:
+        """Remove those of the paths that this run has made, and leave the others."""
+        for location in locations:
+            if own := self._made.pop(location.path, None):
+                own._file_system.delete(own._hadoop_path, True)
+
+    def remove_all_but_newest(self) -> None:
+        self.remove(list(self._made.values())[:-1])

@@ -24,7 +24,7 @@ from reviewtide.operators.reviews import OnError, scored_reviews
 from reviewtide.operators.statistics import window_statistics
 from reviewtide.session import session_settings
 from reviewtide.sources.broker import Topic, stream_parquet
-from reviewtide.sources.locations import folder_name
+from reviewtide.sources.locations import OwnFiles, folder_name
 from reviewtide.sources.tables import LOAD_COLUMN, Destination, Table
 from reviewtide.streaming.options import StreamOptions, query_settings
 from reviewtide.streaming.progress import Run
@@ -83,14 +83,20 @@ class StreamJob:
         """Do costly work once, in a query ahead of all outputs, and return the stream of what it passes on.
 
         ``write(micro-batch, table, load id)`` appends those rows to a table with the given ``schema``. It waits
-        for the outputs to finish the batch before, so that their batches are as bounded as its own.
+        for the outputs to finish the batch before, so that their batches are as bounded as its own. A run clears
+        its loads once they have been read, so the table stays small however long the job runs.
         """
-        table = Table(self.progress / "relayed", schema)
+        table, loads = Table(self.progress / "relayed", schema), OwnFiles()
 
         def pass_on(batch: DataFrame, load_id: str) -> None:
-            for query in self._run.queries[-len(self._writers) :]:
+            outputs = self._run.queries[-len(self._writers) :]
+            for query in outputs:
                 query.processAllAvailable()
-            write(batch, table, load_id)
+            # A stopped query ends the wait too, perhaps with loads still unread.
+            if all(query.isActive for query in outputs):
+                loads.remove_all_but_newest()
+            with loads.making(table.location / f"{LOAD_COLUMN}={folder_name(load_id)}"):
+                write(batch, table, load_id)
 
         self._relay = self._writer("relay", rows, pass_on, "append")
         return stream_parquet(table.location / f"{LOAD_COLUMN}=*", schema)
@@ -222,15 +228,17 @@ class StreamJob:
         leaving = threading.Event()
 
         def send_heartbeats(wait_until_idle: Callable[[], bool]) -> None:
-            closing = -math.inf
+            closing, sent = -math.inf, OwnFiles()
             while not leaving.wait(heartbeat_seconds):
                 overdue = self.overdue_time()
                 if not wait_until_idle():
                     break
+                sent.remove_all_but_newest()
                 self.closed_until, closing = closing, overdue - overdue % (self._step_seconds or 1)
                 # A heartbeat is a file, so there is one only per step, and only while a window may be open.
                 if self.closed_until < self._run.state_changed_at + 2 * self._open_seconds:
-                    self.close_windows(closing)
+                    with sent.making(self._heartbeats / _heartbeat_file(closing)):
+                        self.close_windows(closing)
 
         def wait_for(condition: Callable[[], object]) -> None:
             while not condition():
@@ -254,7 +262,7 @@ class StreamJob:
     def close_windows(self, epoch_seconds: int | None) -> None:
         """Send a heartbeat: windows that end by this time close with the job's next batch."""
         if epoch_seconds is not None and self._last_window_ends:
-            self._heartbeats.write_json_once(f"{epoch_seconds}.json", epoch_seconds)
+            self._heartbeats.write_json_once(_heartbeat_file(epoch_seconds), epoch_seconds)
 
     def overdue_time(self) -> int:
         """The epoch second before which any message that has not come by now is late."""
@@ -299,6 +307,10 @@ class StreamJob:
             yield run
 
 
+def _heartbeat_file(epoch_seconds: int) -> str:
+    return f"{epoch_seconds}.json"
+
+
 def _lead(step_seconds: int) -> int:
     """The seconds by which event time is ahead of real time."""
     return FOREVER_SECONDS // step_seconds * step_seconds

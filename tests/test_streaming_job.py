@@ -208,6 +208,24 @@ def test_a_publish_slower_than_window_and_lateness_counts_and_heartbeats_then_ce
         heartbeats = job.progress.find("heartbeats/*")
         let_pass(1)
         assert job.progress.find("heartbeats/*") == heartbeats
+        assert len(heartbeats) == 1
+
+
+def test_a_long_run_clears_its_own_relayed_rows_and_can_be_resumed(deployment):
+    def run_minutes(minutes):
+        job = new_job(deployment)
+        with job.running() as wait_until_idle:
+            for minute in minutes:
+                publish(deployment, review("a", published=60 * minute))
+                wait_until_idle()
+        return set(job.progress.find("relayed/table_load=*"))
+
+    earlier = run_minutes([0, 1, 2, 3])
+    assert len(earlier) == 2
+    later = run_minutes([3, 4, 5])
+    assert earlier < later and len(later) == 4
+    counts = [(at(60 * minute), "a", 2 if minute == 3 else 1, 1.0) for minute in range(5)]
+    assert written(new_job(deployment)) == counts
 
 
 @pytest.mark.parametrize("layout", ["folder", "partitioned folder", "partitioned catalog table"])
