@@ -97,7 +97,8 @@ def apply_retention(table: Table, set_aside: Table) -> None:
 def purge_messages(archive: Table, subscriptions: DataFrame, acks: DataFrame, retention_seconds: int = DAY) -> None:
     """Drop the messages that no consumer waits for and that are over ``retention_seconds`` older than the newest.
 
-    Only partitions that hold such old messages are rewritten.
+    Only partitions that hold such old messages are rewritten. Their old files are deleted if this run wrote them;
+    the others are left to a retention policy, which finds them in ``archive.replaced_folders()``.
     """
     published = F.unix_micros("publish_time")
     newest = archive.read().agg(F.max(published)).first()[0]
@@ -109,6 +110,7 @@ def purge_messages(archive: Table, subscriptions: DataFrame, acks: DataFrame, re
         return with_waiting_consumers(messages, subscriptions, acks).where(~is_old | (F.col("waiting_consumers") > 0))
 
     archive.rewrite(needed, folders=archive.folders_touched_by(archive.read().where(is_old)))
+    archive.erase_own_replaced()
 
 
 def _upsert(stored: DataFrame, restated: DataFrame) -> DataFrame:

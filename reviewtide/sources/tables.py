@@ -2,8 +2,8 @@
 
 Spark writes each *load* to a hidden folder, from which it is moved to ``<partition>/table_load=<id>``.
 Readers ignore it until one last rename marks it as complete. A load whose id is already there is
-skipped, which makes retries harmless. A load may name older folders that it replaces; these stay on
-disk but are no longer read. Reading one partition lists no other.
+skipped, which makes retries harmless. A load may name older folders that it replaces; these are no
+longer read, but stay on disk until they are erased. Reading one partition lists no other.
 
 Any number of jobs may append at once, beside at most one job that replaces rows.
 """
@@ -13,8 +13,9 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringT
 from reviewtide.functions.conversions import required
 from reviewtide.functions.times import HOUR, utc_date, window_number
 from reviewtide.operators.scaling import materialize
-from reviewtide.sources.locations import Location, folder_name
+from reviewtide.sources.locations import Location, OwnFiles, folder_name
 
 LOAD_COLUMN = "table_load"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -117,12 +118,18 @@ class Destination(ABC):
     def _commit(self, staged: Location, load: str, places: Callable[[Location], Iterable[tuple[str, str]]]) -> None:
         """Move a load's parts to their ``places``. If an earlier attempt was cut short, that one is finished."""
         pending = self.location / _PENDING_FOLDER / load
-        if not pending.exists():
+        if not (is_retry := pending.exists()):
             staged.move_to(pending)
         for part, place in places(pending):
-            (pending / part).move_to(self.location / place)
+            target = self.location / place
+            with nullcontext() if is_retry else self._own_files.making(target):
+                (pending / part).move_to(target)
         pending.move_to(self._receipt(load))
 
+    @cached_property
+    def _own_files(self) -> OwnFiles:
+        return OwnFiles()
+
     def _receipt(self, load: str) -> Location:
         return self.location / _RECEIPTS_FOLDER / load
 
@@ -177,7 +184,21 @@ class Table(Destination):
 
     def replaced_folders(self) -> list[str]:
         """Folders that are no longer read. A retention policy may remove the Parquet files in them."""
-        return sorted(self._folders(None)[1])
+        complete, replaced = self._folders(None)
+        return sorted(complete & replaced)
+
+    def erase_own_replaced(self) -> None:
+        """Delete the replaced partition folders that this very object wrote. A read that still uses them fails.
+
+        A folder stays as long as its note is what hides an older one.
+        """
+        stored = set(self.replaced_folders())
+        notes = {folder: f"{folder}/{_REPLACES_FILE}" for folder in stored}
+        self._own_files.remove(
+            self.location / folder
+            for folder, note in notes.items()
+            if not (self.location / note).exists() or stored.isdisjoint(self._read_note(note))
+        )
 
     def replace_partitions(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in, and keep the others."""

@@ -6,7 +6,7 @@ from reviewtide.jobs import maintenance
 from reviewtide.jobs.loading import rejects_table
 from reviewtide.schemas import MESSAGE, STATS
 from reviewtide.sources.inputs import INPUT_SCHEMAS
-from reviewtide.sources.tables import by_day
+from reviewtide.sources.tables import Table, by_day
 from tests.rows import DAY, at, frame, messages_frame, past, review, rows_of, stats_frame
 
 
@@ -81,3 +81,15 @@ def test_a_purge_keeps_what_is_recent_or_still_owed(spark, deployment):
     for _ in range(2):
         maintenance.purge_messages(archive, consumers, frame(spark, acks, INPUT_SCHEMAS["subscription_acks"]))
         assert rows_of(archive.read(), "message_id") == [("half handled",), ("just recent",), ("newest",)]
+        assert spark.read.parquet(archive.location.path).count() == 3
+
+
+def test_erasing_spares_the_files_of_earlier_runs_and_brings_none_of_their_rows_back(spark, table):
+    table.append(stats_frame(spark, [past(url, 1, 1.0) for url in "abc"]))
+    earlier = table.live_folders()
+    reopened = Table(table.location, STATS, by_day("first_date"))
+    reopened.rewrite(lambda rows: rows.where("url != 'a'"))
+    reopened.rewrite(lambda rows: rows.where("url != 'b'"))
+    reopened.erase_own_replaced()
+    assert rows_of(reopened.read(), "url") == [("c",)]
+    assert reopened.read(earlier).count() == 3
