@@ -10,13 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.llm.runtime import SPACES, join_lookup, text_or_empty, unwrap, whole_row
+from reviewtide.llm.runtime import SPACES, exact_json, join_lookup, text_or_empty, unwrap, whole_row
 from reviewtide.operators.ranking import with_running_total
 from reviewtide.operators.scaling import COPIES_PER_CHUNK, materialize, repeat_rows
 
 MAX_COPIES = 3
-# JSON times end at milliseconds by default, which would give different rows one digest.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # From a source's name, and its rank from 1 by code point with null last, to its weight.
 Weights = Callable[[Column, Column], Column]
@@ -103,4 +101,4 @@ def _level(sources: DataFrame, share: float) -> float:
 
 
 def _row_digest() -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)).alias("digest")
+    return F.unhex(F.sha2(exact_json(F.struct("*")), 256)).alias("digest")

@@ -25,6 +25,7 @@ Summary = TypeVar("Summary")
 FAN_IN = 16
 # ASCII white space, for a character class.
 SPACES = r"\x20\x09-\x0D"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -163,6 +164,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def exact_json(row: Column) -> Column:
+    """A struct of any types as text to hash. By default times end at milliseconds, which would merge different rows."""
+    return F.to_json(row, _EXACT_TIMES)
+
+
 def whole_row() -> Column:
     """All columns as the struct ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.llm.runtime import SPACES, spread, text_or_empty, unwrap
+from reviewtide.llm.runtime import SPACES, exact_json, spread, text_or_empty, unwrap
 from reviewtide.operators.scaling import hot_keys, materialize, salted_join
 
 BITS = 128
@@ -28,9 +28,12 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     which discounts the common words of any language without depending on the corpus. A tied bit is zero, as are
     all bits of a null or wordless text.
     """
-    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("text", "fingerprint")]
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name not in ("text", "fingerprint")]
     row = F.struct(*others, F.lit("").alias("fingerprint")).alias("row")
-    numbered = docs.select(F.monotonically_increasing_id().alias("number"), row, "text")
+    # A row's number decides where it is shuffled to, so a task that is repeated must number its rows alike,
+    # in whatever order they reach it.
+    in_order = docs.select(row, "text").sortWithinPartitions(F.xxhash64(exact_json(F.col("row")), "text"))
+    numbered = in_order.withColumn("number", F.monotonically_increasing_id())
     words = F.explode(F.array_distinct(F.split(F.lower(text_or_empty()), f"[{SPACES}]+")))
     hashed = numbered.select("number", "row", words.alias("word")).select(
         "number",

@@ -3,8 +3,11 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from reviewtide.llm.simhash import fingerprints, near_pairs, with_near_counts
+from reviewtide.operators.scaling import materialize
+from reviewtide.session import session_settings
 from tests.llm.corpora import CLASHING, awkward_documents, frame, in_order, with_clashing_columns, words_of
 
 
@@ -28,6 +31,23 @@ def test_fingerprints_match_a_plain_vote(spark):
     assert in_order(result.collect()) == in_order((doc_id, *CLASHING, plain_fingerprint(text)) for doc_id, text in rows)
 
 
+def test_a_task_that_is_repeated_on_reordered_rows_sends_each_row_to_the_same_place(spark):
+    def destinations(order):
+        docs = materialize(frame(spark, awkward_documents()).repartition(2, "text").sortWithinPartitions(order))
+        return in_order(fingerprints(docs).withColumn("task", F.spark_partition_id()).collect())
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        first, second = destinations(F.asc("doc_id")), destinations(F.desc("doc_id"))
+    assert len({task for *_, task in first}) > 1
+    assert first == second
+
+
+def test_any_column_name_is_kept(spark):
+    docs = frame(spark, [(1, "some words")]).withColumns({"a`b": F.lit(2), "fingerprint": F.lit(3)})
+    expected = {"doc_id": 1, "a`b": 2, "fingerprint": plain_fingerprint("some words")}
+    assert fingerprints(docs).first().asDict() == expected
+
+
 @pytest.mark.parametrize("radius, key_blocks", [(6, 2), (2, 1)])
 def test_block_tables_find_every_pair_within_the_radius_once(spark, radius, key_blocks):
     rng = random.Random(radius)
