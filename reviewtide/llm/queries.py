@@ -15,6 +15,7 @@ from reviewtide.llm.packing import pack_documents
 from reviewtide.llm.quality import QualityClassifier
 from reviewtide.llm.repeats import bytes_outside, with_repeated_spans
 from reviewtide.llm.runtime import text_or_empty
+from reviewtide.llm.simhash import fingerprints, with_near_counts
 from reviewtide.llm.token_counts import frequent_lengths, with_token_counts
 from reviewtide.llm.tokenizing import read_tokenizer
 from reviewtide.llm.url_filter import judge_urls, rule_table
@@ -139,6 +140,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how many other documents have one within six bits of it."""
+    return with_near_counts(fingerprints(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources, in order, weigh 5, 2 and 1 by turns."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS))
