@@ -59,11 +59,27 @@ class Workspace:
         self.spark = spark
         self._folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
         self._names: dict[DataFrame, str] = {}
+        self._catalog_entries: list[str] = []
 
-    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def save(self, rows: DataFrame, *partition_by: str, spread_by: str | None = None) -> DataFrame:
+        """Store the rows and return them as read back.
+
+        Rows that were :func:`spread` by the column ``spread_by`` are stored in buckets, and come back in the same
+        partitions without a shuffle. Spark keeps buckets only for tables of its catalog, so these get an entry there.
+        """
         name = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).options(**_TABLE_OPTIONS).parquet(f"{self._folder}/{name}")
-        table = self.spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
+        path, writer = f"{self._folder}/{name}", rows.write.partitionBy(*partition_by).options(**_TABLE_OPTIONS)
+        if spread_by:
+            entry = f"spark_catalog.default.corpus_{name}"
+            self._catalog_entries.append(entry)
+            file_system, location = _hadoop(self.spark.sparkContext, path)
+            writer.option("path", file_system.makeQualified(location).toString())
+            writer.bucketBy(shuffle_partitions(self.spark), spread_by).saveAsTable(entry, "parquet")
+            # A union overlooks the partitioning of columns that still carry their table's name.
+            table = self.spark.table(entry).select(*(F.col(column).alias(column) for column in rows.columns))
+        else:
+            writer.parquet(path)
+            table = self.spark.read.schema(rows.schema).parquet(path)
         self._names[table] = name
         return table
 
@@ -72,6 +88,8 @@ class Workspace:
         self._remove(f"{self._names[table]}/{partition}")
 
     def close(self) -> None:
+        for entry in self._catalog_entries:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
         self._remove("")
 
     def _remove(self, name: str) -> None:

@@ -7,7 +7,8 @@ For 50 bytes the levels sort by 50, 16 and 4 symbols.
 
 Every sort is a sample sort in two Spark jobs. Blocks sort their own suffixes and keep one record of
 each prefix, so that a hot prefix costs one record per block. Splitters cut these runs into ranges,
-each range is merged by one task, and its answers travel back to the blocks.
+each range is merged by one task, and its answers travel back to the blocks. The blocks themselves
+are shuffled once, to meet their first answers, and stay in those partitions from then on.
 """
 
 from __future__ import annotations
@@ -125,12 +126,14 @@ class _Block:
 class _Blocks:
     """All blocks. ``visit(task, schema)`` runs a task on each, and reads the ``tables``.
 
-    ``width`` is the bytes of the latest answers, or of the deepest level's symbols.
+    ``width`` is the bytes of the latest answers, or of the deepest level's symbols. ``spread_by`` names the
+    column of block numbers, once the tasks are partitioned by it.
     """
 
     visit: Callable[[Callable[[_Block], pa.Table], str], DataFrame]
     width: int
     tables: tuple[DataFrame, ...] = ()
+    spread_by: str | None = None
 
     def then(self, step: Callable[[_Block], None], width: int) -> _Blocks:
         """The blocks after one more step, which runs within whichever task visits them."""
@@ -200,10 +203,14 @@ class _Sorter:
                 block.receive(Mail.open(rows.filter(rows["kind"].is_null()), back.width))
                 return task(block)
 
-            by_block = spread(states.unionByName(replies, allowMissingColumns=True), "stop").groupBy("stop")
-            return by_block.applyInArrow(resume, schema)
+            if blocks.spread_by:
+                # A union keeps the partitioning that both its sides have.
+                met = states.unionByName(spread(replies, "stop"), allowMissingColumns=True)
+            else:
+                met = spread(states.unionByName(replies, allowMissingColumns=True), "stop")
+            return met.groupBy("stop").applyInArrow(resume, schema)
 
-        return _Blocks(visit, back.width, (asked, replies))
+        return _Blocks(visit, back.width, (asked, replies), spread_by="stop")
 
     def _ask(self, blocks: _Blocks, order: Order, by_document: bool) -> DataFrame:
         """Store each block's ``state``, its sorted ``run`` and some ``sample`` records of it, by ``kind``."""
@@ -217,7 +224,8 @@ class _Sorter:
             kinds = ["state", "run", *["sample"] * len(picks)]
             return pa.table({"stop": [block.number] * len(kinds), "content": content, "kind": kinds})
 
-        asked = self.space.save(blocks.visit(ask, "stop BIGINT, content BINARY, kind STRING"), "kind")
+        rows = blocks.visit(ask, "stop BIGINT, content BINARY, kind STRING")
+        asked = self.space.save(rows, "kind", spread_by=blocks.spread_by)
         for table in blocks.tables:
             self.space.drop(table)
         return asked

@@ -9,7 +9,10 @@ from hypothesis import strategies as st
 from reviewtide.llm import queries
 from reviewtide.llm.arrays import byte_rows
 from reviewtide.llm.repeats import remove_repeats, with_repeated_spans
+from reviewtide.llm.runtime import spread, workspace
+from reviewtide.llm.suffix_array import repeated_ranges
 from reviewtide.llm.suffix_order import CoverOrder, DirectOrder, sampled_triples
+from reviewtide.session import session_settings
 from tests.llm.corpora import CLASHING, awkward_documents, duckdb_rows, frame, in_order, with_clashing_columns
 
 
@@ -71,6 +74,31 @@ def test_removal_needs_the_full_length_and_leaves_whole_characters(spark):
     assert in_order(left) == [rows[0], (2, "AB"), rows[2], (5, None), (6, "")]
 
 
+def test_answers_are_shuffled_to_blocks_that_stay_in_place(spark, capsys):
+    schema = "digest BINARY, first_id BIGINT, start BIGINT, locality BIGINT, passage BINARY"
+    passages = frame(spark, [(bytes([n]), n, 7, n, b"a shared line") for n in range(20)], schema)
+    with workspace(spark) as space:
+        found = repeated_ranges(passages, 12, space)
+        found.explain()
+        assert sorted(map(tuple, found.collect())) == [(bytes([n]), 7, 20) for n in range(1, 20)]
+    plan = capsys.readouterr().out
+    assert re.findall("Union|FileScan|Exchange", plan) == ["Union", "FileScan", "Exchange", "FileScan"]
+
+
+def test_spans_are_the_same_in_a_session_that_ignores_buckets(spark):
+    rows = awkward_documents(seed=1, count=12)
+    with session_settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        assert spans_of(with_repeated_spans(frame(spark, rows), 12)) == in_order(brute_force(rows, 12))
+
+
+def test_a_failed_run_leaves_no_table_in_the_catalog(spark):
+    before = spark.catalog.listTables("default")
+    with pytest.raises(ZeroDivisionError), workspace(spark) as space:
+        assert space.save(spread(spark.range(9), "id"), spread_by="id").count() == 9
+        raise ZeroDivisionError
+    assert spark.catalog.listTables("default") == before
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert with_repeated_spans(frame(spark, [])).collect() == []
 
