@@ -1,6 +1,6 @@
 """What producers really send: keys, labels, spellings of urls, hot urls and samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.conversions import matches
@@ -75,10 +75,21 @@ def sample_messages(messages: DataFrame, per_url: int = 5) -> DataFrame:
         .where(F.col("score").isNotNull())
         .select("url", "topic", "message_id", "score")
     )
-    digest = F.unhex(F.sha2(F.concat_ws(":", "topic", "message_id"), 256))
-    drawn = top_per_group(reviews, ["url"], [digest, F.col("topic")], per_url)
-    sizes = reviews.groupBy(F.col("url").alias("counted_url")).count()
-    return drawn.join(sizes, F.col("url").eqNullSafe(F.col("counted_url"))).select(
+    digest = F.sha2(F.concat_ws(":", "topic", "message_id"), 256)
+    by_url, order = Window.partitionBy("url"), [F.col("digest"), F.col("topic")]
+    # A sort key is shuffled with its row, and digests do not compress. So only their first 32 bits make the
+    # shortlist, which keeps all ties, and the whole digest decides after the shuffle.
+    prefix = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    shortlist = reviews.withColumn("rank", F.rank().over(by_url.orderBy(prefix))).where(F.col("rank") <= per_url)
+    # Shortlist and counts are both partitioned by url. A union keeps that; a null-safe join would shuffle both again.
+    whole_url = by_url.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = (
+        shortlist.unionByName(reviews.groupBy("url").count(), allowMissingColumns=True)
+        .withColumn("digest", F.unhex(digest))
+        .withColumn("count", F.max("count").over(whole_url))
+        .where(F.col("rank").isNotNull())
+    )
+    return top_per_group(counted, ["url"], order, per_url).select(
         "url",
         F.col("place").alias("draw"),
         "topic",
