List the members of each url and minute with one shuffle

Symptom: group_by_url shuffles 148 MB for 0.06 GB of messages.
Evidence: the same 1.8 million rows move twice, 66 MB to count equal entries and 81 MB to bring each group together.
Fix: count equal entries as sessions. Spark folds those in each task and then shuffles by url and window alone, so the list is gathered in place and a hot group still sends one row per different entry and task.
Effect: at 1 GB of input CPU 422 -> 434 s, shuffle 1.63 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1722 -> 1662 s, shuffle 9.65 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 440 -> 390 s, shuffle 1.63 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -13,6 +13,9 @@ from reviewtide.functions.scores import positive_share
 from reviewtide.functions.times import MINUTE, window_end, window_start, window_width
 from reviewtide.operators.reviews import with_processing_time, with_score
 
+# Earlier than any timestamp, in epoch seconds. It takes the place of a missing time, which sorts first.
+_BEFORE_ALL_TIMES = -(10**13)
+
 
 def with_window(rows: DataFrame, window_seconds: float = MINUTE) -> DataFrame:
     """Add the bounds of each row's epoch-aligned window ``[start, end)`` of ``publish_time``."""
@@ -89,19 +92,20 @@ def label_share(
 def window_members(reviews: DataFrame, window_seconds: float = MINUTE) -> DataFrame:
     """The reviews behind each statistics row, as a sorted list of ``SECONDS:SCORE`` entries.
 
-    Equal entries are counted first and written out last. However many reviews a group has, it
-    gathers at most two rows for each second in which they arrived.
+    Equal entries are counted before the one shuffle and written out after it. However many reviews a
+    group has, it gathers at most two rows for each second in which they arrived: a score is 0 or 1.
     """
-    entry = F.concat_ws(":", "processing_time", "score")
-    entries = F.concat(entry, F.repeat(F.concat(F.lit(","), entry), (F.col("copies") - 1).cast("int")))
-    runs = F.sort_array(F.collect_list(F.struct("processing_time", "entries")))
+    score = F.col("score").cast("int")
+    # Each different entry gets an instant of its own, in list order and too far from the next to share a session.
+    instant = F.timestamp_micros(4 * F.coalesce("processing_time", F.lit(_BEFORE_ALL_TIMES)) + 2 * score)
+    entries = F.concat("entry", F.repeat(F.concat(F.lit(","), "entry"), (F.col("copies") - 1).cast("int")))
+    runs = F.sort_array(F.collect_list(F.struct("session_window.start", "entries")))
     return (
         with_window(reviews, window_seconds)
-        .groupBy("window_start", "url", "processing_time", F.col("score").cast("int").alias("score"))
-        .agg(F.count("*").alias("copies"))
+        # Spark counts per session in each task but shuffles by the other keys alone, so a group stays together.
+        .groupBy("url", "window_start", F.session_window(instant, "1 microsecond"))
+        .agg(F.min(F.concat_ws(":", "processing_time", score)).alias("entry"), F.count("*").alias("copies"))
         .withColumn("entries", entries)
-        # Lists do not shrink by being started early, so the rows are shuffled before they are gathered.
-        .repartition("window_start", "url")
         .groupBy("window_start", "url")
         .agg(F.sum("copies").alias("num_reviews"), F.array_join(runs["entries"], ",").alias("members"))
     )

@@ -45,6 +45,13 @@ def test_statistics_take_one_scan_one_parse_and_one_shuffle(spark, data_dir, pla
     assert "ReadSchema: struct<payload:binary,publish_time:timestamp>" in plan
 
 
+def test_members_are_counted_before_their_one_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(reviews.group_by_url(spark, data_dir))
+    assert steps(plan).count("Exchange") == 1
+    before_shuffle = plan[: plan.index("hashpartitioning")]
+    assert "partial_count" in before_shuffle and "collect_list" not in before_shuffle
+
+
 def test_the_filter_on_past_statistics_reaches_the_scan(spark, data_dir, plan_of):
     pushed = re.search("PushedFilters: .*", plan_of(history.daily_url_scores(spark, data_dir)))[0]
     assert "GreaterThan(num_reviews,0)" in pushed and "IsNotNull(url)" in pushed

@@ -11,8 +11,9 @@ from reviewtide.operators.statistics import window_members, window_statistics
 from reviewtide.schemas import BOUNDED_STATS, REJECTED_MESSAGE, STATS, STATS_COLUMNS
 from reviewtide.sources.tables import by_day
 from reviewtide.streaming.statistics import rejected_statistics
-from tests.rows import DAY, at, message, messages_frame, review, rows_of
+from tests.rows import DAY, at, frame, message, messages_frame, review, rows_of
 
+SCORED = "publish_time TIMESTAMP, url STRING, processing_time BIGINT, score DOUBLE"
 TWO_CLOCKS = [
     review("a", "positive", 0, 1.9),
     *[review("a", "positive", 10, 12)] * 2,
@@ -55,6 +56,21 @@ def test_members_are_listed_in_order_with_their_copies(spark):
     assert rows_of(members) == [(at(0), "a", 4, f"{second + 1}:1,{second + 12}:1,{second + 12}:1,{second + 63}:0")]
 
 
+def test_members_keep_null_keys_missing_times_and_neighbouring_seconds(spark):
+    listed = [(None, 0), (None, 1), (None, 1), (-10, 1), (-9, 0), (-1, 0), (-1, 1), (0, 0), (9, 1), (10, 0), (10, 0)]
+    groups = [(None, None), (None, "a"), (at(0), None), (at(0), ""), (at(0), "a")]
+    rows = [(*group, second, float(score)) for second, score in reversed(listed) for group in groups]
+    text = "0,1,1,-10:1,-9:0,-1:0,-1:1,0:0,9:1,10:0,10:0"
+    assert rows_of(window_members(frame(spark, rows, SCORED))) == [(*group, 11, text) for group in groups]
+    assert rows_of(window_members(frame(spark, [], SCORED))) == []
+
+
+def test_members_of_a_hot_group_add_up_over_all_tasks(spark):
+    rows = [(at(0), "a", number % 3, float(number % 2)) for number in range(6000)]
+    text = ",".join(f"{second}:{score:.0f}" for _, _, second, score in sorted(rows))
+    assert rows_of(window_members(frame(spark, rows, SCORED).repartition(7))) == [(at(0), "a", 6000, text)]
+
+
 def test_backfill_keeps_every_copy_of_an_invalid_message_and_loads_once_per_id(spark, deployment):
     table = deployment.warehouse.table("reviews.stats", STATS, by_day("first_date"))
     quarantine = deployment.warehouse.table("reviews.invalid", REJECTED_MESSAGE, by_day("publish_time"))
