@@ -20,11 +20,16 @@ from reviewtide.llm.arrays import HashTable, byte_rows, group_sets, mix, row_val
 from reviewtide.llm.post import PARCELS, Mail, Post
 from reviewtide.llm.runtime import spread, text_or_empty
 from reviewtide.llm.texts import Texts
+from reviewtide.operators.ranking import top_per_group
 from reviewtide.operators.scaling import hot_keys, materialize, salted_join
 
 SHARD_BYTES = 6 << 20
 # A parcel carries the features of at least about this much text.
 PARCEL_TEXT_BYTES = 4096
+# About what a shuffled row takes besides its text.
+ROW_BYTES = 64
+# Texts are hashed into this many lots, which bounds the list of floods whatever the size of the corpus.
+LOTS = 1 << 16
 
 Features = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 Frequency = Callable[[np.ndarray], np.ndarray]
@@ -35,12 +40,19 @@ def text_digest() -> Column:
 
 
 class DistinctTexts:
-    """A corpus with its exact copies folded together before any shuffle, so that their number is harmless."""
+    """A corpus with its exact copies folded together, so that their number is harmless.
+
+    Copies meet in their shard and are folded there, so most texts are shuffled once. A *flood*, a text with
+    more copies than a shard holds, is folded beforehand, starting in the tasks that read it.
+    """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
         docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        self.members = materialize(docs.select("doc_id", text_digest(), F.octet_length("text").alias("n_bytes")))
-        self._texts = docs.groupBy("text").agg(F.min("doc_id").alias("first_id")).select("*", text_digest())
+        lot, n_bytes = F.pmod(F.xxhash64("text"), F.lit(LOTS)), F.octet_length("text").alias("n_bytes")
+        self.members = materialize(docs.select("doc_id", text_digest(), n_bytes, lot.alias("lot")))
+        is_flooded = lot.isin(_flooded_lots(self.members, shard_bytes))
+        floods = docs.where(is_flooded).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+        self._docs = docs.where(~is_flooded).unionByName(floods)
         shards = math.ceil((self.members.agg(F.sum(F.col("n_bytes") + 1)).first()[0] or 1) / shard_bytes)
         self._post = Post(shards, max(4, shard_bytes // PARCEL_TEXT_BYTES), width=8)
 
@@ -74,10 +86,11 @@ class DistinctTexts:
                 for rows, texts in Texts.of(shard["text"]).batches()
             )
 
-        texts = self._texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(buckets)))
-        shards = spread(texts, "shard").groupBy("shard")
-        requests = post.deliver(shards.applyInArrow(ask, PARCELS))
+        docs = spread(self._docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(buckets))), "shard")
+        texts = top_per_group(docs, ["shard", "text"], [F.asc_nulls_last("doc_id")], 1)
+        requests = post.deliver(texts.groupBy("shard").applyInArrow(ask, PARCELS))
         replies = post.deliver(requests.groupBy("stop").applyInArrow(answer, PARCELS))
+        shards = texts.select("shard", "text", F.col("doc_id").alias("first_id"), text_digest()).groupBy("shard")
         return shards.cogroup(replies.groupBy("stop")).applyInArrow(receive, schema)
 
     def join_back(self, rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -85,6 +98,13 @@ class DistinctTexts:
         return salted_join(rows, results.hint("merge"), ["digest"], hot_keys(self.members, ["digest"]), "left")
 
 
+def _flooded_lots(members: DataFrame, shard_bytes: int) -> list[int]:
+    """The lots that hold a text whose further copies would overfill a shard."""
+    copies = members.groupBy("lot", "digest", "n_bytes").count()
+    floods = copies.where((F.col("count") - 1) * (F.col("n_bytes") + ROW_BYTES) > shard_bytes)
+    return [row.lot for row in floods.select("lot").distinct().collect()]
+
+
 def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket in the upper half, and the hash's own lower half."""
     return ((hashes >> 32) * np.uint64(buckets)) & np.uint64(0xFFFFFFFF << 32) | hashes & np.uint64(0xFFFFFFFF)
