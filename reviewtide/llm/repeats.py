@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.llm.arrays import GOLDEN, mix, ranges
+from reviewtide.llm.arrays import GOLDEN, bounds_of, mix, ranges
 from reviewtide.llm.frequencies import SHARD_BYTES, DistinctTexts, Frequency, text_digest
 from reviewtide.llm.runtime import unwrap, whole_row, workspace
 from reviewtide.llm.suffix_array import BLOCK_BYTES, repeated_ranges
@@ -22,7 +22,7 @@ from reviewtide.llm.texts import Texts
 from reviewtide.operators.scaling import materialize
 
 MIN_LENGTH = 50
-_PASSAGES = "digest BINARY, first_id BIGINT, start BIGINT, locality BIGINT, passage BINARY"
+_PASSAGES = "digest BINARY, first_id BIGINT, start BIGINT, locality BIGINT, pivot BIGINT, passage BINARY"
 
 
 def with_repeated_spans(
@@ -100,6 +100,14 @@ def _edge(data: Column, position: Column, direction: int) -> Column:
     return F.coalesce(*(F.when(~inside, at) for at, inside in zip(tried, continues)), position)
 
 
+def _lowest(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where in ``values`` each range has its first minimum. No range may be empty."""
+    held, firsts = ranges(starts, ends - starts), bounds_of(ends - starts)[:-1]
+    minima = np.repeat(np.minimum.reduceat(values[held], firsts), ends - starts)
+    hits = np.flatnonzero(values[held] == minima)
+    return held[hits[np.searchsorted(hits, firsts)]]
+
+
 @dataclass(frozen=True)
 class _Screen:
     """Finds the passages in which a window of ``length`` bytes may repeat.
@@ -135,13 +143,16 @@ class _Screen:
         ends = np.minimum(np.repeat(ends, pieces), starts + self.passage_windows)
 
         owners = np.searchsorted(texts.bounds, starts, "right") - 1
-        held = np.searchsorted(positions, np.column_stack([starts, ends + self.reach - 1]).ravel())
+        # A passage goes by its anchor with the lowest hash, which its copies mostly have too.
+        hashes = hashes.view(np.int64)
+        lowest = _lowest(hashes, np.searchsorted(positions, starts), np.searchsorted(positions, ends + self.reach - 1))
         return pa.table(
             {
                 "digest": rows["digest"].take(owners),
                 "first_id": rows["first_id"].take(owners),
                 "start": starts - texts.bounds[owners],
-                "locality": np.minimum.reduceat(np.append(hashes.view(np.int64), 0), held)[::2],
+                "locality": hashes[lowest],
+                "pivot": positions[lowest] - starts,
                 "passage": texts.cut(starts, ends + self.length - 1),
             }
         )

@@ -36,20 +36,26 @@ MAX_SAMPLES = 1 << 22
 # A parcel carries the suffixes of at least about this much text.
 PARCEL_TEXT_BYTES = 1024
 _ID_BYTES = 8
+# Which positions the first two recursions sample repeats after this many bytes.
+_PERIOD = 9
 
 
 def repeated_ranges(passages: DataFrame, length: int, space: Workspace, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The byte ranges covered by strings of ``length`` bytes that also occur under a smaller ``first_id``.
 
     Each ``passage`` holds at least ``length`` bytes, which lie at ``start`` of the text named ``digest``. Those with
-    the same ``locality`` are kept together. Returns ``digest``, ``start`` and ``end``; ranges may overlap.
+    the same ``locality`` are kept together, and lined up by the byte at their offset ``pivot``; neither changes the
+    result. Returns ``digest``, ``start`` and ``end``; ranges may overlap.
     """
     passages, together = space.save(passages), ("locality", "digest", "start")
     ordered = passages.repartitionByRange(shuffle_partitions(space.spark), *together).sortWithinPartitions(*together)
 
+    def padded_sizes(batch: pa.RecordBatch) -> np.ndarray:
+        return np.diff(Texts.of(batch["passage"]).bounds) + (_PERIOD - 1)
+
     def visit(task: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
         def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            groups = bounded_groups(batches, lambda batch: np.diff(Texts.of(batch["passage"]).bounds), block_bytes)
+            groups = bounded_groups(batches, padded_sizes, block_bytes)
             for number, rows in enumerate(groups, TaskContext.get().partitionId() << 32):
                 yield from task(_Block.of(number, rows, length)).to_batches()
 
@@ -73,12 +79,19 @@ class _Block:
 
     @classmethod
     def of(cls, number: int, rows: pa.Table, length: int) -> _Block:
+        """Lay the passages out with gaps, so that every pivot falls on a multiple of the period.
+
+        Copies of a passage then have the same suffixes in the sample, and the block sends one record for all of them.
+        """
         texts = Texts.of(rows["passage"])
-        counts, wanted = np.diff(texts.bounds) - (length - 1), np.zeros(len(texts.data), bool)
-        wanted[ranges(texts.bounds[:-1], counts)] = True
+        starts, sizes = texts.bounds[:-1], np.diff(texts.bounds)
+        gaps = -np.diff(starts + rows["pivot"].to_numpy(), prepend=0) % _PERIOD
+        data = np.insert(texts.data, np.repeat(starts, gaps), 0)
+        counts, wanted = sizes - (length - 1), np.zeros(len(data), bool)
+        wanted[ranges(starts + np.cumsum(gaps), counts)] = True
         # Taking the rows copies them; a slice would be stored with its whole batch.
         passages = rows.select(["digest", "first_id", "start"]).take(np.arange(len(rows)))
-        return cls(number, passages, counts, [(texts.data[:, None], wanted)])
+        return cls(number, passages, counts, [(data[:, None], wanted)])
 
     def push_triples(self) -> None:
         triples = sampled_triples(self.levels[-1][0])

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from reviewtide.llm import queries
 from reviewtide.llm.arrays import byte_rows
 from reviewtide.llm.repeats import remove_repeats, with_repeated_spans
-from reviewtide.llm.runtime import spread, workspace
+from reviewtide.llm.runtime import Workspace, spread, workspace
 from reviewtide.llm.suffix_array import repeated_ranges
 from reviewtide.llm.suffix_order import CoverOrder, DirectOrder, sampled_triples
 from reviewtide.session import session_settings
@@ -75,8 +75,8 @@ def test_removal_needs_the_full_length_and_leaves_whole_characters(spark):
 
 
 def test_answers_are_shuffled_to_blocks_that_stay_in_place(spark, capsys):
-    schema = "digest BINARY, first_id BIGINT, start BIGINT, locality BIGINT, passage BINARY"
-    passages = frame(spark, [(bytes([n]), n, 7, n, b"a shared line") for n in range(20)], schema)
+    schema = "digest BINARY, first_id BIGINT, start BIGINT, locality BIGINT, pivot BIGINT, passage BINARY"
+    passages = frame(spark, [(bytes([n]), n, 7, n, n % 13, b"a shared line") for n in range(20)], schema)
     with workspace(spark) as space:
         found = repeated_ranges(passages, 12, space)
         found.explain()
@@ -85,6 +85,25 @@ def test_answers_are_shuffled_to_blocks_that_stay_in_place(spark, capsys):
     assert re.findall("Union|FileScan|Exchange", plan) == ["Union", "FileScan", "Exchange", "FileScan"]
 
 
+def test_copies_within_a_block_add_few_records_at_any_level_of_the_sort(spark, monkeypatch):
+    sent, save = [], Workspace.save
+
+    def save_and_measure(space, *args, **options):
+        table = save(space, *args, **options)
+        if "kind" in table.columns:
+            sent.append(sum(len(row.content) for row in table.where("kind = 'run'").collect()))
+        return table
+
+    monkeypatch.setattr(Workspace, "save", save_and_measure)
+    passage = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=4999))
+    for copies in (2, 9):
+        rows = [(doc_id, f"{passage}{doc_id}") for doc_id in range(copies)]
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            assert spans_of(with_repeated_spans(frame(spark, rows))) == in_order(brute_force(rows, 50))
+    for_two, for_nine = np.reshape(sent, (2, -1))
+    assert (for_nine < 1.2 * for_two).all()
+
+
 def test_spans_are_the_same_in_a_session_that_ignores_buckets(spark):
     rows = awkward_documents(seed=1, count=12)
     with session_settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
